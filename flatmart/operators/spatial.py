@@ -1,0 +1,198 @@
+"""Exact distance joins, as equi-joins on the cells of a grid.
+
+The grid is one of cubes in the space around the Earth, so it works unchanged at the poles and
+across the date line. *Places* are the many rows for which something is wanted, with a struct column
+`point`; *sites* are what is looked for, with a struct column `site`.
+"""
+
+from itertools import pairwise, product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from flatmart.functions import geo
+from flatmart.operators.components import connected_components
+from flatmart.operators.joins import join_lookup
+from flatmart.operators.reuse import materialize
+
+_AXES = ("x", "y", "z")
+# Added to every bound that rules out a cell; far more than any rounding error.
+_SLACK_M = 1.0
+
+# `nearest` first looks this far around each place, and then descends through these cell sizes.
+_FIRST_LOOK_M = 1_500.0
+_TREE_SIDES_M = (2**24, 2**21, 2**18, 2**15, 2**12)
+
+# `clusters` compares the points of two cells directly up to so many pairs, and else halves them.
+_DIRECT_PAIRS = 1_024
+_SMALLEST_SIDE_M = 1e-6
+
+
+def _with_axes(rows: DataFrame, column: str) -> DataFrame:
+    """Add x, y and z, shifted to be positive so that the largest cell holds the whole Earth."""
+    position = geo.cartesian_m(F.col(column))
+    shift = geo.EARTH_RADIUS_M + _SLACK_M
+    return rows.withColumns({axis: value + shift for axis, value in zip(_AXES, position)})
+
+
+def _cell(side: float | str) -> Column:
+    return F.expr(f"struct({', '.join(f'floor({axis} / {side}) AS {axis}' for axis in _AXES)})")
+
+
+def _extent() -> list[Column]:
+    return [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+
+
+def _surface_length(per_axis: str) -> Column:
+    """The surface distance that corresponds to a vector, given as a template for each axis."""
+    squares = " + ".join(f"pow({per_axis.format(axis=axis)}, 2)" for axis in _AXES)
+    return geo.arc_m(F.expr(f"sqrt({squares})"))
+
+
+def within_radius(places: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Pair each place with the sites at most `radius_m` away, and add `distance_m`.
+
+    Merge sites at the same point beforehand: the work per place is the number of sites near it.
+    """
+    reach = radius_m + _SLACK_M
+    side = 2 * reach
+    spread = _with_axes(sites, "site")
+    for axis in _AXES:
+        lowest = f"floor(({axis} - {reach}) / {side})"
+        spread = spread.withColumn(axis, F.expr(f"explode(array({lowest}, {lowest} + 1))"))
+    spread = spread.select(*sites.columns, F.struct(*_AXES).alias("cell"))
+    placed = _with_axes(places, "point").select(*places.columns, _cell(side).alias("cell"))
+    pairs = _with_distance(join_lookup(placed, spread, ["cell"], "inner").drop("cell"))
+    return pairs.where(F.col("distance_m") <= radius_m)
+
+
+def _with_distance(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance_m", geo.distance_m(F.col("point"), F.col("site")))
+
+
+def nearest(places: DataFrame, sites: DataFrame, place_id: str, site_id: str) -> DataFrame:
+    """For each `place_id`, the nearest site, however far away, and its `distance_m`.
+
+    The lowest `site_id` wins a tie. The columns of the site are null if there are no sites.
+    """
+    details = [site_id, *(column for column in sites.columns if column not in (site_id, "site"))]
+    sites = sites.groupBy("site").agg(F.min(F.struct(*details)).alias("first"))
+    sites = materialize(sites.select("site", "first.*"))
+    places = materialize(places.select(place_id, "point"))
+    closest = F.min(F.struct("distance_m", *details)).alias("closest")
+
+    nearby = materialize(within_radius(places, sites, _FIRST_LOOK_M).groupBy(place_id).agg(closest))
+    remote = _descend(places.join(nearby, place_id, "anti"), sites, place_id)
+    found = nearby.unionByName(remote.groupBy(place_id).agg(closest))
+    return places.join(found, place_id, "left").select(
+        place_id, *[f"closest.{column}" for column in (*details, "distance_m")]
+    )
+
+
+def _descend(places: DataFrame, sites: DataFrame, place_id: str) -> DataFrame:
+    """Pair each place with a few sites that include its nearest, by branch and bound.
+
+    Every cell is represented by one of its sites and the `span` within which all others lie. A cell
+    is opened only if it could hold something nearer than the best representative.
+    """
+    positioned = _with_axes(sites, "site")
+    levels = ", ".join(f"struct{sides}" for sides in pairwise(_TREE_SIDES_M))
+    tree = materialize(
+        positioned.selectExpr("*", f"inline(array({levels})) AS (parent_side, side)")
+        .groupBy("side", _cell("parent_side").alias("cell"), _cell("side").alias("child"))
+        .agg(F.min("site").alias("site"), *_extent())
+        .withColumn("span", _surface_length("max_{axis} - min_{axis}"))
+        .select("side", "cell", "child", "site", "span")
+    )
+    best = F.min("distance_m").over(Window.partitionBy(place_id))
+    frontier = _with_axes(places, "point").select(
+        place_id, "point", _cell(_TREE_SIDES_M[0]).alias("cell")
+    )
+    for side in _TREE_SIDES_M[1:]:
+        children = join_lookup(frontier, tree.where(f"side = {side}"), ["cell"], "inner")
+        frontier = (
+            _with_distance(children)
+            .withColumn("best", best)
+            .where(f"distance_m - span <= best + {_SLACK_M}")
+            .selectExpr(place_id, "point", "child AS cell")
+        )
+    leaves = positioned.select(*sites.columns, _cell(_TREE_SIDES_M[-1]).alias("cell"))
+    return _with_distance(join_lookup(frontier, leaves, ["cell"], "inner"))
+
+
+def clusters(places: DataFrame, radius_m: float, direct_pairs: int = _DIRECT_PAIRS) -> DataFrame:
+    """Add `cluster`, equal for places that are joined by steps of at most `radius_m`.
+
+    Cells are so small that all points of one are linked with each other. The graph therefore has a
+    node per cell and at most one edge per pair of cells, however many points crowd into them.
+    """
+    side = 0.57 * radius_m  # just under radius / sqrt(3), so the diagonal is within the radius
+    placed = materialize(_with_axes(places, "point").withColumn("node", _cell(side)))
+    points = placed.select("point", *_AXES).distinct()
+    components = connected_components(_linked_cells(points, side, radius_m, direct_pairs))
+    return join_lookup(placed, components, ["node"]).select(
+        *places.columns, F.coalesce("component", "node").alias("cluster")
+    )
+
+
+def _boxes(points: DataFrame, side: float) -> DataFrame:
+    """Per cell, as the struct `box`: its number of points, one of them, and their extent."""
+    boxes = points.groupBy(_cell(2 * side).alias("parent"), _cell(side).alias("cell")).agg(
+        F.count("*").alias("size"), F.min("point").alias("point"), *_extent()
+    )
+    return boxes.selectExpr("struct(*) AS box")
+
+
+def _neighbouring(boxes: DataFrame) -> DataFrame:
+    """Each pair of boxes at most two cells apart once, as `first` and `second`."""
+    steps = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    moved = ", ".join(f"first.cell.{axis} + {axis} AS {axis}" for axis in _AXES)
+    reaching = boxes.selectExpr(
+        "box AS first",
+        f"inline(array({', '.join(f'struct{step}' for step in steps)})) AS (x, y, z)",
+    )
+    return reaching.join(boxes.toDF("second"), F.expr(f"struct({moved}) = second.cell"))
+
+
+def _linked_cells(points: DataFrame, side: float, radius_m: float, direct_pairs: int) -> DataFrame:
+    """The pairs of cells, `a` and `b`, in which some two points are at most `radius_m` apart.
+
+    Crowded pairs of boxes that neither their extents nor their sample points settle are halved
+    until they are settled or small enough to compare point by point.
+    """
+    gap = _surface_length(
+        "greatest(first.min_{axis} - second.max_{axis}, second.min_{axis} - first.max_{axis}, 0)"
+    )
+    samples_linked = geo.distance_m(F.col("first.point"), F.col("second.point")) <= radius_m
+    pairs = _neighbouring(_boxes(points, side)).selectExpr(
+        "first.cell AS a", "second.cell AS b", "first", "second"
+    )
+    links = pairs.select("a", "b").limit(0)
+    while True:
+        small = f"double(first.size) * second.size <= {direct_pairs} OR {side < _SMALLEST_SIDE_M}"
+        judged = materialize(
+            pairs.where(gap <= radius_m + _SMALLEST_SIDE_M)
+            .withColumn("linked", samples_linked)
+            .selectExpr("a", "b", "first.cell one", "second.cell other", "linked", f"{small} small")
+        )
+        compared = _compare_points(judged.where("small AND NOT linked"), points, side, radius_m)
+        links = links.unionByName(judged.where("linked").select("a", "b")).unionByName(compared)
+
+        crowded = judged.where("NOT small AND NOT linked")
+        if crowded.isEmpty():
+            return links.distinct()
+        side /= 2
+        halves = _boxes(points, side)
+        pairs = (
+            crowded.join(judged.where("linked").select("a", "b"), ["a", "b"], "anti")
+            .join(halves.toDF("first"), F.expr("one = first.parent"))
+            .join(halves.toDF("second"), F.expr("other = second.parent"))
+        )
+
+
+def _compare_points(pairs: DataFrame, points: DataFrame, side: float, radius_m: float) -> DataFrame:
+    members = points.select(_cell(side), "point")
+    compared = pairs.join(members.toDF("one", "point"), "one").join(
+        members.toDF("other", "site"), "other"
+    )
+    return _with_distance(compared).where(F.col("distance_m") <= radius_m).select("a", "b")
