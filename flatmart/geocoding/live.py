@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from flatmart.geocoding.responses import ResponseGeocoder
 from flatmart.operators.reuse import materialize
 from flatmart.sources.filesystem import Location
-from flatmart.sources.search_service import SearchService
+from flatmart.sources.search_service import HttpSearch, SearchService
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,11 @@ class LiveGeocoder:
     service: SearchService
     receipts: Location
 
+    @classmethod
+    def over_http(cls, url: str, street_parameter: str, receipts: Location) -> "LiveGeocoder":
+        """A geocoder for a service that is asked by HTTP GET, on the default terms of use."""
+        return cls(SearchService(HttpSearch(url, street_parameter)), receipts)
+
     def __call__(self, streets: DataFrame) -> DataFrame:
         streets = materialize(streets)
         responses = materialize(self.service.fetch(streets, self.receipts.make_folder().uri()))

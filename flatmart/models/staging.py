@@ -58,11 +58,6 @@ def stage_prices(raw: DataFrame, filtered_on: Sequence[str] = ()) -> DataFrame:
     return compute_once(staged, ["month", *filtered_on]).where("month IS NOT NULL")
 
 
-def count_unreadable_months(raw: DataFrame) -> int:
-    """How many raw rows have a month that is present but cannot be read."""
-    return raw.where(is_unreadable("month")).count()
-
-
 def stage_locations(lookup: DataFrame) -> DataFrame:
     """The geocoded streets under their cleaned names.
 

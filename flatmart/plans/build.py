@@ -19,16 +19,16 @@ Models = Mapping[str, DataFrame]
 """Staging views and marts by model name."""
 
 
-def stage_with_report(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Stage the prices, first logging how many rows are lost to an unreadable month.
+def check_months(raw: DataFrame, strict: bool = False) -> int:
+    """Log and return how many rows staging loses to an unreadable month.
 
-    With `strict`, any such row stops the run before anything is built on the result.
+    With `strict`, any such row stops the run before anything is built on the staged rows.
     """
-    unreadable = staging.count_unreadable_months(raw)
+    unreadable = raw.where(staging.is_unreadable("month")).count()
     if unreadable and strict:
         raise ValueError(f"{unreadable} rows have an unreadable month")
     log.log(logging.WARNING if unreadable else logging.INFO, "unreadable months: %d", unreadable)
-    return staging.stage_prices(raw)
+    return unreadable
 
 
 def staging_views(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:

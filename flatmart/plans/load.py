@@ -1,6 +1,7 @@
 """Loading downloaded files into the raw table, by way of a landed CSV copy."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,6 +22,8 @@ PREVIEW_RECORDS = 5
 # The log names this many refused files; the quarantine table has them all.
 REFUSALS_IN_LOG = 20
 
+Write = Callable[[Table, DataFrame], None]
+
 
 class FilesRefused(ValueError):
     """A strict load met a file whose header is broken or lacks source columns."""
@@ -46,6 +49,25 @@ def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.drop("arrived_at").withColumn("ingested_at", F.lit(run_time))
 
 
+def _records(download: Download, run_time: datetime) -> DataFrame:
+    return _stamped(download.records().select(*SOURCE_COLUMNS), run_time)
+
+
+def _land(download: Download, landing: LandingArea, run_time: datetime) -> int:
+    """Replace the run day's folder by the stamped records, and return their number."""
+    landed = Observation()
+    records = _records(download, run_time).observe(landed, F.count("*").alias("rows"))
+    landing.write_day(records, utc_date(run_time))
+    return landed.get["rows"]
+
+
+def _quarantine(
+    download: Download, warehouse: Warehouse, run_time: datetime, write: Write = Table.append
+) -> None:
+    write(warehouse.bad_lines, _stamped(download.bad_lines(), run_time))
+    write(warehouse.refused_files, _stamped(download.refused_files(), run_time))
+
+
 def load_transactions(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -61,31 +83,39 @@ def load_transactions(
     """
     run_time = run_time or utc_now()
     landing, day = landing or warehouse.landing, utc_date(run_time)
+    write = Table.replace if backfill else Table.append
     download = Download(lines)
     refusals = report_refusals(download)
     if strict and refusals:
         raise FilesRefused("; ".join(refusals))
 
-    landed = Observation()
-    records = _stamped(download.records().select(*SOURCE_COLUMNS), run_time)
-    folder = landing.write_day(records.observe(landed, F.count("*").alias("rows")), day)
-    write = Table.replace if backfill else Table.append
-    run_together(
-        warehouse.spark,
-        lambda: write(warehouse.raw, landing.read_day(day)),
-        lambda: write(warehouse.bad_lines, _stamped(download.bad_lines(), run_time)),
-        lambda: write(warehouse.refused_files, _stamped(download.refused_files(), run_time)),
+    def load() -> int:
+        rows = _land(download, landing, run_time)
+        write(warehouse.raw, landing.read_day(day))
+        return rows
+
+    rows, _ = run_together(
+        warehouse.spark, load, lambda: _quarantine(download, warehouse, run_time, write)
     )
-    summary = LoadSummary(landed.get["rows"], folder.path, "replace" if backfill else "append")
+    summary = LoadSummary(rows, landing.folder(day).path, write.__name__)
     log.info("%s", summary)
     return summary
 
 
+def land_batch(lines: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Check, quarantine and land a download like a load, but return its rows instead of adding them."""
+    download = Download(lines)
+    report_refusals(download)
+    _land(download, warehouse.landing, run_time)
+    _quarantine(download, warehouse, run_time)
+    return warehouse.landing.read_day(utc_date(run_time))
+
+
 def rehearse_load(lines: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Log the column types and first records of a load, and return its verdict on every file."""
     download = Download(lines)
     report_refusals(download)
-    records = _stamped(download.records().select(*SOURCE_COLUMNS), run_time or utc_now())
+    records = _records(download, run_time or utc_now())
     log.info("columns: %s", records.schema.simpleString())
     for record in records.take(PREVIEW_RECORDS):
         log.info("record: %s", record.asDict())

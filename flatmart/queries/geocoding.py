@@ -7,7 +7,7 @@ from flatmart.geocoding.gazetteer import GazetteerGeocoder, locate_blocks
 from flatmart.geocoding.responses import ResponseGeocoder, ambiguous_searches
 from flatmart.geocoding.spelling import suggest_streets
 from flatmart.plans.geocode import geocode_transactions, replace_lookup
-from flatmart.queries.models import prices
+from flatmart.queries.inputs import prices
 from flatmart.queries.settings import RUN_TIME
 from flatmart.sources.datasets import Dataset
 from flatmart.sources.warehouse import Warehouse

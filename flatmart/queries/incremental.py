@@ -13,8 +13,7 @@ from flatmart.operators.reuse import materialize
 from flatmart.operators.tasks import run_together
 from flatmart.plans import incremental, repair
 from flatmart.plans.build import build_models
-from flatmart.queries.loading import warehouse_with_transactions
-from flatmart.queries.models import prices
+from flatmart.queries.inputs import prices, warehouse_with_transactions
 from flatmart.queries.settings import AS_OF, RESTATED_SINCE, RUN_TIME
 from flatmart.sources.datasets import Dataset
 from flatmart.sources.tables import Table

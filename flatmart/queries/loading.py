@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 from flatmart.functions.calendar import day_key
 from flatmart.geocoding.responses import ResponseGeocoder
 from flatmart.plans import load, refresh
+from flatmart.queries.inputs import warehouse_with_transactions
 from flatmart.queries.settings import RUN_TIME, SECOND_RUN_TIME
 from flatmart.sources.datasets import Dataset
 from flatmart.sources.landing import LANDING_KEY
 from flatmart.sources.warehouse import Warehouse
 
 
-def warehouse_with_transactions(data: Dataset) -> Warehouse:
-    """A scratch warehouse whose raw table holds the dataset's transactions."""
-    warehouse = Warehouse.scratch(data.spark)
-    warehouse.raw.replace(data.transactions, regroup=True)
-    return warehouse
-
-
 def load_transactions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw table by the records of the downloaded files, and return it."""
     data = Dataset(spark, data_dir)

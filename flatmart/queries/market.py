@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.analytics import comparables, indices, market, summaries, trends
 from flatmart.models import marts
-from flatmart.queries.models import prices, sale_features, stored
+from flatmart.queries.inputs import prices, stored
+from flatmart.queries.models import sale_features
 from flatmart.queries.settings import GROWTH_YEARS
 from flatmart.sources.warehouse import Warehouse
 

@@ -4,26 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.models import features, marts, staging
 from flatmart.plans import build
+from flatmart.queries.inputs import prices, stored
 from flatmart.queries.settings import AS_OF
 from flatmart.sources.datasets import Dataset
-from flatmart.sources.tables import Table
 from flatmart.sources.warehouse import Warehouse
 
 
-def stored(table: Table, rows: DataFrame) -> DataFrame:
-    """Replace a table's rows and read them back."""
-    table.rewrite(rows)
-    return table.read()
-
-
-def prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged transactions as an input to other queries, without the report on their months."""
-    return staging.stage_prices(Dataset(spark, data_dir).transactions)
-
-
 def stage_prices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The transactions cleaned and typed. Unreadable months are reported, or fatal if `strict`."""
-    return build.stage_with_report(Dataset(spark, data_dir).transactions, strict)
+    raw = Dataset(spark, data_dir).transactions
+    build.check_months(raw, strict)
+    return staging.stage_prices(raw)
 
 
 def stage_locations(spark: SparkSession, data_dir: str) -> DataFrame:

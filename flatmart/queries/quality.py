@@ -7,7 +7,8 @@ from flatmart.models.staging import faulty_rows
 from flatmart.plans import build
 from flatmart.quality import audits, outliers, suite
 from flatmart.queries.geocoding import street_points
-from flatmart.queries.models import prices, sale_features, stage_locations, stored
+from flatmart.queries.inputs import prices, stored
+from flatmart.queries.models import sale_features, stage_locations
 from flatmart.queries.settings import AS_OF
 from flatmart.sources.datasets import Dataset
 from flatmart.sources.warehouse import Warehouse

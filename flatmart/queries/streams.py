@@ -20,7 +20,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stage_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and locate transactions as they arrive, and return the stored rows."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    job = partial(ingest.stage_and_locate, lookup=data.lookup, warehouse=warehouse)
+    job = partial(ingest.stage_and_locate, lookup=lambda: data.lookup, warehouse=warehouse)
     replay(data.transactions, job, "ingested_at")
     return ingest.located_prices(warehouse).prepare().read().drop("batch_id")
 
@@ -36,7 +36,7 @@ def stream_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mart_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly mart current as transactions arrive, and return it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    job = partial(aggregates.keep_monthly_mart, lookup=data.lookup, warehouse=warehouse)
+    job = partial(aggregates.keep_monthly_mart, lookup=lambda: data.lookup, warehouse=warehouse)
     replay(data.transactions, job, "ingested_at")
     return warehouse.mart_by_month.prepare().read()
 
@@ -52,7 +52,7 @@ def stream_record_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the arriving streets that the lookup does not know, and return the queue."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    job = partial(aggregates.queue_new_streets, lookup=data.lookup, warehouse=warehouse)
+    job = partial(aggregates.queue_new_streets, lookup=lambda: data.lookup, warehouse=warehouse)
     replay(data.transactions.unionByName(data.batch), job, "ingested_at")
     return aggregates.street_queue(warehouse).prepare().read()
 

@@ -11,24 +11,24 @@ from flatmart.models.features import sale_features
 from flatmart.models.marts import MONTH_GRAIN
 from flatmart.models.staging import CLEANERS, cleaned, is_dropped, stage_locations, stage_prices
 from flatmart.operators.joins import keep_keys
+from flatmart.operators.reuse import materialize
 from flatmart.quality.suite import ACCEPTED_FLAT_TYPES, SUITE, is_outside
 from flatmart.schemas import DATE, LONG, REAL, TEXT, TIME, declare
 from flatmart.sources.tables import Table
 from flatmart.sources.warehouse import Warehouse
-from flatmart.streaming.runner import batch_table, each_batch, store_batch
+from flatmart.streaming.runner import ReadLookup, batch_table, each_batch, store_batch
 
 
-def keep_monthly_mart(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def keep_monthly_mart(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the monthly mart equal to what a rebuild over all arrived rows would give.
 
     An exact median needs every price of its group, so each batch is stored as tallies per price.
     Only the groups that a batch touches are recomputed from them.
     """
-    locations = stage_locations(lookup)
     additive = [F.sum(column).alias(column) for column in ("weight", *marts.MONTHLY_SUMS)]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tallies = marts.monthly_tallies(stage_prices(batch), locations)
+        tallies = marts.monthly_tallies(stage_prices(batch), stage_locations(lookup()))
         per_price = tallies.groupBy(*MONTH_GRAIN, "resale_price").agg(*additive)
         history = batch_table(warehouse, "streams/keep_monthly_mart/tallies", per_price.schema)
         store_batch(history, per_price, batch_id)
@@ -36,7 +36,8 @@ def keep_monthly_mart(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse) -
         touched = history.read().where(F.col("batch_id") == batch_id)
         # Batches hold mostly one month, so this bound skips the files of most earlier ones.
         oldest_month = touched.agg(F.min("month")).first()[0]
-        affected = keep_keys(history.read().where(F.col("month") >= oldest_month), touched, MONTH_GRAIN)
+        recent = history.read().where(F.col("month") >= oldest_month)
+        affected = keep_keys(recent, touched, MONTH_GRAIN)
         warehouse.mart_by_month.upsert(marts.by_month_from_tallies(affected), MONTH_GRAIN)
 
     return each_batch(raw, store, warehouse, "keep_monthly_mart")
@@ -66,8 +67,11 @@ def street_queue(warehouse: Warehouse) -> Table:
     return warehouse.table("raw/street_queue", schema)
 
 
-def queue_new_streets(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the streets that transactions name and the lookup lacks, with how often and when."""
+def queue_new_streets(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep the streets that transactions name and the lookup lacks, with how often and when.
+
+    A street leaves the queue with the first batch after it has been geocoded.
+    """
     streets = (
         raw.where("street_name IS NOT NULL")
         .groupBy("street_name")
@@ -79,7 +83,9 @@ def queue_new_streets(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse) -
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        street_queue(warehouse).upsert(changed.join(lookup, "street_name", "anti"), ["street_name"])
+        queue, changed = street_queue(warehouse).prepare(), materialize(changed)
+        waiting = queue.read().join(changed, "street_name", "anti").unionByName(changed)
+        queue.rewrite(waiting.join(lookup(), "street_name", "anti"))
 
     return each_batch(streets, store, warehouse, "queue_new_streets")
 

@@ -15,7 +15,7 @@ from flatmart.schemas import SOURCE_COLUMNS, declare
 from flatmart.sources.downloads import Download, number_lines
 from flatmart.sources.tables import Partitioning, Table
 from flatmart.sources.warehouse import Warehouse
-from flatmart.streaming.runner import batch_table, each_batch, job_folder, store_batch
+from flatmart.streaming.runner import ReadLookup, batch_table, each_batch, job_folder, store_batch
 
 _BY_SALE_YEAR = Partitioning("sale_year", schemas.INT, lambda: F.year(cleaned("month")))
 
@@ -61,12 +61,11 @@ def dropped_rows(warehouse: Warehouse) -> Table:
     return batch_table(warehouse, "quarantine/dropped_rows", schemas.FAULTY_ROWS)
 
 
-def stage_and_locate(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def stage_and_locate(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse) -> DataStreamWriter:
     """Clean, type and locate arriving transactions, and set aside those that staging drops."""
-    streets = street_points(lookup)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        located = add_coordinates(stage_prices(batch), streets)
+        located = add_coordinates(stage_prices(batch), street_points(lookup()))
         dropped = faulty_rows(batch.where(is_dropped()))
         run_together(
             batch.sparkSession,

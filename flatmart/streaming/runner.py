@@ -21,6 +21,9 @@ from flatmart.sources.warehouse import Warehouse
 # A backlog is worked off in batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
 
+ReadLookup = Callable[[], DataFrame]
+"""Reads the street lookup. Jobs call it for every batch, since geocoding replaces the files."""
+
 _BY_BATCH = Partitioning("batch_id", schemas.LONG, lambda: F.col("batch_id"))
 
 

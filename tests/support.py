@@ -110,3 +110,27 @@ def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that Spark ended up using."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    counts = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    return [row["count"] for row in counts.collect()]
+
+
+def files_below(folder: str) -> dict[Path, bytes]:
+    """Every file under a folder with its content, to show that nothing there has changed."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def stop(*_arguments, **_options):
+    raise Stopped
