@@ -2,7 +2,7 @@
 
 Most streets sell a handful of flats of a type each year, and there each sale simply looks through
 those before it. On a busy street that would be quadratic and confined to one task. Its sales are
-instead reduced to distinct months and areas, and valued by the steps of `operators.quantiles`,
+instead reduced to distinct months and areas, and valued by the steps of `operators.buckets`,
 spread over tiles of time and area.
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from flatmart.functions.calendar import month_number
 from flatmart.functions.text import has_text
 from flatmart.models.features import SALE_COLUMNS
-from flatmart.operators import quantiles
+from flatmart.operators.buckets import bucket_of, buckets_per_e_fold, pick_values, target_buckets
 from flatmart.operators.joins import join_lookup
+from flatmart.operators.ranks import MEDIAN
 from flatmart.operators.reuse import materialize
 
 _MARKET = ("street_name", "flat_type")
@@ -71,12 +72,12 @@ def _value_quiet(sales: DataFrame, rule: Comparability) -> DataFrame:
 
 
 def _value_busy(sales: DataFrame, rule: Comparability) -> DataFrame:
-    median, totals = {"median": quantiles.MEDIAN}, {"row_count": "sum"}
-    resolution = quantiles.buckets_per_e_fold(sales)
+    median, totals = {"median": MEDIAN}, {"row_count": "sum"}
+    resolution = buckets_per_e_fold(sales)
     values = materialize(
         sales.groupBy(*_SUBJECT, F.col("price_per_sqm").alias("value"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("bucket", quantiles.bucket_of("value", resolution))
+        .withColumn("bucket", bucket_of("value", resolution))
     )
     buckets = values.groupBy(*_SUBJECT, "bucket").agg(F.sum("copies").alias("copies"))
     histogram = (
@@ -84,9 +85,9 @@ def _value_busy(sales: DataFrame, rule: Comparability) -> DataFrame:
         .groupBy("tile", *_SUBJECT, "bucket")
         .agg(F.sum("copies").alias("row_count"))
     )
-    targets = quantiles.target_buckets(histogram, _SUBJECT, median, totals)
+    targets = target_buckets(histogram, _SUBJECT, median, totals)
     candidates = _pair_with_comparables(targets.select("*", "target.*"), values, rule, "bucket")
-    medians = quantiles.pick_values(candidates, median, totals, partitioned_by="tile")
+    medians = pick_values(candidates, median, totals, partitioned_by="tile")
     return join_lookup(
         sales, medians.selectExpr(*_SUBJECT, "row_count AS comparables", "median"), _SUBJECT
     )

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from flatmart.models.features import PEER_GROUP, with_sale_year
 from flatmart.models.marts import MONTH_GRAIN, QUARTER_GRAIN, SERIES
+from flatmart.operators.buckets import spread_pooled_quantiles, spread_quantiles
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import MEDIAN, exact_median, exact_quantiles, pooled_quantiles
+from flatmart.operators.quantiles import exact_median
+from flatmart.operators.ranks import MEDIAN, Pools, Quantiles
 from flatmart.schemas import POINT
 
 COLOUR_STEPS = 5
@@ -71,9 +73,9 @@ def map_points(monthly: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """The located rows of the monthly mart, with the quintile of their median as `colour_step`."""
     shown = filters.apply(monthly, "month").where("latitude IS NOT NULL AND longitude IS NOT NULL")
     fractions = {f"cut_{step}": Fraction(step, COLOUR_STEPS) for step in range(1, COLOUR_STEPS)}
-    cuts = exact_quantiles(shown, [], "median_resale_price", fractions).select(F.array(*fractions))
+    cuts = spread_quantiles(shown, [], Quantiles("median_resale_price", fractions))
     step = "1 + array_size(filter(cuts, cut -> cut < median_resale_price))"
-    return shown.withColumn("cuts", cuts.scalar()).selectExpr(
+    return shown.withColumn("cuts", cuts.select(F.array(*fractions)).scalar()).selectExpr(
         *MONTH_GRAIN,
         *POINT.names,
         "transaction_count",
@@ -123,25 +125,22 @@ def price_heatmap(
 def price_cube(sales: DataFrame) -> DataFrame:
     """Counts, means and true medians for every subset of year, town and flat type; null is all."""
 
-    def assign_pools(groups: DataFrame) -> DataFrame:
+    def assign_levels(groups: DataFrame) -> DataFrame:
         choices = [(key, f"if(false, {key}, NULL) AS {key}") for key in PEER_GROUP]
-        pools = ", ".join(f"struct(measure, {', '.join(keys)})" for keys in product(*choices))
-        return groups.selectExpr("*", f"explode(array({pools})) AS pool")
-
-    measures = with_sale_year(sales).unpivot(
-        list(PEER_GROUP), ["resale_price", "price_per_sqm"], "measure", "amount"
-    )
-    keys = ["measure", *PEER_GROUP]
-    pools = pooled_quantiles(
-        measures, keys, assign_pools, "amount", {"median": MEDIAN}, sums=["amount"]
-    )
+        levels = ", ".join(f"struct({', '.join(keys)})" for keys in product(*choices))
+        return groups.selectExpr("*", f"explode(array({levels})) AS pool")
 
     def of(measure: str, figure: str) -> str:
-        return f"max(if(pool.measure = '{measure}', {figure}, NULL))"
+        return f"max(if(measure = '{measure}', {figure}, NULL))"
 
+    measures = with_sale_year(sales).selectExpr(
+        *PEER_GROUP, "stack(2, 'price', resale_price, 'per_sqm', price_per_sqm) AS (measure, amount)"
+    )
+    wanted = Quantiles("amount", {"median": MEDIAN}, sums=["amount"])
+    pools = spread_pooled_quantiles(measures, ["measure"], Pools(PEER_GROUP, assign_levels), wanted)
     return pools.groupBy(*[f"pool.{key}" for key in PEER_GROUP]).agg(
         F.expr("max(row_count) AS sale_count"),
-        F.expr(f"{of('resale_price', 'amount / row_count')} AS avg_resale_price"),
-        F.expr(f"{of('resale_price', 'median')} AS median_resale_price"),
-        F.expr(f"{of('price_per_sqm', 'median')} AS median_price_per_sqm"),
+        F.expr(f"{of('price', 'amount / row_count')} AS avg_resale_price"),
+        F.expr(f"{of('price', 'median')} AS median_resale_price"),
+        F.expr(f"{of('per_sqm', 'median')} AS median_price_per_sqm"),
     )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from flatmart.functions.numeric import round_down_to
 from flatmart.models.features import PEER_GROUP, SALE_COLUMNS, with_sale_year
 from flatmart.models.marts import SERIES
+from flatmart.operators.buckets import spread_quantiles
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import exact_median, exact_quantiles
+from flatmart.operators.quantiles import exact_median
+from flatmart.operators.ranks import Quantiles
 
 MIN_SALES_PER_YEAR = 5
 PRICE_BAND_WIDTH, TOP_PRICE_BAND = 100_000, 1_000_000
@@ -59,7 +61,7 @@ def price_band_segments(sales: DataFrame) -> DataFrame:
     """Sales by year, flat type, price band and third of the year's prices per square metre."""
     sales = with_sale_year(sales)
     thirds = {"low_cut": Fraction(1, 3), "middle_cut": Fraction(2, 3)}
-    years = exact_quantiles(sales, ["sale_year"], "price_per_sqm", thirds)
+    years = spread_quantiles(sales, ["sale_year"], Quantiles("price_per_sqm", thirds))
     price_band = round_down_to(F.least("resale_price", F.lit(TOP_PRICE_BAND)), PRICE_BAND_WIDTH)
     cost_level = F.expr(
         "CASE WHEN price_per_sqm <= low_cut THEN 'low'"

@@ -12,8 +12,10 @@ from flatmart.functions import geo
 from flatmart.functions.text import clean_name
 from flatmart.models.features import with_sale_year
 from flatmart.operators import spatial
+from flatmart.operators.buckets import spread_quantiles
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import UPPER_QUARTILE, exact_median, exact_quantiles
+from flatmart.operators.quantiles import exact_median
+from flatmart.operators.ranks import UPPER_QUARTILE, Quantiles
 from flatmart.operators.reuse import materialize
 
 STATION, SCHOOL = "STATION", "SCHOOL"
@@ -111,8 +113,8 @@ def price_hotspots(
     priced = materialize(
         medians.where(F.col("sale_count") >= min_sales).join(_places(streets), "street_name")
     )
-    threshold = exact_quantiles(priced, [], price, {"cut": UPPER_QUARTILE}).select("cut").scalar()
-    expensive = materialize(spatial.clusters(priced.where(F.col(price) >= threshold), link_m))
+    cut = spread_quantiles(priced, [], Quantiles(price, {"cut": UPPER_QUARTILE})).select("cut")
+    expensive = materialize(spatial.clusters(priced.where(F.col(price) >= cut.scalar()), link_m))
     hotspots = expensive.groupBy("cluster").agg(
         F.min("street_name").alias("hotspot"), F.count("*").alias("hotspot_size")
     )

@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 from flatmart.functions.calendar import month_number, month_of_number
 from flatmart.functions.numeric import percent_change
 from flatmart.models.marts import SERIES
-from flatmart.operators.quantiles import (
-    LOWER_QUARTILE,
-    MEDIAN,
-    UPPER_QUARTILE,
-    trailing_quantiles,
-)
+from flatmart.operators.quantiles import trailing_quantiles
+from flatmart.operators.ranks import LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE, Quantiles
 
 TRAILING_MONTHS = 12
 
@@ -47,7 +43,7 @@ def trailing_quartiles(sales: DataFrame, months: int = TRAILING_MONTHS) -> DataF
     """For each month in which a series has sales, the price quartiles of its last `months`."""
     fractions = {"q1_price": LOWER_QUARTILE, "median_price": MEDIAN, "q3_price": UPPER_QUARTILE}
     numbered = sales.withColumn("period", month_number("month"))
-    periods = trailing_quantiles(numbered, SERIES, months, "resale_price", fractions)
+    periods = trailing_quantiles(numbered, SERIES, months, Quantiles("resale_price", fractions))
     return periods.where("getbit(periods_present, 0) = 1").select(
         month_of_number("period").alias("month"),
         *SERIES,

@@ -28,8 +28,13 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _unpadded(text: Column, pattern: str) -> Column:
-    """The text without its padding if `pattern` accepts the rest, else empty text."""
-    return F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)
+    """The text without its padding if `pattern` accepts the rest, else null."""
+    padded = _matches(text, f"{_PADDING}{pattern}{_PADDING}")
+    return F.when(_matches(text, pattern), text).when(padded, _visible_part(text))
+
+
+def _visible_part(text: Column) -> Column:
+    return F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
 
 
 def trim_space(text: Column) -> Column:
@@ -40,9 +45,7 @@ def trim_space(text: Column) -> Column:
     """
     last_byte = F.substring(text.cast("binary"), -1, 1)
     already_trimmed = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(already_trimmed, text).otherwise(
-        F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
-    )
+    return F.when(already_trimmed, text).otherwise(_visible_part(text))
 
 
 def clean_name(text: Column) -> Column:

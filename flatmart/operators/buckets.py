@@ -1,0 +1,151 @@
+"""Exact quantiles of groups of any size, whose values never come together in one task.
+
+1. Rows are reduced to counts per distinct value, and the values are cut into ordered buckets.
+2. Only the bucket totals of a group meet, which shows the bucket that holds the wanted position.
+3. That one bucket is ordered to find the value.
+
+The rows are scanned once. Overlapping groups are combined in step 2, so the rows themselves are not
+copied into each of them.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flatmart.operators.ranks import Pools, Quantiles, Totals, aggregates, position
+from flatmart.operators.reuse import compute_once, unpack
+from flatmart.operators.sizes import input_bytes
+
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 65_536
+
+
+def spread_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
+    """One row per group; without keys, one for the whole table."""
+    values = bucketed_values(rows, keys, wanted)
+    histogram = _histogram(values, wanted.totals)
+    targets = target_buckets(histogram, keys, wanted.fractions, wanted.totals)
+    candidates = values.selectExpr("slot AS target", "value", "row_count AS copies").join(
+        targets.hint("shuffle_hash"), "target"
+    )
+    return pick_values(candidates, wanted.fractions, wanted.totals)
+
+
+def spread_pooled_quantiles(
+    rows: DataFrame, family: Sequence[str], pools: Pools, wanted: Quantiles
+) -> DataFrame:
+    """One row per family and `pool`."""
+    part, pool, totals = [*family, *pools.parts], [*family, "pool"], wanted.totals | pools.totals
+    values = bucketed_values(rows, part, wanted)
+    members = pools.assign(_histogram(values, wanted.totals))
+    histogram = members.groupBy(*pool, "bucket").agg(*aggregates(totals))
+    targets = target_buckets(histogram, pool, wanted.fractions, totals)
+    sought = members.selectExpr(f"{_slot(pool)} AS target", f"{_slot(part)} AS slot").join(
+        targets.hint("shuffle_hash"), "target"
+    )
+    candidates = values.selectExpr("slot", "value", "row_count AS copies").join(
+        sought.hint("shuffle_hash"), "slot"
+    )
+    return pick_values(candidates, wanted.fractions, totals)
+
+
+def buckets_per_e_fold(rows: DataFrame) -> int:
+    """How finely to cut values. Any answer gives the same results; this one balances the steps.
+
+    It grows with the square root of the input, so neither a group's list of buckets nor the content
+    of one bucket grows in proportion to the data.
+    """
+    return min(max(math.isqrt(input_bytes(rows)) // 200, _FEWEST_BUCKETS), _MOST_BUCKETS)
+
+
+def bucket_of(value: str, resolution: int) -> Column:
+    """A bucket number that never falls as the value rises, on a logarithmic scale."""
+    scale = f"nanvl(signum({value}) * log1p(abs({value})), double('inf'))"
+    return F.expr(f"floor({scale} * {resolution})")
+
+
+def bucketed_values(rows: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
+    """Step 1: totals per distinct `value`, partitioned by `slot`."""
+    counted = rows.groupBy(*keys, F.col(wanted.value).alias("value")).agg(*wanted.row_totals())
+    content = ["value", *wanted.totals]
+    slotted = counted.withColumn("bucket", bucket_of("value", buckets_per_e_fold(rows))).selectExpr(
+        f"{_slot(keys)} AS slot", *content
+    )
+    return compute_once(slotted.repartition("slot"), content)
+
+
+def _histogram(values: DataFrame, totals: Totals) -> DataFrame:
+    """The keys, `bucket` and totals of every slot of `bucketed_values`."""
+    return unpack(values.groupBy("slot").agg(*aggregates(totals)), "slot")
+
+
+def target_buckets(
+    histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fraction], totals: Totals
+) -> DataFrame:
+    """Step 2: the buckets that hold a wanted position, their keys and number packed as `target`.
+
+    `totals` now cover the whole group, and `below` counts its rows in lower buckets.
+    """
+    per_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    order = f"{per_group} ORDER BY bucket NULLS LAST"
+    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
+    group = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    placed = histogram.selectExpr(
+        f"{_slot(keys)} AS target",
+        f"sum(row_count) {so_far} - row_count AS below",
+        f"sum(row_count) {so_far} AS through",
+        f"sum(if(bucket IS NULL, 0, row_count)) {group} AS value_count",
+        *[f"{aggregate}({column}) {group} AS {column}" for column, aggregate in totals.items()],
+    )
+    return placed.where(_holds_any(fractions)).drop("through")
+
+
+def pick_values(
+    candidates: DataFrame,
+    fractions: Mapping[str, Fraction],
+    totals: Totals,
+    partitioned_by: str = "target",
+) -> DataFrame:
+    """Step 3: order each target bucket and return the values at the wanted positions.
+
+    `candidates` pairs the rows of `target_buckets` with each `value` in the bucket and its number
+    of `copies`. They are not shuffled again if already `partitioned_by` a part of the target.
+    """
+    # Leading with the hash lets the sort compare one number instead of a struct of strings.
+    bucket = ", ".join(dict.fromkeys(["hash(target)", partitioned_by, "target"]))
+    so_far = f"sum(copies) OVER (PARTITION BY {bucket} ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    hits = (
+        candidates.withColumn("through", F.expr(f"below + {so_far}"))
+        .withColumn("below", F.expr("through - copies"))
+        .where(_holds_any(fractions))
+        .selectExpr(
+            "target",
+            "value_count",
+            *totals,
+            *[f"if({_holds(part)}, value, NULL) AS {name}" for name, part in fractions.items()],
+        )
+    )
+    hits = unpack(hits, "target").drop("bucket")
+    if len(fractions) == 1:
+        return hits
+    group = [column for column in hits.columns if column not in fractions]
+    return hits.groupBy(*group).agg(*aggregates(dict.fromkeys(fractions, "min")))
+
+
+def _slot(keys: Sequence[str]) -> str:
+    """One bucket of one group. As a struct it also joins where a key is null."""
+    return f"struct({', '.join([*keys, 'bucket'])})"
+
+
+def _holds(fraction: Fraction) -> str:
+    """True if the fraction's position lies above `below` and up to `through`.
+
+    Nulls are ordered last, so a group without values finds a null at position 1.
+    """
+    return f"(below < {position(fraction)} AND {position(fraction)} <= through)"
+
+
+def _holds_any(fractions: Mapping[str, Fraction]) -> str:
+    return " OR ".join(map(_holds, fractions.values()))

@@ -1,76 +1,67 @@
-"""Exact quantiles that never bring the values of a group together in one task.
+"""Exact quantiles per group, by the cheapest way that the size of each group allows.
 
-Spark's exact percentiles hold each group in one aggregation buffer. Here the values stay spread:
-
-1. Rows are reduced to counts per distinct value, and the values are cut into ordered buckets.
-2. Only the bucket totals of a group meet, which shows the bucket that holds the wanted position.
-3. That one bucket is ordered to find the value.
-
-The rows are scanned once. Groups that overlap, such as trailing periods or the levels of a cube,
-are combined in step 2, so the rows themselves are not copied into each of them.
-
-A quantile at fraction f of n non-null values is the value at position ceil(f * n): always a value
-of the data, and for an even n the lower of the two middle ones.
-
-All operators accept `weight`, a column saying how many rows each row stands for, and `sums`,
-additive columns that are totalled on the way to save a second scan for means. They return the keys,
-`row_count`, `value_count` (rows with a value), the `sums` and one column per fraction.
+The values of an ordinary group are gathered into a list before the shuffle, so its keys and sums
+travel once per task and not once per row, and the list is sorted. A group that is counted at more
+than `LONGEST_LIST` rows is never gathered; `operators.buckets` keeps it spread over the cluster.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.operators.reuse import compute_once, input_bytes, unpack
-
-LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE = Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)
-
-Fractions = Mapping[str, Fraction]
-"""Output column names and the fraction that each stands for."""
-
-Totals = Mapping[str, str]
-"""Columns that are combined over the buckets of a group, and the SQL aggregate for each."""
+from flatmart.operators.buckets import spread_pooled_quantiles, spread_quantiles
+from flatmart.operators.ranks import MEDIAN, Pools, Quantiles, aggregates, position
+from flatmart.operators.sizes import Operator, by_group_size, fits_one_task, key_hash
 
-_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 65_536
+LONGEST_LIST = 250_000
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Fractions,
-    weight: str | None = None,
-    sums: Sequence[str] = (),
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
     """One row per group."""
-    totals = _summed(sums)
-    values = bucketed_values(rows, keys, value, weight, sums)
-    targets = target_buckets(histogram_of(values, totals), keys, fractions, totals)
-    candidates = values.selectExpr("slot AS target", "value", "row_count AS copies").join(
-        targets.hint("shuffle_hash"), "target"
+    return _by_size(
+        rows,
+        keys,
+        gathering=lambda ordinary: _pick(_lists(ordinary, keys, wanted), wanted),
+        spreading=lambda large: spread_quantiles(large, keys, wanted),
     )
-    return pick_values(candidates, fractions, totals)
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, count: str = "sale_count"
 ) -> DataFrame:
     """The keys, the number of rows as `count` and the lower middle `value` as `name`."""
-    medians = exact_quantiles(rows, keys, value, {name: MEDIAN})
+    medians = exact_quantiles(rows, keys, Quantiles(value, {name: MEDIAN}))
     return medians.selectExpr(*keys, f"row_count AS {count}", name)
 
 
+def pooled_quantiles(
+    rows: DataFrame, family: Sequence[str], pools: Pools, wanted: Quantiles
+) -> DataFrame:
+    """One row per family and `pool`."""
+
+    def gathering(ordinary: DataFrame) -> DataFrame:
+        # A family's parts share a task, so the copies of their lists are not shuffled.
+        parts = _lists(ordinary, [*family, *pools.parts], wanted).repartition(*family)
+        pool = [*family, "pool"]
+        pooled = (
+            pools.assign(parts)
+            .groupBy(key_hash(pool).alias("order"), *pool)
+            .agg(
+                *aggregates({**wanted.totals, **pools.totals, "value_count": "sum"}),
+                F.expr("sort_array(flatten(collect_list(values))) AS values"),
+            )
+        )
+        return _pick(pooled.drop("order"), wanted)
+
+    return _by_size(
+        rows, family, gathering, lambda large: spread_pooled_quantiles(large, family, pools, wanted)
+    )
+
+
 def trailing_quantiles(
-    rows: DataFrame,
-    series: Sequence[str],
-    length: int,
-    value: str,
-    fractions: Fractions,
-    weight: str | None = None,
-    sums: Sequence[str] = (),
+    rows: DataFrame, series: Sequence[str], length: int, wanted: Quantiles
 ) -> DataFrame:
     """One row per series and run of `length` consecutive periods that holds any rows.
 
@@ -79,166 +70,44 @@ def trailing_quantiles(
     """
     if not 1 <= length <= 64:
         raise ValueError("a run must be 1 to 64 periods long")
-    totals = _summed(sums) | {"periods_present": "bit_or"}
-    # All periods of a bucket share a task, so nothing that is multiplied by `length` is shuffled.
-    values = bucketed_values(rows, series, value, weight, sums, details=["period"])
-    histogram = (
-        values.groupBy("slot", "period")
-        .agg(*_aggregates(_summed(sums)))
-        .selectExpr("*", f"explode(sequence(0, {length - 1})) AS age")
-        .withColumns({"period": F.expr("period + age"), "periods_present": F.expr("1L << age")})
-        .groupBy("slot", "period")
-        .agg(*_aggregates(totals))
-    )
-    targets = target_buckets(unpack(histogram, "slot"), [*series, "period"], fractions, totals)
-    targets = targets.selectExpr("*", f"{_slot(series, within='target.')} AS slot")
-    candidates = (
-        values.selectExpr("slot", "period", "value", "row_count AS copies")
-        .join(targets.hint("shuffle_hash"), "slot")
-        .where(f"period <= target.period AND period > target.period - {length}")
-    )
-    return pick_values(candidates, fractions, totals, partitioned_by="slot")
-
-
-def pooled_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    assign_pools: Callable[[DataFrame], DataFrame],
-    value: str,
-    fractions: Fractions,
-    weight: str | None = None,
-    sums: Sequence[str] = (),
-) -> DataFrame:
-    """One row per `pool` of groups, where a group may belong to several pools.
-
-    `assign_pools` is given rows that carry `keys`. It returns each of them once per pool of its
-    group, with the pool's name in an added column `pool`.
-    """
-    totals = _summed(sums)
-    values = bucketed_values(rows, keys, value, weight, sums)
-    members = assign_pools(histogram_of(values, totals))
-    histogram = members.groupBy("pool", "bucket").agg(*_aggregates(totals))
-    targets = target_buckets(histogram, ["pool"], fractions, totals)
-    wanted = members.selectExpr(f"{_slot(['pool'])} AS target", f"{_slot(keys)} AS slot").join(
-        targets.hint("shuffle_hash"), "target"
-    )
-    candidates = values.selectExpr("slot", "value", "row_count AS copies").join(
-        wanted.hint("shuffle_hash"), "slot"
-    )
-    return pick_values(candidates, fractions, totals)
-
-
-def buckets_per_e_fold(rows: DataFrame) -> int:
-    """How finely to cut values. Any answer gives the same results; this one balances the steps.
-
-    It grows with the square root of the input, so neither a group's list of buckets nor the content
-    of one bucket grows in proportion to the data.
-    """
-    return min(max(math.isqrt(input_bytes(rows)) // 200, _FEWEST_BUCKETS), _MOST_BUCKETS)
-
-
-def bucket_of(value: str, resolution: int) -> Column:
-    """A bucket number that never falls as the value rises, on a logarithmic scale."""
-    scale = f"nanvl(signum({value}) * log1p(abs({value})), double('inf'))"
-    return F.expr(f"floor({scale} * {resolution})")
-
-
-def bucketed_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str | None,
-    sums: Sequence[str],
-    details: Sequence[str] = (),
-) -> DataFrame:
-    """Step 1: totals per distinct `value` and `details`, partitioned by `slot`."""
-    counted = rows.groupBy(*keys, *details, F.expr(f"{value} AS value")).agg(
-        F.expr(f"sum({weight or 1}) AS row_count"), *_aggregates(dict.fromkeys(sums, "sum"))
-    )
-    content = [*details, "value", "row_count", *sums]
-    slotted = counted.withColumn("bucket", bucket_of("value", buckets_per_e_fold(rows))).selectExpr(
-        f"{_slot(keys)} AS slot", *content
-    )
-    return compute_once(slotted.repartition("slot"), content)
 
+    def assign_runs(periods: DataFrame) -> DataFrame:
+        aged = periods.selectExpr("*", f"explode(sequence(0, {length - 1})) AS age")
+        return aged.selectExpr("*", "period + age AS pool", "1L << age AS periods_present")
 
-def histogram_of(values: DataFrame, totals: Totals) -> DataFrame:
-    """The keys, `bucket` and totals of every slot of `bucketed_values`."""
-    return unpack(values.groupBy("slot").agg(*_aggregates(totals)), "slot")
+    runs = Pools(["period"], assign_runs, {"periods_present": "bit_or"})
+    return pooled_quantiles(rows, series, runs, wanted).withColumnRenamed("pool", "period")
 
 
-def target_buckets(
-    histogram: DataFrame, keys: Sequence[str], fractions: Fractions, totals: Totals
+def _by_size(
+    rows: DataFrame, keys: Sequence[str], gathering: Operator, spreading: Operator
 ) -> DataFrame:
-    """Step 2: the buckets that hold a wanted position, their keys and number packed as `target`.
-
-    `totals` now cover the whole group, and `below` counts its rows in lower buckets.
-    """
-    per_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    order = f"{per_group} ORDER BY bucket NULLS LAST"
-    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    group = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    placed = histogram.selectExpr(
-        f"{_slot(keys)} AS target",
-        f"sum(row_count) {so_far} - row_count AS below",
-        f"sum(row_count) {so_far} AS through",
-        f"sum(if(bucket IS NULL, 0, row_count)) {group} AS value_count",
-        *[f"{aggregate}({column}) {group} AS {column}" for column, aggregate in totals.items()],
+    if fits_one_task(rows):
+        return gathering(rows)
+    return by_group_size(rows, keys, LONGEST_LIST, gathering, spreading)
+
+
+def _lists(rows: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
+    """Per group, its totals and its non-null `values` in order, paired with weights if any."""
+    value, weight = wanted.value, wanted.weight
+    entry = f"struct({value} AS value, {weight} AS weight)" if weight else value
+    # Spark sorts rows to build lists; leading with a hash lets it compare one number.
+    groups = rows.groupBy(key_hash(keys).alias("order"), *keys).agg(
+        *wanted.row_totals(),
+        F.expr(f"sum(if({value} IS NULL, 0, {weight or 1})) AS value_count"),
+        F.expr(f"sort_array(collect_list(if({value} IS NULL, NULL, {entry}))) AS values"),
     )
-    return placed.where(_holds_any(fractions)).drop("through")
-
-
-def pick_values(
-    candidates: DataFrame, fractions: Fractions, totals: Totals, partitioned_by: str = "target"
-) -> DataFrame:
-    """Step 3: order each target bucket and return the values at the wanted positions.
+    return groups.drop("order")
 
-    `candidates` pairs the rows of `target_buckets` with each `value` in the bucket and its number
-    of `copies`. They are not shuffled again if already `partitioned_by` a part of the target.
-    """
-    # Leading with the hash lets the sort compare one number instead of a struct of strings.
-    bucket = ", ".join(dict.fromkeys(["hash(target)", partitioned_by, "target"]))
-    so_far = f"sum(copies) OVER (PARTITION BY {bucket} ORDER BY value ROWS UNBOUNDED PRECEDING)"
-    hits = (
-        candidates.withColumn("through", F.expr(f"below + {so_far}"))
-        .withColumn("below", F.expr("through - copies"))
-        .where(_holds_any(fractions))
-        .selectExpr(
-            "target",
-            "value_count",
-            *totals,
-            *[f"if({_holds(part)}, value, NULL) AS {name}" for name, part in fractions.items()],
-        )
-    )
-    hits = unpack(hits, "target").drop("bucket")
-    if len(fractions) == 1:
-        return hits
-    group = [column for column in hits.columns if column not in fractions]
-    return hits.groupBy(*group).agg(*_aggregates(dict.fromkeys(fractions, "min")))
-
-
-def _slot(keys: Sequence[str], within: str = "") -> str:
-    """One bucket of one group. As a struct it also joins where a key is null."""
-    return f"struct({', '.join(within + column for column in [*keys, 'bucket'])})"
-
-
-def _summed(sums: Sequence[str]) -> dict[str, str]:
-    return dict.fromkeys(["row_count", *sums], "sum")
-
-
-def _aggregates(totals: Totals) -> list[Column]:
-    return [F.expr(f"{aggregate}({column}) AS {column}") for column, aggregate in totals.items()]
-
-
-def _holds(fraction: Fraction) -> str:
-    """True if the fraction's position lies above `below` and up to `through`.
-
-    Nulls are ordered last, so a group without values finds a null at position 1.
-    """
-    top, bottom = fraction.as_integer_ratio()
-    position = f"greatest((value_count * {top} + {bottom - 1}) div {bottom}, 1)"
-    return f"(below < {position} AND {position} <= through)"
 
+def _pick(lists: DataFrame, wanted: Quantiles) -> DataFrame:
+    def value_at(fraction: Fraction) -> str:
+        if not wanted.weight:
+            return f"get(values, int({position(fraction)}) - 1)"
+        start = "struct(double(NULL) AS value, 0L AS weight)"
+        advanced = "struct(entry.value AS value, passed.weight + entry.weight AS weight)"
+        step = f"if(passed.weight >= {position(fraction)}, passed, {advanced})"
+        return f"aggregate(values, {start}, (passed, entry) -> {step}).value"
 
-def _holds_any(fractions: Fractions) -> str:
-    return " OR ".join(map(_holds, fractions.values()))
+    picked = [f"{value_at(fraction)} AS {name}" for name, fraction in wanted.fractions.items()]
+    return lists.selectExpr("* EXCEPT (values)", *picked)

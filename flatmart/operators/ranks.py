@@ -1,0 +1,65 @@
+"""What is asked of an exact quantile operator, whichever way it is answered.
+
+A quantile at fraction f of n non-null values is the value at position ceil(f * n): always a value
+of the data, and for an even n the lower of the two middle ones.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE = Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)
+
+Totals = Mapping[str, str]
+"""Columns that are combined over the pieces of a group, and the SQL aggregate for each."""
+
+
+@dataclass(frozen=True)
+class Quantiles:
+    """The quantiles wanted of the column `value`, as output names and their `fractions`.
+
+    `weight` is a column saying how many rows each row stands for. `sums` are additive columns that
+    are totalled on the way, which saves a second scan for means. Results have the keys, `row_count`,
+    `value_count` (rows with a value), the `sums` and one column per fraction.
+    """
+
+    value: str
+    fractions: Mapping[str, Fraction]
+    weight: str | None = None
+    sums: Sequence[str] = ()
+
+    @property
+    def totals(self) -> dict[str, str]:
+        return dict.fromkeys(["row_count", *self.sums], "sum")
+
+    def row_totals(self) -> list[Column]:
+        """The aggregates that turn input rows into `totals`."""
+        rows = F.expr(f"sum({self.weight or 1}) AS row_count")
+        return [rows, *aggregates(dict.fromkeys(self.sums, "sum"))]
+
+
+@dataclass(frozen=True)
+class Pools:
+    """Overlapping groups, such as trailing periods or the levels of a cube.
+
+    A pool is a union of *parts* of one family, told apart by the columns `parts`. `assign` is given
+    rows with the family's keys and these columns. It returns each once per pool of its part, with
+    the pool's name in an added column `pool`, and with any further columns listed in `totals`.
+    """
+
+    parts: Sequence[str]
+    assign: Callable[[DataFrame], DataFrame]
+    totals: Totals = field(default_factory=dict)
+
+
+def aggregates(totals: Totals) -> list[Column]:
+    return [F.expr(f"{aggregate}({column}) AS {column}") for column, aggregate in totals.items()]
+
+
+def position(fraction: Fraction) -> str:
+    """SQL for the position, from 1, of a fraction of `value_count` values; 1 if there are none."""
+    top, bottom = fraction.as_integer_ratio()
+    return f"greatest((value_count * {top} + {bottom - 1}) div {bottom}, 1)"

@@ -1,4 +1,4 @@
-"""Computing rows once and using them several times, and telling how large they are."""
+"""Computing rows once and using them several times."""
 
 from collections.abc import Sequence
 
@@ -31,14 +31,3 @@ def compute_once(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def unpack(rows: DataFrame, struct: str) -> DataFrame:
     """Replace a struct column by its fields, fixed at this point as by `compute_once`."""
     return rows.selectExpr(f"inline(array({struct}))", f"* EXCEPT ({struct})")
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate for `rows`: near for stored tables, far too high after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that `rows` is computed from."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))

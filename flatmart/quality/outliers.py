@@ -7,12 +7,8 @@ from flatmart.functions import geo
 from flatmart.functions.text import has_text
 from flatmart.models.features import PEER_GROUP, SALE_COLUMNS, with_sale_year
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import (
-    LOWER_QUARTILE,
-    UPPER_QUARTILE,
-    exact_median,
-    exact_quantiles,
-)
+from flatmart.operators.quantiles import exact_median, exact_quantiles
+from flatmart.operators.ranks import LOWER_QUARTILE, UPPER_QUARTILE, Quantiles
 from flatmart.operators.reuse import materialize
 from flatmart.schemas import POINT
 
@@ -25,9 +21,8 @@ MAX_DISTANCE_FROM_TOWN_M = 10_000
 def price_outliers(sales: DataFrame, fence: float = FENCE, min_peers: int = MIN_PEERS) -> DataFrame:
     """Sales whose price per square metre is far from that of their year, town and flat type."""
     sales = with_sale_year(sales)
-    quartiles = exact_quantiles(
-        sales, PEER_GROUP, "price_per_sqm", {"q1": LOWER_QUARTILE, "q3": UPPER_QUARTILE}
-    )
+    wanted = Quantiles("price_per_sqm", {"q1": LOWER_QUARTILE, "q3": UPPER_QUARTILE})
+    quartiles = exact_quantiles(sales, PEER_GROUP, wanted)
     judged = quartiles.where(F.col("row_count") >= min_peers).select(*PEER_GROUP, "q1", "q3")
     side = (
         f"CASE WHEN price_per_sqm < q1 - {fence} * (q3 - q1) THEN 'low'"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flatmart.operators.joins import join_lookup
 from flatmart.operators.reuse import compute_once, materialize
 from flatmart.schemas import SOURCE_COLUMNS
+from flatmart.sources.landing import CSV_QUOTING
 
 # Field texts that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -19,7 +20,6 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 
 def with_file_details(text: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ class Download:
             "file_id",
             "arrived_at",
             "positions",
-            F.inline(F.array(F.from_csv("line_text", all_text, _CSV_OPTIONS))),
+            F.inline(F.array(F.from_csv("line_text", all_text, CSV_QUOTING))),
         )
         listed = compute_once(parsed.withColumn("fields", F.array(*fields)), ["fields"])
         named = listed.selectExpr(

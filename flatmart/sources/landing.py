@@ -16,9 +16,12 @@ LANDING_KEY = "landing_key"
 # Values may span lines, so a file cannot be split among tasks. Its size is capped instead.
 ROWS_PER_FILE = 1_000_000
 
+# RFC 4180 quoting. Without the second option the parser drops NUL characters between quotes.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
