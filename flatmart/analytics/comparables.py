@@ -2,21 +2,20 @@
 
 Most streets sell a handful of flats of a type each year, and there each sale simply looks through
 those before it. On a busy street that would be quadratic and confined to one task. Its sales are
-instead reduced to distinct months and areas, and valued by the steps of `operators.buckets`,
+instead reduced to distinct months and areas, and valued by the steps of `operators.quantiles`,
 spread over tiles of time and area.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import month_number
 from flatmart.functions.text import has_text
 from flatmart.models.features import SALE_COLUMNS
-from flatmart.operators.buckets import bucket_of, buckets_per_e_fold, pick_values, target_buckets
+from flatmart.operators import quantiles
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.ranks import MEDIAN
 from flatmart.operators.reuse import materialize
 
 _MARKET = ("street_name", "flat_type")
@@ -38,16 +37,15 @@ def value_sales(sales: DataFrame, rule: Comparability = Comparability()) -> Data
     sales = materialize(
         sales.select(*SALE_COLUMNS, "price_per_sqm", month_number("month").alias("period"))
     )
-    on_street = sales.where(has_text("street_name"))
-    sizes = on_street.groupBy(*_MARKET).count()
-    busy = materialize(sizes.where(F.col("count") > rule.busy_above).select(*_MARKET))
-    parts = [
-        _value_quiet(join_lookup(on_street, busy, _MARKET, "anti"), rule),
-        _value_busy(join_lookup(on_street, busy, _MARKET, "semi"), rule),
-    ]
-    valued = sales.where("coalesce(street_name, '') = ''")
-    for part in parts:
-        valued = valued.unionByName(part, allowMissingColumns=True)
+    sizes = sales.where(has_text("street_name")).groupBy(*_MARKET).count()
+    busy_markets = materialize(sizes.where(F.col("count") > rule.busy_above))
+    sized = join_lookup(sales, busy_markets, _MARKET)
+    is_busy, is_unplaced = F.col("count").isNotNull(), F.expr("coalesce(street_name, '') = ''")
+
+    quiet = sized.where(~is_busy & ~is_unplaced).drop("count")
+    others = sized.where(is_busy | is_unplaced).drop("count")
+    medians = _busy_medians(sized.where(is_busy), rule)
+    valued = _value_quiet(quiet, rule).unionByName(join_lookup(others, medians, _SUBJECT))
     return valued.selectExpr(
         *SALE_COLUMNS,
         "coalesce(comparables, 0L) AS comparable_count",
@@ -71,51 +69,52 @@ def _value_quiet(sales: DataFrame, rule: Comparability) -> DataFrame:
     )
 
 
-def _value_busy(sales: DataFrame, rule: Comparability) -> DataFrame:
-    median, totals = {"median": MEDIAN}, {"row_count": "sum"}
-    resolution = buckets_per_e_fold(sales)
+def _busy_medians(sales: DataFrame, rule: Comparability) -> DataFrame:
+    """The number of `comparables` and their `median`, per market, month and area that was sold."""
+    median, totals = {"median": quantiles.MEDIAN}, {"row_count": "sum"}
+    copies = F.sum("copies").alias("copies")
     values = materialize(
         sales.groupBy(*_SUBJECT, F.col("price_per_sqm").alias("value"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("bucket", bucket_of("value", resolution))
+        .withColumn("bucket", quantiles.bucket_of("value", quantiles.buckets_per_e_fold(sales)))
     )
-    buckets = values.groupBy(*_SUBJECT, "bucket").agg(F.sum("copies").alias("copies"))
+    buckets = values.groupBy(*_SUBJECT, "bucket").agg(copies)
     histogram = (
         _pair_with_comparables(values.select(*_SUBJECT).distinct(), buckets, rule)
-        .groupBy("tile", *_SUBJECT, "bucket")
+        .groupBy(*_SUBJECT, "bucket")
         .agg(F.sum("copies").alias("row_count"))
     )
-    targets = target_buckets(histogram, _SUBJECT, median, totals)
-    candidates = _pair_with_comparables(targets.select("*", "target.*"), values, rule, "bucket")
-    medians = pick_values(candidates, median, totals, partitioned_by="tile")
-    return join_lookup(
-        sales, medians.selectExpr(*_SUBJECT, "row_count AS comparables", "median"), _SUBJECT
+    targets = quantiles.target_buckets(histogram, _SUBJECT, median, totals)
+    candidates = (
+        _pair_with_comparables(targets.select("*", "target.*"), values, rule, "bucket")
+        .groupBy(*targets.columns, "value")
+        .agg(copies)
     )
+    medians = quantiles.pick_values(candidates, median, totals)
+    return medians.selectExpr(*_SUBJECT, "row_count AS comparables", "median")
 
 
 def _pair_with_comparables(
     subjects: DataFrame, sold: DataFrame, rule: Comparability, *also_equal: str
 ) -> DataFrame:
     """Each subject stays in its own tile; what was sold is copied to the tiles it can matter to."""
-    keys = (*_MARKET, *also_equal)
-    reach = rule.area_sqm + 1e-6
-    band = max(rule.area_sqm, 1.0)
+    period, area, reach = F.col("period"), F.col("floor_area_sqm"), rule.area_sqm + 1e-6
 
-    def tile(season: str, size: str) -> str:
-        return f"struct({', '.join(keys)}, {season} AS season, {size} AS size) AS tile"
+    def season(month: Column) -> Column:
+        return F.floor(month / _MONTHS_PER_TILE)
 
-    seasons = f"(period + 1) div {_MONTHS_PER_TILE}, (period + {rule.months}) div {_MONTHS_PER_TILE}"
-    sizes = f"floor((floor_area_sqm - {reach}) / {band}), floor((floor_area_sqm + {reach}) / {band})"
+    def size(square_metres: Column) -> Column:
+        return F.floor(square_metres / max(rule.area_sqm, 1.0))
+
+    seasons = F.sequence(season(period + 1), season(period + rule.months))
     copied = (
-        sold.selectExpr("*", f"explode(sequence({seasons})) AS season")
-        .selectExpr("*", f"explode(sequence({sizes})) AS size")
-        .selectExpr("*", tile("season", "size"))
-        .drop(*keys, "season", "size")
+        sold.withColumn("season", F.explode(seasons))
+        .withColumn("size", F.explode(F.sequence(size(area - reach), size(area + reach))))
         .withColumnsRenamed({"period": "sold_period", "floor_area_sqm": "sold_area"})
     )
-    own_tile = tile(f"period div {_MONTHS_PER_TILE}", f"floor(floor_area_sqm / {band})")
+    tiled = subjects.withColumns({"season": season(period), "size": size(area)})
     return (
-        copied.join(subjects.selectExpr("*", own_tile).hint("shuffle_hash"), "tile")
-        .where(f"sold_period < period AND sold_period >= period - {rule.months}")
-        .where(f"abs(sold_area - floor_area_sqm) <= {rule.area_sqm}")
+        join_lookup(copied, tiled, [*_MARKET, *also_equal, "season", "size"], "inner")
+        .where(F.col("sold_period").between(period - rule.months, period - 1))
+        .where(F.abs(F.col("sold_area") - area) <= rule.area_sqm)
     )

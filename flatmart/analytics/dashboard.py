@@ -6,15 +6,14 @@ from datetime import date
 from fractions import Fraction
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.models.features import PEER_GROUP, with_sale_year
 from flatmart.models.marts import MONTH_GRAIN, QUARTER_GRAIN, SERIES
-from flatmart.operators.buckets import spread_pooled_quantiles, spread_quantiles
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import exact_median
-from flatmart.operators.ranks import MEDIAN, Pools, Quantiles
+from flatmart.operators.quantiles import MEDIAN, exact_median, exact_quantiles, pooled_quantiles
+from flatmart.operators.reuse import stacked
 from flatmart.schemas import POINT
 
 COLOUR_STEPS = 5
@@ -73,9 +72,9 @@ def map_points(monthly: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """The located rows of the monthly mart, with the quintile of their median as `colour_step`."""
     shown = filters.apply(monthly, "month").where("latitude IS NOT NULL AND longitude IS NOT NULL")
     fractions = {f"cut_{step}": Fraction(step, COLOUR_STEPS) for step in range(1, COLOUR_STEPS)}
-    cuts = spread_quantiles(shown, [], Quantiles("median_resale_price", fractions))
+    cuts = exact_quantiles(shown, [], "median_resale_price", fractions).select(F.array(*fractions))
     step = "1 + array_size(filter(cuts, cut -> cut < median_resale_price))"
-    return shown.withColumn("cuts", cuts.select(F.array(*fractions)).scalar()).selectExpr(
+    return shown.withColumn("cuts", cuts.scalar()).selectExpr(
         *MONTH_GRAIN,
         *POINT.names,
         "transaction_count",
@@ -125,22 +124,23 @@ def price_heatmap(
 def price_cube(sales: DataFrame) -> DataFrame:
     """Counts, means and true medians for every subset of year, town and flat type; null is all."""
 
-    def assign_levels(groups: DataFrame) -> DataFrame:
-        choices = [(key, f"if(false, {key}, NULL) AS {key}") for key in PEER_GROUP]
-        levels = ", ".join(f"struct({', '.join(keys)})" for keys in product(*choices))
-        return groups.selectExpr("*", f"explode(array({levels})) AS pool")
+    def assign_pools(groups: DataFrame) -> DataFrame:
+        choices = [(F.col(key), F.lit(None).alias(key)) for key in PEER_GROUP]
+        pools = [F.struct("measure", *keys) for keys in product(*choices)]
+        return groups.withColumn("pool", F.explode(F.array(*pools)))
 
-    def of(measure: str, figure: str) -> str:
-        return f"max(if(measure = '{measure}', {figure}, NULL))"
+    def of(measure: str, figure: Column) -> Column:
+        return F.max(F.when(F.col("pool.measure") == measure, figure))
 
-    measures = with_sale_year(sales).selectExpr(
-        *PEER_GROUP, "stack(2, 'price', resale_price, 'per_sqm', price_per_sqm) AS (measure, amount)"
+    prices = ["resale_price", "price_per_sqm"]
+    measures = stacked(with_sale_year(sales), prices, "measure", "amount")
+    keys = ["measure", *PEER_GROUP]
+    pools = pooled_quantiles(
+        measures, keys, assign_pools, "amount", {"median": MEDIAN}, sums=["amount"]
     )
-    wanted = Quantiles("amount", {"median": MEDIAN}, sums=["amount"])
-    pools = spread_pooled_quantiles(measures, ["measure"], Pools(PEER_GROUP, assign_levels), wanted)
     return pools.groupBy(*[f"pool.{key}" for key in PEER_GROUP]).agg(
-        F.expr("max(row_count) AS sale_count"),
-        F.expr(f"{of('price', 'amount / row_count')} AS avg_resale_price"),
-        F.expr(f"{of('price', 'median')} AS median_resale_price"),
-        F.expr(f"{of('per_sqm', 'median')} AS median_price_per_sqm"),
+        F.max("row_count").alias("sale_count"),
+        of("resale_price", F.col("amount") / F.col("row_count")).alias("avg_resale_price"),
+        of("resale_price", F.col("median")).alias("median_resale_price"),
+        of("price_per_sqm", F.col("median")).alias("median_price_per_sqm"),
     )

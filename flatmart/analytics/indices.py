@@ -1,9 +1,12 @@
 """Quarterly price indices per town that a shift in what is sold does not move."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +71,7 @@ def same_block_index(sales: DataFrame) -> DataFrame:
         .sortWithinPartitions("town")
     )
     equations = (
-        units.mapInPandas(_equation_terms, _EQUATION_TERMS)
+        units.mapInArrow(_equation_terms, _EQUATION_TERMS)
         .groupBy("town", "period", "other_period")
         .agg(*[F.sum(term).alias(term) for term in ("coefficient", "constant", "sales")])
     )
@@ -83,34 +86,40 @@ def same_block_index(sales: DataFrame) -> DataFrame:
     )
 
 
-def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What a batch of units adds to the normal equations of their towns' quarter effects."""
+def _equation_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of units, which come sorted by town, at the borders of the towns."""
     for batch in batches:
-        for town, units in batch.groupby("town", sort=False):
-            periods, column = np.unique(np.concatenate(units.period.values), return_inverse=True)
-            row = np.repeat(np.arange(len(units)), units.period.map(len))
-            sales, logs = np.zeros((2, len(units), len(periods)))
-            sales[row, column] = np.concatenate(units.sales.values)
-            logs[row, column] = np.concatenate(units.log_total.values)
-
-            shares = sales / sales.sum(axis=1, keepdims=True)
-            matrix = np.diag(sales.sum(axis=0)) - shares.T @ sales
-            constants = logs.sum(axis=0) - shares.T @ logs.sum(axis=1)
-            i, j = np.nonzero((matrix != 0) | np.eye(len(periods), dtype=bool))
-            yield pd.DataFrame(
-                {
-                    "town": town,
-                    "period": periods[i],
-                    "other_period": periods[j],
-                    "coefficient": matrix[i, j],
-                    "constant": np.where(i == j, constants[i], 0.0),
-                    "sales": np.where(i == j, sales.sum(axis=0)[i], 0).astype("int64"),
-                }
-            )
+        ends = pc.run_end_encode(batch["town"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *ends]):
+            yield _terms_of_town(batch[start:end])
+
+
+def _terms_of_town(units: pa.RecordBatch) -> pa.RecordBatch:
+    """What some units of a town add to the normal equations of its quarter effects."""
+    periods, column = np.unique(units["period"].flatten(), return_inverse=True)
+    row = np.repeat(np.arange(len(units)), units["period"].value_lengths())
+    sales, logs = np.zeros((2, len(units), len(periods)))
+    sales[row, column] = units["sales"].flatten()
+    logs[row, column] = units["log_total"].flatten()
+
+    shares = sales / sales.sum(axis=1, keepdims=True)
+    matrix = np.diag(sales.sum(axis=0)) - shares.T @ sales
+    constants = logs.sum(axis=0) - shares.T @ logs.sum(axis=1)
+    i, j = np.nonzero((matrix != 0) | np.eye(len(periods), dtype=bool))
+    return pa.record_batch(
+        {
+            "town": pa.repeat(units["town"][0], len(i)),
+            "period": periods[i],
+            "other_period": periods[j],
+            "coefficient": matrix[i, j],
+            "constant": np.where(i == j, constants[i], 0.0),
+            "sales": np.where(i == j, sales.sum(axis=0)[i], 0).astype("int64"),
+        }
+    )
 
 
 def _solve_town(terms: pd.DataFrame) -> pd.DataFrame:
-    """Solve for the effects of the quarters that are connected with the first, whose effect is 0."""
+    """The effects of the quarters that are connected with the first, whose effect is 0."""
     quarters = terms[terms.period == terms.other_period].sort_values("period")
     by_quarter = terms.pivot(index="period", columns="other_period", values="coefficient")
     matrix = by_quarter.fillna(0.0).to_numpy()

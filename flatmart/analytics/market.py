@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from flatmart.functions.numeric import round_down_to
 from flatmart.models.features import PEER_GROUP, SALE_COLUMNS, with_sale_year
 from flatmart.models.marts import SERIES
-from flatmart.operators.buckets import spread_quantiles
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import exact_median
-from flatmart.operators.ranks import Quantiles
+from flatmart.operators.quantiles import MEDIAN, exact_median, large_group_quantiles
+from flatmart.operators.reuse import stacked
 
 MIN_SALES_PER_YEAR = 5
 PRICE_BAND_WIDTH, TOP_PRICE_BAND = 100_000, 1_000_000
@@ -61,7 +60,7 @@ def price_band_segments(sales: DataFrame) -> DataFrame:
     """Sales by year, flat type, price band and third of the year's prices per square metre."""
     sales = with_sale_year(sales)
     thirds = {"low_cut": Fraction(1, 3), "middle_cut": Fraction(2, 3)}
-    years = spread_quantiles(sales, ["sale_year"], Quantiles("price_per_sqm", thirds))
+    years = large_group_quantiles(sales, ["sale_year"], "price_per_sqm", thirds)
     price_band = round_down_to(F.least("resale_price", F.lit(TOP_PRICE_BAND)), PRICE_BAND_WIDTH)
     cost_level = F.expr(
         "CASE WHEN price_per_sqm <= low_cut THEN 'low'"
@@ -89,22 +88,30 @@ def storey_and_lease_premium(sales: DataFrame) -> DataFrame:
         round_down_to(F.col("storey_mid"), STOREYS_PER_BAND).cast("int").alias("storey"),
         round_down_to(F.col("lease_months") / 12, LEASE_YEARS_PER_BAND).cast("int").alias("lease"),
     )
-    bands = relative.unpivot(
-        ["flat_type", "relative_price"], ["storey", "lease"], "factor", "band_start"
-    )
-    return exact_median(
-        bands.where("band_start IS NOT NULL"),
-        ["factor", "flat_type", "band_start"],
-        "relative_price",
-        "median_relative_price",
-    )
+    bands = stacked(relative, ["storey", "lease"], "factor", "band_start")
+    bands = bands.where("band_start IS NOT NULL")
+    keys, median = ["factor", "flat_type", "band_start"], {"median_relative_price": MEDIAN}
+    medians = large_group_quantiles(bands, keys, "relative_price", median)
+    return medians.selectExpr(*keys, "row_count AS sale_count", *median)
 
 
 def top_sales(sales: DataFrame, count: int = TOP_SALES) -> DataFrame:
-    """The dearest distinct sales of each town and year; ties share a rank and all stay."""
-    by_price = Window.partitionBy("sale_year", "town").orderBy(F.desc("resale_price"))
-    distinct = with_sale_year(sales.select(*SALE_COLUMNS).distinct())
-    # Spark applies a limit on a rank within each task first, so only contenders are shuffled.
-    ranked = distinct.withColumn("rank", F.rank().over(by_price)).where(F.col("rank") <= count)
+    """The dearest distinct sales of each town and year; ties share a rank and all stay.
+
+    A sale below `count` other prices in its own task cannot be among them. Spark applies that limit
+    before the shuffle, so only the contenders travel.
+    """
+    price = F.desc("resale_price")
+    in_task = Window.partitionBy("town", "sale_year", "task").orderBy(price)
+    contenders = (
+        with_sale_year(sales.select(*SALE_COLUMNS))
+        .withColumn("task", F.spark_partition_id())
+        .withColumn("rank", F.dense_rank().over(in_task))
+        .where(F.col("rank") <= count)
+        .drop("task", "rank")
+        .distinct()
+    )
+    rank = F.rank().over(Window.partitionBy("town", "sale_year").orderBy(price))
+    ranked = contenders.withColumn("rank", rank).where(F.col("rank") <= count)
     details = [column for column in SALE_COLUMNS if column != "town"]
     return ranked.selectExpr("sale_year", "town", "bigint(rank) AS price_rank", *details)

@@ -12,10 +12,14 @@ from flatmart.functions import geo
 from flatmart.functions.text import clean_name
 from flatmart.models.features import with_sale_year
 from flatmart.operators import spatial
-from flatmart.operators.buckets import spread_quantiles
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import exact_median
-from flatmart.operators.ranks import UPPER_QUARTILE, Quantiles
+from flatmart.operators.quantiles import (
+    MEDIAN,
+    UPPER_QUARTILE,
+    exact_median,
+    exact_quantiles,
+    large_group_quantiles,
+)
 from flatmart.operators.reuse import materialize
 
 STATION, SCHOOL = "STATION", "SCHOOL"
@@ -51,13 +55,16 @@ def nearest_stations(streets: DataFrame, amenities: DataFrame) -> DataFrame:
 
 def amenity_counts(streets: DataFrame, amenities: DataFrame) -> DataFrame:
     """The stations and schools within walking distances of every street."""
-    sites = _sites(amenities, STATION, SCHOOL).groupBy("kind", "site").count()
-    furthest = max(radius for _, radius in WALKING_COUNTS.values())
+    kinds = (STATION, SCHOOL)
+    sites = _sites(amenities, *kinds).select(
+        "site", *[(F.col("kind") == kind).cast("long").alias(kind) for kind in kinds]
+    )
+    radii = sorted({radius for _, radius in WALKING_COUNTS.values()})
+    nearby = spatial.totals_within(_places(streets), sites, radii, dict.fromkeys(kinds, "sum"))
     counts = [
-        F.expr(f"sum(count) FILTER (WHERE kind = '{kind}' AND distance_m <= {radius}) AS {name}")
+        F.expr(f"sum({kind}) FILTER (WHERE distance_m <= {radius}) AS {name}")
         for name, (kind, radius) in WALKING_COUNTS.items()
     ]
-    nearby = spatial.within_radius(_places(streets), sites, furthest)
     counted = nearby.groupBy("street_name").agg(*counts)
     return streets.select("street_name").join(counted, "street_name", "left").fillna(0)
 
@@ -68,12 +75,11 @@ def station_access(streets: DataFrame, amenities: DataFrame) -> DataFrame:
     Stations only ever open, so these days answer the question for every sale in the street. A
     station without an opening day has always been open.
     """
-    stations = (
-        _sites(amenities, STATION)
-        .groupBy("site")
-        .agg(F.expr("min(coalesce(opened_on, DATE '0001-01-01')) AS opened_on"))
+    stations = _sites(amenities, STATION).selectExpr(
+        "site", "coalesce(opened_on, DATE '0001-01-01') AS opened_on"
     )
-    nearby = spatial.within_radius(_places(streets), stations, max(DISTANCE_BANDS.values()))
+    radii = list(DISTANCE_BANDS.values())
+    nearby = spatial.totals_within(_places(streets), stations, radii, {"opened_on": "min"})
     since = nearby.groupBy("street_name").agg(
         *[
             F.expr(f"min(opened_on) FILTER (WHERE distance_m <= {radius}) AS {band}_since")
@@ -95,8 +101,9 @@ def with_distance_band(sales: DataFrame, access: DataFrame) -> DataFrame:
 def station_premium(sales: DataFrame, streets: DataFrame, amenities: DataFrame) -> DataFrame:
     """The median price per square metre by year, flat type and distance to an open station."""
     banded = with_distance_band(with_sale_year(sales), station_access(streets, amenities))
-    keys = ["sale_year", "flat_type", "distance_band"]
-    return exact_median(banded, keys, "price_per_sqm", "median_price_per_sqm")
+    keys, median = ["sale_year", "flat_type", "distance_band"], {"median_price_per_sqm": MEDIAN}
+    medians = large_group_quantiles(banded, keys, "price_per_sqm", median)
+    return medians.selectExpr(*keys, "row_count AS sale_count", *median)
 
 
 def price_hotspots(
@@ -113,8 +120,8 @@ def price_hotspots(
     priced = materialize(
         medians.where(F.col("sale_count") >= min_sales).join(_places(streets), "street_name")
     )
-    cut = spread_quantiles(priced, [], Quantiles(price, {"cut": UPPER_QUARTILE})).select("cut")
-    expensive = materialize(spatial.clusters(priced.where(F.col(price) >= cut.scalar()), link_m))
+    threshold = exact_quantiles(priced, [], price, {"cut": UPPER_QUARTILE}).select("cut").scalar()
+    expensive = materialize(spatial.clusters(priced.where(F.col(price) >= threshold), link_m))
     hotspots = expensive.groupBy("cluster").agg(
         F.min("street_name").alias("hotspot"), F.count("*").alias("hotspot_size")
     )

@@ -7,26 +7,27 @@ from flatmart.functions.numeric import percent_change
 from flatmart.models.changes import counted_first_loads
 from flatmart.models.marts import MONTH_GRAIN
 from flatmart.models.staging import stage_prices
-from flatmart.operators.quantiles import pooled_quantiles
-from flatmart.operators.ranks import MEDIAN, Pools, Quantiles
-from flatmart.operators.reuse import materialize
+from flatmart.operators.quantiles import MEDIAN, pooled_quantiles
+
+_GROUP = (*MONTH_GRAIN, "first_ingested_at")
 
 
 def median_revisions(raw: DataFrame) -> DataFrame:
     """For each group that several loads added to, its first and final count and median."""
-    records = stage_prices(counted_first_loads(raw))
     versions = pooled_quantiles(
-        materialize(records.select(*MONTH_GRAIN, "ingested_at", "resale_price", "copies")),
-        MONTH_GRAIN,
-        Pools(["ingested_at"], _assign_versions, {"first_ingested_at": "min"}),
-        Quantiles("resale_price", {"median": MEDIAN}, weight="copies"),
+        stage_prices(counted_first_loads(raw)),
+        [*MONTH_GRAIN, "ingested_at"],
+        _assign_versions,
+        "resale_price",
+        {"median": MEDIAN},
+        weight="copies",
     )
     figures = [
-        F.expr(f"max(if(pool = '{version}', {source}, NULL)) AS {version}_{figure}")
+        F.expr(f"max(if(pool.version = '{version}', {source}, NULL)) AS {version}_{figure}")
         for version in ("first", "final")
         for figure, source in (("count", "row_count"), ("median", "median"))
     ]
-    compared = versions.groupBy(*MONTH_GRAIN, "first_ingested_at").agg(*figures)
+    compared = versions.groupBy(*[f"pool.{key}" for key in _GROUP]).agg(*figures)
     revision = percent_change(F.col("final_median"), F.col("first_median"))
     return compared.withColumn("revision_pct", revision)
 
@@ -39,5 +40,6 @@ def _assign_versions(loads: DataFrame) -> DataFrame:
         loads.withColumn("first_ingested_at", F.min("ingested_at").over(group))
         .withColumn("last_ingested_at", F.max("ingested_at").over(group))
         .where("first_ingested_at < last_ingested_at")
-        .selectExpr("*", f"explode({versions}) AS pool")
+        .selectExpr("*", f"explode({versions}) AS version")
+        .withColumn("pool", F.struct(*_GROUP, "version"))
     )

@@ -29,7 +29,8 @@ def summarise_prices(sales: DataFrame) -> DataFrame:
 
 def price_percentiles(summaries: DataFrame) -> DataFrame:
     """Price percentiles by year and town, by each alone and overall; null means all."""
-    merged = _roll_up(summaries, F.kll_merge_agg_double("prices", PRICE_SKETCH_SIZE).alias("prices"))
+    prices = F.kll_merge_agg_double("prices", PRICE_SKETCH_SIZE)
+    merged = _roll_up(summaries, prices.alias("prices"))
     percentiles = {
         name: F.kll_sketch_get_quantile_double("prices", F.lit(fraction))
         for name, fraction in PERCENTILES.items()

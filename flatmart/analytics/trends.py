@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from flatmart.functions.calendar import month_number, month_of_number
 from flatmart.functions.numeric import percent_change
 from flatmart.models.marts import SERIES
-from flatmart.operators.quantiles import trailing_quantiles
-from flatmart.operators.ranks import LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE, Quantiles
+from flatmart.operators.quantiles import (
+    LOWER_QUARTILE,
+    MEDIAN,
+    UPPER_QUARTILE,
+    trailing_quantiles,
+)
 
 TRAILING_MONTHS = 12
 
@@ -43,7 +47,7 @@ def trailing_quartiles(sales: DataFrame, months: int = TRAILING_MONTHS) -> DataF
     """For each month in which a series has sales, the price quartiles of its last `months`."""
     fractions = {"q1_price": LOWER_QUARTILE, "median_price": MEDIAN, "q3_price": UPPER_QUARTILE}
     numbered = sales.withColumn("period", month_number("month"))
-    periods = trailing_quantiles(numbered, SERIES, months, Quantiles("resale_price", fractions))
+    periods = trailing_quantiles(numbered, SERIES, months, "resale_price", fractions)
     return periods.where("getbit(periods_present, 0) = 1").select(
         month_of_number("period").alias("month"),
         *SERIES,
@@ -60,6 +64,7 @@ def record_prices(sales: DataFrame) -> DataFrame:
     found from its earlier records and the new sales alone.
     """
     highs = sales.groupBy(*SERIES, "month").agg(F.max("resale_price").alias("record_price"))
-    earlier = Window.partitionBy(*SERIES).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*SERIES).orderBy("month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     compared = highs.withColumn("previous_record", F.max("record_price").over(earlier))
     return compared.where("previous_record IS NULL OR record_price > previous_record")

@@ -180,7 +180,7 @@ def _add_geocoder_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--search-url", metavar="URL", help="geocode through a search service")
     command.add_argument("--search-parameter", default="q", help="its parameter for the street")
     command.add_argument(
-        "--receipts", default="default", metavar="NAME", help="calls are never repeated under a name"
+        "--receipts", default="default", metavar="NAME", help="no call is repeated under one name"
     )
 
 

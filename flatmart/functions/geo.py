@@ -23,7 +23,7 @@ def distance_m(start: Column, end: Column) -> Column:
     north = F.sin(F.radians(end["latitude"] - start["latitude"]) / 2)
     east = F.sin(F.radians(end["longitude"] - start["longitude"]) / 2)
     narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
-    return arc_m(2 * EARTH_RADIUS_M * F.sqrt(north * north + narrowing * east * east))
+    return arc_m(2 * EARTH_RADIUS_M * F.sqrt(north**2 + narrowing * east**2))
 
 
 def cartesian_m(place: Column) -> tuple[Column, Column, Column]:
@@ -39,5 +39,6 @@ def cartesian_m(place: Column) -> tuple[Column, Column, Column]:
 
 def arc_m(chord: Column) -> Column:
     """The distance over the surface between points that are `chord` metres apart in space."""
-    sine = chord / (2 * EARTH_RADIUS_M)
-    return 2 * EARTH_RADIUS_M * F.when(sine >= 1, math.pi / 2).otherwise(F.asin(sine))
+    # Rounding can make a chord longer than the diameter, which has no arcsine.
+    half_angle = F.nanvl(F.asin(chord / (2 * EARTH_RADIUS_M)), F.lit(math.pi / 2))
+    return 2 * EARTH_RADIUS_M * half_angle

@@ -1,8 +1,18 @@
-"""Rounding and guarded arithmetic."""
+"""Rounding, guarded arithmetic and totals."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Totals = Mapping[str, str]
+"""Columns that can be combined over the pieces of a group, and the SQL aggregate for each."""
+
+
+def aggregates(totals: Totals) -> list[Column]:
+    """The aggregates that combine `totals`, under the same names."""
+    return [F.expr(f"{how}({column}) AS {column}") for column, how in totals.items()]
+
 
 def stable_round(value: Column | str, decimals: int = 0) -> Column:
     """Round halves away from zero, the same way however the rows were partitioned.
@@ -21,3 +31,8 @@ def percent_change(current: Column, earlier: Column) -> Column:
 def round_down_to(value: Column, step: int) -> Column:
     """The greatest multiple of `step` that is not above `value`."""
     return F.floor(value / step) * step
+
+
+def clamp(value: Column, limit: float) -> Column:
+    """The nearest value from `-limit` to `limit`."""
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))

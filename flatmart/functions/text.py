@@ -1,7 +1,8 @@
 """Cleaning of source text, and reading it as months and numbers.
 
 Spark's casts are too forgiving for published data (`12d` and `nan` are doubles, `2019` is a
-date), so text is only cast once a pattern has accepted all of it. Unreadable text gives null.
+date), so a pattern decides what is readable, and unreadable text gives null. Patterns are slow,
+though. Nearly all values show by their first and last byte that they do not need one.
 """
 
 import math
@@ -17,7 +18,6 @@ _FIRST_TO_LAST_VISIBLE = r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?"
 
 _YEAR_MONTH = r"(?!0000)[0-9]{4}-(?:0?[1-9]|1[0-2])"
 _INTEGER = r"[+-]?[0-9]++"
-_SHORT_DIGITS = r"[0-9]{1,15}"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _STOREY_RANGE = r"(?i)[0-9]{1,3} TO [0-9]{1,3}"
 _LEASE = r"(?i)[0-9]{1,3}(?: years?(?: [0-9]{1,3} months?)?)?"
@@ -27,25 +27,29 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def _unpadded(text: Column, pattern: str) -> Column:
-    """The text without its padding if `pattern` accepts the rest, else null."""
-    padded = _matches(text, f"{_PADDING}{pattern}{_PADDING}")
-    return F.when(_matches(text, pattern), text).when(padded, _visible_part(text))
+def _last_byte(text: Column) -> Column:
+    return F.substring(text.cast("binary"), -1, 1)
 
 
-def _visible_part(text: Column) -> Column:
-    return F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
+def _has_digit_ends(text: Column) -> Column:
+    """True from a digit 1 to 9 up to a digit, which leaves no room for what casts overlook.
 
+    That is padding, a word such as `nan`, a suffix such as `d`, and the prefix `0x`.
+    """
+    return (text >= "1") & (text < ":") & _last_byte(text).between(b"0", b"9")
 
-def trim_space(text: Column) -> Column:
-    """Remove white space from both ends.
 
-    Nearly all values begin and end with a visible ASCII byte, which is several times cheaper to
-    check than running the pattern.
-    """
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    already_trimmed = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(already_trimmed, text).otherwise(_visible_part(text))
+def _castable(text: Column, pattern: str, is_plain: Column) -> Column:
+    """Plain text as it is; other text without its padding if `pattern` accepts it, else empty."""
+    unpadded = F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)
+    return F.when(is_plain, text).otherwise(unpadded)
+
+
+def trim_space(text: Column) -> Column:
+    """Remove white space from both ends."""
+    has_visible_ends = text.between("!", "~") & _last_byte(text).between(b"!", b"~")
+    visible_part = F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
+    return F.when(has_visible_ends, text).otherwise(visible_part)
 
 
 def clean_name(text: Column) -> Column:
@@ -60,17 +64,18 @@ def has_text(*columns: str) -> Column:
 
 def parse_month(text: Column) -> Column:
     """`2019-03` or `2019-3`, padded or not, as the first day of that month."""
-    return _unpadded(text, _YEAR_MONTH).try_cast("date")
+    is_plain = _has_digit_ends(text) & (F.octet_length(text) == 7) & (F.instr(text, "-") == 5)
+    return _castable(text, _YEAR_MONTH, is_plain).try_cast("date")
 
 
 def parse_integer(text: Column) -> Column:
     """An optionally signed integer that fits 64 bits, padded or not."""
-    return _unpadded(text, _INTEGER).try_cast("bigint")
+    return _castable(text, _INTEGER, _has_digit_ends(text)).try_cast("bigint")
 
 
 def _finite(numeral: Column) -> Column:
-    number = numeral.try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    """Only an infinite number modulo infinity is NaN. Comparing instead would cast twice."""
+    return F.nanvl(numeral.try_cast("double") % math.inf, F.lit(None).cast("double"))
 
 
 def parse_numeral(text: Column) -> Column:
@@ -79,10 +84,8 @@ def parse_numeral(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal numeral, padded or not. Bare digits take the cheaper integer cast."""
-    return F.when(_matches(text, _SHORT_DIGITS), text.try_cast("bigint").cast("double")).otherwise(
-        _finite(_unpadded(text, _DECIMAL))
-    )
+    """A finite decimal numeral, padded or not."""
+    return _finite(_castable(text, _DECIMAL, _has_digit_ends(text)))
 
 
 def storey_midpoint(storey_range: Column) -> Column:

@@ -54,7 +54,8 @@ def deciding_attempts(responses: DataFrame) -> DataFrame:
     )
     # Spark applies this limit before the shuffle too, so a much-searched street stays cheap.
     attempts = responses.withColumn("attempt", attempt).where(f"attempt <= {MAX_ATTEMPTS}")
-    priority = F.expr(f"if(http_status != {RATE_LIMITED}, attempt, {2 * MAX_ATTEMPTS + 1} - attempt)")
+    answered_as = F.when(F.col("http_status") != RATE_LIMITED, F.col("attempt"))
+    priority = [answered_as.asc_nulls_last(), F.desc("attempt")]
     choice = F.row_number().over(Window.partitionBy("street_name").orderBy(priority))
     return attempts.withColumn("choice", choice).where("choice = 1").drop("attempt", "choice")
 

@@ -30,10 +30,9 @@ def market_growth(history: DataFrame, quarters: int = TREND_QUARTERS) -> float:
             for name in ("time", "log_price")
         }
     )
-    slope = centred.selectExpr(
-        "try_divide(sum(transaction_count * time * log_price), sum(transaction_count * time * time))"
-    )
-    return slope.first()[0] or 0.0
+    time, log_price = F.col("time"), F.col("log_price")
+    slope = F.try_divide(F.sum(sales * time * log_price), F.sum(sales * time * time))
+    return centred.agg(slope).first()[0] or 0.0
 
 
 def forecast_medians(

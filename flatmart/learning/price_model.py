@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import month_number
+from flatmart.functions.numeric import clamp
 from flatmart.models.marts import SERIES
 from flatmart.operators.joins import join_lookup
 from flatmart.operators.quantiles import exact_median
@@ -50,7 +51,11 @@ LEVELS = {
 PRIOR_SALES = 2
 # No sale pulls on an effect by more than this, so that a slipped digit does not spoil a block.
 MAX_RESIDUAL = 0.4
+# The linear part is fitted to the sales within so many interquartile ranges of the quartiles.
+FENCE = 3
 RIDGE_PENALTY = 1e-6
+# Whatever is extrapolated, prices stay within the positive finite doubles.
+_MAX_LOG_PRICE = 700
 
 _COEFFICIENTS = declare(trained_until=DATE, intercept=REAL, **dict.fromkeys(TERMS, REAL))
 _CATEGORIES = list(dict.fromkeys(column for keys in LEVELS.values() for column in keys))
@@ -69,16 +74,14 @@ class PriceModel:
         if rows.isEmpty():
             raise ValueError(f"there are no sales before {until} to learn from")
 
-        vectors = VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(rows)
-        fit = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(vectors)
-        linear = {"intercept": fit.intercept, **dict(zip(TERMS, map(float, fit.coefficients)))}
+        linear = _fit_linear_part(rows)
         stored = {"trained_until": until, **linear}
         literals = [F.lit(value).alias(name) for name, value in stored.items()]
         self._coefficients.replace(self.folder.spark.range(0, 1, 1, 1).select(*literals))
 
         rows = rows.withColumn("estimate", _linear_part(linear))
-        residual = f"greatest(least(label - estimate, {MAX_RESIDUAL}), -{MAX_RESIDUAL})"
-        effect = F.expr(f"sum({residual}) / (count(*) + {PRIOR_SALES}) AS effect")
+        residual = clamp(F.col("label") - F.col("estimate"), MAX_RESIDUAL)
+        effect = (F.sum(residual) / (F.count("*") + PRIOR_SALES)).alias("effect")
         for level, keys in LEVELS.items():
             self._effects(level).replace(rows.groupBy(*keys).agg(effect))
             rows = self._add_effect(rows, level)
@@ -91,9 +94,8 @@ class PriceModel:
         rows = rows.withColumn("estimate", _linear_part(linear))
         for level in LEVELS:
             rows = self._add_effect(rows, level)
-        # Whatever is extrapolated, the price stays within the positive finite doubles.
-        price = "exp(greatest(least(estimate + log_area, 700), -700))"
-        return rows.selectExpr(*sales.columns, f"{price} AS predicted_price")
+        price = F.exp(clamp(F.col("estimate") + F.col("log_area"), _MAX_LOG_PRICE))
+        return rows.select(*sales.columns, price.alias("predicted_price"))
 
     @property
     def _coefficients(self) -> Table:
@@ -105,7 +107,8 @@ class PriceModel:
 
     def _add_effect(self, rows: DataFrame, level: str) -> DataFrame:
         joined = join_lookup(rows, self._effects(level).read(), LEVELS[level])
-        return joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
+        adjusted = F.expr("estimate + coalesce(effect, 0)")
+        return joined.withColumn("estimate", adjusted).drop("effect")
 
 
 def _with_terms(sales: DataFrame, until: date) -> DataFrame:
@@ -114,6 +117,16 @@ def _with_terms(sales: DataFrame, until: date) -> DataFrame:
     return dated.selectExpr("*", "if(years >= -1, 'lately', 'earlier') AS era", *terms)
 
 
+def _fit_linear_part(rows: DataFrame) -> dict[str, float]:
+    """Least squares would follow a single mistyped area or price anywhere, hence the fences."""
+    low, high = rows.approxQuantile("label", [0.25, 0.75], 0.001)
+    margin = FENCE * (high - low)
+    plausible = rows.where(F.col("label").between(low - margin, high + margin))
+    vectors = VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(plausible)
+    fit = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(vectors)
+    return {"intercept": fit.intercept, **dict(zip(TERMS, map(float, fit.coefficients)))}
+
+
 def _linear_part(coefficients: dict) -> Column:
     return sum((F.col(term) * coefficients[term] for term in TERMS), coefficients["intercept"])
 
@@ -128,5 +141,5 @@ def with_baseline(sales: DataFrame, history: DataFrame, until: date) -> DataFram
     last_year = earlier.where(F.col("month") >= F.add_months(F.lit(until), -12))
     usual = exact_median(last_year, SERIES, "price_per_sqm", "usual").drop("sale_count")
     overall = exact_median(earlier, [], "price_per_sqm", "usual").select("usual").scalar()
-    baseline = F.col("floor_area_sqm") * F.coalesce("usual", overall)
-    return join_lookup(sales, usual, SERIES).select(*sales.columns, baseline.alias("baseline_price"))
+    baseline = (F.col("floor_area_sqm") * F.coalesce("usual", overall)).alias("baseline_price")
+    return join_lookup(sales, usual, SERIES).select(*sales.columns, baseline)

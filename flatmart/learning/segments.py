@@ -1,18 +1,16 @@
 """Market segments: k-means over price level, size and remaining lease.
 
-K-means needs many passes. They run over a weighted grid of the sales, whose size depends on how far
-the values spread and not on how many sales there are. The sales themselves are then only used to
-finish the centres, which usually takes a single pass.
+Each step of k-means is a pass over all sales. The first centres are found so carefully, on a small
+grid, that one or two steps finish them.
 """
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from flatmart.learning.seeding import first_centres
 from flatmart.operators.reuse import materialize
 from flatmart.schemas import REAL, declare
 from flatmart.sources.tables import Table
@@ -27,11 +25,9 @@ SEGMENT_MODEL = declare(
     means=ArrayType(REAL), deviations=ArrayType(REAL), centres=ArrayType(ArrayType(REAL))
 )
 
-GRID_CELLS_PER_DEVIATION = 10
 # The centres are finished once moving them to their segments' means moves this share of sales.
 SETTLED_SHARE = 0.01
-_MAX_GRID_PASSES, _MAX_FINISHING_PASSES = 50, 50
-_SEED = 1
+_MAX_PASSES = 50
 
 Vector = list[float]
 
@@ -50,7 +46,10 @@ class SegmentModel:
         return points.select(*sales.columns, _nearest(self.centres).alias("segment"))
 
     def save(self, table: Table) -> None:
-        values = [F.lit(getattr(self, f.name)).cast(f.dataType).alias(f.name) for f in SEGMENT_MODEL]
+        values = [
+            F.lit(getattr(self, field.name)).cast(field.dataType).alias(field.name)
+            for field in SEGMENT_MODEL
+        ]
         table.rewrite(table.location.spark.range(0, 1, 1, 1).select(*values))
 
     @classmethod
@@ -76,7 +75,7 @@ def learn_segments(sales: DataFrame, count: int = SEGMENTS) -> SegmentModel:
     if not any(model.deviations):
         return model
     points = model._standardise(measured)
-    return replace(model, centres=_finish(points, _cluster_grid(points, count), count))
+    return replace(model, centres=_finish(points, first_centres(points, count), count))
 
 
 def _measured(sales: DataFrame) -> DataFrame:
@@ -85,8 +84,10 @@ def _measured(sales: DataFrame) -> DataFrame:
 
 
 def _squared_distances(centres: list[Vector]) -> list[str]:
-    offsets = [[f"({name} - {at!r}D)" for name, at in zip(DIMENSIONS, centre)] for centre in centres]
-    return [" + ".join(f"{offset} * {offset}" for offset in row) for row in offsets]
+    return [
+        " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(DIMENSIONS, centre))
+        for centre in centres
+    ]
 
 
 def _nearest(centres: list[Vector]) -> Column:
@@ -94,21 +95,9 @@ def _nearest(centres: list[Vector]) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances})))")
 
 
-def _cluster_grid(points: DataFrame, count: int) -> list[Vector]:
-    cell = [F.floor(F.col(name) * GRID_CELLS_PER_DEVIATION) for name in DIMENSIONS]
-    grid = points.groupBy(*cell).agg(
-        F.count("*").alias("weight"), *[F.avg(name).alias(name) for name in DIMENSIONS]
-    )
-    vectors = VectorAssembler(inputCols=list(DIMENSIONS), outputCol="features").transform(
-        materialize(grid.select("weight", *DIMENSIONS))
-    )
-    kmeans = KMeans(k=count, weightCol="weight", maxIter=_MAX_GRID_PASSES, tol=0.005, seed=_SEED)
-    return [centre.tolist() for centre in kmeans.fit(vectors).clusterCenters()]
-
-
 def _finish(points: DataFrame, centres: list[Vector], count: int) -> list[Vector]:
     """Lloyd's steps on the exact points, refilling unused segments with the worst placed point."""
-    for _ in range(_MAX_FINISHING_PASSES):
+    for _ in range(_MAX_PASSES):
         segments = points.groupBy(_nearest(centres).alias("number")).avg(*DIMENSIONS).collect()
         segments.sort(key=lambda segment: segment[1:])
         centres = [centres[segment.number - 1] for segment in segments]

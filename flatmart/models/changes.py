@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.models.staging import cleaned
-from flatmart.operators.copies import count_earliest, repeat_rows
+from flatmart.operators.copies import count_earliest, one_sided, repeat_rows
 from flatmart.operators.joins import join_null_safe, prefilter
 from flatmart.schemas import SOURCE_COLUMNS
 
@@ -67,14 +67,8 @@ def restated_rows(batch: DataFrame, since: date) -> DataFrame:
 
 
 def source_changes(stored: DataFrame, batch: DataFrame, since: date) -> DataFrame:
-    """Records from `since` on that the newest load has `added` or `removed`; see `change_kind`."""
-    before = stored.where(cleaned("month") >= since).withColumn("is_new", F.lit(False))
-    after = restated_rows(batch, since).withColumn("is_new", F.lit(True))
-    sides = (
-        before.unionByName(after)
-        .groupBy(*SOURCE_COLUMNS)
-        .agg(F.expr("every(is_new) AS only_new"), F.expr("every(NOT is_new) AS only_stored"))
-    )
-    return sides.where("only_new OR only_stored").selectExpr(
-        *SOURCE_COLUMNS, "if(only_new, 'added', 'removed') AS change_kind"
+    """The records from `since` on that the newest load added or removed; see `change_kind`."""
+    before = stored.where(cleaned("month") >= since)
+    return one_sided(before, restated_rows(batch, since), SOURCE_COLUMNS).selectExpr(
+        *SOURCE_COLUMNS, "if(is_left, 'removed', 'added') AS change_kind"
     )

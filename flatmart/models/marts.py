@@ -6,7 +6,6 @@ grain, which is how one scan gives means and exact medians together, and how the
 keeps its state.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +15,7 @@ from flatmart import schemas
 from flatmart.functions.calendar import month_number, quarter_start, utc_now
 from flatmart.functions.numeric import percent_change, stable_round
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import exact_quantiles, trailing_quantiles
-from flatmart.operators.ranks import MEDIAN, Quantiles
+from flatmart.operators.quantiles import MEDIAN, exact_quantiles, trailing_quantiles
 
 SERIES = ("town", "flat_type")
 MONTH_GRAIN = ("month", *SERIES)
@@ -30,10 +28,7 @@ _PRICE_SUMS = ("price_total",)
 _AREA_SUMS = (*_PRICE_SUMS, "area_total", "area_count", "unit_price_total", "unit_price_count")
 _POSITION_SUMS = ("latitude_total", "latitude_count", "longitude_total", "longitude_count")
 MONTHLY_SUMS = (*_AREA_SUMS, *_POSITION_SUMS)
-
-
-def _median_price(sums: Sequence[str], weight: str | None = None) -> Quantiles:
-    return Quantiles("resale_price", {"median": MEDIAN}, weight, sums)
+_MEDIAN = {"median": MEDIAN}
 
 
 def _tallies(prices: DataFrame, weight: str = "1L") -> DataFrame:
@@ -91,7 +86,7 @@ def _monthly_figures(totals: DataFrame) -> DataFrame:
 
 def by_month_from_tallies(tallies: DataFrame) -> DataFrame:
     """The monthly mart from `monthly_tallies`, or from any partial sums of them per price."""
-    totals = exact_quantiles(tallies, MONTH_GRAIN, _median_price(MONTHLY_SUMS, "weight"))
+    totals = exact_quantiles(tallies, MONTH_GRAIN, "resale_price", _MEDIAN, "weight", MONTHLY_SUMS)
     return _monthly_figures(totals)
 
 
@@ -134,14 +129,16 @@ def affordability(
     """
     current_month = (as_of or utc_now().date()).replace(day=1)
     recent = prices.where(F.col("month") >= F.add_months(F.lit(current_month), -months))
-    totals = exact_quantiles(_tallies(recent), SERIES, _median_price(_AREA_SUMS))
+    totals = exact_quantiles(_tallies(recent), SERIES, "resale_price", _MEDIAN, sums=_AREA_SUMS)
     return _affordability_figures(totals).select(*schemas.MART_AFFORDABILITY.names)
 
 
 def affordability_history(prices: DataFrame, months: int = AFFORDABILITY_MONTHS) -> DataFrame:
     """The affordability mart as it would have stood at the end of every month with sales."""
     prices = prices.withColumn("period", month_number("month"))
-    totals = trailing_quantiles(_tallies(prices), SERIES, months + 1, _median_price(_AREA_SUMS))
+    totals = trailing_quantiles(
+        _tallies(prices), SERIES, months + 1, "resale_price", _MEDIAN, sums=_AREA_SUMS
+    )
     # Years have four digits, so there are fewer than 120,000 months to broadcast.
     months_with_sales = F.broadcast(prices.selectExpr("period", "month AS as_of_month").distinct())
     figures = _affordability_figures(totals.join(months_with_sales, "period"))
@@ -156,7 +153,7 @@ def with_quarter(rows: DataFrame) -> DataFrame:
 def quarterly_prices(prices: DataFrame) -> DataFrame:
     """Count, mean and median price per quarter, town and flat type."""
     tallies = _tallies(with_quarter(prices))
-    totals = exact_quantiles(tallies, QUARTER_GRAIN, _median_price(_PRICE_SUMS))
+    totals = exact_quantiles(tallies, QUARTER_GRAIN, "resale_price", _MEDIAN, sums=_PRICE_SUMS)
     figures = _price_figures()
     return totals.withColumns(figures).select(*QUARTER_GRAIN, *figures)
 

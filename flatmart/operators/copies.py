@@ -6,7 +6,7 @@ costs one row, and the copies are only written out again at the end.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.operators.reuse import compute_once
@@ -15,12 +15,29 @@ from flatmart.operators.reuse import compute_once
 COPIES_PER_CHUNK = 1_000_000
 
 
+def _packed(record: Sequence[str]) -> Column:
+    """Spark groups by one struct much faster than by a dozen texts."""
+    return F.struct(*record).alias("record")
+
+
 def count_earliest(rows: DataFrame, record: Sequence[str], loaded_at: str) -> DataFrame:
     """One row per distinct `record`, with its least `loaded_at` and its `copies` in that load."""
-    per_load = rows.groupBy(*record, loaded_at).count()
-    return per_load.groupBy(*record).agg(
+    per_load = rows.groupBy(_packed(record), loaded_at).count()
+    earliest = per_load.groupBy("record").agg(
         F.min(loaded_at).alias(loaded_at), F.min_by("count", loaded_at).alias("copies")
     )
+    return earliest.select("record.*", loaded_at, "copies")
+
+
+def one_sided(left: DataFrame, right: DataFrame, record: Sequence[str]) -> DataFrame:
+    """The distinct records that only one of two tables has; `is_left` says which."""
+    sides = left.select(_packed(record), F.lit(True).alias("is_left")).union(
+        right.select(_packed(record), F.lit(False))
+    )
+    compared = sides.groupBy("record").agg(
+        F.bool_and("is_left").alias("is_left"), F.bool_or("is_left").alias("any_left")
+    )
+    return compared.where("is_left = any_left").select("record.*", "is_left")
 
 
 def repeat_rows(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

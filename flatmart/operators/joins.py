@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.operators.reuse import materialize
-from flatmart.operators.sizes import broadcast_limit, estimated_bytes, has_key_hash, key_hash
+from flatmart.operators.sizes import broadcast_limit, estimated_bytes
 
 # So many of the most frequent keys are salted; any other key holds under 1/256 of the rows.
 HOT_KEYS = 256
@@ -42,9 +42,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     same when a task is retried, and unlike a hash of the row it separates identical rows.
     """
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequencies = facts.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash(keys).alias("key")).count()
+    key_hash = F.xxhash64(*keys)
+    frequencies = facts.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("key")).count()
     hottest = frequencies.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
-    spread = F.when(has_key_hash(keys, [row.key for row in hottest]), salts).otherwise(1)
+    spread = F.when(key_hash.isin([row.key for row in hottest]), salts).otherwise(1)
 
     salted_facts = facts.withColumn("salt", F.pmod(F.spark_partition_id(), spread))
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))

@@ -1,67 +1,102 @@
-"""Exact quantiles per group, by the cheapest way that the size of each group allows.
+"""Exact quantiles that never bring the values of a group together in one task.
 
-The values of an ordinary group are gathered into a list before the shuffle, so its keys and sums
-travel once per task and not once per row, and the list is sorted. A group that is counted at more
-than `LONGEST_LIST` rows is never gathered; `operators.buckets` keeps it spread over the cluster.
+Spark's exact percentiles hold each group in one aggregation buffer. Here the values stay spread:
+
+1. Rows are reduced to counts per distinct value, and the values are cut into ordered buckets.
+2. Only the bucket totals of a group meet, which shows the bucket that holds the wanted position.
+3. That one bucket is ordered to find the value.
+
+Groups that overlap, such as trailing periods or the levels of a cube, are combined in step 2, so
+the rows themselves are not copied into each of them.
+
+A quantile at fraction f of n non-null values is the value at position ceil(f * n): always a value
+of the data, and for an even n the lower of the two middle ones.
+
+`weight` is a column saying how many rows each row stands for. `sums` are additive columns that are
+totalled on the way, which saves a second scan for means. Results have the keys, `row_count`,
+`value_count` (rows with a value), the `sums` and one column per fraction.
 """
 
-from collections.abc import Sequence
+import math
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatmart.operators.buckets import spread_pooled_quantiles, spread_quantiles
-from flatmart.operators.ranks import MEDIAN, Pools, Quantiles, aggregates, position
-from flatmart.operators.sizes import Operator, by_group_size, fits_one_task, key_hash
+from flatmart.functions.numeric import Totals, aggregates
+from flatmart.operators.joins import join_lookup
+from flatmart.operators.reuse import compute_once, unpack
+from flatmart.operators.sizes import input_bytes
+
+LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE = Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)
+
+# The limits of the *resolution*: the number of buckets between a value and e times that value.
+COARSEST, FINEST = 8, 65_536
 
-LONGEST_LIST = 250_000
+Fractions = Mapping[str, Fraction]
+"""Output column names and the fraction that each stands for."""
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
-    """One row per group."""
-    return _by_size(
-        rows,
-        keys,
-        gathering=lambda ordinary: _pick(_lists(ordinary, keys, wanted), wanted),
-        spreading=lambda large: spread_quantiles(large, keys, wanted),
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Fractions,
+    weight: str | None = None,
+    sums: Sequence[str] = (),
+    resolution: int | None = None,
+) -> DataFrame:
+    """One row per group; without keys, one for the whole table.
+
+    The default `resolution` suits values that differ by percents, as prices do. Give a finer one
+    for values that lie much closer together.
+    """
+    totals = _summed(sums)
+    values = bucketed_values(rows, keys, value, weight, sums, resolution=resolution)
+    targets = target_buckets(_histogram(values, totals), keys, fractions, totals)
+    candidates = values.selectExpr("slot AS target", "value", "row_count AS copies").join(
+        targets.hint("shuffle_hash"), "target"
     )
+    return pick_values(candidates, fractions, totals)
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, count: str = "sale_count"
 ) -> DataFrame:
     """The keys, the number of rows as `count` and the lower middle `value` as `name`."""
-    medians = exact_quantiles(rows, keys, Quantiles(value, {name: MEDIAN}))
-    return medians.selectExpr(*keys, f"row_count AS {count}", name)
+    medians = exact_quantiles(rows, keys, value, {name: MEDIAN})
+    return medians.select(*keys, F.col("row_count").alias(count), name)
 
 
-def pooled_quantiles(
-    rows: DataFrame, family: Sequence[str], pools: Pools, wanted: Quantiles
+def large_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Fractions
 ) -> DataFrame:
-    """One row per family and `pool`."""
-
-    def gathering(ordinary: DataFrame) -> DataFrame:
-        # A family's parts share a task, so the copies of their lists are not shuffled.
-        parts = _lists(ordinary, [*family, *pools.parts], wanted).repartition(*family)
-        pool = [*family, "pool"]
-        pooled = (
-            pools.assign(parts)
-            .groupBy(key_hash(pool).alias("order"), *pool)
-            .agg(
-                *aggregates({**wanted.totals, **pools.totals, "value_count": "sum"}),
-                F.expr("sort_array(flatten(collect_list(values))) AS values"),
-            )
-        )
-        return _pick(pooled.drop("order"), wanted)
-
-    return _by_size(
-        rows, family, gathering, lambda large: spread_pooled_quantiles(large, family, pools, wanted)
-    )
+    """As `exact_quantiles`, but for few groups with very many distinct values.
+
+    The rows are scanned twice, first for the bucket totals and then for the target buckets. In
+    return only the values of those buckets are shuffled.
+    """
+    totals, count = _summed([]), F.count("*")
+    bucketed = rows.withColumn("bucket", bucket_of(value, buckets_per_e_fold(rows)))
+    histogram = bucketed.groupBy(*keys, "bucket").agg(count.alias("row_count"))
+    targets = target_buckets(histogram, keys, fractions, totals)
+    values = bucketed.select(_slot(keys).alias("target"), F.col(value).alias("value"))
+    in_target = join_lookup(values, targets, ["target"], "inner")
+    candidates = in_target.groupBy(*targets.columns, "value").agg(count.alias("copies"))
+    return pick_values(candidates, fractions, totals)
 
 
 def trailing_quantiles(
-    rows: DataFrame, series: Sequence[str], length: int, wanted: Quantiles
+    rows: DataFrame,
+    series: Sequence[str],
+    length: int,
+    value: str,
+    fractions: Fractions,
+    weight: str | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """One row per series and run of `length` consecutive periods that holds any rows.
 
@@ -70,44 +105,159 @@ def trailing_quantiles(
     """
     if not 1 <= length <= 64:
         raise ValueError("a run must be 1 to 64 periods long")
+    totals = _summed(sums) | {"periods_present": "bit_or"}
+    # All periods of a bucket share a task, so nothing that is multiplied by `length` is shuffled.
+    values = bucketed_values(rows, series, value, weight, sums, details=["period"])
+    histogram = (
+        values.groupBy("slot", "period")
+        .agg(*aggregates(_summed(sums)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
+        .withColumns({"period": F.expr("period + age"), "periods_present": F.expr("1L << age")})
+        .groupBy("slot", "period")
+        .agg(*aggregates(totals))
+    )
+    targets = target_buckets(unpack(histogram, "slot"), [*series, "period"], fractions, totals)
+    targets = targets.withColumn("slot", _slot(series, within="target."))
+    candidates = (
+        values.selectExpr("slot", "period", "value", "row_count AS copies")
+        .join(targets.hint("shuffle_hash"), "slot")
+        .where(f"period <= target.period AND period > target.period - {length}")
+    )
+    return pick_values(candidates, fractions, totals, partitioned_by="slot")
+
+
+def pooled_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    assign_pools: Callable[[DataFrame], DataFrame],
+    value: str,
+    fractions: Fractions,
+    weight: str | None = None,
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """One row per `pool` of groups, where a group may belong to several pools.
+
+    `assign_pools` is given rows that carry `keys`. It returns each of them once per pool of its
+    group, with the pool's name in an added column `pool`.
+    """
+    totals = _summed(sums)
+    values = bucketed_values(rows, keys, value, weight, sums)
+    members = assign_pools(_histogram(values, totals))
+    histogram = members.groupBy("pool", "bucket").agg(*aggregates(totals))
+    targets = target_buckets(histogram, ["pool"], fractions, totals)
+    wanted = members.select(_slot(["pool"]).alias("target"), _slot(keys).alias("slot")).join(
+        targets.hint("shuffle_hash"), "target"
+    )
+    candidates = values.selectExpr("slot", "value", "row_count AS copies").join(
+        wanted.hint("shuffle_hash"), "slot"
+    )
+    # A round price occurs in most groups of a large pool, and is to be ordered only once.
+    merged = candidates.groupBy(*targets.columns, "value").agg(F.sum("copies").alias("copies"))
+    return pick_values(merged, fractions, totals)
+
 
-    def assign_runs(periods: DataFrame) -> DataFrame:
-        aged = periods.selectExpr("*", f"explode(sequence(0, {length - 1})) AS age")
-        return aged.selectExpr("*", "period + age AS pool", "1L << age AS periods_present")
+def buckets_per_e_fold(rows: DataFrame) -> int:
+    """How finely to cut values. Any answer gives the same results; this one balances the steps.
 
-    runs = Pools(["period"], assign_runs, {"periods_present": "bit_or"})
-    return pooled_quantiles(rows, series, runs, wanted).withColumnRenamed("pool", "period")
+    It grows with the square root of the input, so neither a group's list of buckets nor the content
+    of one bucket grows in proportion to the data.
+    """
+    return min(max(math.isqrt(input_bytes(rows)) // 200, COARSEST), FINEST)
+
+
+def bucket_of(value: str, resolution: int) -> Column:
+    """A bucket number that never falls as the value rises, on a logarithmic scale."""
+    scale = F.signum(value) * F.log1p(F.abs(value))
+    return F.floor(F.nanvl(scale, F.lit(math.inf)) * resolution)
+
+
+def bucketed_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str | None,
+    sums: Sequence[str],
+    details: Sequence[str] = (),
+    resolution: int | None = None,
+) -> DataFrame:
+    """Step 1: totals per distinct `value` and `details`, partitioned by `slot`."""
+    counted = (
+        rows.withColumn("bucket", bucket_of(value, resolution or buckets_per_e_fold(rows)))
+        .groupBy(_slot(keys).alias("slot"), *details, F.col(value).alias("value"))
+        .agg(F.sum(weight or F.lit(1)).alias("row_count"), *aggregates(dict.fromkeys(sums, "sum")))
+    )
+    return compute_once(counted.repartition("slot"), [*details, "value", "row_count", *sums])
+
+
+def target_buckets(
+    histogram: DataFrame, keys: Sequence[str], fractions: Fractions, totals: Totals
+) -> DataFrame:
+    """Step 2: the buckets that hold a wanted position, their keys and number packed as `target`.
+
+    `totals` now cover the whole group, and `below` counts its rows in lower buckets.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("bucket"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    through = F.sum("row_count").over(so_far)
+    placed = histogram.select(
+        _slot(keys).alias("target"),
+        (through - F.col("row_count")).alias("below"),
+        through.alias("through"),
+        F.expr("sum(if(bucket IS NULL, 0, row_count))").over(group).alias("value_count"),
+        *[F.expr(f"{how}({column})").over(group).alias(column) for column, how in totals.items()],
+    )
+    return placed.where(_holds_any(fractions)).drop("through")
 
 
-def _by_size(
-    rows: DataFrame, keys: Sequence[str], gathering: Operator, spreading: Operator
+def pick_values(
+    candidates: DataFrame, fractions: Fractions, totals: Totals, partitioned_by: str = "target"
 ) -> DataFrame:
-    if fits_one_task(rows):
-        return gathering(rows)
-    return by_group_size(rows, keys, LONGEST_LIST, gathering, spreading)
-
-
-def _lists(rows: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
-    """Per group, its totals and its non-null `values` in order, paired with weights if any."""
-    value, weight = wanted.value, wanted.weight
-    entry = f"struct({value} AS value, {weight} AS weight)" if weight else value
-    # Spark sorts rows to build lists; leading with a hash lets it compare one number.
-    groups = rows.groupBy(key_hash(keys).alias("order"), *keys).agg(
-        *wanted.row_totals(),
-        F.expr(f"sum(if({value} IS NULL, 0, {weight or 1})) AS value_count"),
-        F.expr(f"sort_array(collect_list(if({value} IS NULL, NULL, {entry}))) AS values"),
+    """Step 3: order each target bucket and return the values at the wanted positions.
+
+    `candidates` pairs the rows of `target_buckets` with each `value` in the bucket and its number
+    of `copies`. They are not shuffled again if already `partitioned_by` a part of the target.
+    """
+    # Leading with the hash lets the sort compare one number instead of a struct of strings.
+    bucket = Window.partitionBy(F.hash("target"), *dict.fromkeys([partitioned_by, "target"]))
+    so_far = bucket.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = [F.when(_holds(part), F.col("value")).alias(name) for name, part in fractions.items()]
+    hits = (
+        candidates.withColumn("through", F.col("below") + F.sum("copies").over(so_far))
+        .withColumn("below", F.col("through") - F.col("copies"))
+        .where(_holds_any(fractions))
+        .select("target", "value_count", *totals, *picked)
     )
-    return groups.drop("order")
+    hits = unpack(hits, "target").drop("bucket")
+    if len(fractions) == 1:
+        return hits
+    group = [column for column in hits.columns if column not in fractions]
+    return hits.groupBy(*group).agg(*aggregates(dict.fromkeys(fractions, "min")))
+
+
+def _histogram(values: DataFrame, totals: Totals) -> DataFrame:
+    """The keys, `bucket` and totals of every slot of `bucketed_values`."""
+    return unpack(values.groupBy("slot").agg(*aggregates(totals)), "slot")
+
 
+def _slot(keys: Sequence[str], within: str = "") -> Column:
+    """One bucket of one group. As a struct it also joins where a key is null."""
+    return F.struct(*[within + column for column in [*keys, "bucket"]])
+
+
+def _summed(sums: Sequence[str]) -> dict[str, str]:
+    return dict.fromkeys(["row_count", *sums], "sum")
+
+
+def _holds(fraction: Fraction) -> Column:
+    """True if the fraction's position lies above `below` and up to `through`.
+
+    Nulls are ordered last, so a group without values finds a null at position 1.
+    """
+    top, bottom = fraction.as_integer_ratio()
+    position = f"greatest((value_count * {top} + {bottom - 1}) div {bottom}, 1)"
+    return F.expr(f"below < {position} AND {position} <= through")
 
-def _pick(lists: DataFrame, wanted: Quantiles) -> DataFrame:
-    def value_at(fraction: Fraction) -> str:
-        if not wanted.weight:
-            return f"get(values, int({position(fraction)}) - 1)"
-        start = "struct(double(NULL) AS value, 0L AS weight)"
-        advanced = "struct(entry.value AS value, passed.weight + entry.weight AS weight)"
-        step = f"if(passed.weight >= {position(fraction)}, passed, {advanced})"
-        return f"aggregate(values, {start}, (passed, entry) -> {step}).value"
 
-    picked = [f"{value_at(fraction)} AS {name}" for name, fraction in wanted.fractions.items()]
-    return lists.selectExpr("* EXCEPT (values)", *picked)
+def _holds_any(fractions: Fractions) -> Column:
+    return reduce(operator.or_, map(_holds, fractions.values()))

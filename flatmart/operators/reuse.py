@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatmart.sources.filesystem import scratch_folder
 
@@ -31,3 +32,12 @@ def compute_once(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def unpack(rows: DataFrame, struct: str) -> DataFrame:
     """Replace a struct column by its fields, fixed at this point as by `compute_once`."""
     return rows.selectExpr(f"inline(array({struct}))", f"* EXCEPT ({struct})")
+
+
+def stacked(rows: DataFrame, columns: Sequence[str], label: str, value: str) -> DataFrame:
+    """Give each of `columns` a row of its own, with its name as `label` and itself as `value`.
+
+    Unlike `unpivot`, this lets the branches of a forked plan share the shuffles that follow.
+    """
+    pairs = [F.struct(F.lit(name).alias(label), F.col(name).alias(value)) for name in columns]
+    return rows.select("*", F.inline(F.array(*pairs))).drop(*columns)

@@ -38,11 +38,12 @@ def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     head = f"substr(name, 1, {cut('i')})"
     middle = f"substr(name, {cut('i + 1')} + grow_i + 1, {cut('j')} - {cut('i + 1')})"
     tail = f"substr(name, {cut('j + 1')} + grow_i + grow_j + 1)"
+    remainder = f"scope, original_length, i, j, {head}, {middle}, {tail}"
     return (
         names.selectExpr("*", _pairs_as_rows(growths, "grow_i, grow_j"))
         .selectExpr("*", "bigint(length(name)) - grow_i - grow_j AS original_length")
         .selectExpr("*", _pairs_as_rows(_BLANKED_SEGMENTS, "i, j"))
-        .selectExpr("id", f"xxhash64(scope, original_length, i, j, {head}, {middle}, {tail}) AS hash")
+        .selectExpr("id", f"xxhash64({remainder}) AS hash")
     )
 
 
@@ -53,7 +54,7 @@ def similar_names(probes: DataFrame, known: DataFrame) -> DataFrame:
     structs `probe` and `known`, each a whole input row, and `edit_distance`.
     """
     # Only ids travel with the hashes. Should two ids collide, the checks below sort that out.
-    probes, known = (names.withColumn("id", F.xxhash64("scope", "name")) for names in (probes, known))
+    probes, known = (side.withColumn("id", F.xxhash64("scope", "name")) for side in (probes, known))
     candidates = (
         _signatures(probes, _GROWTHS)
         .toDF("probe_id", "hash")

@@ -1,14 +1,6 @@
-"""Telling how large tables and their groups are, before anything is broadcast or gathered."""
+"""Size estimates for choosing between plans. PySpark only prints them, so the JVM is asked."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# `by_group_size` tells at most so many large groups from the rest.
-MOST_LARGE_GROUPS = 4_096
-
-Operator = Callable[[DataFrame], DataFrame]
+from pyspark.sql import DataFrame, SparkSession
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,37 +17,3 @@ def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that `rows` is computed from."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """True if `rows` come from tables so small that Spark would broadcast them whole."""
-    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def key_hash(keys: Sequence[str]) -> Column:
-    """One number for a combination of keys; different combinations may share it."""
-    return F.expr(f"xxhash64({', '.join(keys)})")
-
-
-def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """True where `key_hash` is one of `hashes`."""
-    listed = ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})") if hashes else F.lit(False)
-
-
-def by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int, gathering: Operator, spreading: Operator
-) -> DataFrame:
-    """Apply `gathering` to groups counted at no more than `limit` rows, `spreading` to the others.
-
-    The two must give the same result; the first may hold a group in one task and the second may
-    not. Where large groups are too many to list, all groups are spread.
-    """
-    sizes = rows.groupBy(key_hash(keys).alias("key")).count()
-    listed = sizes.where(F.col("count") > limit).orderBy("key").take(MOST_LARGE_GROUPS + 1)
-    if not listed:
-        return gathering(rows)
-    if len(listed) > MOST_LARGE_GROUPS:
-        return spreading(rows)
-    is_large = has_key_hash(keys, [group.key for group in listed])
-    return gathering(rows.where(~is_large)).unionByName(spreading(rows.where(is_large)))

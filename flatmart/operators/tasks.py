@@ -19,5 +19,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def send_with_tasks(module_name: str) -> None:
-    """Have a module's functions travel with the tasks, so executors need not install the package."""
+    """Send a module's functions with the tasks, so that executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -64,7 +64,7 @@ def build_models(
     }
 
     def build(name: str) -> None:
-        warehouse.marts[name].rewrite(definitions[name]())
+        warehouse.marts[name].rewrite(definitions[name](), regroup=True)
         log.info("built %s", name)
 
     run_together(warehouse.spark, *[partial(build, name) for name in definitions])
@@ -96,6 +96,6 @@ def store_test_report(warehouse: Warehouse, models: Models | None = None) -> Non
 def verdict(warehouse: Warehouse) -> Outcome:
     """Whether the stored test report is free of failures. Each failed test is logged."""
     failed = warehouse.test_report.read().where("NOT passed").collect()
-    for test in failed:
-        log.error("%s of %s.%s: %d failures", test.test, test.model, test.column_name, test.failures)
+    for model, column, test, failures, _ in failed:
+        log.error("%s of %s.%s: %d failures", test, model, column, failures)
     return Outcome.TESTS_FAILED if failed else Outcome.PASSED

@@ -39,7 +39,7 @@ def geocode_transactions(
     run_time: datetime | None = None,
     output: LandingArea | None = None,
 ) -> GeocodeSummary:
-    """Replace the lookup, and write the transactions with coordinates as CSV under the run's day."""
+    """Replace the lookup, and land the transactions with coordinates under the run's day."""
     run_time = run_time or utc_now()
     lookup = replace_lookup(transactions, geocoder, warehouse, run_time)
 

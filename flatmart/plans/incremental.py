@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def upsert_lookup(
 
 
 def merge_price_trends(added: DataFrame, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Update the trends mart for rows `added` to `raw`; returns the changed rows and their `action`.
+    """Update the trends mart for rows `added` to `raw`; returns its changes, each with an `action`.
 
     Medians cannot be updated from a sum, so the quarters that gained sales are recomputed from
     `raw`. The changes against previous quarters then need nothing but the mart itself.

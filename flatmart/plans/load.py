@@ -103,7 +103,7 @@ def load_transactions(
 
 
 def land_batch(lines: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Check, quarantine and land a download like a load, but return its rows instead of adding them."""
+    """Check, quarantine and land a download, but return its rows instead of adding them."""
     download = Download(lines)
     report_refusals(download)
     _land(download, warehouse.landing, run_time)

@@ -63,7 +63,7 @@ class Run:
                 try:
                     step()
                 except Exception:
-                    log.error("step %s of %s failed; later steps were not run", name, self.folder.path)
+                    log.error("step %s of %s failed, which ends the run", name, self.folder.path)
                     raise
                 done.touch()
             if name == stop_after:

@@ -7,9 +7,14 @@ from flatmart.functions import geo
 from flatmart.functions.text import has_text
 from flatmart.models.features import PEER_GROUP, SALE_COLUMNS, with_sale_year
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import exact_median, exact_quantiles
-from flatmart.operators.ranks import LOWER_QUARTILE, UPPER_QUARTILE, Quantiles
-from flatmart.operators.reuse import materialize
+from flatmart.operators.quantiles import (
+    FINEST,
+    LOWER_QUARTILE,
+    MEDIAN,
+    UPPER_QUARTILE,
+    exact_quantiles,
+)
+from flatmart.operators.reuse import materialize, stacked
 from flatmart.schemas import POINT
 
 # Tukey's "far out" fences lie this many interquartile ranges beyond the quartiles.
@@ -21,8 +26,9 @@ MAX_DISTANCE_FROM_TOWN_M = 10_000
 def price_outliers(sales: DataFrame, fence: float = FENCE, min_peers: int = MIN_PEERS) -> DataFrame:
     """Sales whose price per square metre is far from that of their year, town and flat type."""
     sales = with_sale_year(sales)
-    wanted = Quantiles("price_per_sqm", {"q1": LOWER_QUARTILE, "q3": UPPER_QUARTILE})
-    quartiles = exact_quantiles(sales, PEER_GROUP, wanted)
+    quartiles = exact_quantiles(
+        sales, PEER_GROUP, "price_per_sqm", {"q1": LOWER_QUARTILE, "q3": UPPER_QUARTILE}
+    )
     judged = quartiles.where(F.col("row_count") >= min_peers).select(*PEER_GROUP, "q1", "q3")
     side = (
         f"CASE WHEN price_per_sqm < q1 - {fence} * (q3 - q1) THEN 'low'"
@@ -43,11 +49,12 @@ def misplaced_streets(
     located = materialize(
         sold.join(streets, "street_name").select("town", "street_name", *POINT.names)
     )
-    coordinates = located.unpivot("town", POINT.names, "axis", "degrees")
-    medians = exact_median(coordinates, ["town", "axis"], "degrees", "middle")
-    centres = medians.groupBy("town").agg(
-        *[F.expr(f"max(if(axis = '{axis}', middle, NULL)) AS centre_{axis}") for axis in POINT.names]
+    coordinates = stacked(located, POINT.names, "axis", "degrees")
+    medians = exact_quantiles(
+        coordinates, ["town", "axis"], "degrees", {"middle": MEDIAN}, resolution=FINEST
     )
+    centres = medians.groupBy("town").pivot("axis", POINT.names).max("middle")
+    centres = centres.toDF("town", "centre_latitude", "centre_longitude")
     distance = geo.distance_m(geo.point(), geo.point("centre_latitude", "centre_longitude"))
     measured = join_lookup(located, centres, ["town"], "inner").withColumn("distance_m", distance)
     return measured.where(F.col("distance_m") > max_distance_m)

@@ -65,18 +65,22 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _failures(rows: DataFrame, expected: Expectations) -> Iterator[DataFrame]:
-    """Rows of `column_name`, `test` and `failures`; all null tests share one pass."""
-    if expected.not_null:
-        nulls = rows.selectExpr(*[f"count_if({c} IS NULL) AS {c}" for c in expected.not_null])
-        counts = nulls.unpivot([], list(expected.not_null), "column_name", "failures")
-        yield counts.withColumn("test", F.lit("not_null"))
+    """Rows of `column_name`, `test` and `failures`. All tests but `unique` share one pass."""
 
-    offenders = [(column, "unique", repeated_values(rows, column)) for column in expected.unique]
+    def result(column: str, test: str, failures: Column) -> Column:
+        fields = {"column_name": F.lit(column), "test": F.lit(test), "failures": failures}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    shared = [result(name, "not_null", F.count_if(F.isnull(name))) for name in expected.not_null]
     for column, accepted in expected.accepted_values.items():
-        values = rows.where(is_outside(column, accepted)).select(column).distinct()
-        offenders.append((column, "accepted_values", values))
-    for column, test, values in offenders:
-        yield values.selectExpr(f"'{column}' column_name", f"'{test}' test", "count(*) failures")
+        offender = F.when(is_outside(column, accepted), F.col(column))
+        shared.append(result(column, "accepted_values", F.count_distinct(offender)))
+    if shared:
+        yield rows.agg(F.array(*shared).alias("results")).select(F.inline("results"))
+
+    for column in expected.unique:
+        repeated = repeated_values(rows, column)
+        yield repeated.agg(result(column, "unique", F.count("*")).alias("row")).select("row.*")
 
 
 def run_suite(

@@ -64,7 +64,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     run_together(
         spark,
-        lambda: warehouse.raw.replace(data.transactions, regroup=True),
+        lambda: warehouse.raw.replace(data.transactions),
         lambda: warehouse.lookup.replace(data.lookup),
         lambda: build_models(data.transactions, data.lookup, warehouse, AS_OF),
     )

@@ -16,11 +16,11 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_with_transactions(data: Dataset) -> Warehouse:
     """A scratch warehouse whose raw table holds the dataset's transactions."""
     warehouse = Warehouse.scratch(data.spark)
-    warehouse.raw.replace(data.transactions, regroup=True)
+    warehouse.raw.replace(data.transactions)
     return warehouse
 
 
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Replace a table's rows and read them back."""
-    table.rewrite(rows)
+    table.rewrite(rows, regroup=True)
     return table.read()

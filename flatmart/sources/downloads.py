@@ -5,7 +5,7 @@ Spark's file reader, which applies one column order to a whole folder, cannot be
 Working on lines also lets a very large file be parsed by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatmart.operators.joins import join_lookup
@@ -43,9 +43,8 @@ def number_lines(text: DataFrame) -> DataFrame:
     splits = lines.groupBy("file_id", "split").agg(
         F.expr("max(line_id) AS last_id"), F.expr("count(*) AS lines")
     )
-    offsets = splits.selectExpr(
-        "file_id", "split", "sum(lines) OVER (PARTITION BY file_id ORDER BY split) - last_id AS shift"
-    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    offsets = splits.select("file_id", "split", (lines_so_far - F.col("last_id")).alias("shift"))
     return join_lookup(lines, offsets, ["file_id", "split"], "inner").selectExpr(
         "file_id", "line_id + shift AS line_no", "line_text", "fetched_at", "file_name"
     )
@@ -125,12 +124,14 @@ class Download:
         """The source columns as text, with `file_id` and `arrived_at`; short lines get nulls."""
         width = self.files.where("accepted").agg(F.max("width")).first()[0] or 1
         fields = [f"field_{number}" for number in range(width)]
-        all_text = ", ".join(f"{field} STRING" for field in fields)
+        # The parser would drop a byte-order mark from the start of each task's first line.
+        line = F.concat(F.lit(","), "line_text")
+        all_text = ", ".join(f"{field} STRING" for field in ["lead_in", *fields])
         parsed = self._data_lines.where("accepted AND fault IS NULL").select(
             "file_id",
             "arrived_at",
             "positions",
-            F.inline(F.array(F.from_csv("line_text", all_text, CSV_QUOTING))),
+            F.inline(F.array(F.from_csv(line, all_text, CSV_QUOTING))),
         )
         listed = compute_once(parsed.withColumn("fields", F.array(*fields)), ["fields"])
         named = listed.selectExpr(

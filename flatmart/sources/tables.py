@@ -25,6 +25,13 @@ class Partitioning:
 
 BY_INGEST_DATE = Partitioning("ingest_date", DATE, lambda: utc_day("ingested_at"))
 
+# Spark's names for overwriting a whole table, and only the partitions that get new rows.
+_WHOLE_TABLE, _OWN_PARTITIONS = "static", "dynamic"
+
+
+class UnfinishedRewrite(RuntimeError):
+    """A table is being rewritten, or was when its writer stopped."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,11 +51,13 @@ class Table:
         return not self.location.has_entries()
 
     def read(self) -> DataFrame:
-        """The stored rows. It is an error if the table has never been written."""
+        """The stored rows. It is an error if the table is missing or only partly rewritten."""
         return self.read_with_partition().select(*self.schema.names)
 
     def read_with_partition(self) -> DataFrame:
         """The stored rows and their partition column, filters on which skip whole folders."""
+        if self._unapplied_copies():
+            raise UnfinishedRewrite(f"run the job that was writing {self.location.path} again")
         schema, by = self.schema, self.partitioning
         if by and by.column not in schema.names:
             schema = declare(schema, **{by.column: by.data_type})
@@ -57,6 +66,8 @@ class Table:
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which `rows` would go."""
         by = self.partitioning
+        if not by:
+            return self.read()
         # One value per folder, which is less than Spark holds anyway to list the table.
         values = [row[0] for row in rows.select(by.derive()).distinct().collect()]
         wanted = F.col(by.column).isin(values)
@@ -65,11 +76,9 @@ class Table:
         return self.read_with_partition().where(wanted).select(*self.schema.names)
 
     def prepare(self) -> "Table":
-        """Make the table ready for an update: finish an interrupted rewrite, or create it empty."""
-        for name in self._copies.names():
-            copy = self._copies / name
-            if (copy / "complete").exists():
-                self._replace_from(copy)
+        """Make the table ready for an update: finish a stopped rewrite, or create it empty."""
+        for copy, scope in self._unapplied_copies():
+            self._replace_from(copy, scope)
         self.location.make_folder()
         return self
 
@@ -81,7 +90,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, regroup: bool = False) -> None:
         """Replace the partitions that occur in `rows` and leave all others untouched."""
         rows = conform(rows, self.schema)
-        self.prepare()._write(rows, "overwrite", regroup, partitions="dynamic")
+        self.prepare()._write(rows, "overwrite", regroup, _OWN_PARTITIONS)
 
     def append(self, rows: DataFrame, regroup: bool = False) -> None:
         rows = conform(rows, self.schema)
@@ -110,36 +119,54 @@ class Table:
         if self.prepare().is_empty():
             self._write(rows, "overwrite", regroup)
             return
-        copy = self._copies.new_folder("copy")
-        self._table_in(copy)._write(rows, "errorifexists", regroup)
-        (copy / "complete").touch()
-        self._replace_from(copy)
-        copy.remove()
+        self._write_through_copy(rows, regroup, _WHOLE_TABLE)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows whose keys occur in `changes`, null equal to null, and add the rest."""
-        rows = conform(changes, self.schema)
-        if not self.prepare().is_empty():
-            changes = materialize(rows)
-            kept = join_null_safe(self.read(), changes.select(*keys), keys, "anti")
-            rows = kept.unionByName(changes).hint("rebalance")
-        self.rewrite(rows)
+        """Replace the rows whose keys occur in `changes`, null equal to null, and add the rest.
+
+        Only partitions with changes are read and written, as safely as by `rewrite`. The partition
+        of a row must therefore follow from its keys.
+        """
+        changes = conform(changes, self.schema)
+        if self.prepare().is_empty():
+            self._write(changes, "overwrite", regroup=True)
+            return
+        changes = materialize(changes)
+        kept = join_null_safe(self.read_partitions_of(changes), changes.select(*keys), keys, "anti")
+        merged = kept.unionByName(changes).hint("rebalance")
+        self._write_through_copy(merged, regroup=True, scope=_OWN_PARTITIONS)
 
     @property
     def _copies(self) -> Location:
         return Location(self.location.spark, f"{self.location.path}.rewrite")
 
+    def _unapplied_copies(self) -> list[tuple[Location, str]]:
+        """Complete copies that have not fully reached the table, and what each is to replace."""
+        return [
+            (self._copies / name, scope)
+            for name in self._copies.names()
+            for scope in (_WHOLE_TABLE, _OWN_PARTITIONS)
+            if (self._copies / name / f"complete.{scope}").exists()
+        ]
+
     def _table_in(self, copy: Location) -> "Table":
         return Table(copy / "rows", self.schema, self.partitioning)
 
-    def _replace_from(self, copy: Location) -> None:
-        self._write(self._table_in(copy).read(), "overwrite", regroup=False)
-        (copy / "complete").move_to(copy / "applied")
+    def _write_through_copy(self, rows: DataFrame, regroup: bool, scope: str) -> None:
+        copy = self._copies.new_folder("copy")
+        self._table_in(copy)._write(rows, "errorifexists", regroup)
+        (copy / f"complete.{scope}").touch()
+        self._replace_from(copy, scope)
+        copy.remove()
+
+    def _replace_from(self, copy: Location, scope: str) -> None:
+        self._write(self._table_in(copy).read(), "overwrite", regroup=False, scope=scope)
+        (copy / f"complete.{scope}").move_to(copy / "applied")
 
-    def _write(self, rows: DataFrame, mode: str, regroup: bool, partitions: str = "static") -> None:
+    def _write(self, rows: DataFrame, mode: str, regroup: bool, scope: str = _WHOLE_TABLE) -> None:
         by = self.partitioning
         if by:
             rows = rows.withColumn(by.column, by.derive())
             rows = rows.hint("rebalance", by.column) if regroup else rows
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", partitions)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
         writer.parquet(self.location.path, partitionBy=by.column if by else None)

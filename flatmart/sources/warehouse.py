@@ -10,6 +10,7 @@ from flatmart.sources.landing import LandingArea
 from flatmart.sources.tables import BY_INGEST_DATE, Partitioning, Table
 
 BY_MONTH = Partitioning("month", schemas.DATE, lambda: F.col("month"))
+BY_YEAR = Partitioning("sale_year", schemas.INT, lambda: F.year("month"))
 
 
 class Warehouse:
@@ -31,7 +32,7 @@ class Warehouse:
 
         self.staged_by_month = self.table("staging/prices_by_month", schemas.STAGED, BY_MONTH)
 
-        self.mart_by_month = self.table("marts/by_month", schemas.MART_BY_MONTH)
+        self.mart_by_month = self.table("marts/by_month", schemas.MART_BY_MONTH, BY_YEAR)
         self.mart_affordability = self.table("marts/affordability", schemas.MART_AFFORDABILITY)
         self.mart_price_trends = self.table("marts/price_trends", schemas.MART_PRICE_TRENDS)
         self.affordability_history = self.table(

@@ -1,4 +1,4 @@
-"""Streaming jobs that keep a summary current: the monthly mart, records, a queue and test counts."""
+"""Streaming jobs that keep summaries current: the monthly mart, records, a queue, test counts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

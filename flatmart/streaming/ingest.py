@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from flatmart import schemas
 from flatmart.geocoding.lookup import add_coordinates, street_points
 from flatmart.models.staging import cleaned, faulty_rows, is_dropped, stage_prices
-from flatmart.operators.joins import join_null_safe, prefilter
-from flatmart.operators.reuse import materialize
+from flatmart.operators.copies import one_sided
+from flatmart.operators.joins import prefilter
 from flatmart.operators.tasks import run_together
 from flatmart.plans.load import report_refusals
 from flatmart.schemas import SOURCE_COLUMNS, declare
@@ -90,9 +90,7 @@ def pass_records_once(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = distinct_records(warehouse)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(batch.select(*SOURCE_COLUMNS).distinct())
-        stored = prefilter(table.prepare().read_partitions_of(arrived), arrived, SOURCE_COLUMNS)
-        unseen = join_null_safe(arrived, stored.hint("shuffle_hash"), SOURCE_COLUMNS, "anti")
-        table.append(unseen, regroup=True)
+        stored = prefilter(table.prepare().read_partitions_of(batch), batch, SOURCE_COLUMNS)
+        table.append(one_sided(batch, stored, SOURCE_COLUMNS).where("is_left").drop("is_left"))
 
     return each_batch(raw, store, warehouse, "pass_records_once")

@@ -103,7 +103,8 @@ class _Generator(random.Random):
 
     def record(self, years: list[int]) -> dict:
         town, street = BUSY_STREET if self.chance(0.4) else self.choice(self.streets)
-        rooms, storey, year = self.choice([3, 4, 4, 4]), self.randrange(1, 20, 3), self.choice(years)
+        rooms, storey = self.choice([3, 4, 4, 4]), self.randrange(1, 20, 3)
+        year = self.choice(years)
         area = rooms * 22 + self.randrange(24) / 2
         lease = self.randrange(50, 95)
         price = area * (30 + storey / 4 + lease / 10 + year - 2020) * self.uniform(95, 105)
@@ -154,9 +155,9 @@ class _Generator(random.Random):
             [",".join(plain)],
         ]
         return [
-            (file_id, 3 * number - file_id, line, arrival + timedelta(hours=file_id * 9 + number % 3))
+            (file_id, 3 * row - file_id, line, arrival + timedelta(hours=file_id * 9 + row % 3))
             for file_id, lines in enumerate(files)
-            for number, line in enumerate(lines)
+            for row, line in enumerate(lines)
         ]
 
     def body(self, town: str) -> str | None:
@@ -179,7 +180,8 @@ def generate(seed: int = 7) -> dict[str, list]:
 
     old = [make.record([2020, 2023, 2024, 2025]) for _ in range(2_000)]
     raw = make.loads(old, times)
-    batch = make.loads(make.sample(old, 150) + [make.record([2025, 2026]) for _ in range(80)], later)
+    restated = make.sample(old, 150)
+    batch = make.loads(restated + [make.record([2025, 2026]) for _ in range(80)], later)
 
     town_of = {street: town for town, street in make.streets}
     spellings = sorted({row["street_name"] for row in raw + batch} - {None})

@@ -77,7 +77,8 @@ def tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
         exact = [repr(None if isinstance(value, float) else str(value)) for value in row]
         return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
-    return sorted((tuple(row.values() if isinstance(row, dict) else row) for row in rows), key=order)
+    plain = [tuple(row.values() if isinstance(row, dict) else row) for row in rows]
+    return sorted(plain, key=order)
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

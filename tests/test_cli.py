@@ -16,7 +16,7 @@ def run(spark, monkeypatch):
 
 @pytest.fixture
 def downloads(tmp_path):
-    """Writes a folder with one CSV file of the given lines, and returns the option that names it."""
+    """Writes a folder with one CSV file of the given lines, and returns the option naming it."""
 
     def write(name: str, *lines: str) -> str:
         (tmp_path / name).mkdir()

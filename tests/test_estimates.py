@@ -80,7 +80,8 @@ def test_distinct_counts_are_within_five_percent(request, spark, tables):
 
 
 def test_summaries_of_a_large_month_stay_small_and_accurate(many_sales):
-    prices, breadth = summaries.summarise_prices(many_sales), summaries.summarise_breadth(many_sales)
+    prices = summaries.summarise_prices(many_sales)
+    breadth = summaries.summarise_breadth(many_sales)
     assert prices.select(F.length("prices")).first()[0] < 25_000
     assert breadth.select(F.length("blocks")).first()[0] < 17_000
     assert summaries.price_percentiles(prices).first().p90 == pytest.approx(180_000, abs=2_000)

@@ -1,9 +1,11 @@
 """Column expressions, against values worked out by hand."""
 
 import math
+import re
 import sys
 import unicodedata
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,21 @@ def test_integers(spark):
     check(spark, text.parse_integer, readable | dict.fromkeys(["1979.0", str(2**63), "1e3", ""]))
 
 
+def test_text_that_skips_the_patterns_is_read_just_as_strictly(spark):
+    middles = map("".join, product("01.-+eEdxT \x01", repeat=3))
+    texts = [f"{start}{middle}1" for middle in middles for start in ("2", "201")]
+
+    def read(pattern: str, convert) -> dict:
+        return {given: convert(given) if re.fullmatch(pattern, given) else None for given in texts}
+
+    def finite(numeral: str) -> float | None:
+        return float(numeral) if math.isfinite(float(numeral)) else None
+
+    check(spark, text.parse_integer, read(r"\d+", int))
+    check(spark, text.parse_number, read(r"\d+\.?\d*([eE][+-]?\d+)?", finite))
+    check(spark, text.parse_month, read(r"\d{4}-\d\d", lambda t: date.fromisoformat(f"{t}-01")))
+
+
 def test_storey_ranges(spark):
     unreadable = ["09 TO 07", "07-09", "07  TO 09", "1000 TO 1001", "HIGH", "", None]
     check(spark, text.storey_midpoint, {"07 TO 09": 8.0, "1 to 2": 1.5} | dict.fromkeys(unreadable))
@@ -81,8 +98,8 @@ def test_calendar(spark):
     day = date(2024, 12, 31)
     check(spark, calendar.quarter_start, {day: date(2024, 10, 1)}, "date")
     check(spark, calendar.day_key, {day: "20241231"}, "date")
-    there_and_back = {day: date(2024, 12, 1), date(1, 1, 9): date(1, 1, 1)}
-    check(spark, lambda d: calendar.month_of_number(calendar.month_number(d)), there_and_back, "date")
+    starts = {day: date(2024, 12, 1), date(1, 1, 9): date(1, 1, 1)}
+    check(spark, lambda d: calendar.month_of_number(calendar.month_number(d)), starts, "date")
 
 
 @pytest.mark.parametrize(

@@ -65,7 +65,8 @@ def test_same_block_index_equals_a_direct_fit(spark, data_dir):
     for town, sold in sales.groupby("town"):
         quarter = sold.month.map(lambda month: month.replace(month=(month.month - 1) // 3 * 3 + 1))
         quarters = pd.get_dummies(quarter, dtype=float)
-        units = pd.get_dummies(list(map(repr, zip(sold.street_name, sold.block.str.upper(), sold.flat_type))))
+        unit = zip(sold.street_name, sold.block.str.upper(), sold.flat_type)
+        units = pd.get_dummies(list(map(repr, unit)))
         design = np.hstack([quarters.values[:, 1:], units.values])
         inverse = np.linalg.pinv(design, rcond=1e-10)
         effects = [0.0, *inverse @ np.log(sold.price_per_sqm)]
@@ -95,8 +96,8 @@ def test_price_model_beats_the_rule_of_thumb_on_held_out_sales(spark, data_dir):
 
     assert len(scored) == len(sales) - len(earlier)
     assert np.isfinite(scored.predicted_price).all() and (scored.predicted_price > 0).all()
-    errors = [median_error(guess, scored.resale_price) for guess in (scored.predicted_price, baseline)]
-    assert errors[0] <= 0.8 * errors[1]
+    error = median_error(scored.predicted_price, scored.resale_price)
+    assert error <= 0.8 * median_error(baseline, scored.resale_price)
 
 
 def test_held_out_prices_do_not_influence_predictions(spark, small_data, warehouse):

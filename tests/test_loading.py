@@ -43,6 +43,12 @@ def test_well_quoted_lines_are_read_as_pythons_csv_module_reads_them(spark):
     assert_same_rows(records.select(*SOURCE_COLUMNS), expected)
 
 
+def test_byte_order_mark_is_ignored_only_before_the_header(spark):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    files = Download(frame(spark, download([mark + HEADER, mark + csv_line()]), DOWNLOAD_LINES))
+    assert files.records().first().month == f"{mark}2024-01"
+
+
 def test_each_bad_line_is_given_its_fault(spark):
     faults = {
         'a,"b': "broken_quoting",
@@ -77,7 +83,8 @@ def test_load_appends_lands_quarantines_and_reports(spark, warehouse, lines, cap
     assert summary.folder.endswith("20260305")
     assert_same_rows(warehouse.raw.read(), [sale(town="EARLIER"), *loaded])
     assert_same_rows(warehouse.landing.read_day(RUN_TIME.date()), loaded)
-    assert_same_rows(warehouse.bad_lines.read().select("file_name", "line_no"), [("1", 5), ("1", 6)])
+    bad_lines = warehouse.bad_lines.read().select("file_name", "line_no")
+    assert_same_rows(bad_lines, [("1", 5), ("1", 6)])
     assert_same_rows(warehouse.refused_files.read(), [("2", "block,town", RUN_TIME)])
     assert "file 2 lacks block,town" in caplog.text
 

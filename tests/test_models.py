@@ -36,7 +36,8 @@ def test_zero_and_unreadable_areas_do_not_enter_the_price_per_square_metre(spark
 
 def test_street_staged_twice_counts_twice_in_every_figure(spark):
     sales = [sale(resale_price="900"), sale(street_name="OTHER RD", resale_price="300")]
-    lookup = [street("Mill Rd", 1.0), street("MILL RD ", 4.0), street("MILL RD", 9.0, status="ERROR")]
+    failed = street("MILL RD", 9.0, status="ERROR")
+    lookup = [street("Mill Rd", 1.0), street("MILL RD ", 4.0), failed]
     figures = monthly(spark, sales, lookup).first()
     assert (figures.transaction_count, figures.latitude) == (3, 2.5)
     assert (figures.avg_resale_price, figures.median_resale_price) == (700, 900)

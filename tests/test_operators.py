@@ -42,7 +42,8 @@ def test_hot_key_of_a_shuffled_lookup_join_is_spread(facts, lookup, setting):
 
 
 def test_small_lookup_is_joined_without_a_shuffle(facts, lookup):
-    assert "Exchange hashpartitioning" not in executed_plan(joins.join_lookup(facts, lookup, ["key"]))
+    joined = joins.join_lookup(facts, lookup, ["key"])
+    assert "Exchange hashpartitioning" not in executed_plan(joined)
 
 
 def test_null_is_a_key_of_its_own(spark):

@@ -28,7 +28,8 @@ def rows():
     awkward = [None, 0.0, 1e-320, -1e-320, 1e308, math.inf, -math.inf, 5.0, math.nextafter(5, 6)]
 
     def amount():
-        return chance.choice([chance.choice(awkward), chance.gauss(0, 100), chance.randrange(9) / 2])
+        kinds = [chance.choice(awkward), chance.gauss(0, 100), chance.randrange(9) / 2]
+        return chance.choice(kinds)
 
     keys = ["hot"] * 8 + [None, "", "a", "b"]
     drawn = [
@@ -41,7 +42,8 @@ def rows():
 def figures(members: list[tuple]) -> tuple:
     amounts = [amount for *_, amount, weight in members for _ in range(weight)]
     values = sorted(amount for amount in amounts if amount is not None)
-    picked = [values[math.ceil(f * len(values)) - 1] if values else None for f in FRACTIONS.values()]
+    positions = [math.ceil(fraction * len(values)) for fraction in FRACTIONS.values()]
+    picked = [values[position - 1] if values else None for position in positions]
     return len(amounts), len(values), *picked
 
 
@@ -55,13 +57,16 @@ def grouped(rows: list[tuple], groups_of) -> dict:
 
 def test_median_is_the_lower_middle_value(spark):
     values = [("ten", float(v)) for v in (1, 1, 1, 4, 5, 6, 7, 8, 9, 10)] + [("two", 1), ("two", 2)]
-    medians = quantiles.exact_median(frame(spark, values, "key string, v double"), ["key"], "v", "m")
+    table = frame(spark, values, "key string, v double")
+    medians = quantiles.exact_median(table, ["key"], "v", "m")
     assert_same_rows(medians, [("ten", 10, 5.0), ("two", 2, 1.0)])
 
 
 def test_groups(spark, rows, resolution):
-    found = quantiles.exact_quantiles(frame(spark, rows, SCHEMA), ["key"], "amount", FRACTIONS, "weight")
-    expected = [(key, *figures(members)) for key, members in grouped(rows, lambda k, _: [k]).items()]
+    table = frame(spark, rows, SCHEMA)
+    found = quantiles.exact_quantiles(table, ["key"], "amount", FRACTIONS, "weight")
+    groups = grouped(rows, lambda key, _: [key])
+    expected = [(key, *figures(members)) for key, members in groups.items()]
     assert_same_rows(found.select("key", *FIGURES), expected, tolerance=0)
 
 

@@ -23,7 +23,7 @@ WITHOUT_SQL = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """The selected comparisons, started side by side: on small tables most time goes to planning."""
+    """The selected comparisons, run side by side: on small tables most time goes to planning."""
 
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)

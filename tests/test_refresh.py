@@ -6,9 +6,9 @@ import pytest
 
 from flatmart import schemas
 from flatmart.geocoding.gazetteer import GazetteerGeocoder
+from flatmart.models.staging import stage_prices
 from flatmart.plans import incremental, refresh, repair
 from flatmart.plans.build import build_models
-from flatmart.models.staging import stage_prices
 from flatmart.plans.runs import Outcome, Run
 from flatmart.sources.filesystem import Location
 from flatmart.sources.warehouse import Warehouse
@@ -154,9 +154,11 @@ def test_repair_keeps_twins_of_one_load_and_is_done_after_one_run(spark, warehou
 
 def test_restatement_rewrites_only_its_own_months(spark, warehouse):
     table = warehouse.staged_by_month
-    table.replace(stage_prices(frame(spark, [sale(), sale(month="2024-02"), sale(month="2024-02")])))
+    february = sale(month="2024-02")
+    table.replace(stage_prices(frame(spark, [sale(), february, february])))
     january = files_below((table.location / "month=2024-01-01").path)
-    batch = [sale(month=m, resale_price="7", ingested_at=SECOND_LOAD) for m in ("2024-01", "2024-02")]
+    months = ("2024-01", "2024-02")
+    batch = [sale(month=month, resale_price="7", ingested_at=SECOND_LOAD) for month in months]
     for _ in range(2):
         repair.apply_restatement(frame(spark, batch), date(2024, 2, 1), warehouse)
     assert_same_rows(table.read().select("resale_price"), [(400_000.0,), (7.0,)])

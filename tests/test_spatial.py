@@ -52,12 +52,37 @@ def test_pairs_within_a_radius(spark):
     assert_same_rows(pairs.select("place", "id", "distance_m"), expected, tolerance=1e-6)
 
 
-def test_nearest_site_is_found_at_any_distance_and_the_lowest_id_wins(spark):
+@pytest.mark.parametrize("crowd", [1_000, 3], ids=["site by site", "by the tree"])
+def test_totals_within_each_radius(spark, crowd):
+    places, sites = scatter(1, 20, 0.01), [*scatter(2, 60, 0.006), *scatter(2, 5, 0.006)]
+    radii = (300, 900)
+    numbered = located(spark, sites, "id", "site").withColumn("sites", F.lit(1))
+    pairs = spatial.totals_within(
+        located(spark, places, "place", "point"), numbered, radii, {"sites": "sum"}, crowd
+    )
+    counts = [F.expr(f"sum(if(distance_m <= {radius}, sites, 0))") for radius in radii]
+    expected = [
+        (i, *[sum(metres(place, site) <= radius for site in sites) for radius in radii])
+        for i, place in enumerate(places)
+    ]
+    assert_same_rows(pairs.groupBy("place").agg(*counts), [row for row in expected if row[-1]])
+
+
+def test_crowd_of_sites_is_not_paired_one_by_one(spark):
+    spot = geo.point(F.expr("1 + id % 100 / 1e6"), F.expr("2 + (id div 100) / 1e6"))
+    crowd = spark.range(10_000).select("id", spot.alias("point"))
+    sites = crowd.selectExpr("point AS site", "1 AS sites")
+    pairs = spatial.totals_within(crowd, sites, [500], {"sites": "sum"})
+    rows, counted = pairs.agg(F.count("*"), F.sum("sites")).first()
+    assert counted == 10_000**2 and rows <= 8 * 10_000
+
+
+@pytest.mark.parametrize("crowd", [1_000, 2], ids=["sparse", "crowded"])
+def test_nearest_site_is_found_at_any_distance_and_the_lowest_id_wins(spark, crowd):
     places = [*scatter(3, 15, 0.03), *scatter(4, 15, 2), *scatter(5, 15, 49), (90, 0), (-40, 0)]
     sites = [*scatter(6, 15, 0.03), *scatter(7, 40, 1)] * 2
-    found = spatial.nearest(
-        located(spark, places, "place", "point"), located(spark, sites, "id", "site"), "place", "id"
-    )
+    tables = located(spark, places, "place", "point"), located(spark, sites, "id", "site")
+    found = spatial.nearest(*tables, "place", "id", crowd)
     expected = [
         (i, *min((metres(place, site), j) for j, site in enumerate(sites)))
         for i, place in enumerate(places)

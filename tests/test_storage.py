@@ -11,7 +11,7 @@ from flatmart import schemas
 from flatmart.operators.reuse import materialize
 from flatmart.schemas import SOURCE_COLUMNS, SchemaMismatch
 from flatmart.sources.filesystem import shared_folder
-from flatmart.sources.tables import Table
+from flatmart.sources.tables import Table, UnfinishedRewrite
 from tests.support import LOADED, Stopped, assert_same_rows, files_below, frame, sale, stop
 
 NEXT_DAY = LOADED + timedelta(days=1)
@@ -63,6 +63,8 @@ def test_rewrite_stopped_while_the_table_is_empty_is_finished_once(spark, wareho
         patch.setattr(Table, "_replace_from", stop)
         raw.rewrite(raw.read().distinct())
     frame(spark, []).write.mode("overwrite").parquet(raw.location.path)
+    with pytest.raises(UnfinishedRewrite):
+        raw.read()
 
     raw.append(frame(spark, [sale(town="LATER")]))
     assert_same_rows(raw.prepare().read(), [*TWO_DAYS[1:], sale(town="LATER")])
@@ -85,9 +87,23 @@ def test_upsert_matches_null_keys(spark, warehouse):
     assert_same_rows(table.read(), [("a", 1), ("", 2), (None, 2)])
 
 
+def test_stopped_upsert_is_finished_and_leaves_other_partitions(spark, warehouse, monkeypatch):
+    raw = warehouse.raw
+    raw.replace(frame(spark, [sale(), sale(block="7"), sale(ingested_at=NEXT_DAY)]))
+    other_day = files_below((raw.location / "ingest_date=2024-02-04").path)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_replace_from", stop)
+        raw.upsert(frame(spark, [sale(town="NEW")]), ["ingested_at", "block"])
+
+    expected = [sale(town="NEW"), sale(block="7"), sale(ingested_at=NEXT_DAY)]
+    assert_same_rows(raw.prepare().read(), expected)
+    assert other_day and files_below((raw.location / "ingest_date=2024-02-04").path) == other_day
+
+
 def test_any_text_survives_landing(spark, warehouse):
     # Made-up text, built from everything that CSV tools tend to mangle.
-    pieces = [*"\"',\\\r\n\t #\0aé\x85\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}", "\r\n", "NA"]
+    invisible = "\0\x85\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}"
+    pieces = [*"\"',\\\r\n\t #aé", *invisible, "\r\n", "NA"]
     chance = random.Random(1)
 
     def value() -> str | None:
