@@ -15,7 +15,7 @@ from flatmart.geocoding.live import LiveGeocoder
 from flatmart.geocoding.lookup import Geocoder, preview
 from flatmart.geocoding.responses import ResponseGeocoder
 from flatmart.plans import build, geocode, incremental, load, refresh, repair
-from flatmart.plans.runs import Outcome
+from flatmart.plans.runs import Outcome, Run
 from flatmart.queries.catalog import QUERIES
 from flatmart.session import build_session
 from flatmart.sources.downloads import read_download_folder
@@ -95,7 +95,8 @@ def _test(spark: SparkSession, options: Namespace) -> Outcome:
 def _refresh(spark: SparkSession, options: Namespace) -> Outcome:
     """Reload everything: load, geocode, build and test. Resumes a run that stopped."""
     warehouse = Warehouse(spark, options.warehouse)
-    inputs = (_download_lines(spark, options), _geocoder(warehouse, options), warehouse)
+    resumed = Run.unfinished(warehouse, refresh.JOB) if options.resume else None
+    inputs = (_download_lines(spark, options), _geocoder(warehouse, options, resumed), warehouse)
     return refresh.full_refresh(*inputs, options.run_time, options.resume, options.stop_after)
 
 
@@ -106,7 +107,7 @@ def _update(spark: SparkSession, options: Namespace) -> Outcome:
         batch = spark.read.schema(schemas.RAW).parquet(options.batch)
     else:
         batch = load.land_batch(_download_lines(spark, options), warehouse, options.run_time)
-    geocoder = _geocoder(warehouse, options)
+    geocoder = _geocoder(warehouse, options, Run.unfinished(warehouse, incremental.JOB))
     return incremental.incremental_refresh(batch, geocoder, warehouse, options.run_time)
 
 
@@ -150,13 +151,15 @@ def _download_lines(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(schemas.DOWNLOAD_LINES).parquet(options.download_lines)
 
 
-def _geocoder(warehouse: Warehouse, options: Namespace) -> Geocoder:
+def _geocoder(warehouse: Warehouse, options: Namespace, resumed: Run | None = None) -> Geocoder:
     read = warehouse.spark.read
     if options.responses:
         return ResponseGeocoder(read.schema(schemas.SEARCH_RESPONSES).parquet(options.responses))
     if options.gazetteer:
         return GazetteerGeocoder(read.schema(schemas.GAZETTEER).parquet(options.gazetteer))
-    receipts = warehouse.root / f"receipts/{options.receipts}"
+    # A resumed run repeats no call, while a later day's run asks again for the streets that failed.
+    day = resumed.day if resumed else utc_date(options.run_time)
+    receipts = warehouse.root / "receipts" / (options.receipts or f"{day:%Y%m%d}")
     return LiveGeocoder.over_http(options.search_url, options.search_parameter, receipts)
 
 
@@ -180,7 +183,7 @@ def _add_geocoder_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--search-url", metavar="URL", help="geocode through a search service")
     command.add_argument("--search-parameter", default="q", help="its parameter for the street")
     command.add_argument(
-        "--receipts", default="default", metavar="NAME", help="no call is repeated under one name"
+        "--receipts", metavar="NAME", help="no call is repeated under one name (default: run's day)"
     )
 
 

@@ -22,6 +22,8 @@ from flatmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+JOB = "incremental_refresh"
+
 
 @dataclass(frozen=True)
 class Appended:
@@ -115,16 +117,18 @@ def incremental_refresh(
     """Add unseen records, geocode new and failed streets, update the marts and test them.
 
     What is new is decided first and stored with the run. Once the tables begin to change it could
-    no longer be worked out, and a resumed run needs it to know which groups to recompute. A run
-    that stopped must be resumed with the same batch.
+    no longer be worked out, and a resumed run needs it to know which groups to recompute. If the
+    stopped run had another batch, it is finished first and a new run follows for this one.
     """
-    run = Run.open(warehouse, "incremental_refresh", now)
+    is_resumed = Run.unfinished(warehouse, JOB) is not None
+    run = Run.open(warehouse, JOB, now)
     raw, lookup = warehouse.raw.prepare(), warehouse.lookup.prepare()
     added = Table(run.folder / "added_rows", schemas.RAW)
     searched = Table(run.folder / "searched_streets", schemas.LOOKUP)
 
     def search() -> None:
-        searched.replace(lookup_changes(batch, lookup.read(), geocoder, run.time).drop("action"))
+        arrived = batch.unionByName(added.read())
+        searched.replace(lookup_changes(arrived, lookup.read(), geocoder, run.time).drop("action"))
 
     def update_marts() -> None:
         recent = marts.affordability(stage_prices(raw.read()), run.day)
@@ -143,4 +147,8 @@ def incremental_refresh(
         "marts": update_marts,
         "test": lambda: store_test_report(warehouse),
     }
-    return verdict(warehouse) if run.complete(steps, stop_after) else Outcome.STOPPED
+    if not run.complete(steps, stop_after):
+        return Outcome.STOPPED
+    if is_resumed and not changes.unseen_rows(raw.read(), batch).isEmpty():
+        return incremental_refresh(batch, geocoder, warehouse, now)
+    return verdict(warehouse)

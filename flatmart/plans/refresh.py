@@ -11,6 +11,8 @@ from flatmart.plans.load import load_transactions
 from flatmart.plans.runs import Outcome, Run
 from flatmart.sources.warehouse import Warehouse
 
+JOB = "full_refresh"
+
 
 def full_refresh(
     lines: DataFrame,
@@ -25,7 +27,7 @@ def full_refresh(
     An unfinished run is resumed under its own time, so a restart after midnight still finds the
     folder that it landed. Failed tests fail the run, but leave the marts stored.
     """
-    run = Run.open(warehouse, "full_refresh", now, resume)
+    run = Run.open(warehouse, JOB, now, resume)
     raw, lookup, landing = warehouse.raw, warehouse.lookup, warehouse.landing
     steps = {
         "load": lambda: load_transactions(lines, warehouse, run.time, backfill=True),

@@ -30,19 +30,28 @@ class Run:
     folder: Location
     time: datetime
 
+    @classmethod
+    def unfinished(cls, warehouse: Warehouse, job: str) -> "Run | None":
+        """The job's last run, with its original time, unless that has finished."""
+        runs = warehouse.root / f"runs/{job}"
+        last = max(runs.names(), default=None)
+        if not last or (runs / last / "finished").exists():
+            return None
+        time = datetime.strptime(last.partition("-")[2], _STAMP)
+        return cls(runs / last, time.replace(tzinfo=UTC))
+
     @classmethod
     def open(
         cls, warehouse: Warehouse, job: str, now: datetime | None = None, resume: bool = True
     ) -> "Run":
-        """The job's last run if that is unfinished, with its original time; else a new run."""
+        """The job's unfinished run if there is one, else a new run."""
+        if resume and (run := cls.unfinished(warehouse, job)):
+            log.info("resuming %s", run.folder.path)
+            return run
         runs = warehouse.root / f"runs/{job}"
-        names = runs.names()
-        number, _, stamp = (names[-1] if names else "0").partition("-")
-        if resume and names and not (runs / names[-1] / "finished").exists():
-            log.info("%s: resuming run %s", job, names[-1])
-            return cls(runs / names[-1], datetime.strptime(stamp, _STAMP).replace(tzinfo=UTC))
+        number = int(max(runs.names(), default="0").partition("-")[0]) + 1
         time = (now or utc_now()).astimezone(UTC)
-        return cls((runs / f"{int(number) + 1:08d}-{time:{_STAMP}}").make_folder(), time)
+        return cls((runs / f"{number:08d}-{time:{_STAMP}}").make_folder(), time)
 
     @property
     def day(self) -> date:

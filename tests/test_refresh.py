@@ -124,6 +124,15 @@ def test_incremental_refresh_survives_a_stop_after_every_step(
     assert contents(warehouse) == contents(rebuilt)
 
 
+def test_next_batch_is_applied_after_a_stopped_one_is_finished(spark, warehouse, geocoder):
+    first, second = sale(), sale(month="2024-02", street_name="NEW RD", ingested_at=SECOND_LOAD)
+    incremental.incremental_refresh(frame(spark, [first]), geocoder, warehouse, LOADED, "select")
+    incremental.incremental_refresh(frame(spark, [second]), geocoder, warehouse, SECOND_LOAD)
+    assert_same_rows(warehouse.raw.read(), [first, second])
+    located = warehouse.mart_by_month.read().select("month", "latitude")
+    assert_same_rows(located, [(date(2024, 1, 1), 3.0), (date(2024, 2, 1), 3.0)])
+
+
 def test_each_load_adds_only_months_beyond_those_before_it(spark, warehouse):
     warehouse.raw.replace(frame(spark, [sale(month="2024-01", resale_price=None)]))
     added = [sale(month="2024-03", ingested_at=SECOND_LOAD)] * 2
