@@ -7,7 +7,7 @@ joining to staged sales.
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart import schemas
@@ -20,6 +20,7 @@ Geocoder = Callable[[DataFrame], DataFrame]
 """Adds `latitude`, `longitude` and `geocode_status` to distinct values of `street_name`."""
 
 PREVIEW_STREETS = 10
+MOVED_BEYOND_M = 100
 
 
 def distinct_streets(transactions: DataFrame) -> DataFrame:
@@ -58,12 +59,16 @@ def add_coordinates(transactions: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.select(*transactions.columns, *schemas.POINT.names)
 
 
+def _is_located() -> Column:
+    return (F.col("geocode_status") == OK) & geo.is_valid(geo.point())
+
+
 def street_points(lookup: DataFrame) -> DataFrame:
     """One valid point per cleaned street name, so that a join never multiplies sales.
 
     Of several spellings, the one geocoded last wins, then the first in code point order.
     """
-    candidates = lookup.where((F.col("geocode_status") == OK) & geo.is_valid(geo.point()))
+    candidates = lookup.where(_is_located())
     preference = F.expr("struct(-unix_micros(geocoded_at), street_name)")
     chosen = candidates.groupBy(cleaned("street_name").alias("street_name")).agg(
         F.min_by(geo.point(), preference).alias("point"), F.count("*").alias("candidate_count")
@@ -83,3 +88,22 @@ def coverage(transactions: DataFrame, lookup: DataFrame) -> DataFrame:
         "coalesce(sum(sales) FILTER (WHERE geocode_status IS NULL), 0) AS rows_without_lookup",
         "coalesce(sum(sales) FILTER (WHERE latitude IS NULL), 0) AS rows_without_coordinates",
     )
+
+
+def drift(lookup: DataFrame, geocoder: Geocoder, tolerance_m: float = MOVED_BEYOND_M) -> DataFrame:
+    """The stored streets that geocoding afresh would move, lose or find; see `change_kind`."""
+
+    def located(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("street_name", F.when(_is_located(), geo.point()).alias(name))
+
+    before, after = F.col("before"), F.col("after")
+    kind = (
+        F.when(before.isNull() & after.isNotNull(), "found")
+        .when(before.isNotNull() & after.isNull(), "lost")
+        .when(geo.distance_m(before, after) > tolerance_m, "moved")
+    )
+    fresh = geocoder(lookup.select("street_name"))
+    compared = located(lookup, "before").join(located(fresh, "after"), "street_name")
+    return compared.select(
+        "street_name", kind.alias("change_kind"), geo.distance_m(before, after).alias("moved_m")
+    ).where("change_kind IS NOT NULL")

@@ -1,6 +1,6 @@
 """Staging: from raw text to cleaned and typed rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +77,10 @@ def faulty_rows(raw: DataFrame) -> DataFrame:
         "area_unreadable": is_unreadable("floor_area_sqm"),
         "lease_year_unreadable": is_unreadable("lease_commence_date"),
     }
+    return rows_with_faults(raw, faults, "faults").withColumn("dropped", is_dropped())
+
+
+def rows_with_faults(rows: DataFrame, faults: Mapping[str, Column], column: str) -> DataFrame:
+    """The rows to which any of `faults` applies, with the names of all that do in `column`."""
     listed = F.concat_ws(",", *[F.when(applies, fault) for fault, applies in faults.items()])
-    faulty = compute_once(raw.withColumn("faults", listed), ["faults"]).where("faults != ''")
-    return faulty.withColumn("dropped", is_dropped())
+    return compute_once(rows.withColumn(column, listed), [column]).where(F.col(column) != "")

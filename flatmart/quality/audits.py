@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import month_number, utc_day
 from flatmart.functions.text import trim_space
+from flatmart.models.changes import counted_first_loads
 from flatmart.models.marts import with_quarter
-from flatmart.models.staging import cleaned
-from flatmart.operators.copies import count_earliest
+from flatmart.models.staging import cleaned, stage_prices
 from flatmart.quality.suite import ACCEPTED_FLAT_TYPES, is_outside, repeated_values
 from flatmart.schemas import SOURCE_COLUMNS
 
@@ -90,9 +90,12 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     return all_columns.join(profile, "column_name", "left").fillna(0, counts)
 
 
+def _months_until_loaded() -> Column:
+    return month_number(utc_day("ingested_at")) - month_number("month")
+
+
 def audit_loads(raw: DataFrame) -> DataFrame:
     """Per load: its months, its late rows, and the rows that an earlier load already had."""
-    age = month_number(utc_day("ingested_at")) - month_number("month")
     loads = (
         raw.withColumn("month", cleaned("month"))
         .groupBy("ingested_at")
@@ -100,11 +103,11 @@ def audit_loads(raw: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min("month").alias("first_month"),
             F.max("month").alias("last_month"),
-            F.count_if(age > LATE_AFTER_MONTHS).alias("late_rows"),
+            F.count_if(_months_until_loaded() > LATE_AFTER_MONTHS).alias("late_rows"),
         )
     )
     first_seen = (
-        count_earliest(raw, SOURCE_COLUMNS, "ingested_at")
+        counted_first_loads(raw)
         .groupBy("ingested_at")
         .agg(F.sum("copies").alias("new_rows"))
     )
@@ -113,3 +116,14 @@ def audit_loads(raw: DataFrame) -> DataFrame:
         "row_count - coalesce(new_rows, 0) AS reloaded_rows",
         "new_rows IS NULL AS is_rerun",
     )
+
+
+def reporting_delays(raw: DataFrame) -> DataFrame:
+    """Per year of sale: those first loaded `delay_months` later, and the share known by then."""
+    sales = stage_prices(counted_first_loads(raw))
+    counts = sales.groupBy(
+        F.year("month").alias("sale_year"), _months_until_loaded().alias("delay_months")
+    ).agg(F.sum("copies").alias("sale_count"))
+    year, total = Window.partitionBy("sale_year"), F.sum("sale_count")
+    known = total.over(year.orderBy("delay_months"))
+    return counts.withColumn("share_known", known / total.over(year))

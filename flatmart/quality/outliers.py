@@ -1,10 +1,11 @@
-"""Values that are readable but implausible: slipped digits and misplaced streets."""
+"""Values that are readable but implausible: prices, leases, sales volumes and positions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions import geo
-from flatmart.functions.text import has_text
+from flatmart.functions.calendar import month_number, month_of_number
+from flatmart.functions.text import has_text, lease_in_months
 from flatmart.models.features import PEER_GROUP, SALE_COLUMNS, with_sale_year
 from flatmart.operators.joins import join_lookup
 from flatmart.operators.quantiles import (
@@ -21,6 +22,10 @@ from flatmart.schemas import POINT
 FENCE = 3
 MIN_PEERS = 8
 MAX_DISTANCE_FROM_TOWN_M = 10_000
+LEASE_YEARS = 99
+# A town's sales are judged against the twelve months before, if it then sold this many a month.
+MIN_USUAL_SALES = 20
+LOWEST_VOLUME_RATIO, HIGHEST_VOLUME_RATIO = 0.5, 1.75
 
 
 def price_outliers(sales: DataFrame, fence: float = FENCE, min_peers: int = MIN_PEERS) -> DataFrame:
@@ -58,3 +63,38 @@ def misplaced_streets(
     distance = geo.distance_m(geo.point(), geo.point("centre_latitude", "centre_longitude"))
     measured = join_lookup(located, centres, ["town"], "inner").withColumn("distance_m", distance)
     return measured.where(F.col("distance_m") > max_distance_m)
+
+
+def inconsistent_leases(prices: DataFrame, lease_years: int = LEASE_YEARS) -> DataFrame:
+    """Sales whose remaining lease puts its start more than a year from the published one."""
+    lease_end = F.add_months("month", lease_in_months(F.col("remaining_lease")))
+    implied = F.col("implied_commence_year")
+    return prices.select(
+        *SALE_COLUMNS,
+        "remaining_lease",
+        "lease_commence_date",
+        (F.year(lease_end) - lease_years).alias("implied_commence_year"),
+    ).where(F.abs(F.col("lease_commence_date").cast("double") - implied) > 1)
+
+
+def unusual_volumes(prices: DataFrame) -> DataFrame:
+    """Months in which a town has far fewer or more rows than usual: a lost or a doubled load.
+
+    Months without any sale count too, from the town's first month to its last.
+    """
+    in_order = Window.partitionBy("town").orderBy("period")
+    counts = prices.groupBy("town", month_number("month").alias("period")).count()
+    until_next = F.coalesce(F.lead("period").over(in_order) - F.col("period"), F.lit(1))
+    every_month = (
+        counts.withColumn("span", until_next)
+        .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
+        .selectExpr("town", "period + later AS period", "if(later = 0, count, 0) AS row_count")
+    )
+    usual = F.avg("row_count").over(in_order.rowsBetween(-12, -1))
+    ratio = F.try_divide("row_count", "usual_count")
+    return (
+        every_month.withColumn("usual_count", usual)
+        .where(F.col("usual_count") >= MIN_USUAL_SALES)
+        .where(~ratio.between(LOWEST_VOLUME_RATIO, HIGHEST_VOLUME_RATIO))
+        .select("town", month_of_number("period").alias("month"), "row_count", "usual_count")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.models.marts import MONTH_GRAIN, QUARTER_GRAIN, SERIES
+from flatmart.models.staging import rows_with_faults
 
 # The flat types that the publisher uses; the last two are spellings of the same type.
 ACCEPTED_FLAT_TYPES = (
@@ -97,6 +98,14 @@ def run_suite(
     )
 
 
+def failing_rows(rows: DataFrame, expected: Expectations) -> DataFrame:
+    """The rows behind failed null and value tests, with those tests listed in `failed_tests`."""
+    faults = {f"not_null:{column}": F.isnull(column) for column in expected.not_null}
+    for column, accepted in expected.accepted_values.items():
+        faults[f"accepted_values:{column}"] = is_outside(column, accepted)
+    return rows_with_faults(rows, faults, "failed_tests")
+
+
 def check_grain(
     models: Mapping[str, DataFrame], grains: Mapping[str, Sequence[str]] = GRAINS
 ) -> DataFrame:

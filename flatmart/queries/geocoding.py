@@ -52,6 +52,12 @@ def geocode_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ambiguous_searches(Dataset(spark, data_dir).responses)
 
 
+def geocode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streets of the stored lookup that the newer search responses would move, lose or find."""
+    data = Dataset(spark, data_dir)
+    return lookup.drift(data.lookup, ResponseGeocoder(data.responses))
+
+
 def street_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid point per cleaned street name."""
     return lookup.street_points(Dataset(spark, data_dir).lookup)

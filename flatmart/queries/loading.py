@@ -43,6 +43,13 @@ def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.rehearse_load(Dataset(spark, data_dir).download_lines, RUN_TIME)
 
 
+def load_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the downloaded files, and return the lines that this set aside, each with its fault."""
+    warehouse = Warehouse.scratch(spark)
+    load.load_transactions(Dataset(spark, data_dir).download_lines, warehouse, RUN_TIME)
+    return warehouse.bad_lines.read().drop("ingested_at")
+
+
 def restore_raw_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the transactions as dated CSV folders, and rebuild the raw table from those alone."""
     warehouse = Warehouse.scratch(spark)

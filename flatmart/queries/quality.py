@@ -23,6 +23,11 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.test_report.read()
 
 
+def failed_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged transactions that make column tests fail, each with the tests it fails."""
+    return suite.failing_rows(prices(spark, data_dir), suite.SUITE["stage_prices"])
+
+
 def check_mart_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts and check that they and the staged lookup have one row per key."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -62,6 +67,21 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_loads(Dataset(spark, data_dir).transactions)
 
 
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months sales take to be loaded, which tells when a month's figures are final."""
+    return audits.reporting_delays(Dataset(spark, data_dir).transactions)
+
+
+def check_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towns and months with far fewer or more transactions than the year before them."""
+    return outliers.unusual_volumes(prices(spark, data_dir))
+
+
+def check_lease_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose remaining lease contradicts the year in which the lease is said to have begun."""
+    return outliers.inconsistent_leases(prices(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced far from their peers, as after a slipped digit."""
     return outliers.price_outliers(sale_features(spark, data_dir))

@@ -1,6 +1,6 @@
 -- Every line split into fields (null if it is malformed), beside the header of its file.
 WITH lines AS (
-    SELECT file_id, max(fetched_at) OVER file AS arrived_at,
+    SELECT file_id, line_no, max(fetched_at) OVER file AS arrived_at,
            line_no = min(line_no) OVER file AS is_header,
            if(is_header, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) AS line
     FROM download_lines

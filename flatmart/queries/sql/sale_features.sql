@@ -3,12 +3,9 @@ SELECT month, town, if(flat_type = 'MULTI GENERATION', 'MULTI-GENERATION', flat_
        resale_price / floor_area_sqm AS price_per_sqm,
        CASE WHEN TRY_CAST(storeys.a AS INT) <= TRY_CAST(storeys.b AS INT)
             THEN (TRY_CAST(storeys.a AS INT) + TRY_CAST(storeys.b AS INT)) / 2 END AS storey_mid,
-       12 * TRY_CAST(lease.y AS INT) + coalesce(TRY_CAST(lease.m AS INT), 0) AS lease_months
+       {{lease_months remaining_lease}} AS lease_months
 FROM (SELECT *,
              regexp_extract(storey_range, '^([0-9]{1,3}) [Tt][Oo] ([0-9]{1,3})$',
-                            ['a', 'b']) AS storeys,
-             regexp_extract(lower(remaining_lease),
-                            '^([0-9]{1,3})(?: years?(?: ([0-9]{1,3}) months?)?)?$',
-                            ['y', 'm']) AS lease
+                            ['a', 'b']) AS storeys
       FROM {{stage_prices}}
       WHERE town <> '' AND flat_type <> '' AND resale_price > 0 AND floor_area_sqm > 0)

@@ -67,6 +67,11 @@ def _field_count(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
+def _unless_null_token(field: Column) -> Column:
+    """One lookup in an array; a comparison per token would make the generated code too long."""
+    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), field), field)
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: where its source columns are, which are missing, and if it is accepted."""
     first_line = F.regexp_replace(F.min_by("line_text", "line_no"), r"\A\x{FEFF}", "")
@@ -139,7 +144,7 @@ class Download:
             "file_id",
             "arrived_at",
         )
-        return named.replace(list(NULL_TOKENS), None, list(SOURCE_COLUMNS))
+        return named.withColumns({name: _unless_null_token(F.col(name)) for name in SOURCE_COLUMNS})
 
     def file_report(self) -> DataFrame:
         """Per file: whether it is accepted, and how many records and bad lines it gives."""
