@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart import schemas
+from flatmart.analytics import dashboard
 from flatmart.functions.calendar import utc_date, utc_now
 from flatmart.geocoding.gazetteer import GazetteerGeocoder
 from flatmart.geocoding.live import LiveGeocoder
@@ -37,6 +38,13 @@ _STREAMS = {
     "price-records": aggregates.track_price_records,
     "quality": aggregates.watch_quality,
 }
+# Each view of the dashboard, and the mart that it shows.
+_VIEWS = {
+    "price-trend": (dashboard.price_trend, "mart_by_month"),
+    "affordability": (dashboard.town_comparison, "mart_affordability"),
+    "map": (dashboard.map_points, "mart_by_month"),
+    "quarterly-change": (dashboard.quarterly_change, "mart_price_trends"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -136,9 +144,25 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         runner.run_until_caught_up(job)
 
 
+def _dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Get the rows behind a chart of the dashboard from the stored marts."""
+    view, mart = _VIEWS[options.view]
+    filters = dashboard.Filters(options.town, options.flat_type, options.start, options.end)
+    _deliver(view(Warehouse(spark, options.warehouse).marts[mart].read(), filters), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run Spark SQL on the warehouse's sources, staging views and marts."""
+    build.register(build.warehouse_models(Warehouse(spark, options.warehouse)))
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    rows = QUERIES[options.name](spark, options.data)
+    _deliver(QUERIES[options.name](spark, options.data), options)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -187,6 +211,10 @@ def _add_geocoder_options(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_output_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", metavar="PARQUET", help="a new folder (default: show rows)")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flatmart", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless run through spark-submit")
@@ -242,8 +270,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.add_argument("--every", help="keep running, e.g. '5 minutes' (default: just catch up)")
 
+    command = add("dashboard", _dashboard)
+    command.add_argument("view", choices=list(_VIEWS))
+    command.add_argument("--town", action="append", help="in upper case; may be repeated")
+    command.add_argument("--flat-type", action="append", help="in upper case; may be repeated")
+    command.add_argument("--start", type=date.fromisoformat, help="the first day to show")
+    command.add_argument("--end", type=date.fromisoformat, help="the last day to show")
+    _add_output_option(command)
+
+    command = add("sql", _sql)
+    command.add_argument("statement")
+    _add_output_option(command)
+
     command = add("query", _query, on_warehouse=False)
     command.add_argument("name", choices=list(QUERIES), metavar="NAME", help="%(choices)s")
     command.add_argument("--data", required=True, metavar="FOLDER")
-    command.add_argument("--output", metavar="PARQUET", help="a new folder (default: show rows)")
+    _add_output_option(command)
     return parser

@@ -83,6 +83,7 @@ class ResponseGeocoder:
     responses: DataFrame
 
     def __call__(self, streets: DataFrame) -> DataFrame:
+        streets = compute_once(streets)
         outcomes = search_outcomes(prefilter(self.responses, streets, ["street_name"]))
         return streets.join(outcomes, "street_name", "left").fillna(ERROR, ["geocode_status"])
 

@@ -196,16 +196,16 @@ def target_buckets(
 
     `totals` now cover the whole group, and `below` counts its rows in lower buckets.
     """
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("bucket"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through = F.sum("row_count").over(so_far)
-    placed = histogram.select(
-        _slot(keys).alias("target"),
-        (through - F.col("row_count")).alias("below"),
-        through.alias("through"),
-        F.expr("sum(if(bucket IS NULL, 0, row_count))").over(group).alias("value_count"),
-        *[F.expr(f"{how}({column})").over(group).alias(column) for column, how in totals.items()],
+    per_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    in_order = f"{per_group} ORDER BY bucket NULLS LAST"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    group = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    placed = histogram.withColumn("target", _slot(keys)).selectExpr(
+        "target",
+        f"sum(row_count) {so_far} - row_count AS below",
+        f"sum(row_count) {so_far} AS through",
+        f"sum(if(bucket IS NULL, 0, row_count)) {group} AS value_count",
+        *[f"{how}({column}) {group} AS {column}" for column, how in totals.items()],
     )
     return placed.where(_holds_any(fractions)).drop("through")
 

@@ -1,5 +1,7 @@
 """A grid of cubes in the space around the Earth, with no seam at the poles or the date line."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,4 +39,9 @@ def surface_length(per_axis: str) -> Column:
 
 def with_distance(pairs: DataFrame, site: str = "site") -> DataFrame:
     """Add `distance_m`, from `point` to `site`."""
-    return pairs.withColumn("distance_m", geo.distance_m(F.col("point"), F.col(site)))
+    return pairs.withColumn("distance_m", _distance_to(site))
+
+
+@cache
+def _distance_to(site: str) -> Column:
+    return geo.distance_m(F.col("point"), F.col(site))

@@ -31,32 +31,47 @@ def check_months(raw: DataFrame, strict: bool = False) -> int:
     return unreadable
 
 
+def register(tables: Mapping[str, DataFrame]) -> None:
+    """Make tables available to the session's SQL under their names."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+
+
 def staging_views(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
-    """The two staging models, which are also registered for SQL under their names."""
-    views = {
+    """The two staging models."""
+    return {
         "stage_prices": staging.stage_prices(raw),
         "stage_locations": staging.stage_locations(lookup),
     }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
 
 
-def built_models(raw: DataFrame, lookup: DataFrame, warehouse: Warehouse) -> Models:
-    """The staging views over the two sources, and the marts as they are stored."""
-    stored = {name: table.read() for name, table in warehouse.marts.items()}
-    return staging_views(raw, lookup) | stored
+def named_sources(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+    """The two tables from which all models are built."""
+    return {"raw_transactions": raw, "raw_street_lookup": lookup}
+
+
+def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The three marts as they are stored."""
+    return {name: table.read() for name, table in warehouse.marts.items()}
+
+
+def warehouse_models(warehouse: Warehouse) -> Models:
+    """A warehouse's sources, the staging views over them, and its marts."""
+    sources = warehouse.raw.read(), warehouse.lookup.read()
+    return named_sources(*sources) | staging_views(*sources) | stored_marts(warehouse)
 
 
 def build_models(
     raw: DataFrame, lookup: DataFrame, warehouse: Warehouse, as_of: date | None = None
 ) -> Models:
-    """Register the staging views and replace the three marts, side by side.
+    """Register the sources and staging views, and replace the three marts, side by side.
 
     A mart whose input fails is not built and keeps its earlier rows; the failure is raised once the
     other marts are done.
     """
-    prices, locations = staging_views(raw, lookup).values()
+    views = staging_views(raw, lookup)
+    register(named_sources(raw, lookup) | views)
+    prices, locations = views.values()
     definitions = {
         "mart_by_month": partial(marts.by_month, prices, locations),
         "mart_affordability": partial(marts.affordability, prices, as_of),
@@ -68,7 +83,7 @@ def build_models(
         log.info("built %s", name)
 
     run_together(warehouse.spark, *[partial(build, name) for name in definitions])
-    return built_models(raw, lookup, warehouse)
+    return views | stored_marts(warehouse)
 
 
 def control_totals(models: Models) -> DataFrame:
@@ -89,8 +104,7 @@ def control_totals(models: Models) -> DataFrame:
 
 def store_test_report(warehouse: Warehouse, models: Models | None = None) -> None:
     """Run all column tests, by default on the models of the warehouse's own raw tables."""
-    models = models or built_models(warehouse.raw.read(), warehouse.lookup.read(), warehouse)
-    warehouse.test_report.replace(run_suite(models))
+    warehouse.test_report.replace(run_suite(models or warehouse_models(warehouse)))
 
 
 def verdict(warehouse: Warehouse) -> Outcome:

@@ -68,20 +68,21 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 def _failures(rows: DataFrame, expected: Expectations) -> Iterator[DataFrame]:
     """Rows of `column_name`, `test` and `failures`. All tests but `unique` share one pass."""
 
-    def result(column: str, test: str, failures: Column) -> Column:
-        fields = {"column_name": F.lit(column), "test": F.lit(test), "failures": failures}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+    def result(column: str, test: str, failures: str) -> str:
+        return f"struct('{column}' AS column_name, '{test}' AS test, {failures} AS failures)"
 
-    shared = [result(name, "not_null", F.count_if(F.isnull(name))) for name in expected.not_null]
-    for column, accepted in expected.accepted_values.items():
-        offender = F.when(is_outside(column, accepted), F.col(column))
-        shared.append(result(column, "accepted_values", F.count_distinct(offender)))
-    if shared:
-        yield rows.agg(F.array(*shared).alias("results")).select(F.inline("results"))
+    def as_rows(tested: DataFrame, results: Sequence[str]) -> DataFrame:
+        return tested.selectExpr(f"inline(array({', '.join(results)}))")
 
     for column in expected.unique:
-        repeated = repeated_values(rows, column)
-        yield repeated.agg(result(column, "unique", F.count("*")).alias("row")).select("row.*")
+        yield as_rows(repeated_values(rows, column), [result(column, "unique", "count(*)")])
+
+    shared = [result(name, "not_null", f"count_if({name} IS NULL)") for name in expected.not_null]
+    for name, accepted in expected.accepted_values.items():
+        rows = rows.withColumn(f"other_{name}", F.when(is_outside(name, accepted), F.col(name)))
+        shared.append(result(name, "accepted_values", f"count(DISTINCT other_{name})"))
+    if shared:
+        yield as_rows(rows, shared)
 
 
 def run_suite(

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile methods above this size, so longer generated code would crawl.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh or micro-batch generates several times the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

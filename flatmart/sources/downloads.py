@@ -67,9 +67,12 @@ def _field_count(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
-def _unless_null_token(field: Column) -> Column:
-    """One lookup in an array; a comparison per token would make the generated code too long."""
-    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), field), field)
+def _without_null_tokens(records: DataFrame) -> DataFrame:
+    """One lookup per field; a comparison per token would make the generated code too long."""
+    kept = "if(array_contains(tokens, {0}), NULL, {0})"
+    listed = records.withColumn("tokens", F.lit(list(NULL_TOKENS)))
+    blanked = listed.withColumns({name: F.expr(kept.format(name)) for name in SOURCE_COLUMNS})
+    return blanked.drop("tokens")
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ class Download:
             "file_id",
             "arrived_at",
         )
-        return named.withColumns({name: _unless_null_token(F.col(name)) for name in SOURCE_COLUMNS})
+        return _without_null_tokens(named)
 
     def file_report(self) -> DataFrame:
         """Per file: whether it is accepted, and how many records and bad lines it gives."""

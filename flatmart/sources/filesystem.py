@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list["OwnFolder"] | None] = ContextVar("scoped_folders", default=None)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -94,7 +99,23 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder inside the shared one, which lasts until the application ends."""
+    """A new folder inside the shared one. It lasts as long as its scope or the application."""
     folder = shared_folder(spark).new_folder(f"flatmart-{label}")
-    folder.remove_at_exit()
+    if (scope := _scoped_folders.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, which a long-running job needs."""
+    made = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()

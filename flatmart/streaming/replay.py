@@ -26,4 +26,5 @@ def replay(
     for name in waiting.names():
         if name.startswith("delivery="):
             (waiting / name).move_to(inbox / name.replace("=", "-"))
-            run_until_caught_up(job(watch_parquet(spark, inbox.path, rows.schema)))
+            arriving = watch_parquet(spark, inbox.path, rows.schema, bytes_per_batch=None)
+            run_until_caught_up(job(arriving))

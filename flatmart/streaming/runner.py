@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from flatmart import schemas
 from flatmart.sources.downloads import with_file_details
-from flatmart.sources.filesystem import Location
+from flatmart.sources.filesystem import Location, scratch_scope
 from flatmart.sources.tables import Partitioning, Table
 from flatmart.sources.warehouse import Warehouse
 
@@ -27,18 +27,25 @@ ReadLookup = Callable[[], DataFrame]
 _BY_BATCH = Partitioning("batch_id", schemas.LONG, lambda: F.col("batch_id"))
 
 
-def _reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+def _reader(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
+    # By default Spark ignores a file that is dated a week before the newest one, as a copy may be.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType = schemas.RAW) -> DataFrame:
-    """The rows of Parquet files as they appear in a folder."""
-    return _reader(spark).schema(schema).parquet(folder)
+def watch_parquet(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = schemas.RAW,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
+) -> DataFrame:
+    """The rows of Parquet files as they appear in a folder; without a size, all in one batch."""
+    return _reader(spark, bytes_per_batch).schema(schema).parquet(folder)
 
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of text files as they appear in a folder, not numbered yet."""
-    return with_file_details(_reader(spark).text(folder))
+    return with_file_details(_reader(spark, BYTES_PER_BATCH).text(folder))
 
 
 def job_folder(warehouse: Warehouse, job: str) -> Location:
@@ -50,9 +57,14 @@ def each_batch(
     stream: DataFrame, store: Callable[[DataFrame, int], None], warehouse: Warehouse, job: str
 ) -> DataStreamWriter:
     """Call `store` with the new rows of each batch or, for an aggregate, with the changed ones."""
+
+    def store_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            store(batch, batch_id)
+
     checkpoint = job_folder(warehouse, job) / "checkpoint"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
-    return writer.foreachBatch(store)
+    return writer.foreachBatch(store_and_tidy_up)
 
 
 def batch_table(warehouse: Warehouse, name: str, schema: StructType) -> Table:

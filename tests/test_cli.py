@@ -51,6 +51,11 @@ def test_jobs_one_by_one(run, warehouse, at, downloads, gazetteer, capsys):
         assert run(*command, at) == 0
     mart = warehouse.mart_by_month.read()
     assert_same_rows(mart.select("transaction_count", "latitude"), [(1, 1.0)])
+    statement = "SELECT lower(town) FROM stage_prices JOIN mart_by_month USING (town)"
+    assert run("sql", at, statement) == 0 and "alderby" in capsys.readouterr().out
+    for town, is_shown in {"ALDERBY": True, "BRACKEN": False}.items():
+        assert run("dashboard", "price-trend", at, "--town", town, "--end=2024-01-01") == 0
+        assert ("400000" in capsys.readouterr().out) == is_shown
     assert run("restore", at) == 0 and warehouse.raw.read().count() == 2
 
 

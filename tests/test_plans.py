@@ -5,7 +5,8 @@ import re
 import pytest
 
 from flatmart.analytics import dashboard, market, trends
-from flatmart.geocoding.responses import deciding_attempts
+from flatmart.geocoding.lookup import distinct_streets
+from flatmart.geocoding.responses import ResponseGeocoder, deciding_attempts
 from flatmart.models import changes, marts
 from flatmart.models.features import sale_features
 from flatmart.models.staging import stage_locations, stage_prices
@@ -51,6 +52,11 @@ def test_removing_reloads_needs_one_scan_and_neither_a_join_nor_a_window(data):
     assert not re.search("Join|Window", plan)
 
 
+def test_streets_to_geocode_are_found_in_one_scan(data):
+    located = ResponseGeocoder(data.responses)(distinct_streets(data.transactions))
+    assert len(transaction_scans(executed_plan(located))) == 1
+
+
 def test_filtered_columns_are_cleaned_once(data):
     plan = executed_plan(sale_features(data.transactions).select("month"))
     assert plan.count("regexp_extract(month") == 1

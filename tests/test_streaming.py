@@ -1,5 +1,6 @@
 """Streaming jobs under the worst kind of stop: after a batch is stored, before it is committed."""
 
+import os
 from datetime import date
 from functools import partial
 
@@ -11,6 +12,7 @@ from flatmart import schemas
 from flatmart.queries import streams
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
+from flatmart.sources import filesystem
 from flatmart.streaming import aggregates, ingest
 from flatmart.streaming.replay import replay
 from flatmart.streaming.runner import run_until_caught_up, watch_parquet, watch_text
@@ -83,6 +85,20 @@ def test_csv_files_are_loaded_once_and_a_refused_one_does_not_stop_the_stream(
     assert_same_rows(warehouse.bad_lines.read().select("file_name", "line_no"), [("b.csv", 3)])
 
 
+def test_old_file_is_loaded_and_batches_leave_no_scratch_folders(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    scratch, inbox = (warehouse.root / "scratch").make_folder(), tmp_path / "inbox"
+    monkeypatch.setattr(filesystem, "shared_folder", lambda session: scratch)
+    inbox.mkdir()
+    for name, modified in {"new.csv": 1_700_000_000, "old.csv": 1_600_000_000}.items():
+        (inbox / name).write_text(f"{HEADER}\n{csv_line()}")
+        os.utime(inbox / name, (modified, modified))
+        run_until_caught_up(ingest.load_files(watch_text(spark, str(inbox)), warehouse))
+    assert warehouse.raw.read().count() == 2
+    assert scratch.names() == []
+
+
 def test_late_sale_cancels_a_later_record(warehouse, deliver):
     job = partial(aggregates.track_price_records, warehouse=warehouse)
     records = aggregates.price_records(warehouse)
