@@ -18,6 +18,11 @@ def utc_date(moment: datetime) -> date:
     return moment.astimezone(UTC).date()
 
 
+def date_literal(day: date | None) -> Column:
+    """A date found in the data as a constant; `lit` fails on years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def utc_day(timestamp: Column | str) -> Column:
     """The UTC day of a timestamp column."""
     days = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY)
@@ -41,4 +46,4 @@ def month_number(day: Column | str) -> Column:
 
 def month_of_number(number: Column | str) -> Column:
     """The first day of the month that `month_number` maps to `number`."""
-    return F.add_months(F.lit("0001-01-01").cast("date"), number)
+    return F.add_months(date_literal(date.min), number)

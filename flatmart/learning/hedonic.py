@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import month_number
+from flatmart.models.features import with_known
 from flatmart.operators.tasks import send_with_tasks
 
 send_with_tasks(__name__)
@@ -31,7 +32,7 @@ def fit_towns(sales: DataFrame, origin: date, min_sales: int = MIN_SALES) -> Dat
 
     Time is measured in years from the month of `origin`.
     """
-    variables = sales.where("storey_mid IS NOT NULL AND lease_months IS NOT NULL").select(
+    variables = with_known(sales, "storey_mid", "lease_months").select(
         "town",
         F.expr("ln(floor_area_sqm) AS log_area"),
         F.expr("storey_mid AS storey"),

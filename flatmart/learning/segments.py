@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from flatmart.learning.seeding import first_centres
+from flatmart.models.features import with_known
 from flatmart.operators.reuse import materialize
 from flatmart.schemas import REAL, declare
 from flatmart.sources.tables import Table
@@ -80,7 +81,7 @@ def learn_segments(sales: DataFrame, count: int = SEGMENTS) -> SegmentModel:
 
 def _measured(sales: DataFrame) -> DataFrame:
     dimensions = [f"{value} AS {name}" for name, value in DIMENSIONS.items()]
-    return sales.where("lease_months IS NOT NULL").selectExpr("*", *dimensions)
+    return with_known(sales, "lease_months").selectExpr("*", *dimensions)
 
 
 def _squared_distances(centres: list[Vector]) -> list[str]:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatmart.functions.calendar import date_literal
 from flatmart.models.staging import cleaned
 from flatmart.operators.copies import count_earliest, one_sided, repeat_rows
 from flatmart.operators.joins import join_null_safe, prefilter
@@ -28,7 +29,7 @@ def rows_of_new_months(batch: DataFrame, stored_until: date | None) -> DataFrame
     """
     dated = batch.withColumn("sale_month", cleaned("month")).where("sale_month IS NOT NULL")
     if stored_until:
-        dated = dated.where(F.col("sale_month") > stored_until)
+        dated = dated.where(F.col("sale_month") > date_literal(stored_until))
     # Years have four digits, so the window and the broadcast hold fewer than 120,000 rows.
     this_or_later = Window.orderBy(F.desc("sale_month"))
     supplier = (

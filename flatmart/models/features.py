@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.text import has_text, lease_in_months, storey_midpoint
 from flatmart.models.staging import stage_prices
+from flatmart.operators.reuse import compute_once
 
 # The columns by which a reader recognises a sale, and those that make sales peers.
 SALE_COLUMNS = (
@@ -46,3 +47,8 @@ def sale_features(raw: DataFrame) -> DataFrame:
 def with_sale_year(sales: DataFrame) -> DataFrame:
     """Add the calendar year of the sale."""
     return sales.withColumn("sale_year", F.year("month"))
+
+
+def with_known(sales: DataFrame, *columns: str) -> DataFrame:
+    """The sales in which none of the parsed `columns` is null, without parsing them twice."""
+    return compute_once(sales, columns).dropna(subset=columns)

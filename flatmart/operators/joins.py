@@ -76,8 +76,10 @@ def prefilter(large: DataFrame, small: DataFrame, keys: Sequence[Column | str])
 
     No matching row is ever dropped, so an exact join afterwards gives the same result. Keys are
     hashed into a fixed number of slots: a growing `small` lets more rows through, but does not
-    grow the broadcast beyond that number.
+    grow the broadcast beyond that number. If `small` is not the smaller one, nothing is dropped.
     """
+    if estimated_bytes(small) >= estimated_bytes(large):
+        return large
     slot = F.pmod(F.xxhash64(*keys), F.lit(PREFILTER_SLOTS))
     used = small.select(slot.alias("used_slot")).distinct()
     return large.join(F.broadcast(used), slot == F.col("used_slot"), "semi")

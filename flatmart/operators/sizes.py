@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default Spark does not cut files into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
@@ -17,3 +20,9 @@ def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that `rows` is computed from."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+
+
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Deal out `rows` if their input is too small to be read by all cores; else leave them be."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -97,7 +97,7 @@ def load_transactions(
     rows, _ = run_together(
         warehouse.spark, load, lambda: _quarantine(download, warehouse, run_time, write)
     )
-    summary = LoadSummary(rows, landing.folder(day).path, write.__name__)
+    summary = LoadSummary(rows, landing.folder(day).path, "replace" if backfill else "append")
     log.info("%s", summary)
     return summary
 

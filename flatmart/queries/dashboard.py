@@ -1,43 +1,52 @@
-"""The dashboard's views. Those over a mart build and store it first, as a refresh would."""
+"""The dashboard's views, each computed from just the sales that its filters leave relevant.
+
+Where a warehouse has the marts stored, pass those to `analytics.dashboard` instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.analytics import dashboard
 from flatmart.analytics.dashboard import NO_FILTERS, Filters
+from flatmart.models import marts
+from flatmart.operators.reuse import materialize
 from flatmart.queries.geocoding import street_points
-from flatmart.queries.models import (
-    mart_affordability,
-    mart_by_month,
-    mart_price_trends,
-    sale_features,
-)
-from flatmart.queries.settings import PRICE_TREND_FILTERS, QUARTERLY_CHANGE_FILTERS
+from flatmart.queries.inputs import prices
+from flatmart.queries.models import sale_features, stage_locations
+from flatmart.queries.settings import AS_OF, PRICE_TREND_FILTERS, QUARTERLY_CHANGE_FILTERS
+
+
+def _monthly(spark: SparkSession, data_dir: str, filters: Filters) -> DataFrame:
+    shown = filters.apply(prices(spark, data_dir), "month")
+    return marts.by_month(shown, stage_locations(spark, data_dir))
 
 
 def dash_price_trend(
     spark: SparkSession, data_dir: str, filters: Filters = PRICE_TREND_FILTERS
 ) -> DataFrame:
     """The median price over time, by town and flat type."""
-    return dashboard.price_trend(mart_by_month(spark, data_dir), filters)
+    return dashboard.price_trend(_monthly(spark, data_dir, filters))
 
 
 def dash_affordability(
     spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS
 ) -> DataFrame:
     """Towns compared and ranked by price per square metre, within each flat type."""
-    return dashboard.town_comparison(mart_affordability(spark, data_dir), filters)
+    mart = marts.affordability(filters.apply(prices(spark, data_dir)), AS_OF)
+    return dashboard.town_comparison(mart)
 
 
 def dash_geo_points(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """Map points coloured by price."""
-    return dashboard.map_points(mart_by_month(spark, data_dir), filters)
+    return dashboard.map_points(materialize(_monthly(spark, data_dir, filters)))
 
 
 def dash_qoq(
     spark: SparkSession, data_dir: str, filters: Filters = QUARTERLY_CHANGE_FILTERS
 ) -> DataFrame:
     """Quarter-over-quarter price changes."""
-    return dashboard.quarterly_change(mart_price_trends(spark, data_dir), filters)
+    # The dates are applied last: the first quarter shown is compared with one before them.
+    mart = marts.price_trends(filters.apply(prices(spark, data_dir)))
+    return dashboard.quarterly_change(mart, filters)
 
 
 def dash_price_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from flatmart.functions.calendar import day_key, utc_day
+from flatmart.operators.sizes import fill_cores
 from flatmart.schemas import TEXT, conform, declare
 from flatmart.sources.filesystem import Location
 
@@ -46,7 +47,7 @@ class LandingArea:
     def write_day(self, rows: DataFrame, day: date) -> Location:
         """Replace the folder of one day."""
         folder = self.folder(day)
-        _writer(conform(rows, self.schema)).csv(folder.path)
+        _writer(fill_cores(conform(rows, self.schema))).csv(folder.path)
         return folder
 
     def write_by_load_day(self, rows: DataFrame) -> None:

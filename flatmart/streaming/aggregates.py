@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatmart.analytics.trends import record_prices
-from flatmart.functions.calendar import utc_day
+from flatmart.functions.calendar import date_literal, utc_day
 from flatmart.models import marts
 from flatmart.models.features import sale_features
 from flatmart.models.marts import MONTH_GRAIN
@@ -36,7 +36,7 @@ def keep_monthly_mart(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse)
         touched = history.read().where(F.col("batch_id") == batch_id)
         # Batches hold mostly one month, so this bound skips the files of most earlier ones.
         oldest_month = touched.agg(F.min("month")).first()[0]
-        recent = history.read().where(F.col("month") >= oldest_month)
+        recent = history.read().where(F.col("month") >= date_literal(oldest_month))
         affected = keep_keys(recent, touched, MONTH_GRAIN)
         warehouse.mart_by_month.upsert(marts.by_month_from_tallies(affected), MONTH_GRAIN)
 

@@ -6,6 +6,7 @@ import pytest
 
 from flatmart import schemas
 from flatmart.geocoding.gazetteer import GazetteerGeocoder
+from flatmart.models.marts import price_trends
 from flatmart.models.staging import stage_prices
 from flatmart.plans import incremental, refresh, repair
 from flatmart.plans.build import build_models
@@ -133,6 +134,19 @@ def test_next_batch_is_applied_after_a_stopped_one_is_finished(spark, warehouse,
     assert_same_rows(located, [(date(2024, 1, 1), 3.0), (date(2024, 2, 1), 3.0)])
 
 
+def test_late_sale_also_updates_the_next_quarter_and_only_once(spark, warehouse):
+    stored = frame(spark, [sale(town=None, month=f"2024-{month}") for month in (1, 4, 7)])
+    late = frame(spark, [sale(town=None, resale_price="1")])
+    warehouse.mart_price_trends.replace(price_trends(stage_prices(stored)))
+
+    first = incremental.merge_price_trends(late, stored.union(late), warehouse)
+    expected = [(date(2024, 1, 1), "updated"), (date(2024, 4, 1), "updated")]
+    assert_same_rows(first.select("quarter", "action"), expected)
+    assert incremental.merge_price_trends(late, stored.union(late), warehouse).isEmpty()
+    rebuilt = price_trends(stage_prices(stored.union(late)))
+    assert_same_rows(warehouse.mart_price_trends.read(), rebuilt)
+
+
 def test_each_load_adds_only_months_beyond_those_before_it(spark, warehouse):
     warehouse.raw.replace(frame(spark, [sale(month="2024-01", resale_price=None)]))
     added = [sale(month="2024-03", ingested_at=SECOND_LOAD)] * 2

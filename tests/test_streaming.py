@@ -120,6 +120,13 @@ def test_monthly_mart_is_current_after_every_batch(spark, warehouse, deliver):
     assert medians == [5, 5, 2]
 
 
+def test_mistyped_year_does_not_stop_the_monthly_mart(spark, warehouse, deliver):
+    lookup = partial(frame, spark, [], schemas.LOOKUP)
+    job = partial(aggregates.keep_monthly_mart, lookup=lookup, warehouse=warehouse)
+    deliver(job, sale(month="0024-01"))
+    assert warehouse.mart_by_month.read().first().month == date(24, 1, 1)
+
+
 def test_geocoded_street_leaves_the_queue(spark, warehouse, deliver):
     lookup = warehouse.lookup.prepare()
     job = partial(aggregates.queue_new_streets, lookup=lookup.read, warehouse=warehouse)
