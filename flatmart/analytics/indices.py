@@ -62,7 +62,8 @@ def same_block_index(sales: DataFrame) -> DataFrame:
         .groupBy(*_UNIT, month_number(quarter_start("month")).alias("period"))
         .agg(F.count("*").alias("sales"), F.sum(F.ln("price_per_sqm")).alias("log_total"))
     )
-    # Ranges keep the units of a small town together and still split those of a large one.
+    # Ranges keep the units of a small town together and still split those of a large one. A unit's
+    # list has one entry per quarter, however many sales it has.
     units = (
         cells.repartitionByRange(*_UNIT)
         .groupBy(*_UNIT)

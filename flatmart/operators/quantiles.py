@@ -151,7 +151,7 @@ def pooled_quantiles(
     candidates = values.selectExpr("slot", "value", "row_count AS copies").join(
         wanted.hint("shuffle_hash"), "slot"
     )
-    # A round price occurs in most groups of a large pool, and is to be ordered only once.
+    # A common price occurs in most groups of a large pool, and is to be ordered only once.
     merged = candidates.groupBy(*targets.columns, "value").agg(F.sum("copies").alias("copies"))
     return pick_values(merged, fractions, totals)
 

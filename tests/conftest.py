@@ -8,9 +8,6 @@ from flatmart.session import build_session
 from flatmart.sources.warehouse import Warehouse
 from tests import odd_tables
 
-# On tables this small the JVM's optimising compiler costs more than it saves.
-QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,7 +20,6 @@ def spark():
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
