@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flatmart.functions.calendar import month_number
 from flatmart.functions.numeric import clamp
 from flatmart.models.marts import SERIES
-from flatmart.operators.joins import join_lookup
+from flatmart.operators.joins import join_lookup, with_origin
 from flatmart.operators.quantiles import exact_median
 from flatmart.operators.reuse import materialize
 from flatmart.schemas import DATE, REAL, TEXT, declare
@@ -79,7 +79,7 @@ class PriceModel:
         literals = [F.lit(value).alias(name) for name, value in stored.items()]
         self._coefficients.replace(self.folder.spark.range(0, 1, 1, 1).select(*literals))
 
-        rows = rows.withColumn("estimate", _linear_part(linear))
+        rows = with_origin(rows).withColumn("estimate", _linear_part(linear))
         residual = clamp(F.col("label") - F.col("estimate"), MAX_RESIDUAL)
         effect = (F.sum(residual) / (F.count("*") + PRIOR_SALES)).alias("effect")
         for level, keys in LEVELS.items():
@@ -91,7 +91,7 @@ class PriceModel:
         """Add `predicted_price`, from the stored model alone; the sales' prices are not read."""
         linear = self._coefficients.read().first().asDict()
         rows = _with_terms(sales, linear["trained_until"])
-        rows = rows.withColumn("estimate", _linear_part(linear))
+        rows = with_origin(rows).withColumn("estimate", _linear_part(linear))
         for level in LEVELS:
             rows = self._add_effect(rows, level)
         price = F.exp(clamp(F.col("estimate") + F.col("log_area"), _MAX_LOG_PRICE))

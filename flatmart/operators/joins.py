@@ -15,6 +15,8 @@ HOT_KEY_SAMPLE = 0.02
 # `prefilter` broadcasts at most this many integers, whatever the size of its inputs.
 PREFILTER_SLOTS = 1 << 22
 
+_ORIGIN = "origin_partition"
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -47,11 +49,20 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hottest = frequencies.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
     spread = F.when(key_hash.isin([row.key for row in hottest]), salts).otherwise(1)
 
-    salted_facts = facts.withColumn("salt", F.pmod(F.spark_partition_id(), spread))
+    origin = F.col(_ORIGIN) if _ORIGIN in facts.columns else F.spark_partition_id()
+    salted_facts = facts.withColumn("salt", F.pmod(origin, spread))
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted_facts.join(salted_lookup, [*keys, "salt"], how).drop("salt")
 
 
+def with_origin(facts: DataFrame) -> DataFrame:
+    """Add a column that makes all lookup joins of a chain salt by the rows' present partition.
+
+    Otherwise hot rows that meet by chance in one join stay together in all later ones.
+    """
+    return facts.withColumn(_ORIGIN, F.spark_partition_id())
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.numeric import Totals, aggregates
-from flatmart.operators.joins import join_lookup
+from flatmart.operators.joins import join_lookup, with_origin
 from flatmart.operators.reuse import materialize
 from flatmart.operators.spatial import grid
 
@@ -60,11 +60,12 @@ def totals_within(
     on_an_edge = reduce(operator.or_, [F.abs(distance - radius) <= doubt for radius in radii_m])
     blocks, *levels = _tree(sites, totals, _BLOCK_SIDE_M, leaf_side)
     reach = max(radii_m) + 2 * _BLOCK_SIDE_M
-    pairs = within_radius(places, blocks.select("node", "node.site"), reach)
+    seekers = with_origin(places)
+    pairs = within_radius(seekers, blocks.select("node", "node.site"), reach)
     for level in levels:
         asking = pairs.withColumn("parent", F.when(on_an_edge, F.col("node.cell")))
         opened = join_lookup(asking, level.withColumnRenamed("node", "child"), ["parent"])
-        nodes = opened.select(*places.columns, F.coalesce("child", "node").alias("node"))
+        nodes = opened.select(*seekers.columns, F.coalesce("child", "node").alias("node"))
         pairs = grid.with_distance(nodes, "node.site")
     return pairs.where(distance <= max(radii_m)).select(
         *places.columns, *[f"node.{column}" for column in totals], distance

@@ -41,6 +41,22 @@ def test_hot_key_of_a_shuffled_lookup_join_is_spread(facts, lookup, setting):
     assert max(partition_sizes(joins.join_lookup(facts, lookup, ["key"]))) < 4_000
 
 
+def test_hot_key_stays_spread_through_a_chain_of_joins(facts, lookup, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+
+    def sizes_after_joins(rows, key_shifts: list[int]) -> list[int]:
+        for shift in key_shifts:
+            rekeyed = rows.withColumn("key", F.col("key") + shift)
+            rows = joins.join_lookup(rekeyed, lookup, ["key"]).drop("found")
+        return sorted(partition_sizes(rows))
+
+    hot = facts.where("key = 0")
+    last_join_alone = sizes_after_joins(hot, [4])
+    assert len(sizes_after_joins(hot, [1, 1, 1, 1])) < len(last_join_alone)
+    assert sizes_after_joins(joins.with_origin(hot), [1, 1, 1, 1]) == last_join_alone
+
+
 def test_small_lookup_is_joined_without_a_shuffle(facts, lookup):
     joined = joins.join_lookup(facts, lookup, ["key"])
     assert "Exchange hashpartitioning" not in executed_plan(joined)

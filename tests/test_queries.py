@@ -1,9 +1,12 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from pathlib import Path
 
 import pytest
 
+from flatmart.analytics.dashboard import Filters
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
 from tests.support import assert_matches_sql
@@ -52,6 +55,18 @@ def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty_data, n
     assert QUERIES[name](spark, empty_data).collect() == []
 
 
+def test_filters_select_rows_but_never_alter_a_quarterly_change(spark, odd_data):
+    filters = Filters(["VELMORA"], ["4 ROOM"], date(2024, 1, 1), date(2025, 10, 1))
+    shown = QUERIES["dash_qoq"](spark, odd_data, filters)
+    wanted = "town = 'VELMORA' AND flat_type = '4 ROOM' AND quarter >= '2024-01-01'"
+    assert_matches_sql(shown, f"FROM ({statement('dash_qoq')}) WHERE {wanted}", odd_data)
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 def test_price_model_refuses_to_learn_from_nothing(spark, empty_data):
     with pytest.raises(ValueError, match="no sales before"):
         QUERIES["predict_resale_price"](spark, empty_data)
