@@ -1,19 +1,23 @@
 """Joins for a large side in which one key may hold much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatmart.operators.reuse import materialize
 from flatmart.operators.sizes import broadcast_limit, estimated_bytes
 
-# So many of the most frequent keys are salted; any other key holds under 1/256 of the rows.
-HOT_KEYS = 256
+# So many of the most frequent keys are salted; any other key holds under 1/1024 of the rows.
+HOT_KEYS = 1024
 # The share of the rows that is counted to find them. The join itself uses every row.
 HOT_KEY_SAMPLE = 0.02
-# `prefilter` broadcasts at most this many integers, whatever the size of its inputs.
-PREFILTER_SLOTS = 1 << 22
+# A hot key is cut into pieces of which so many fill a partition, so that their collisions even out.
+PIECES_PER_PARTITION = 16
+# The session's limit on the bits of a runtime filter, which `prefilter` keeps too.
+FILTER_BITS_SETTING = "spark.sql.optimizer.runtime.bloomFilter.maxNumBits"
 
 _ORIGIN = "origin_partition"
 
@@ -38,27 +42,46 @@ def join_lookup(
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join in which the lookup rows of hot keys are copied to every partition.
+    """Shuffle join in which each hot key gets as many salts as its share of the rows calls for.
 
-    The salt is the number of the partition that a row comes from. Unlike a random number it is the
-    same when a task is retried, and unlike a hash of the row it separates identical rows.
+    The salt is a hash of the row and of the partition that it comes from. Unlike a random number it
+    is the same when a task is retried, and unlike a hash of the row alone it separates equal rows.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    frequencies = facts.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("key")).count()
-    hottest = frequencies.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
-    spread = F.when(key_hash.isin([row.key for row in hottest]), salts).otherwise(1)
+    key_hash, salts = F.xxhash64(*keys), _salts_of_hot_keys(facts, keys)
+    if not salts:
+        return facts.join(lookup, list(keys), how)
+    table = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    spread = F.when(key_hash.isin(list(salts)), table[key_hash])
 
     origin = F.col(_ORIGIN) if _ORIGIN in facts.columns else F.spark_partition_id()
-    salted_facts = facts.withColumn("salt", F.pmod(origin, spread))
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted_facts.join(salted_lookup, [*keys, "salt"], how).drop("salt")
+    stable = [field.name for field in facts.schema if _hashes_reliably(field.dataType)]
+    salt = F.when(spread.isNull(), 0).otherwise(F.pmod(F.hash(origin, *stable), spread))
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(spread, F.lit(1)) - 1))
+    salted_lookup = lookup.withColumn("salt", copies)
+    return facts.withColumn("salt", salt).join(salted_lookup, [*keys, "salt"], how).drop("salt")
+
+
+def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = facts.sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
+    frequencies = sample.rollup("key").count().where("count > 3").orderBy(F.desc("count"), "key")
+    counts = dict(frequencies.take(HOT_KEYS + 1))
+    total = counts.pop(None, None)
+    salts = {key: min(count, math.ceil(pieces * count / total)) for key, count in counts.items()}
+    return {key: count for key, count in salts.items() if count > 1}
+
+
+def _hashes_reliably(kind: T.DataType) -> bool:
+    """Not so for floating-point values, whose last bits may differ when a sum is done again."""
+    if isinstance(kind, T.StructType):
+        return all(_hashes_reliably(field.dataType) for field in kind)
+    return isinstance(kind, (T.StringType, T.IntegralType, T.DateType, T.TimestampType))
 
 
 def with_origin(facts: DataFrame) -> DataFrame:
     """Add a column that makes all lookup joins of a chain salt by the rows' present partition.
 
-    Otherwise hot rows that meet by chance in one join stay together in all later ones.
+    Otherwise equal rows that meet by chance in one join stay together in all later ones.
     """
     return facts.withColumn(_ORIGIN, F.spark_partition_id())
 
@@ -85,12 +108,17 @@ def _with_packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def prefilter(large: DataFrame, small: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Drop, without shuffling `large`, most of its rows whose keys do not occur in `small`.
 
-    No matching row is ever dropped, so an exact join afterwards gives the same result. Keys are
-    hashed into a fixed number of slots: a growing `small` lets more rows through, but does not
-    grow the broadcast beyond that number. If `small` is not the smaller one, nothing is dropped.
+    No matching row is ever dropped, so an exact join afterwards gives the same result. Each key of
+    `small` sets one bit of a bitmap that is broadcast: a growing `small` lets more rows through,
+    but the bitmap stays within the session's limit for runtime filters. If `small` is not the
+    smaller one, or broadcasts are switched off, nothing is dropped.
     """
-    if estimated_bytes(small) >= estimated_bytes(large):
+    spark = large.sparkSession
+    if broadcast_limit(spark) < 0 or estimated_bytes(small) >= estimated_bytes(large):
         return large
-    slot = F.pmod(F.xxhash64(*keys), F.lit(PREFILTER_SLOTS))
-    used = small.select(slot.alias("used_slot")).distinct()
-    return large.join(F.broadcast(used), slot == F.col("used_slot"), "semi")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(int(spark.conf.get(FILTER_BITS_SETTING))))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = small.groupBy(word.alias("used_word")).agg(bits.alias("used_bits"))
+    is_used = (word == F.col("used_word")) & (F.bit_get("used_bits", bit) == 1)
+    return large.join(F.broadcast(bitmap), is_used, "semi")

@@ -1,18 +1,25 @@
 """Computing rows once and using them several times."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatmart.sources.filesystem import scratch_folder
+from flatmart.sources.filesystem import scratch_folder, scratch_scope
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing `rows` to the shared folder, which survives lost executors."""
-    path = (scratch_folder(rows.sparkSession, "rows") / "data").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_alone(rows.sparkSession, lambda: rows)
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove whatever it has stored on the way."""
+    path = (scratch_folder(spark, "rows") / "data").path
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def compute_once(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

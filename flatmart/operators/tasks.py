@@ -21,5 +21,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def send_with_tasks(module_name: str) -> None:
-    """Send a module's functions with the tasks, so that executors need not install the package."""
+    """Send the code of a module or package with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -86,16 +86,15 @@ class OwnFolder(Location):
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach and that outlives any of them.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Only a session on a single machine may fall back to that machine's temporary folder.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="flatmart-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    if path:
+        return Location(spark, path)
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
+    return Location(spark, f"file://{tempfile.gettempdir()}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:

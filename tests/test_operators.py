@@ -41,20 +41,31 @@ def test_hot_key_of_a_shuffled_lookup_join_is_spread(facts, lookup, setting):
     assert max(partition_sizes(joins.join_lookup(facts, lookup, ["key"]))) < 4_000
 
 
-def test_hot_key_stays_spread_through_a_chain_of_joins(facts, lookup, setting):
+@pytest.mark.parametrize("input_partitions", [1, 3])
+def test_a_third_of_the_rows_on_one_key_leave_no_partition_at_twice_the_mean(
+    spark, lookup, setting, input_partitions
+):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.enabled", False)
+    setting("spark.sql.shuffle.partitions", 24)
+    rows = spark.range(0, 48_000, 1, input_partitions)
+    rows = rows.selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
+    assert max(partition_sizes(joins.join_lookup(rows, lookup, ["key"]))) < 2 * 48_000 / 24
 
-    def sizes_after_joins(rows, key_shifts: list[int]) -> list[int]:
+
+def test_equal_rows_stay_spread_through_a_chain_of_joins(facts, lookup, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+
+    def sizes_after_joins(key_shifts: list[int]) -> list[int]:
+        rows = joins.with_origin(facts.where("key = 0"))
         for shift in key_shifts:
             rekeyed = rows.withColumn("key", F.col("key") + shift)
             rows = joins.join_lookup(rekeyed, lookup, ["key"]).drop("found")
         return sorted(partition_sizes(rows))
 
-    hot = facts.where("key = 0")
-    last_join_alone = sizes_after_joins(hot, [4])
-    assert len(sizes_after_joins(hot, [1, 1, 1, 1])) < len(last_join_alone)
-    assert sizes_after_joins(joins.with_origin(hot), [1, 1, 1, 1]) == last_join_alone
+    assert sizes_after_joins([1, 1, 1, 1]) == sizes_after_joins([4])
+    assert len(sizes_after_joins([4])) > 3
 
 
 def test_small_lookup_is_joined_without_a_shuffle(facts, lookup):
@@ -70,10 +81,10 @@ def test_null_is_a_key_of_its_own(spark):
     assert_same_rows(joins.join_null_safe(left, right, ["x", "y"], "anti"), [rows[1], rows[3]])
 
 
-def test_prefilter_keeps_every_match_even_when_its_slots_run_out(spark, monkeypatch):
+def test_prefilter_keeps_every_match_even_when_its_bits_run_out(spark, setting):
     large, small = spark.range(5_000), spark.range(0, 5_000, 50)
     assert joins.prefilter(large, small, ["id"]).count() < 110
-    monkeypatch.setattr(joins, "PREFILTER_SLOTS", 64)
+    setting(joins.FILTER_BITS_SETTING, 64)
     assert small.subtract(joins.prefilter(large, small, ["id"])).isEmpty()
 
 
