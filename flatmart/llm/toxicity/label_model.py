@@ -13,14 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLEAN, ABSTAIN, TOXIC = range(3)
-_PASSES = 25
+# The first passes take the voters as independent. From a rough start, the tree would explain their
+# agreement in the label's place.
+_INDEPENDENT_PASSES, _PASSES = 15, 30
+# A labelled document counts as so many others. No tree is quite right, and this keeps the mass of
+# unlabelled documents from pulling the two classes away from what the labels mean.
+_LABEL_WEIGHT = 20
 # Imagined documents for each label and pair of votes, which keep every probability above zero.
 _SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`joint[label, voter, vote, other voter, its vote]` is a probability; voter 0 is the root."""
+    """`joint[label, voter, vote, other voter, its vote]` is a probability.
+
+    A voter that depends on no other is its own parent.
+    """
 
     joint: np.ndarray
     parents: tuple[int, ...]
@@ -31,21 +39,24 @@ class LabelModel:
         table = voted.groupBy("votes", "toxic").count().toArrow()
         votes = table["votes"].combine_chunks().flatten().to_numpy().reshape(-1, voters)
         known, counts = table["toxic"].to_numpy().astype(float), table["count"].to_numpy()
-        toxic = 1 - 0.99 * 0.3 ** (votes == TOXIC).sum(axis=1)
-        for _ in range(_PASSES):
+        counts = counts * np.where(np.isnan(known), 1, _LABEL_WEIGHT)
+        accusers = (votes == TOXIC).sum(axis=1)
+        toxic = accusers / accusers.max(initial=1)
+        for number in range(_PASSES):
             toxic = np.where(np.isnan(known), toxic, known)
-            model = cls._estimate(votes, np.stack([1 - toxic, toxic]) * counts)
+            model = cls._independent(votes, np.stack([1 - toxic, toxic]) * counts)
+            if number >= _INDEPENDENT_PASSES:
+                model = cls(model.joint, _heaviest_tree(model.correlations))
             toxic = model.posterior_of(votes)
         return model
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
+    def _independent(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
         voters = votes.shape[1]
         cast = np.eye(3)[votes].reshape(len(votes), 3 * voters)
         pairs = np.stack([cast.T * weight @ cast for weight in weights]) + _SMOOTHING
         joint = pairs.reshape(2, voters, 3, voters, 3)
-        joint /= joint[:, 0, :, 0].sum()
-        return cls(joint, _heaviest_tree(cls(joint, ()).correlations))
+        return cls(joint / joint[:, 0, :, 0].sum(), tuple(range(voters)))
 
     @property
     def prior(self) -> np.ndarray:
@@ -70,10 +81,13 @@ class LabelModel:
         return (self.joint * np.log(self.joint / apart)).sum(axis=(0, 2, 4))
 
     def _log_odds(self) -> np.ndarray:
-        """What `[voter, its parent's vote, its vote]` adds; the root's part has the prior too."""
+        """What `[voter, its parent's vote, its vote]` adds; voter 0's part has the prior too."""
         tables = np.stack([self.joint[:, up, :, own] for own, up in enumerate(self.parents)])
+        for own, up in enumerate(self.parents):
+            if up == own:
+                tables[own] = self._single[:, own, None]
         tables /= tables.sum(axis=3, keepdims=True)
-        tables[0] = self._single[:, 0, None]
+        tables[0] *= self.prior[:, None, None]
         return np.log(tables[:, 1] / tables[:, 0])
 
     def posterior_of(self, votes: np.ndarray) -> np.ndarray:

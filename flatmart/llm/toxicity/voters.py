@@ -1,8 +1,10 @@
 """Lexicons and patterns that each give a rough opinion on whether a text is toxic."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,11 @@ SEED_PATTERNS = {
 }
 # A voter calls a text toxic from so many hits per word. With fewer, but some, it abstains.
 TOXIC_RATE = 0.005
-# One lexicon is mined for whole words and one for the stems of each of these lengths.
+# Besides whole words, their stems of these lengths are mined.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-# A mined term has at least these odds of standing in a toxic text, relative to other words.
-MIN_ODDS_RATIO = 8
+# One lexicon of words, and one of words and stems, is mined for each of these: the least odds of a
+# term standing in a toxic text, relative to those of other words.
+ODDS_RATIOS = (8, 24, 64)
 
 
 @dataclass(frozen=True)
@@ -108,14 +111,13 @@ def mine_lexicons(examples: DataFrame, max_terms: int) -> dict[str, list[str]]:
     share = (F.col("toxic") + base) / (F.col("total") + 1)
     divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
     weighed = terms.groupBy("term").agg(*sums).withColumn("evidence", F.col("total") * divergence)
-    telling = weighed.where(
-        (share * (1 - base) >= MIN_ODDS_RATIO * base * (1 - share))
-        & (F.col("evidence") >= math.log(tested))
-    )
-    lexicons = {}
-    for (term,) in telling.orderBy(F.desc("evidence"), "term").select("term").take(max_terms):
-        name = f"mined_stems_{len(term) - 1}" if term.endswith("*") else "mined_words"
-        lexicons.setdefault(name, []).append(term)
+    odds = (share * (1 - base) / (base * (1 - share))).alias("odds")
+    telling = weighed.where((odds >= min(ODDS_RATIOS)) & (F.col("evidence") >= math.log(tested)))
+    lexicons = defaultdict(list)
+    for row in telling.orderBy(F.desc("evidence"), "term").select("term", odds).take(max_terms):
+        for kind, least in product(("terms", "words"), ODDS_RATIOS):
+            if row.odds >= least and (kind == "terms" or not row.term.endswith("*")):
+                lexicons[f"mined_{kind}_{least}"].append(row.term)
     return dict(sorted(lexicons.items()))
 
 
