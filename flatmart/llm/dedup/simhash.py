@@ -76,7 +76,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, tree_size: int) -> Da
     """
     if not 0 <= max_distance < 64 or tree_size < 2**max_distance:
         raise ValueError("max_distance must be 0 to 63, and tree_size at least 2**max_distance")
-    members = _shard_members(fingerprints, max_distance, tree_size)
+    members = shard_members(fingerprints, max_distance, tree_size)
     shards = members.groupBy("shard").agg(F.collect_set("fingerprint").alias("probes"))
     shards = materialize(shards.where(F.size("probes") > 1))
     build = F.arrow_udf(bk_tree.build_trees, bk_tree.TREE_TYPE)
@@ -122,7 +122,7 @@ def _groups(
     )
 
 
-def _shard_members(fingerprints: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+def shard_members(fingerprints: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
     """Deal fingerprints to shards of at most `tree_size`, so that each near pair shares one.
 
     Of `max_distance + 1` disjoint blocks of bits, a near pair agrees on at least one, so a shard is
