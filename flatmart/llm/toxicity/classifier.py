@@ -61,8 +61,8 @@ def train_toxicity(
 
     1. Lexicons mined from at most `max_examples` labelled documents join the given `voters`.
     2. All voters vote on all documents, and the label model is fitted to the votes and all labels.
-    3. At most `max_examples` documents get its posterior as their label. The classifier mines its
-       own lexicons from them, of at most `max_terms` terms, and is fitted to them.
+    3. At most `max_examples` documents get its posterior as their label. The classifier mines more
+       terms from them and is fitted to them. Either mining keeps at most `max_terms` terms.
 
     Copies and most near copies count once among the examples. Labels with a null are ignored, and
     an id that is labelled both ways is toxic. With no documents, only the given voters count.
@@ -83,7 +83,7 @@ def train_toxicity(
 
     sample = teachers.voted(_examples(corpus.select("text"), max_examples), "text")
     taught = materialize(sample.withColumn("toxic", label_model.posterior(F.col("votes"))))
-    own = voters.with_lexicons(mine_lexicons(taught.select("text", "toxic"), max_terms))
+    own = teachers.with_lexicons(mine_lexicons(taught.select("text", "toxic"), max_terms))
     rows = own.tallied(taught, "text", "tally").withColumn("features", _features(F.col("tally")))
     table = rows.select("sample_order", "toxic", "features").toArrow().sort_by("sample_order")
 
@@ -102,8 +102,8 @@ def _features(tally: Column) -> Column:
 
     def of_voter(hits: Column) -> Column:
         density = hits / F.greatest(tally["n_words"], F.lit(1)) / TOXIC_RATE
-        coarse = F.tanh(density / 2)
-        return F.array(F.sign(hits), F.tanh(2 * density), coarse, coarse * (hits > 1).cast("int"))
+        coarse = F.tanh(density)
+        return F.array(F.sign(hits), F.tanh(4 * density), coarse, coarse * (hits > 1).cast("int"))
 
     return F.flatten(F.transform(tally["hits"], of_voter))
 

@@ -1,10 +1,8 @@
 """Lexicons and patterns that each give a rough opinion on whether a text is toxic."""
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +33,12 @@ SEED_PATTERNS = {
     "masked": r"(?i)\b(?:f[*#@]+c?k|sh[*1!]t|b[*1!]tch|a[$*]{2}hole|1d[i1][o0]t|id[i1]0t)",
 }
 # A voter calls a text toxic from so many hits per word. With fewer, but some, it abstains.
-TOXIC_RATE = 0.005
+TOXIC_RATE = 0.01
 # Besides whole words, their stems of these lengths are mined.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-# One lexicon of words, and one of words and stems, is mined for each of these: the least odds of a
-# term standing in a toxic text, relative to those of other words.
-ODDS_RATIOS = (8, 24, 64)
+# One lexicon is mined for each of these: the least odds of its terms standing in a toxic text,
+# relative to those of other words.
+ODDS_RATIOS = (6, 16, 64)
 
 
 @dataclass(frozen=True)
@@ -55,7 +53,9 @@ class Voters:
         return [*self.lexicons, *self.patterns]
 
     def with_lexicons(self, more: Mapping[str, Sequence[str]]) -> "Voters":
-        return Voters({**self.lexicons, **more}, self.patterns)
+        """The same with more lexicons, or more terms in those of the same name."""
+        grown = {name: sorted({*self.lexicons.get(name, ()), *terms}) for name, terms in more.items()}
+        return Voters({**self.lexicons, **grown}, self.patterns)
 
     def tallied(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Add or replace the struct `name`: the text's `n_words` and each voter's `hits`."""
@@ -113,12 +113,9 @@ def mine_lexicons(examples: DataFrame, max_terms: int) -> dict[str, list[str]]:
     weighed = terms.groupBy("term").agg(*sums).withColumn("evidence", F.col("total") * divergence)
     odds = (share * (1 - base) / (base * (1 - share))).alias("odds")
     telling = weighed.where((odds >= min(ODDS_RATIOS)) & (F.col("evidence") >= math.log(tested)))
-    lexicons = defaultdict(list)
-    for row in telling.orderBy(F.desc("evidence"), "term").select("term", odds).take(max_terms):
-        for kind, least in product(("terms", "words"), ODDS_RATIOS):
-            if row.odds >= least and (kind == "terms" or not row.term.endswith("*")):
-                lexicons[f"mined_{kind}_{least}"].append(row.term)
-    return dict(sorted(lexicons.items()))
+    found = telling.orderBy(F.desc("evidence"), "term").select("term", odds).take(max_terms)
+    tiers = {least: [row.term for row in found if row.odds >= least] for least in ODDS_RATIOS}
+    return {f"mined_{least}": terms for least, terms in tiers.items() if terms}
 
 
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
