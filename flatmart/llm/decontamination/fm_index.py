@@ -1,4 +1,4 @@
-"""An FM-index over integer symbols (Ferragina and Manzini, 2000), queried for many phrases at once."""
+"""An FM-index over integer symbols (Ferragina and Manzini, 2000), for many phrases at once."""
 
 import numpy as np
 

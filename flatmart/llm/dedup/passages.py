@@ -94,7 +94,8 @@ def _copied_paragraphs(
         examples = places.groupBy("digest").agg(F.min(F.struct("doc", "first", "end")).alias("at"))
         wanted = materialize(examples.join(digests, "digest", "semi"))
         read = _read_ranges(texts, wanted.select("at.*"), shingle_words)
-        return wanted.join(read, "at").select("digest", F.array_distinct("hashes").alias("shingles"))
+        shingles = F.array_distinct("hashes").alias("shingles")
+        return wanted.join(read, "at").select("digest", shingles)
 
     components = connected_components(similar_links(paragraphs, shingles_of, threshold, tile_size))
     labelled = join_lookup(places, components.toDF("digest", "component"), ["digest"])
@@ -159,14 +160,15 @@ def _units(banding: Banding, shingle_words: int, excerpts: Excerpts, texts: pa.A
     keys = banding.keys(*shingles).ravel().view(np.int64)
     bands = to_lists(keys, np.arange(len(starts) + 1) * banding.bands)
     chosen, digests = excerpts.select(hashes, words.offsets)
+    whole = list_sums(*shingles).view(np.int64)
     return to_structs(
-        paragraphs=by_text(starts, lengths, digest=list_sums(*shingles).view(np.int64), bands=bands),
+        paragraphs=by_text(starts, lengths, digest=whole, bands=bands),
         excerpts=by_text(chosen, excerpts.width, digest=digests.view(np.int64)),
     )
 
 
 def _cut(min_words: int, texts: pa.Array, cut_lists: pa.Array) -> pa.Array:
-    """Grow each cut as far as its margin agrees, unite them, and apply those that are long enough."""
+    """Grow each cut as far as its margin agrees, unite them, and apply those long enough."""
     words, (cuts, offsets) = Words.split(texts, WHITE_SPACE), from_lists(cut_lists)
     doc, first, end = owners(offsets), cuts.field("first").to_numpy(), cuts.field("end").to_numpy()
     backwards = cuts.field("backwards").fill_null(False).to_numpy(zero_copy_only=False)

@@ -90,9 +90,10 @@ def train_identifier(
     calibrate, models without one fold of the texts judge that fold; about the share
     `false_rejections` of it would be rejected. Without such texts nothing with a letter is.
     """
-    labelled = docs.select(F.col(language).cast("string").alias("lang"), readable(text).alias("text"))
+    labelled = docs.select(F.col(language).cast("string"), readable(text)).toDF("lang", "text")
     labelled = labelled.dropna()
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    names = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+    languages = sorted(row.lang for row in names)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language} has over {MAX_LANGUAGES} values")
     if not languages:
@@ -140,7 +141,7 @@ def _calibrate(
 
 
 def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    """A softmax. Characters are not independent evidence, so it sharpens with the root of length."""
+    """A softmax. Characters are not independent, so it sharpens only with the root of length."""
     logits = -sharpness * np.sqrt(lengths)[:, None] * entropies
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 

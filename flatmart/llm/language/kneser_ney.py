@@ -29,7 +29,7 @@ ALPHABET_SIZE = 2**16
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Two arrays of sorted hashes: n-grams with their first term, and contexts with their weight."""
+    """Two arrays of sorted hashes: n-grams with their first term, contexts with their weight."""
 
     grams: np.ndarray
     shares: np.ndarray
@@ -164,7 +164,7 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _folding(chars: np.ndarray) -> np.ndarray:
-    """A table from these code points to their lower case, or a space for all but letters and marks."""
+    """A table of these code points: letters and marks in lower case, a space for all others."""
     present = np.flatnonzero(np.bincount(chars))
     singles = pa.array(map(chr, present), pa.string())
     folded = pc.if_else(pc.match_substring_regex(singles, r"\pL|\pM"), pc.utf8_lower(singles), " ")

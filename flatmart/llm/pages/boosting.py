@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for two classes (Friedman, 2001), grown on histograms with Newton steps."""
+"""Gradient-boosted trees for two classes (Friedman, 2001), grown on histograms by Newton steps."""
 
 from dataclasses import dataclass
 
@@ -12,7 +12,7 @@ _FEATURE_SHARE = 0.4
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees in heap order: node `n` sends a value above its threshold to `2n + 1`."""
+    """Complete binary trees as heaps: node `n` sends a value above its threshold to `2n + 1`."""
 
     features: np.ndarray
     thresholds: np.ndarray

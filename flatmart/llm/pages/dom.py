@@ -27,11 +27,11 @@ ROLE_BITS = {role: 1 << number for number, role in enumerate(ROLES)}
 FURNITURE = sum(
     ROLE_BITS[role] for role in "menu header footer sidebar notice advert form comments".split()
 )
-# On a training page, this attribute says whether the text in an element is main text (1) or not (0).
+# On a training page, this attribute says whether an element's text is main text (1) or not (0).
 LABEL_ATTRIBUTE = "data-main-text"
 
 _TAG_ROLES = {tag: ROLE_BITS[role] for role, (tags, _) in ROLES.items() for tag in tags.split()}
-_WORD_ROLES = {word: ROLE_BITS[role] for role, (_, words) in ROLES.items() for word in words.split()}
+_WORD_ROLES = {word: ROLE_BITS[role] for role, (_, cues) in ROLES.items() for word in cues.split()}
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -40,7 +40,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # is not shown as text, and the open elements that a start tag ends.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label link mark meta "
-    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var "
+    "wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -92,7 +93,7 @@ class _TreeBuilder(HTMLParser):
         nodes.append(Node(-1, 0))
 
     def read(self, page: str) -> None:
-        self.feed(page.removeprefix("﻿"))
+        self.feed(page.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         while self._open:
             self._close_element()

@@ -38,7 +38,8 @@ class _Site:
 
     def page(self) -> str:
         article = self._article() if self._chance(0.93) else ""
-        middle = [self._maybe(0.5, "sidebar"), self._wrapped(article + self._maybe(0.4, "comments"))]
+        sidebar = self._maybe(0.5, "sidebar")
+        middle = [sidebar, self._wrapped(article + self._maybe(0.4, "comments"))]
         self._random.shuffle(middle)
         top = [self._maybe(0.6, "header"), self._maybe(0.7, "menu"), self._maybe(0.3, "notice")]
         bottom = [self._maybe(0.25, role) for role in ("advert", "form", "sidebar", "notice")]
@@ -54,7 +55,8 @@ class _Site:
         title = f"<h1>{self._words(1, 12)}</h1>" if self._chance(0.8) else ""
         if title and self._chance(0.2):
             title = self._element("header", title, label=1)
-        tail = self._maybe(0.2, "sidebar") + self._maybe(0.15, "footer") + self._maybe(0.2, "comments")
+        tail = self._maybe(0.2, "sidebar") + self._maybe(0.15, "footer")
+        tail += self._maybe(0.2, "comments")
         if title and self._chance(0.1):
             outside = title.replace("<h1>", f'<h1 {LABEL_ATTRIBUTE}="1">')
             return outside + self._element("content", body + tail, label=1)
@@ -117,7 +119,8 @@ class _Site:
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.25):
-            misleading = ["has-sidebar", "with-comments", "form"] * ("<h1" in inner and "<p>" in inner)
+            holds_article = "<h1" in inner and "<p>" in inner
+            misleading = ["has-sidebar", "with-comments", "form"] * holds_article
             name = self._random.choice(["row", "wrap", "container", "main", "content", *misleading])
             inner = f'<div class="{name}">{inner}</div>'
         return inner

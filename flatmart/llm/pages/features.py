@@ -12,7 +12,9 @@ class Forest:
     """The nodes of some pages as arrays. Here a root is its own parent."""
 
     def __init__(self, nodes: list[Node]):
-        fields = [(n.parent, n.end, n.tag_roles, n.named_roles, len(n.text), n.link_chars) for n in nodes]
+        fields = [
+            (n.parent, n.end, n.tag_roles, n.named_roles, len(n.text), n.link_chars) for n in nodes
+        ]
         parent, self.end, self.tag_roles, named, self.chars, self.link_chars = np.array(fields).T
         self.nodes, self.index = nodes, np.arange(len(nodes))
         self.roles, self.is_root = self.tag_roles | named, parent < 0
@@ -53,8 +55,9 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
-    # Names such as "has-sidebar" or "post-header" also label elements that hold the article's title.
-    is_named_furniture, is_named_content = forest.roles & FURNITURE != 0, forest.roles & _CONTENT != 0
+    # Names such as "has-sidebar" or "post-header" also label what holds the article's title.
+    is_named_furniture = forest.roles & FURNITURE != 0
+    is_named_content = forest.roles & _CONTENT != 0
     is_content = is_named_content & ~is_named_furniture
     links = share(below(forest.link_chars), chars)
     paragraphs = below(forest.tag_roles & ROLE_BITS["paragraph"] != 0)
@@ -62,7 +65,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     wraps = (article_titles > 0) | (titles > 0) & (forest.roles & _HEADER == 0) & (paragraphs > 0)
     is_furniture = is_named_furniture & ~wraps
     prose = below((forest.chars - forest.link_chars) * (above(is_furniture) == 0))
-    depth = above(np.ones(len(chars)))
+    depth, chars_before = above(np.ones(len(chars))), offsets_of(forest.chars)[:-1]
 
     subtree = {
         "chars": chars,
@@ -89,7 +92,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "is_text": is_text,
         "depth": depth,
         "siblings": np.bincount(parent)[parent],
-        "position": share(offsets_of(forest.chars)[:-1] - offsets_of(forest.chars)[root], chars[root]),
+        "position": share(chars_before - chars_before[root], chars[root]),
         "titles_before": np.cumsum(is_title) - np.cumsum(is_title)[root],
         "steps_to_title": depth - depth[relatives["titled"]],
         "is_furniture": is_furniture,

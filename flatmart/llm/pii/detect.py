@@ -17,7 +17,8 @@ from flatmart.llm.pii.tagger import Tagger
 from flatmart.llm.text import edited
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()})
-_RESULT = "spans array<struct<kind: string, start: long, end: long, base: boolean>>, redacted string"
+_SPANS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
+_RESULT = f"spans {_SPANS}, redacted string"
 # A tagged span grows by at most so many characters on either side to end with a word.
 _LONGEST_COMPLETION = 64
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flatmart.llm.columns import bounded_sample, map_texts, readable
 from flatmart.llm.pii.patterns import KINDS, base_spans, luhn_remainder
 
-_EXAMPLES = "array<struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>>"
+_SPANS = "array<struct<kind: string, start: long, end: long>>"
+_EXAMPLES = f"array<struct<text: string, spans: {_SPANS}>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 

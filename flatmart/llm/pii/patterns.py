@@ -22,12 +22,13 @@ _SPELLED_DOT = regex.compile(r" ?[\[({](?:dot|\.)[\])}] ?| dot ", regex.IGNORECA
 _LOOSE_EMAIL = regex.compile(r"[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}")
 _LOOSE_CARD = regex.compile(r"[0-9]{3,}+(?:[ ./_-]{1,3}[0-9]{3,}+)*+")
 _LOOSE_PHONE = regex.compile(
-    r"(?:\+ ?|\(\+?|0)[0-9]++(?:[ ()./-]{1,3}[0-9]++)++|(?:1[ .-])?[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}"
+    r"(?:\+ ?|\(\+?|0)[0-9]++(?:[ ()./-]{1,3}[0-9]++)++"
+    r"|(?:1[ .-])?[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}"
 )
 
 
 def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of each kind's leftmost matches that do not overlap and pass its check."""
+    """Kind, start and end of each kind's leftmost, disjoint matches that pass its check."""
     for kind, pattern in _PATTERNS.items():
         if kind != "email" or "@" in text:
             matches = pattern.finditer(text)

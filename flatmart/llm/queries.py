@@ -78,7 +78,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from those that are not `held_out`."""
     docs = Corpus(spark, folder).documents.withColumn("held_out", language_held_out())
     identified = identify_language(docs, train_identifier(docs.where("NOT held_out")))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    details = "cross_entropy", "rejected"
+    return identified.select("doc_id", "held_out", "lang_pred", "score", *details)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     pages = Corpus(spark, folder).pages
     extracted = extract_main_text(pages, train_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def _listing(spans: Column, *fields: str) -> Column:

@@ -26,7 +26,7 @@ _FOUND = "query_id long, vec_id long, score long"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """`floor(scale * x)` of each component; null if the vector or one of them is null or not finite."""
+    """`floor(scale * x)` of each component; null unless all of them are finite numbers."""
     doubles = F.transform(vector, lambda x: x.cast("double"))
     finite = F.forall(doubles, lambda x: F.abs(x) < math.inf)
     return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale)))
@@ -139,7 +139,7 @@ def score_bounds(
     apart = np.zeros((len(queries), len(vectors)))
     for from_queries, from_vectors in zip(query_table.T, np.ascontiguousarray(table.T)):
         np.maximum(apart, np.abs(from_queries[:, None] - from_vectors), out=apart)
-    squares = np.square(queries, dtype=float).sum(1)[:, None] + np.square(vectors, dtype=float).sum(1)
+    squares = np.add.outer(*(np.square(side, dtype=float).sum(1) for side in (queries, vectors)))
     slack = _TOLERANCE * (squares + np.square(query_table).max(1, initial=0)[:, None])
     return (squares - apart**2) / 2 + slack
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.llm.arrays import batches, from_lists, offsets_of, to_lists, to_structs
+from flatmart.llm.arrays import batches, from_lists, to_lists, to_structs
 from flatmart.llm.columns import CHUNK_BYTES, map_texts, with_fields
 from flatmart.llm.text import byte_view, from_bytes
 from flatmart.llm.tokens.trie import PreTokenTrie
@@ -173,4 +173,4 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))

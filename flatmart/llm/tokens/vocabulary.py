@@ -44,7 +44,7 @@ class Vocabulary:
                 ids[piece] = number
                 surfaces.append(piece.encode())
 
-        probe = " A  ﬁ\t  "
+        probe = " A  \N{LATIN SMALL LIGATURE FI}\t\N{NO-BREAK SPACE} "
         if model.normalize(probe).replace(SPACE_MARK, " ") != f" {probe}":
             raise ValueError(f"{model_file} normalises text")
         if len(byte_ids) != 256:

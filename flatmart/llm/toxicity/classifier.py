@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.llm.arrays import mix
-from flatmart.llm.columns import bounded_sample, map_texts, readable, with_fields
+from flatmart.llm.columns import bounded_sample, map_texts, readable
 from flatmart.llm.text import WHITE_SPACE, Words
 from flatmart.llm.toxicity.label_model import LabelModel
 from flatmart.llm.toxicity.voters import SEED_VOTERS, TOXIC_RATE, Voters, mine_lexicons
@@ -43,7 +43,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     weights = F.lit(list(model.weights))
     terms = F.zip_with(_features(F.col("score")), weights, lambda value, weight: value * weight)
     log_odds = F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)
-    scored = model.voters.tallied(docs, text, "score").withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    tallied = model.voters.tallied(docs, text, "score")
+    scored = tallied.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -18,7 +18,7 @@ from flatmart.operators.reuse import materialize
 
 # Common terms of abuse. A term that ends in * stands for all words that begin so.
 SEED_LEXICONS = {
-    "insults": "idiot* moron* stupid imbecile* dumb dumbass loser losers clown jerk cretin*".split(),
+    "insults": "idiot* moron* stupid imbecile* dumb dumbass loser* clown jerk cretin*".split(),
     "contempt": "worthless pathetic disgusting scum scumbag* trash vermin filth subhuman".split(),
     "profanity": "fuck* motherfuck* shit shitty bullshit asshole* bitch* bastard* wanker*".split(),
     "german": "arschloch dummkopf vollidiot* abschaum trottel mistkerl drecksau wichser".split(),
@@ -54,7 +54,7 @@ class Voters:
 
     def with_lexicons(self, more: Mapping[str, Sequence[str]]) -> "Voters":
         """The same with more lexicons, or more terms in those of the same name."""
-        grown = {name: sorted({*self.lexicons.get(name, ()), *terms}) for name, terms in more.items()}
+        grown = {name: sorted({*self.lexicons.get(name, ()), *more[name]}) for name in more}
         return Voters({**self.lexicons, **grown}, self.patterns)
 
     def tallied(self, rows: DataFrame, text: str, name: str) -> DataFrame:

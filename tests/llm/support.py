@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "two Words",
     "two Words",
     "  leading, double  and trailing   ",
-    "\0nul\0 and ▁marks▁▁ and ﻿�",
-    "ÀÉÎ İstanbul straße é no break",
+    "\0nul\0 and ▁marks▁▁ and \N{BYTE ORDER MARK}\N{REPLACEMENT CHARACTER}",
+    "ÀÉÎ İstanbul straße e\N{COMBINING ACUTE ACCENT} no\N{NO-BREAK SPACE}break",
     "日本語のテキスト 🙂🏽 𝔘𝔫𝔦",
     "<s> </s> <unk> <0x41> 12345",
 ]
@@ -29,7 +29,8 @@ ODD_TEXTS = [
 def prose(seed: int, words: int, syllables: list[str] = SYLLABLES) -> str:
     """So many invented words."""
     random = Random(seed)
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    invented = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, invented))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
@@ -40,7 +41,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns with these names and with some that the operators use inside."""
     internal = ["doc", "row", "salt", "id", "count", "kind", "group", "sample_order", "fields_"]
-    return rows.withColumns({name: F.create_map(F.lit(1), F.lit(2)) for name in [*names, *internal]})
+    return rows.withColumns(dict.fromkeys([*names, *internal], F.expr("map(1, 2)")))
 
 
 def by_id(rows: DataFrame, id_column: str = "doc_id") -> list[dict]:

@@ -19,7 +19,8 @@ def test_index_finds_and_locates_every_occurrence(size, alphabet):
     random = np.random.default_rng(size)
     symbols = random.integers(1, alphabet + 1, size).tolist()
     ended = [*symbols, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(size + 1), key=lambda n: ended[n:])
+    in_order = sorted(range(size + 1), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
 
     index, asked = FMIndex(np.array(symbols)), random.integers(0, alphabet + 3, 100)
     ends, lengths = np.arange(4, 100), random.integers(1, 5, 96)
@@ -53,7 +54,8 @@ def test_spans_are_merged_cut_and_judged_at_five_percent(spark):
     result = find_contamination(documents(spark, texts), frame(spark, [(7, " ".join(item))], ITEMS))
     found = by_id(result)
     assert [row["contaminated"] for row in found] == [True, False, False, False, False]
-    assert found[1]["spans"] == [{"first_word": 1, "end_word": 16, "start": 6, "end": 6 + len(quoted)}]
+    span = {"first_word": 1, "end_word": 16, "start": 6, "end": 6 + len(quoted)}
+    assert found[1]["spans"] == [span]
     assert [row["clean_text"] for row in found[1:]] == [f"Héllo {prose(2, 285)}", *texts[2:]]
 
     plan = executed_plan(result.where("NOT contaminated"))

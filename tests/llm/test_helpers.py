@@ -22,7 +22,10 @@ small = st.integers(0, 12)
 @quick
 @given(st.lists(st.text(" \n\taB,0é🙂\0", max_size=12), min_size=1, max_size=5))
 def test_words_are_those_of_the_patterns_and_can_be_located(texts):
-    splits = {WHITE_SPACE: brute_force.spaced_words, NOT_ALPHANUMERIC: brute_force.alphanumeric_words}
+    splits = {
+        WHITE_SPACE: brute_force.spaced_words,
+        NOT_ALPHANUMERIC: brute_force.alphanumeric_words,
+    }
     for separators, split in splits.items():
         words = Words.split(pa.array(["skipped", *texts])[1:], separators)
         expected = [word for text in texts for word in split(text)]

@@ -62,9 +62,14 @@ def test_cross_entropy_is_that_of_the_recursion(spark, max_grams):
 
 
 def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark):
-    labelled = [(name, prose(n, 5 + n % 90, LANGUAGES[name])) for name in LANGUAGES for n in range(600)]
+    labelled = [
+        (name, prose(seed, 5 + seed % 90, syllables))
+        for name, syllables in LANGUAGES.items()
+        for seed in range(600)
+    ]
     odd = [(None, "ignored"), ("aa", None), ("aa", ""), labelled[0]]
-    identifier = train_identifier(with_clashes(frame(spark, labelled[::2] + odd, LABELLED), "number"))
+    training = frame(spark, labelled[::2] + odd, LABELLED)
+    identifier = train_identifier(with_clashes(training, "number"))
     held_out = [*labelled[1::2], ("bb", prose(1, 60_000, LANGUAGES["bb"]))]
     texts = [text for _, text in held_out] + ["Whatever this is, none of the three has such words."]
     docs = with_clashes(documents(spark, texts + ODD_TEXTS + ["12 + 3"]), "score", "lang_pred")
@@ -75,7 +80,8 @@ def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark):
     assert all(0.9 < row["score"] <= 1 for row in known)
     assert sum(row["rejected"] for row in known) < 0.05 * len(known)
     assert foreign["rejected"] and foreign["lang_pred"] in LANGUAGES
-    undetermined = [(row["lang_pred"], row["score"], row["rejected"]) for row in rest[:4] + rest[-1:]]
+    letterless = rest[:4] + rest[-1:]
+    undetermined = [(row["lang_pred"], row["score"], row["rejected"]) for row in letterless]
     assert undetermined == [("und", 0, True)] * 5
     assert all(row["lang_pred"] in LANGUAGES for row in rest[4:-1])
 

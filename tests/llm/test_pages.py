@@ -22,7 +22,8 @@ LINKS = '<a href="/">Home</a> | <a href="/a">About us</a> | <a href="/n">Latest
 LAYOUTS = [
     f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div id="cookieNotice">{OTHER}</div>
     <main><article>{ARTICLE}<div class="ad">{OTHER}</div></article>
-    <section id="comments"><h3>Replies</h3>{f"<article><p>{prose(4, 90)}</p></article>" * 12}</section>
+    <section id="comments"><h3>Replies</h3>{f"<article><p>{prose(4, 90)}</p></article>" * 12}
+    </section>
     </main><aside><p>{OTHER}</p></aside><form><label>Your e-mail</label><input></form>
     <footer><p>{OTHER}</p></footer>""",
     f"""<body class="has-sidebar"><div id="menu">{LINKS}</div><div class="post">{ARTICLE}</div>
@@ -86,7 +87,8 @@ def test_article_is_found_in_hand_written_layouts(extract):
 def test_held_out_pages(extract):
     pages = [example_page(seed) for seed in range(10_000, 10_300)]
     right = found = wanted = 0
-    for page, text in zip(pages, extract([page.replace(dom.LABEL_ATTRIBUTE, "x") for page in pages])):
+    unlabelled = [page.replace(dom.LABEL_ATTRIBUTE, "x") for page in pages]
+    for page, text in zip(pages, extract(unlabelled)):
         truth = Counter(node.text for node in dom.parse([page]) if node.text and node.label)
         right += (truth & Counter(text.splitlines())).total()
         found, wanted = found + len(text.splitlines()), wanted + truth.total()

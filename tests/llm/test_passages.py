@@ -22,7 +22,7 @@ def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding, pairs = Banding.tuned(0.8, 0.999), 5000
     elements = mix(np.arange(pairs * 50, dtype=np.uint64)).reshape(pairs, 50)
     offsets = np.arange(pairs + 1) * 45
-    left, right = (banding.keys(side.ravel(), offsets) for side in (elements[:, :45], elements[:, 5:]))
+    left, right = (banding.keys(elements[:, at : at + 45].ravel(), offsets) for at in (0, 5))
     assert banding == Banding(14, 4)
     assert (left == right).any(axis=1).mean() > 0.998
     assert not np.isin(left[0], left[1:]).any()
@@ -31,7 +31,7 @@ def test_tuned_bands_reach_their_recall_at_the_threshold():
 def test_one_crowded_bucket_is_connected_as_by_all_its_pairs(spark):
     random = Random(7)
     sets = {digest: set(range(at := random.randrange(600), at + 30)) for digest in range(-150, 150)}
-    rows = frame(spark, [(d, list(s)) for d, s in sets.items()], "digest long, shingles array<long>")
+    rows = frame(spark, zip(sets, map(list, sets.values())), "digest long, shingles array<long>")
     paragraphs = rows.select("digest", F.array(F.lit(1)).alias("bands"))
     links = similar_links(paragraphs, lambda wanted: wanted.join(rows, "digest"), 0.8, 40).collect()
 
@@ -62,9 +62,11 @@ def test_removed_words_are_those_of_all_windows_and_all_pairs(spark):
     found = by_id(remove_repeated_passages(docs))
 
     removed = brute_force.repeated_words(dict(enumerate(text or "" for text in texts)), 50, 0.8)
-    assert [row["n_removed_words"] for row in found[:11]] == [0, 140, 140, 0, 50, 0, 72, 0, 50, 0, 3000]
+    by_hand = [0, 140, 140, 0, 50, 0, 72, 0, 50, 0, 3000]
+    assert [row["n_removed_words"] for row in found[:11]] == by_hand
     for number, (text, row) in enumerate(zip(texts, found, strict=True)):
-        kept = [w for at, w in enumerate(brute_force.spaced_words(text)) if at not in removed[number]]
+        words = enumerate(brute_force.spaced_words(text))
+        kept = [word for at, word in words if at not in removed[number]]
         assert brute_force.spaced_words(row["clean_text"]) == kept
         assert removed[number] or row["clean_text"] == text
     (span,) = found[4]["removed"]

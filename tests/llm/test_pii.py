@@ -1,7 +1,7 @@
 """Patterns, CRF, network and tagger. Every address and number here is made up for the tests."""
 
 from dataclasses import astuple, replace
-from itertools import pairwise, product
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -41,7 +41,7 @@ def test_crf_agrees_with_scoring_every_path():
     for _ in range(30):
         emissions, transitions = 3 * random.normal(size=(5, 3)), random.normal(size=(3, 3))
         scores = {
-            path: emissions[range(5), path].sum() + sum(transitions[p] for p in pairwise([0, *path, 0]))
+            path: emissions[range(5), path].sum() + transitions[[0, *path], [*path, 0]].sum()
             for path in product(range(3), repeat=5)
         }
         best = max(scores, key=scores.get)

@@ -1,4 +1,4 @@
-"""The pipeline's stages on planted and odd documents. Abuse and addresses are made up for the test."""
+"""The pipeline's stages on planted and odd documents. All of their text is made up."""
 
 import pytest
 
@@ -25,7 +25,7 @@ TEXTS = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    rows = [(doc_id, text, None, "web", len(text) if text else None) for doc_id, text in TEXTS.items()]
+    rows = [(n, text, None, "web", len(text) if text else None) for n, text in TEXTS.items()]
     tables = {
         "documents": frame(spark, [*rows, rows[1]], DOCUMENTS),
         "labels": frame(spark, [(1, 1), (2, 0), (None, None)], "doc_id long, toxic int"),

@@ -40,7 +40,8 @@ def test_benchmark_overlap(spark, medium_data):
 
 
 def test_nearest_vectors(spark, medium_data):
-    assert_matches_sql(queries.nearest_vectors(spark, medium_data), sql.NEAREST_VECTORS, medium_data)
+    found = queries.nearest_vectors(spark, medium_data)
+    assert_matches_sql(found, sql.NEAREST_VECTORS, medium_data)
 
 
 def test_token_counts_are_close_to_the_lengths_of_the_encodings(beside_documents, library):

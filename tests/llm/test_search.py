@@ -15,7 +15,7 @@ VECTORS = "vec_id long, vector array<long>"
 def every_pair(vectors: dict, queries, k: int) -> list[tuple]:
     rows = []
     for query in queries:
-        scores = {n: sum(map(math.prod, zip(vectors[query], vector))) for n, vector in vectors.items()}
+        scores = {n: sum(map(math.prod, zip(vectors[query], vectors[n]))) for n in vectors}
         scores = {n: max(min(score, 2**63 - 1), 1 - 2**63) for n, score in scores.items()}
         best = sorted(set(scores) - {query}, key=lambda n: (-scores[n], n))[:k]
         rows += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]

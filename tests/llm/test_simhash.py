@@ -53,7 +53,7 @@ def test_groups_follow_chains_of_edits(spark):
     assert [row["fingerprint"] % 2**64 for row in found] == list(prints.values())
     assert [row["component_id"] for row in found] == components
     assert [row["component_size"] for row in found] == list(map(components.count, components))
-    assert any((prints[doc] ^ prints[least]).bit_count() > 2 for doc, least in enumerate(components))
+    assert any((prints[n] ^ prints[least]).bit_count() > 2 for n, least in enumerate(components))
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

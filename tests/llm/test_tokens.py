@@ -25,7 +25,8 @@ def test_counts_are_those_of_the_most_probable_segmentation(spark, vocabulary, t
     costs = {piece: round(-score * SCORE_STEPS) for piece, score in scores.items()}
     counted = count_tokens(with_clashes(documents(spark, texts), "N_TOKENS"), vocabulary)
     found = by_id(counted.select("doc_id", "n_pre_tokens", "n_tokens"))
-    assert [row["n_tokens"] for row in found] == [brute_force.unigram_count(t, costs) for t in texts]
+    expected = [brute_force.unigram_count(text, costs) for text in texts]
+    assert [row["n_tokens"] for row in found] == expected
     assert [row["n_pre_tokens"] for row in found[:8]] == [0, 0, 1, 1, 1, 2, 2, 5]
 
 
