@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each one's result to the shared folder as Parquet."""
+    """Apply the stages to `documents`, writing each result to the shared folder as Parquet."""
     docs = Corpus(spark, sf_dir).documents
     for _, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
