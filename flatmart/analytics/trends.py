@@ -48,11 +48,12 @@ def trailing_quartiles(sales: DataFrame, months: int = TRAILING_MONTHS) -> DataF
     fractions = {"q1_price": LOWER_QUARTILE, "median_price": MEDIAN, "q3_price": UPPER_QUARTILE}
     numbered = sales.withColumn("period", month_number("month"))
     periods = trailing_quantiles(numbered, SERIES, months, "resale_price", fractions)
-    return periods.where("getbit(periods_present, 0) = 1").select(
+    run = Window.partitionBy(*SERIES).orderBy("period").rangeBetween(1 - months, 0)
+    return periods.where("latest_count > 0").select(
         month_of_number("period").alias("month"),
         *SERIES,
         F.expr("row_count AS sale_count"),
-        F.expr("bigint(bit_count(periods_present)) AS active_months"),
+        F.count("*").over(run).alias("active_months"),
         *fractions,
     )
 

@@ -28,7 +28,8 @@ SEGMENT_MODEL = declare(
 
 # The centres are finished once moving them to their segments' means moves this share of sales.
 SETTLED_SHARE = 0.01
-_MAX_PASSES = 50
+# Lloyd's steps always settle in theory. This many without doing so are an error.
+_MAX_PASSES = 1_000
 
 Vector = list[float]
 
@@ -109,9 +110,9 @@ def _finish(points: DataFrame, centres: list[Vector], count: int) -> list[Vector
             continue
         moved = (_nearest(centres) != _nearest(means)).cast("double")
         if points.agg(F.avg(moved)).first()[0] <= SETTLED_SHARE:
-            break
+            return centres
         centres = means
-    return centres
+    raise RuntimeError(f"the segments have not settled in {_MAX_PASSES} passes")
 
 
 def _stray_point(points: DataFrame, centres: list[Vector]) -> Vector | None:

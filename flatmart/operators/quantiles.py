@@ -71,6 +71,29 @@ def exact_median(
     return medians.select(*keys, F.col("row_count").alias(count), name)
 
 
+def sketched_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Fractions,
+    accuracy: int,
+    weight: str | None = None,
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """As `exact_quantiles`, but in a single shuffle of one sketch per group and task.
+
+    Each quantile is a real value whose position is off by at most 1 / `accuracy` of the group.
+    """
+    # The sketch takes no weights: a row is fed to it once per unit of weight, and summed once.
+    copies = rows.selectExpr("*", f"explode(sequence(1, {weight})) copy" if weight else "1 AS copy")
+    return copies.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count(value).alias("value_count"),
+        *[F.expr(f"sum({name}) FILTER (WHERE copy = 1) AS {name}") for name in sums],
+        *[F.percentile_approx(value, float(at), accuracy).alias(n) for n, at in fractions.items()],
+    )
+
+
 def large_group_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Fractions
 ) -> DataFrame:
@@ -100,19 +123,20 @@ def trailing_quantiles(
 ) -> DataFrame:
     """One row per series and run of `length` consecutive periods that holds any rows.
 
-    `rows` needs an integer column `period`; in the result it is the last period of the run. Bit i
-    of `periods_present` says whether the series has rows i periods before that.
+    `rows` needs an integer column `period`; in the result it is the last period of the run, and
+    `latest_count` is the number of rows in that one alone.
     """
-    if not 1 <= length <= 64:
-        raise ValueError("a run must be 1 to 64 periods long")
-    totals = _summed(sums) | {"periods_present": "bit_or"}
+    if length < 1:
+        raise ValueError("a run must be at least one period long")
+    totals = _summed([*sums, "latest_count"])
     # All periods of a bucket share a task, so nothing that is multiplied by `length` is shuffled.
     values = bucketed_values(rows, series, value, weight, sums, details=["period"])
     histogram = (
         values.groupBy("slot", "period")
         .agg(*aggregates(_summed(sums)))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
-        .withColumns({"period": F.expr("period + age"), "periods_present": F.expr("1L << age")})
+        .withColumn("period", F.expr("period + age"))
+        .withColumn("latest_count", F.expr("if(age = 0, row_count, 0)"))
         .groupBy("slot", "period")
         .agg(*aggregates(totals))
     )

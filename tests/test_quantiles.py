@@ -75,15 +75,16 @@ def test_whole_table(spark, rows):
     assert_same_rows(found.select(*FIGURES), [figures(rows)], tolerance=0)
 
 
-def test_trailing_periods(spark, rows, resolution):
+@pytest.mark.parametrize("length", [3, 73])
+def test_trailing_periods(spark, rows, resolution, length):
     table = frame(spark, rows, SCHEMA)
-    found = quantiles.trailing_quantiles(table, ["key"], 3, "amount", FRACTIONS, "weight")
-    runs = grouped(rows, lambda key, period: [(key, period + age) for age in range(3)])
+    found = quantiles.trailing_quantiles(table, ["key"], length, "amount", FRACTIONS, "weight")
+    runs = grouped(rows, lambda key, period: [(key, period + age) for age in range(length)])
     expected = [
-        (key, last, sum({1 << (last - row[1]) for row in members}), *figures(members))
+        (key, last, figures([row for row in members if row[1] == last])[0], *figures(members))
         for (key, last), members in runs.items()
     ]
-    assert_same_rows(found.select("key", "period", "periods_present", *FIGURES), expected, 0)
+    assert_same_rows(found.select("key", "period", "latest_count", *FIGURES), expected, 0)
 
 
 def test_overlapping_pools(spark, rows, resolution):
