@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flatmart.functions.calendar import month_number
 from flatmart.functions.numeric import clamp
 from flatmart.models.marts import SERIES
-from flatmart.operators.joins import join_lookup, with_origin
+from flatmart.operators.joins import is_broadcast, join_lookup, with_origin
 from flatmart.operators.quantiles import exact_median
 from flatmart.operators.reuse import materialize
 from flatmart.schemas import DATE, REAL, TEXT, declare
@@ -79,7 +79,7 @@ class PriceModel:
         literals = [F.lit(value).alias(name) for name, value in stored.items()]
         self._coefficients.replace(self.folder.spark.range(0, 1, 1, 1).select(*literals))
 
-        rows = with_origin(rows).withColumn("estimate", _linear_part(linear))
+        rows = with_origin(rows).withColumn("estimate", _linear_part(linear)).drop(*TERMS)
         residual = clamp(F.col("label") - F.col("estimate"), MAX_RESIDUAL)
         effect = (F.sum(residual) / (F.count("*") + PRIOR_SALES)).alias("effect")
         for level, keys in LEVELS.items():
@@ -106,9 +106,12 @@ class PriceModel:
         return Table(self.folder / f"effects/{level}", schema)
 
     def _add_effect(self, rows: DataFrame, level: str) -> DataFrame:
-        joined = join_lookup(rows, self._effects(level).read(), LEVELS[level])
+        """A join that shuffles is stored, so that no later level has to repeat it."""
+        effects = self._effects(level).read()
+        joined = join_lookup(rows, effects, LEVELS[level])
         adjusted = F.expr("estimate + coalesce(effect, 0)")
-        return joined.withColumn("estimate", adjusted).drop("effect")
+        rows = joined.withColumn("estimate", adjusted).drop("effect")
+        return rows if is_broadcast(effects) else materialize(rows)
 
 
 def _with_terms(sales: DataFrame, until: date) -> DataFrame:

@@ -31,16 +31,18 @@ def join_lookup(
     not, it is stored and measured. If it really is too large, both sides are shuffled and the hot
     keys of `facts` are spread over all partitions.
     """
-    limit = broadcast_limit(facts.sparkSession)
-    size = estimated_bytes(lookup)
-    if size > limit >= 0:
+    if not is_broadcast(lookup) and broadcast_limit(lookup.sparkSession) >= 0:
         lookup = materialize(lookup)
-        size = estimated_bytes(lookup)
-    if size <= limit:
+    if is_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """True if `lookup` is known to be within the session's limit for broadcasts."""
+    return estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join in which each hot key gets as many salts as its share of the rows calls for.
 
