@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import date_literal
 from flatmart.models.staging import cleaned
-from flatmart.operators.copies import count_earliest, one_sided, repeat_rows
-from flatmart.operators.joins import join_null_safe, prefilter
+from flatmart.operators.copies import count_earliest, one_sided, repeat_rows, without_known
+from flatmart.operators.joins import prefilter
 from flatmart.schemas import SOURCE_COLUMNS
 
 
@@ -56,9 +56,8 @@ def unseen_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     The stored table is far larger than a batch, so only its possible matches are shuffled.
     """
-    same_months = prefilter(stored.select(*SOURCE_COLUMNS), batch, ["month"])
-    known = prefilter(same_months, batch, SOURCE_COLUMNS).distinct().hint("shuffle_hash")
-    return repeat_rows(join_null_safe(counted_first_loads(batch), known, SOURCE_COLUMNS, "anti"))
+    known = prefilter(stored, batch, SOURCE_COLUMNS)
+    return repeat_rows(without_known(counted_first_loads(batch), known, SOURCE_COLUMNS))
 
 
 def restated_rows(batch: DataFrame, since: date) -> DataFrame:

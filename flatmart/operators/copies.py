@@ -29,6 +29,19 @@ def count_earliest(rows: DataFrame, record: Sequence[str], loaded_at: str) -> Da
     return earliest.select("record.*", loaded_at, "copies")
 
 
+def without_known(counted: DataFrame, known: DataFrame, record: Sequence[str]) -> DataFrame:
+    """The rows of `count_earliest` whose record is not among the `known`.
+
+    Unlike an anti join, one aggregate shuffles `known` once, merges its copies before that, and
+    builds no table that cannot spill.
+    """
+    details = [column for column in counted.columns if column not in record]
+    absent = known.select(_packed(record), F.lit(0).alias("copies"))
+    sides = counted.select(_packed(record), *details).unionByName(absent, allowMissingColumns=True)
+    least = sides.groupBy("record").agg(*[F.min(column).alias(column) for column in details])
+    return least.where("copies > 0").select("record.*", *details)
+
+
 def one_sided(left: DataFrame, right: DataFrame, record: Sequence[str]) -> DataFrame:
     """The distinct records that only one of two tables has; `is_left` says which."""
     sides = left.select(_packed(record), F.lit(True).alias("is_left")).union(

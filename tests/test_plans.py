@@ -10,6 +10,7 @@ from flatmart.geocoding.responses import ResponseGeocoder, deciding_attempts
 from flatmart.models import changes, marts
 from flatmart.models.features import sale_features
 from flatmart.models.staging import stage_locations, stage_prices
+from flatmart.operators.joins import FILTER_BITS_SETTING
 from flatmart.sources.datasets import Dataset
 from tests.support import executed_plan
 
@@ -52,6 +53,13 @@ def test_removing_reloads_needs_one_scan_and_neither_a_join_nor_a_window(data):
     assert not re.search("Join|Window", plan)
 
 
+def test_stored_rows_are_shuffled_once_and_not_joined_when_the_prefilter_is_full(data, setting):
+    setting(FILTER_BITS_SETTING, 64)
+    plan = executed_plan(changes.unseen_rows(data.transactions, data.batch))
+    assert len(transaction_scans(plan)) == 1
+    assert not re.search("ShuffledHashJoin|SortMergeJoin", plan)
+
+
 def test_streets_to_geocode_are_found_in_one_scan(data):
     located = ResponseGeocoder(data.responses)(distinct_streets(data.transactions))
     assert len(transaction_scans(executed_plan(located))) == 1
