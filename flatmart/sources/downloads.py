@@ -5,6 +5,8 @@ Spark's file reader, which applies one column order to a whole folder, cannot be
 Working on lines also lets a very large file be parsed by many tasks.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from flatmart.sources.landing import CSV_QUOTING
 # Field texts that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
+# No file is parsed at more than so many times its own number of columns.
+_WIDTH_RATIO = 3.0
+
 # RFC 4180 fields. The quantifiers are possessive, so long lines need no backtracking.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
@@ -77,12 +82,16 @@ def _without_null_tokens(records: DataFrame) -> DataFrame:
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: where its source columns are, which are missing, and if it is accepted."""
-    first_line = F.regexp_replace(F.min_by("line_text", "line_no"), r"\A\x{FEFF}", "")
+    firsts = lines.groupBy("file_id").agg(
+        F.min("line_no").alias("line_no"), F.max("fetched_at").alias("arrived_at")
+    )
     file_name = "file_name" if "file_name" in lines.columns else "string(file_id)"
-    headers = lines.groupBy("file_id", F.expr(f"{file_name} AS file_name")).agg(
-        F.min("line_no").alias("header_no"),
-        F.max("fetched_at").alias("arrived_at"),
-        first_line.alias("header"),
+    headers = join_lookup(lines, firsts, ["file_id", "line_no"], "inner").withColumns(
+        {
+            "file_name": F.expr(file_name),
+            "header_no": F.col("line_no"),
+            "header": F.regexp_replace("line_text", r"\A\x{FEFF}", ""),
+        }
     )
     header = F.col("header")
     fields = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(f",({_FIELD})"))
@@ -123,6 +132,10 @@ class Download:
         """The files whose header is broken or lacks source columns."""
         return self.files.where("NOT accepted").select("file_name", "missing_columns", "arrived_at")
 
+    def has_records(self) -> bool:
+        """True if any accepted file has a line that can be a record."""
+        return not self._data_lines.where("accepted AND fault IS NULL").isEmpty()
+
     def bad_lines(self) -> DataFrame:
         """The lines of accepted files that cannot be a record, each with its `fault`."""
         bad = self._data_lines.where("accepted AND fault IS NOT NULL")
@@ -130,12 +143,21 @@ class Download:
 
     def records(self) -> DataFrame:
         """The source columns as text, with `file_id` and `arrived_at`; short lines get nulls."""
-        width = self.files.where("accepted").agg(F.max("width")).first()[0] or 1
+        # Files are parsed in classes of width, so that one very wide file does not slow all others.
+        width_class = F.floor(F.log(_WIDTH_RATIO, F.col("width") / len(SOURCE_COLUMNS)))
+        classes = self.files.where("accepted").groupBy(width_class).max("width").collect()
+        good = self._data_lines.where("accepted AND fault IS NULL")
+        widths = dict(classes) or {0: 1}
+        parts = [self._parse(good.where(width_class == n), width) for n, width in widths.items()]
+        return reduce(DataFrame.union, parts)
+
+    @staticmethod
+    def _parse(lines: DataFrame, width: int) -> DataFrame:
         fields = [f"field_{number}" for number in range(width)]
         # The parser would drop a byte-order mark from the start of each task's first line.
         line = F.concat(F.lit(","), "line_text")
         all_text = ", ".join(f"{field} STRING" for field in ["lead_in", *fields])
-        parsed = self._data_lines.where("accepted AND fault IS NULL").select(
+        parsed = lines.select(
             "file_id",
             "arrived_at",
             "positions",

@@ -100,7 +100,7 @@ class _Lane:
         """Try until the service gives an answer other than 'too many requests'."""
         name = hashlib.sha256(street.encode()).hexdigest()
         for attempt in range(MAX_ATTEMPTS):
-            path = f"{self._folder}/{name}-{attempt}.json"
+            path = f"{self._folder}/{name[:3]}/{name}-{attempt}.json"
             receipt = self._read(path) or self._call(street, path, is_retry=attempt > 0)
             yield receipt
             if receipt["http_status"] not in (None, RATE_LIMITED):
@@ -121,6 +121,7 @@ class _Lane:
         receipt = {"street_name": street, "micros": micros, "http_status": status, "body": body}
 
         draft = f"{path}.{uuid.uuid4().hex}"
+        self._files.create_dir(path.rpartition("/")[0])
         with self._files.open_output_stream(draft) as out:
             out.write(json.dumps(receipt).encode())
         self._files.move(draft, path)
