@@ -38,29 +38,31 @@ HOTSPOT_LINK_M = 500
 HOTSPOT_MIN_SALES = 5
 
 
-def _places(streets: DataFrame) -> DataFrame:
+def places_of(streets: DataFrame) -> DataFrame:
+    """The streets as places of `operators.spatial`."""
     return streets.select("street_name", geo.point().alias("point"))
 
 
-def _sites(amenities: DataFrame, *kinds: str) -> DataFrame:
+def sites_of(amenities: DataFrame, *kinds: str) -> DataFrame:
+    """The amenities of these kinds that have a valid point, as sites of `operators.spatial`."""
     sites = amenities.withColumns({"kind": clean_name(F.col("kind")), "site": geo.point()})
     return sites.where(F.col("kind").isin(*kinds) & geo.is_valid(F.col("site")))
 
 
 def nearest_stations(streets: DataFrame, amenities: DataFrame) -> DataFrame:
     """The nearest station of every street, open or not, and its distance."""
-    stations = _sites(amenities, STATION).select("site", "amenity_id", "amenity_name")
-    return spatial.nearest(_places(streets), stations, "street_name", "amenity_id")
+    stations = sites_of(amenities, STATION).select("site", "amenity_id", "amenity_name")
+    return spatial.nearest(places_of(streets), stations, "street_name", "amenity_id")
 
 
 def amenity_counts(streets: DataFrame, amenities: DataFrame) -> DataFrame:
     """The stations and schools within walking distances of every street."""
     kinds = (STATION, SCHOOL)
-    sites = _sites(amenities, *kinds).select(
+    sites = sites_of(amenities, *kinds).select(
         "site", *[(F.col("kind") == kind).cast("long").alias(kind) for kind in kinds]
     )
     radii = sorted({radius for _, radius in WALKING_COUNTS.values()})
-    nearby = spatial.totals_within(_places(streets), sites, radii, dict.fromkeys(kinds, "sum"))
+    nearby = spatial.totals_within(places_of(streets), sites, radii, dict.fromkeys(kinds, "sum"))
     counts = [
         F.expr(f"sum({kind}) FILTER (WHERE distance_m <= {radius}) AS {name}")
         for name, (kind, radius) in WALKING_COUNTS.items()
@@ -75,11 +77,11 @@ def station_access(streets: DataFrame, amenities: DataFrame) -> DataFrame:
     Stations only ever open, so these days answer the question for every sale in the street. A
     station without an opening day has always been open.
     """
-    stations = _sites(amenities, STATION).selectExpr(
+    stations = sites_of(amenities, STATION).selectExpr(
         "site", "coalesce(opened_on, DATE '0001-01-01') AS opened_on"
     )
     radii = list(DISTANCE_BANDS.values())
-    nearby = spatial.totals_within(_places(streets), stations, radii, {"opened_on": "min"})
+    nearby = spatial.totals_within(places_of(streets), stations, radii, {"opened_on": "min"})
     since = nearby.groupBy("street_name").agg(
         *[
             F.expr(f"min(opened_on) FILTER (WHERE distance_m <= {radius}) AS {band}_since")
@@ -118,7 +120,7 @@ def price_hotspots(
     recent = sales.where(F.col("month") >= since)
     medians = exact_median(recent, ["street_name"], "price_per_sqm", price)
     priced = materialize(
-        medians.where(F.col("sale_count") >= min_sales).join(_places(streets), "street_name")
+        medians.where(F.col("sale_count") >= min_sales).join(places_of(streets), "street_name")
     )
     threshold = exact_quantiles(priced, [], price, {"cut": UPPER_QUARTILE}).select("cut").scalar()
     expensive = materialize(spatial.clusters(priced.where(F.col(price) >= threshold), link_m))

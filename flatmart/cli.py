@@ -1,7 +1,9 @@
 """Load, geocode, build, test and query flat resale data on Spark."""
 
 import argparse
+import csv
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -15,7 +17,8 @@ from flatmart.geocoding.gazetteer import GazetteerGeocoder
 from flatmart.geocoding.live import LiveGeocoder
 from flatmart.geocoding.lookup import Geocoder, preview
 from flatmart.geocoding.responses import ResponseGeocoder
-from flatmart.plans import build, geocode, incremental, load, refresh, repair
+from flatmart.operators.reuse import materialize
+from flatmart.plans import build, geocode, incremental, load, publish, refresh, repair, restore
 from flatmart.plans.runs import Outcome, Run
 from flatmart.queries.catalog import QUERIES
 from flatmart.session import build_session
@@ -27,6 +30,7 @@ from flatmart.streaming import aggregates, ingest, runner
 
 Command = Callable[[SparkSession, Namespace], Outcome | None]
 
+_STRICT = "stop if any file is refused or any month is unreadable"
 _STREAMS_WITH_LOOKUP = {
     "stage": ingest.stage_and_locate,
     "monthly-mart": aggregates.keep_monthly_mart,
@@ -48,27 +52,37 @@ _VIEWS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it ran the data tests and any of them failed."""
+    """Run one command. The exit status is 1 if it refused its input or any data test failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flatmart").setLevel(logging.INFO)
-    outcome = options.command(build_session(options.master), options)
-    return 1 if outcome is Outcome.TESTS_FAILED else 0
+    try:
+        outcome = options.command(build_session(options.master), options)
+    except (load.DownloadRefused, build.UnreadableMonths, restore.IncompleteLanding) as refusal:
+        logging.getLogger(__name__).error("%s", refusal)
+        return 1
+    return 1 if outcome and outcome.is_failure else 0
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Check downloaded CSV files, land their records and add them to the raw table."""
     lines = _download_lines(spark, options)
     if options.dry_run:
-        load.rehearse_load(lines, options.run_time).show(truncate=False)
+        report = materialize(load.rehearse_load(lines, options.run_time))
+        _deliver(report.orderBy("file_id"), options)
+        report.selectExpr(
+            "count(*) AS files",
+            "count_if(NOT accepted) AS refused_files",
+            "sum(record_count) AS records",
+            "sum(quarantined_lines) AS quarantined_lines",
+        ).show()
         return
     landing = options.landing_path and LandingArea(
         Location(spark, options.landing_path), schemas.RAW
     )
     warehouse = Warehouse(spark, options.warehouse)
-    load.load_transactions(
-        lines, warehouse, options.run_time, options.backfill, options.strict, landing
-    )
+    modes = options.backfill, options.strict, landing, options.allow_empty
+    load.load_transactions(lines, warehouse, options.run_time, *modes)
 
 
 def _geocode(spark: SparkSession, options: Namespace) -> None:
@@ -87,10 +101,18 @@ def _geocode(spark: SparkSession, options: Namespace) -> None:
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Build the staging views and replace the three marts."""
     source = Warehouse(spark, options.warehouse)
-    target = Warehouse(spark, options.target or options.warehouse)
-    raw, as_of = source.raw.read(), options.as_of or utc_date(options.run_time)
-    build.check_months(raw, options.strict)
-    build.control_totals(build.build_models(raw, source.lookup.read(), target, as_of)).show()
+    settings = options.as_of or utc_date(options.run_time), options.median_accuracy, options.strict
+    if options.target:
+        target = Warehouse(spark, options.target)
+        models = build.build_models(source.raw.read(), source.lookup.read(), target, *settings)
+    else:
+        models = build.build_warehouse(source, *settings)
+    build.control_totals(models).show()
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Name the raw tables, the staging views and the marts in Spark's catalog."""
+    print(*publish.publish(Warehouse(spark, options.warehouse), options.prefix).values(), sep="\n")
 
 
 def _test(spark: SparkSession, options: Namespace) -> Outcome:
@@ -105,23 +127,37 @@ def _refresh(spark: SparkSession, options: Namespace) -> Outcome:
     warehouse = Warehouse(spark, options.warehouse)
     resumed = Run.unfinished(warehouse, refresh.JOB) if options.resume else None
     inputs = (_download_lines(spark, options), _geocoder(warehouse, options, resumed), warehouse)
-    return refresh.full_refresh(*inputs, options.run_time, options.resume, options.stop_after)
+    return refresh.full_refresh(
+        *inputs,
+        options.run_time,
+        options.resume,
+        options.stop_after,
+        strict=options.strict,
+        accuracy=options.median_accuracy,
+        allow_empty=options.allow_empty,
+    )
 
 
 def _update(spark: SparkSession, options: Namespace) -> Outcome:
     """Add only unseen records, geocode only new or failed streets, update and test the marts."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse, now, strict = Warehouse(spark, options.warehouse), options.run_time, options.strict
     if options.batch:
         batch = spark.read.schema(schemas.RAW).parquet(options.batch)
     else:
-        batch = load.land_batch(_download_lines(spark, options), warehouse, options.run_time)
+        batch = load.read_batch(_download_lines(spark, options), warehouse, now, strict)
     geocoder = _geocoder(warehouse, options, Run.unfinished(warehouse, incremental.JOB))
-    return incremental.incremental_refresh(batch, geocoder, warehouse, options.run_time)
+    return incremental.incremental_refresh(batch, geocoder, warehouse, now, strict=strict)
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the raw table from the landed CSV folders."""
-    load.restore_raw(Warehouse(spark, options.warehouse))
+    restore.restore_raw(Warehouse(spark, options.warehouse), options.force)
+
+
+def _rollback(spark: SparkSession, options: Namespace) -> Outcome:
+    """Put the raw table, the lookup and the marts back to how they stood at some time."""
+    runs = spark.read.schema(schemas.LOOKUP).parquet(options.lookup_runs)
+    return restore.roll_back(Warehouse(spark, options.warehouse), options.to, runs)
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
@@ -163,10 +199,13 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
+    """Store the rows, or print all of them as CSV, one partition at a time."""
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(truncate=False)
+        writer = csv.writer(sys.stdout, lineterminator="\n")
+        writer.writerow(rows.columns)
+        writer.writerows(rows.toLocalIterator())
 
 
 def _download_lines(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -212,7 +251,16 @@ def _add_geocoder_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_output_option(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", metavar="PARQUET", help="a new folder (default: show rows)")
+    command.add_argument("--output", metavar="PARQUET", help="a new folder (default: print CSV)")
+
+
+def _add_accuracy_option(command: argparse.ArgumentParser) -> None:
+    purpose = "sketch the medians, to within 1/N of each group (default: exact)"
+    command.add_argument("--median-accuracy", type=int, metavar="N", help=purpose)
+
+
+def _add_empty_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--allow-empty", action="store_true", help="replace even by no records")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -236,6 +284,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--strict", action="store_true", help="stop if any file is refused")
     command.add_argument("--landing-path", metavar="FOLDER", help="where to put the dated folder")
     command.add_argument("--dry-run", action="store_true", help="only report what would be loaded")
+    _add_empty_option(command)
+    _add_output_option(command)
 
     command = add("geocode", _geocode)
     _add_geocoder_options(command)
@@ -247,20 +297,34 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--target", metavar="FOLDER", help="another warehouse to put the marts in")
     command.add_argument("--as-of", type=date.fromisoformat, help="default: the run's day")
     command.add_argument("--strict", action="store_true", help="stop if any month is unreadable")
+    _add_accuracy_option(command)
 
     add("test", _test)
 
+    command = add("publish", _publish)
+    command.add_argument("--prefix", default="", help="goes before raw, staging and marts")
+
     command = add("refresh", _refresh)
     _add_download_options(command)
     _add_geocoder_options(command)
     command.add_argument("--resume", action=argparse.BooleanOptionalAction, default=True)
     command.add_argument("--stop-after", choices=["load", "geocode", "build"])
+    command.add_argument("--strict", action="store_true", help=_STRICT)
+    _add_accuracy_option(command)
+    _add_empty_option(command)
 
     command = add("update", _update)
     _add_download_options(command, or_batch=True)
     _add_geocoder_options(command)
+    command.add_argument("--strict", action="store_true", help=_STRICT)
+
+    command = add("restore", _restore)
+    command.add_argument("--force", action="store_true", help="even if rows would be lost")
+
+    command = add("rollback", _rollback)
+    command.add_argument("--to", type=_utc_time, required=True, help="ISO time, in UTC")
+    command.add_argument("--lookup-runs", required=True, metavar="PARQUET", help="earlier lookups")
 
-    add("restore", _restore)
     add("repair", _repair)
 
     command = add("stream", _stream)

@@ -90,8 +90,16 @@ def coverage(transactions: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def drift(lookup: DataFrame, geocoder: Geocoder, tolerance_m: float = MOVED_BEYOND_M) -> DataFrame:
-    """The stored streets that geocoding afresh would move, lose or find; see `change_kind`."""
+def drift(
+    transactions: DataFrame,
+    lookup: DataFrame,
+    geocoder: Geocoder,
+    tolerance_m: float = MOVED_BEYOND_M,
+) -> DataFrame:
+    """The streets that geocoding `transactions` afresh would move, lose or find; see `change_kind`.
+
+    A street that is new to the lookup can be found, and one that is no longer sold is lost.
+    """
 
     def located(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("street_name", F.when(_is_located(), geo.point()).alias(name))
@@ -102,8 +110,8 @@ def drift(lookup: DataFrame, geocoder: Geocoder, tolerance_m: float = MOVED_BEYO
         .when(before.isNotNull() & after.isNull(), "lost")
         .when(geo.distance_m(before, after) > tolerance_m, "moved")
     )
-    fresh = geocoder(lookup.select("street_name"))
-    compared = located(lookup, "before").join(located(fresh, "after"), "street_name")
+    fresh = geocoder(distinct_streets(transactions))
+    compared = located(lookup, "before").join(located(fresh, "after"), "street_name", "full")
     return compared.select(
         "street_name", kind.alias("change_kind"), geo.distance_m(before, after).alias("moved_m")
     ).where("change_kind IS NOT NULL")

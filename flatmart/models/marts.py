@@ -4,8 +4,11 @@ Every figure but the median is a ratio of two sums. Staged rows are therefore fi
 *tallies*: a price, a weight and additive columns. Tallies can be added up in any order and at any
 grain, which is how one scan gives means and exact medians together, and how the streaming job
 keeps its state.
+
+Medians are exact unless an `accuracy` is given; see `operators.quantiles.sketched_quantiles`.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +18,12 @@ from flatmart import schemas
 from flatmart.functions.calendar import month_number, quarter_start, utc_now
 from flatmart.functions.numeric import percent_change, stable_round
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import MEDIAN, exact_quantiles, trailing_quantiles
+from flatmart.operators.quantiles import (
+    MEDIAN,
+    exact_quantiles,
+    sketched_quantiles,
+    trailing_quantiles,
+)
 
 SERIES = ("town", "flat_type")
 MONTH_GRAIN = ("month", *SERIES)
@@ -44,6 +52,18 @@ def _tallies(prices: DataFrame, weight: str = "1L") -> DataFrame:
     )
 
 
+def _totals(
+    tallies: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    accuracy: int | None,
+    weight: str | None = None,
+) -> DataFrame:
+    if accuracy is None:
+        return exact_quantiles(tallies, keys, "resale_price", _MEDIAN, weight, sums)
+    return sketched_quantiles(tallies, keys, "resale_price", _MEDIAN, accuracy, weight, sums)
+
+
 def _mean(measure: str) -> Column:
     return F.expr(f"try_divide({measure}_total, {measure}_count)")
 
@@ -74,43 +94,22 @@ def monthly_tallies(prices: DataFrame, locations: DataFrame) -> DataFrame:
         *[F.expr(f"sum({axis}) AS {axis}_total") for axis in schemas.POINT.names],
         *[F.expr(f"count({axis}) AS {axis}_count") for axis in schemas.POINT.names],
     )
-    tallies = _tallies(join_lookup(prices, streets, ["street_name"]), "coalesce(matches, 1)")
+    sales = prices.select(*schemas.MART_INPUT.names)
+    tallies = _tallies(join_lookup(sales, streets, ["street_name"]), "coalesce(matches, 1)")
     return tallies.selectExpr(*MONTH_GRAIN, "resale_price", "weight", *MONTHLY_SUMS)
 
 
-def _monthly_figures(totals: DataFrame) -> DataFrame:
+def by_month_from_tallies(tallies: DataFrame, accuracy: int | None = None) -> DataFrame:
+    """The monthly mart from `monthly_tallies`, or from any partial sums of them per price."""
+    totals = _totals(tallies, MONTH_GRAIN, MONTHLY_SUMS, accuracy, "weight")
     position = {axis: _mean(axis) for axis in schemas.POINT.names}
     figures = totals.withColumns(_price_figures() | _area_figures() | position)
     return figures.select(*schemas.MART_BY_MONTH.names)
 
 
-def by_month_from_tallies(tallies: DataFrame) -> DataFrame:
-    """The monthly mart from `monthly_tallies`, or from any partial sums of them per price."""
-    totals = exact_quantiles(tallies, MONTH_GRAIN, "resale_price", _MEDIAN, "weight", MONTHLY_SUMS)
-    return _monthly_figures(totals)
-
-
-def by_month(prices: DataFrame, locations: DataFrame) -> DataFrame:
+def by_month(prices: DataFrame, locations: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Count, prices, floor area and mean map position per month, town and flat type."""
-    return by_month_from_tallies(monthly_tallies(prices, locations))
-
-
-def by_month_approximate(
-    prices: DataFrame, locations: DataFrame, accuracy: int = DEFAULT_MEDIAN_ACCURACY
-) -> DataFrame:
-    """The monthly mart in a single shuffle, with a sketch in place of the exact median.
-
-    The median is a real price whose position is off by at most 1 / `accuracy` of the group.
-    """
-    # The sketch takes no weights: a sale is fed to it once per unit of weight, and summed once.
-    copies = monthly_tallies(prices, locations).selectExpr("*", "explode(sequence(1, weight)) copy")
-    totals = copies.groupBy(*MONTH_GRAIN).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(resale_price) AS value_count"),
-        F.percentile_approx("resale_price", 0.5, accuracy).alias("median"),
-        *[F.expr(f"sum({name}) FILTER (WHERE copy = 1) AS {name}") for name in MONTHLY_SUMS],
-    )
-    return _monthly_figures(totals)
+    return by_month_from_tallies(monthly_tallies(prices, locations), accuracy)
 
 
 def _affordability_figures(totals: DataFrame) -> DataFrame:
@@ -121,7 +120,10 @@ def _affordability_figures(totals: DataFrame) -> DataFrame:
 
 
 def affordability(
-    prices: DataFrame, as_of: date | None = None, months: int = AFFORDABILITY_MONTHS
+    prices: DataFrame,
+    as_of: date | None = None,
+    months: int = AFFORDABILITY_MONTHS,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """Recent prices, floor area and median price per mean square metre, by town and flat type.
 
@@ -129,7 +131,7 @@ def affordability(
     """
     current_month = (as_of or utc_now().date()).replace(day=1)
     recent = prices.where(F.col("month") >= F.add_months(F.lit(current_month), -months))
-    totals = exact_quantiles(_tallies(recent), SERIES, "resale_price", _MEDIAN, sums=_AREA_SUMS)
+    totals = _totals(_tallies(recent), SERIES, _AREA_SUMS, accuracy)
     return _affordability_figures(totals).select(*schemas.MART_AFFORDABILITY.names)
 
 
@@ -150,10 +152,9 @@ def with_quarter(rows: DataFrame) -> DataFrame:
     return rows.withColumn("quarter", quarter_start("month"))
 
 
-def quarterly_prices(prices: DataFrame) -> DataFrame:
+def quarterly_prices(prices: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Count, mean and median price per quarter, town and flat type."""
-    tallies = _tallies(with_quarter(prices))
-    totals = exact_quantiles(tallies, QUARTER_GRAIN, "resale_price", _MEDIAN, sums=_PRICE_SUMS)
+    totals = _totals(_tallies(with_quarter(prices)), QUARTER_GRAIN, _PRICE_SUMS, accuracy)
     figures = _price_figures()
     return totals.withColumns(figures).select(*QUARTER_GRAIN, *figures)
 
@@ -166,6 +167,6 @@ def with_quarterly_change(quarters: DataFrame) -> DataFrame:
     return compared.withColumn("qoq_change_pct", stable_round(change, 2))
 
 
-def price_trends(prices: DataFrame) -> DataFrame:
+def price_trends(prices: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Quarterly prices and the quarter-over-quarter change of the median."""
-    return with_quarterly_change(quarterly_prices(prices))
+    return with_quarterly_change(quarterly_prices(prices, accuracy))

@@ -14,7 +14,7 @@ from flatmart.functions.text import (
     trim_space,
 )
 from flatmart.operators.reuse import compute_once
-from flatmart.schemas import OK
+from flatmart.schemas import CLEANED_ROWS, MART_INPUT, OK, SOURCE_COLUMNS
 
 CLEANERS = {
     "month": parse_month,
@@ -58,6 +58,31 @@ def stage_prices(raw: DataFrame, filtered_on: Sequence[str] = ()) -> DataFrame:
     return compute_once(staged, ["month", *filtered_on]).where("month IS NOT NULL")
 
 
+def clean_rows(raw: DataFrame) -> DataFrame:
+    """Every raw row with just what builds need: the marts' columns cleaned, and where it came from.
+
+    Stored by month, this is cleaned once for all marts, and tells which loads may hold a record.
+    """
+    origin = {
+        "has_month": F.isnotnull("month"),
+        "has_price": F.isnotnull("resale_price"),
+        "record_hash": F.xxhash64(*SOURCE_COLUMNS),
+    }
+    typed = {column: cleaned(column) for column in MART_INPUT.names}
+    return raw.withColumns(origin).withColumns(typed).select(*CLEANED_ROWS.names)
+
+
+def prices_of(cleaned_rows: DataFrame) -> DataFrame:
+    """The rows of `stage_prices`, with fewer columns, from those of `clean_rows`."""
+    kept = cleaned_rows.where("month IS NOT NULL AND has_price")
+    return kept.select(*MART_INPUT.names, "ingested_at")
+
+
+def lost_to_their_month(cleaned_rows: DataFrame) -> DataFrame:
+    """The rows of `clean_rows` that would be staged if their month could be read."""
+    return cleaned_rows.where("month IS NULL AND has_month AND has_price")
+
+
 def stage_locations(lookup: DataFrame) -> DataFrame:
     """The geocoded streets under their cleaned names.
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from flatmart.models import marts, staging
 from flatmart.operators.tasks import run_together
 from flatmart.plans.runs import Outcome
-from flatmart.quality.suite import run_suite
+from flatmart.quality.suite import SUITE, failing_rows, run_suite
+from flatmart.sources.filesystem import Location
 from flatmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,18 +20,23 @@ Models = Mapping[str, DataFrame]
 """Staging views and marts by model name."""
 
 
-def check_months(raw: DataFrame, strict: bool = False) -> int:
-    """Log and return how many rows staging loses to an unreadable month.
+class UnreadableMonths(ValueError):
+    """A strict run met rows whose month cannot be read."""
 
-    With `strict`, any such row stops the run before anything is built on the staged rows.
-    """
-    unreadable = raw.where(staging.is_unreadable("month")).count()
-    if unreadable and strict:
-        raise ValueError(f"{unreadable} rows have an unreadable month")
+
+def report_months(unreadable: int, strict: bool = False) -> int:
+    """Log and return a number of rows with an unreadable month; if `strict`, any stops the run."""
     log.log(logging.WARNING if unreadable else logging.INFO, "unreadable months: %d", unreadable)
+    if unreadable and strict:
+        raise UnreadableMonths(f"{unreadable} rows have an unreadable month")
     return unreadable
 
 
+def check_months(raw: DataFrame, strict: bool = False) -> int:
+    """`report_months` for all raw rows, with or without a price."""
+    return report_months(raw.where(staging.is_unreadable("month")).count(), strict)
+
+
 def register(tables: Mapping[str, DataFrame]) -> None:
     """Make tables available to the session's SQL under their names."""
     for name, rows in tables.items():
@@ -61,17 +67,27 @@ def warehouse_models(warehouse: Warehouse) -> Models:
     return named_sources(*sources) | staging_views(*sources) | stored_marts(warehouse)
 
 
-def build_models(
-    raw: DataFrame, lookup: DataFrame, warehouse: Warehouse, as_of: date | None = None
+def failing_sales(prices: DataFrame) -> DataFrame:
+    """The staged rows that fail a column test. The tests find the same in these as in all."""
+    return failing_rows(prices, SUITE["stage_prices"])
+
+
+def stage(raw: DataFrame, warehouse: Warehouse) -> int:
+    """Clean the raw text, once for all marts and tests; returns the sales lost to their month."""
+    warehouse.cleaned_rows.replace(staging.clean_rows(raw), regroup=True)
+    return staging.lost_to_their_month(warehouse.cleaned_rows.read()).count()
+
+
+def build_marts(
+    lookup: DataFrame, warehouse: Warehouse, as_of: date | None = None, accuracy: int | None = None
 ) -> Models:
-    """Register the sources and staging views, and replace the three marts, side by side.
+    """Replace the three marts, side by side, from what `stage` has stored.
 
-    A mart whose input fails is not built and keeps its earlier rows; the failure is raised once the
-    other marts are done.
+    Medians are exact unless an `accuracy` is given. A mart whose input fails is not built and keeps
+    its earlier rows; the failure is raised once the other marts are done.
     """
-    views = staging_views(raw, lookup)
-    register(named_sources(raw, lookup) | views)
-    prices, locations = views.values()
+    prices = staging.prices_of(warehouse.cleaned_rows.read())
+    locations = staging.stage_locations(lookup)
     definitions = {
         "mart_by_month": partial(marts.by_month, prices, locations),
         "mart_affordability": partial(marts.affordability, prices, as_of),
@@ -79,11 +95,58 @@ def build_models(
     }
 
     def build(name: str) -> None:
-        warehouse.marts[name].rewrite(definitions[name](), regroup=True)
+        warehouse.marts[name].rewrite(definitions[name](accuracy=accuracy), regroup=True)
         log.info("built %s", name)
 
-    run_together(warehouse.spark, *[partial(build, name) for name in definitions])
-    return views | stored_marts(warehouse)
+    set_aside = partial(warehouse.failing_sales.replace, failing_sales(prices))
+    run_together(warehouse.spark, set_aside, *[partial(build, name) for name in definitions])
+    return {"stage_prices": prices, "stage_locations": locations} | stored_marts(warehouse)
+
+
+def build_models(
+    raw: DataFrame,
+    lookup: DataFrame,
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    accuracy: int | None = None,
+    strict: bool = False,
+) -> Models:
+    """Stage any raw rows, build the marts, and register the sources and all five models by name.
+
+    With `strict`, an unreadable month stops the run before any mart is replaced.
+    """
+    report_months(stage(raw, warehouse), strict)
+    models = build_marts(lookup, warehouse, as_of, accuracy)
+    register({**models, **named_sources(raw, lookup), **staging_views(raw, lookup)})
+    return models
+
+
+def build_warehouse(
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    accuracy: int | None = None,
+    strict: bool = False,
+) -> Models:
+    """`build_models` from the warehouse's own raw tables, which lets later updates build on it."""
+    sources = warehouse.raw.read(), warehouse.lookup.read()
+    models = build_models(*sources, warehouse, as_of, accuracy, strict)
+    mark_current(warehouse)
+    return models
+
+
+def mark_current(warehouse: Warehouse) -> None:
+    """Record that everything built reflects the raw table and the lookup as they are now."""
+    _currency_mark(warehouse).touch()
+
+
+def is_current(warehouse: Warehouse) -> bool:
+    """False if, since `mark_current`, the raw table or lookup changed or staging was redone."""
+    return _currency_mark(warehouse).exists()
+
+
+def _currency_mark(warehouse: Warehouse) -> Location:
+    versions = f"{warehouse.raw.version()}-{warehouse.lookup.version()}"
+    return warehouse.cleaned_rows.location / f"_built/{versions}"
 
 
 def control_totals(models: Models) -> DataFrame:
@@ -103,8 +166,16 @@ def control_totals(models: Models) -> DataFrame:
 
 
 def store_test_report(warehouse: Warehouse, models: Models | None = None) -> None:
-    """Run all column tests, by default on the models of the warehouse's own raw tables."""
-    warehouse.test_report.replace(run_suite(models or warehouse_models(warehouse)))
+    """Run all column tests on `models` that were just built, or else on the warehouse's own.
+
+    The raw table is read only if it has changed since the last build.
+    """
+    if models or is_current(warehouse):
+        shortcut = {"stage_prices": warehouse.failing_sales.read()}
+    else:
+        shortcut = {}
+    tested = {**(models or warehouse_models(warehouse)), **shortcut}
+    warehouse.test_report.replace(run_suite(tested))
 
 
 def verdict(warehouse: Warehouse) -> Outcome:

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from flatmart import schemas
 from flatmart.geocoding.lookup import Geocoder, build_lookup, streets_to_search
 from flatmart.models import changes, marts
 from flatmart.models.marts import MONTH_GRAIN, QUARTER_GRAIN
-from flatmart.models.staging import stage_locations, stage_prices
+from flatmart.models.staging import clean_rows, lost_to_their_month, prices_of, stage_locations
 from flatmart.operators.joins import join_lookup, join_null_safe, keep_keys
 from flatmart.operators.reuse import materialize
 from flatmart.operators.tasks import run_together
-from flatmart.plans.build import store_test_report, verdict
+from flatmart.plans import build
 from flatmart.plans.runs import Outcome, Run
 from flatmart.sources.tables import Table
 from flatmart.sources.warehouse import Warehouse
@@ -35,8 +36,7 @@ class Appended:
 
 
 def _append(rows: DataFrame, batch: DataFrame, warehouse: Warehouse) -> Appended:
-    rows = materialize(rows)
-    warehouse.raw.append(rows)
+    rows = warehouse.raw.append_and_read(rows)
     added = rows.count()
     appended = Appended(rows, added, batch.count() - added)
     log.info("added %d rows to the raw table, skipped %d", appended.added, appended.skipped)
@@ -73,15 +73,14 @@ def upsert_lookup(
     return changed
 
 
-def merge_price_trends(added: DataFrame, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Update the trends mart for rows `added` to `raw`; returns its changes, each with an `action`.
+def merge_price_trends(added: DataFrame, prices: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Update the trends mart for staged sales `added` to `prices`; returns each change's `action`.
 
-    Medians cannot be updated from a sum, so the quarters that gained sales are recomputed from
-    `raw`. The changes against previous quarters then need nothing but the mart itself.
+    Medians cannot be updated from a sum, so the quarters that gained sales are recomputed, and
+    `prices` need hold no others. The changes against previous quarters take only the mart itself.
     """
     stored = warehouse.mart_price_trends.prepare().read()
-    gained = marts.with_quarter(stage_prices(added))
-    sales = keep_keys(marts.with_quarter(stage_prices(raw)), gained, QUARTER_GRAIN)
+    sales = keep_keys(marts.with_quarter(prices), marts.with_quarter(added), QUARTER_GRAIN)
     recomputed = materialize(marts.quarterly_prices(sales))
     untouched = join_null_safe(stored, recomputed.select(*QUARTER_GRAIN), QUARTER_GRAIN, "anti")
     merged = marts.with_quarterly_change(untouched.select(*recomputed.columns).union(recomputed))
@@ -97,58 +96,107 @@ def merge_price_trends(added: DataFrame, raw: DataFrame, warehouse: Warehouse) -
     return changed
 
 
+def prices_in_months_of(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored staged sales of the months that occur in `sales`; no other month is read."""
+    return prices_of(warehouse.cleaned_rows.read_partitions_of(sales))
+
+
 def merge_by_month(added: DataFrame, searched: DataFrame, warehouse: Warehouse) -> None:
-    """Recompute the monthly groups that gained rows, or in which a `searched` street was found."""
-    prices = stage_prices(warehouse.raw.read())
-    found = stage_locations(searched).select("street_name")
-    relocated = join_lookup(prices, found, ["street_name"], "semi")
-    affected = keep_keys(prices, stage_prices(added).unionByName(relocated), MONTH_GRAIN)
+    """Recompute the monthly groups that gained sales, or in which a `searched` street was found.
+
+    Such a street may have been sold in any month, so only then are all months looked through.
+    """
+    groups, found = added.select(*MONTH_GRAIN), stage_locations(searched).select("street_name")
+    if not found.isEmpty():
+        sold = prices_of(warehouse.cleaned_rows.read()).select("street_name", *MONTH_GRAIN)
+        groups = groups.union(join_lookup(sold, found, ["street_name"], "semi").drop("street_name"))
+    groups = materialize(groups.distinct())
+    affected = keep_keys(prices_in_months_of(groups, warehouse), groups, MONTH_GRAIN)
     recomputed = marts.by_month(affected, stage_locations(warehouse.lookup.read()))
     warehouse.mart_by_month.upsert(recomputed, MONTH_GRAIN)
 
 
+def possible_repeats(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The raw rows of just those days whose loads hold the hash of some record of `batch`."""
+    arrived = materialize(clean_rows(batch).select("month", "record_hash").distinct())
+    known = warehouse.cleaned_rows.read_partitions_of(arrived).select("record_hash", "ingested_at")
+    return warehouse.raw.read_partitions_of(join_lookup(known, arrived, ["record_hash"], "semi"))
+
+
 def incremental_refresh(
     batch: DataFrame,
     geocoder: Geocoder,
     warehouse: Warehouse,
     now: datetime | None = None,
     stop_after: str | None = None,
+    *,
+    strict: bool = False,
 ) -> Outcome:
     """Add unseen records, geocode new and failed streets, update the marts and test them.
 
+    Only the months and load days that the batch bears on are read. That takes a current build, so
+    a warehouse whose raw tables have changed since the last one is built again first. Unreadable
+    months in the batch are logged, and with `strict` end the run before anything is written.
+
     What is new is decided first and stored with the run. Once the tables begin to change it could
-    no longer be worked out, and a resumed run needs it to know which groups to recompute. If the
-    stopped run had another batch, it is finished first and a new run follows for this one.
+    no longer be worked out, and a resumed run needs it to finish its appends. If the stopped run
+    had another batch, it is finished first and a new run follows for this one.
     """
+    if build.report_months(lost_to_their_month(clean_rows(batch)).count()) and strict:
+        log.error("%s: the batch was not added", Outcome.UNREADABLE_MONTHS.value)
+        return Outcome.UNREADABLE_MONTHS
     is_resumed = Run.unfinished(warehouse, JOB) is not None
     run = Run.open(warehouse, JOB, now)
     raw, lookup = warehouse.raw.prepare(), warehouse.lookup.prepare()
     added = Table(run.folder / "added_rows", schemas.RAW)
     searched = Table(run.folder / "searched_streets", schemas.LOOKUP)
 
+    def unseen() -> DataFrame:
+        if not build.is_current(warehouse):
+            build.build_warehouse(warehouse, run.day)
+        return changes.unseen_rows(possible_repeats(batch, warehouse), batch)
+
     def search() -> None:
         arrived = batch.unionByName(added.read())
         searched.replace(lookup_changes(arrived, lookup.read(), geocoder, run.time).drop("action"))
 
+    def append() -> None:
+        rows, tried = added.read(), run.folder / "attempted"
+        cleaned = clean_rows(rows)
+        failing = build.failing_sales(prices_of(cleaned))
+        run_together(
+            warehouse.spark,
+            lambda: raw.append_once(rows, tried / "raw"),
+            lambda: warehouse.cleaned_rows.append_once(cleaned, tried / "cleaned", regroup=True),
+            lambda: warehouse.failing_sales.append_once(failing, tried / "failing"),
+            lambda: warehouse.journal.add(rows, f"update-{run.folder.path.rpartition('/')[2]}"),
+        )
+
     def update_marts() -> None:
-        recent = marts.affordability(stage_prices(raw.read()), run.day)
+        sales = materialize(prices_of(clean_rows(added.read())).select(*MONTH_GRAIN).distinct())
+        quarters = marts.with_quarter(sales).selectExpr(
+            "explode(array(quarter, add_months(quarter, 1), add_months(quarter, 2))) AS month"
+        )
+        recent = marts.affordability(prices_of(warehouse.cleaned_rows.read()), run.day)
         run_together(
             warehouse.spark,
-            lambda: merge_by_month(added.read(), searched.read(), warehouse),
-            lambda: merge_price_trends(added.read(), raw.read(), warehouse),
+            lambda: merge_by_month(sales, searched.read(), warehouse),
+            lambda: merge_price_trends(sales, prices_in_months_of(quarters, warehouse), warehouse),
             lambda: warehouse.mart_affordability.rewrite(recent),
         )
+        build.mark_current(warehouse)
 
     steps = {
-        "select": lambda: added.replace(changes.unseen_rows(raw.read(), batch)),
+        "select": lambda: added.replace(unseen()),
         "search": search,
-        "append": lambda: raw.append_once(added.read(), run.folder / "append.attempted"),
+        "append": append,
         "lookup": lambda: lookup.upsert(searched.read(), ["street_name"]),
-        "marts": update_marts,
-        "test": lambda: store_test_report(warehouse),
+        # Other jobs may have written while this run lay stopped, so it then trusts nothing built.
+        "marts": partial(build.build_warehouse, warehouse, run.day) if is_resumed else update_marts,
+        "test": lambda: build.store_test_report(warehouse),
     }
     if not run.complete(steps, stop_after):
         return Outcome.STOPPED
-    if is_resumed and not changes.unseen_rows(raw.read(), batch).isEmpty():
+    if is_resumed and not unseen().isEmpty():
         return incremental_refresh(batch, geocoder, warehouse, now)
-    return verdict(warehouse)
+    return build.verdict(warehouse)

@@ -1,6 +1,7 @@
 """Loading downloaded files into the raw table, by way of a landed CSV copy."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,40 +10,49 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import utc_date, utc_now
+from flatmart.operators.reuse import materialize
 from flatmart.operators.tasks import run_together
 from flatmart.schemas import SOURCE_COLUMNS
 from flatmart.sources.downloads import Download
-from flatmart.sources.landing import LANDING_KEY, LandingArea
+from flatmart.sources.journal import Action
+from flatmart.sources.landing import LandingArea
 from flatmart.sources.tables import Table
 from flatmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PREVIEW_RECORDS = 5
-# The log names this many refused files; the quarantine table has them all.
-REFUSALS_IN_LOG = 20
 
 Write = Callable[[Table, DataFrame], None]
 
 
-class FilesRefused(ValueError):
-    """A strict load met a file whose header is broken or lacks source columns."""
+class DownloadRefused(ValueError):
+    """A download was not loaded. `report` has all `refused_files`, with their missing columns."""
+
+    def __init__(self, reason: str, refused_files: int, report: DataFrame):
+        super().__init__(f"{reason}; refused files: {refused_files}")
+        self.refused_files, self.report = refused_files, report
 
 
 @dataclass(frozen=True)
 class LoadSummary:
     rows_loaded: int
+    refused_files: int
     folder: str
     write_mode: str
 
 
-def report_refusals(download: Download) -> list[str]:
-    """Warn of refused files, and return the warnings."""
-    files = download.refused_files().orderBy("file_name").take(REFUSALS_IN_LOG)
-    refusals = [f"file {file.file_name} lacks {file.missing_columns}" for file in files]
-    for refusal in refusals:
-        log.warning("refused: %s", refusal)
-    return refusals
+def check_download(download: Download, strict: bool = False, needs_records: bool = False) -> int:
+    """Warn of every refused file and return their number, unless the whole download is refused."""
+    report, refused = download.refused_files(), 0
+    for file in report.toLocalIterator():
+        log.warning("refused: file %s lacks %s", file.file_name, file.missing_columns)
+        refused += 1
+    if strict and refused:
+        raise DownloadRefused("a strict load takes all files or none", refused, report)
+    if needs_records and not download.has_records():
+        raise DownloadRefused("there is no record to replace the raw table by", refused, report)
+    return refused
 
 
 def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -53,14 +63,6 @@ def _records(download: Download, run_time: datetime) -> DataFrame:
     return _stamped(download.records().select(*SOURCE_COLUMNS), run_time)
 
 
-def _land(download: Download, landing: LandingArea, run_time: datetime) -> int:
-    """Replace the run day's folder by the stamped records, and return their number."""
-    landed = Observation()
-    records = _records(download, run_time).observe(landed, F.count("*").alias("rows"))
-    landing.write_day(records, utc_date(run_time))
-    return landed.get["rows"]
-
-
 def _quarantine(
     download: Download, warehouse: Warehouse, run_time: datetime, write: Write = Table.append
 ) -> None:
@@ -75,53 +77,56 @@ def load_transactions(
     backfill: bool = False,
     strict: bool = False,
     landing: LandingArea | None = None,
+    allow_empty: bool = False,
 ) -> LoadSummary:
     """Land the records of downloaded files under the run's day and append them to the raw table.
 
-    A `backfill` replaces the raw and quarantine tables instead. With `strict`, a refused file stops
-    the run before the warehouse is touched. `landing` overrides the warehouse's landing area.
+    A `backfill` replaces the raw and quarantine tables instead, the old rows staying until the new
+    ones are complete. `DownloadRefused` is raised before anything is written if a `strict` load
+    has a refused file, or if a backfill has no record and is not told to `allow_empty`. `landing`
+    overrides the warehouse's landing area; a restore does not look there.
     """
     run_time = run_time or utc_now()
-    landing, day = landing or warehouse.landing, utc_date(run_time)
-    write = Table.replace if backfill else Table.append
-    download = Download(lines)
-    refusals = report_refusals(download)
-    if strict and refusals:
-        raise FilesRefused("; ".join(refusals))
+    day, name = utc_date(run_time), uuid.uuid4().hex
+    action, write = (Action.REPLACE, Table.rewrite) if backfill else (Action.APPEND, Table.append)
+    download, area = Download(lines), landing or warehouse.landing
+    refused = check_download(download, strict, needs_records=backfill and not allow_empty)
 
     def load() -> int:
-        rows = _land(download, landing, run_time)
-        write(warehouse.raw, landing.read_day(day))
-        return rows
+        landed = Observation()
+        records = _records(download, run_time).observe(landed, F.count("*").alias("rows"))
+        if landing:
+            landing.write_day(records, day)
+        else:
+            warehouse.journal.land_download(records, day, name)
+        write(warehouse.raw, area.read_day(day))
+        warehouse.journal.record(action, name)
+        return landed.get["rows"]
 
     rows, _ = run_together(
         warehouse.spark, load, lambda: _quarantine(download, warehouse, run_time, write)
     )
-    summary = LoadSummary(rows, landing.folder(day).path, "replace" if backfill else "append")
+    summary = LoadSummary(rows, refused, area.folder(day).path, action.value)
     log.info("%s", summary)
     return summary
 
 
-def land_batch(lines: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Check, quarantine and land a download, but return its rows instead of adding them."""
+def read_batch(
+    lines: DataFrame, warehouse: Warehouse, run_time: datetime, strict: bool = False
+) -> DataFrame:
+    """Check and quarantine a download, but return its rows instead of adding them."""
     download = Download(lines)
-    report_refusals(download)
-    _land(download, warehouse.landing, run_time)
+    check_download(download, strict)
     _quarantine(download, warehouse, run_time)
-    return warehouse.landing.read_day(utc_date(run_time))
+    return materialize(_records(download, run_time))
 
 
 def rehearse_load(lines: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Log the column types and first records of a load, and return its verdict on every file."""
     download = Download(lines)
-    report_refusals(download)
+    check_download(download)
     records = _records(download, run_time or utc_now())
     log.info("columns: %s", records.schema.simpleString())
     for record in records.take(PREVIEW_RECORDS):
         log.info("record: %s", record.asDict())
     return download.file_report()
-
-
-def restore_raw(warehouse: Warehouse) -> None:
-    """Rebuild the raw table from the landed folders; a damaged folder leaves it as it was."""
-    warehouse.raw.rewrite(warehouse.landing.read_all().drop(LANDING_KEY))

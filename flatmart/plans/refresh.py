@@ -1,16 +1,20 @@
 """The full refresh: from downloaded files to tested marts."""
 
+import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from flatmart.geocoding.lookup import Geocoder
-from flatmart.plans.build import build_models, store_test_report, verdict
+from flatmart.plans import build
 from flatmart.plans.geocode import geocode_transactions
-from flatmart.plans.load import load_transactions
+from flatmart.plans.load import DownloadRefused, load_transactions
 from flatmart.plans.runs import Outcome, Run
 from flatmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 JOB = "full_refresh"
 
 
@@ -21,20 +25,52 @@ def full_refresh(
     now: datetime | None = None,
     resume: bool = True,
     stop_after: str | None = None,
+    *,
+    strict: bool = False,
+    accuracy: int | None = None,
+    allow_empty: bool = False,
 ) -> Outcome:
     """Run the steps load, geocode, build and test, each on what the earlier ones stored.
 
+    A download without a record is refused before anything is written, unless `allow_empty` is set.
+    With `strict` so is one with a refused file, and unreadable months end the run before the marts
+    are replaced. The run's findings have the numbers of `refused_files` and `unreadable_months`.
+    Failed tests fail the run, but leave the marts stored. `accuracy` is that of their medians.
+
     An unfinished run is resumed under its own time, so a restart after midnight still finds the
-    folder that it landed. Failed tests fail the run, but leave the marts stored.
+    folder that it landed.
     """
     run = Run.open(warehouse, JOB, now, resume)
-    raw, lookup, landing = warehouse.raw, warehouse.lookup, warehouse.landing
-    steps = {
-        "load": lambda: load_transactions(lines, warehouse, run.time, backfill=True),
-        "geocode": lambda: geocode_transactions(
-            landing.read_day(run.day), geocoder, warehouse, run.time
-        ),
-        "build": lambda: build_models(raw.read(), lookup.read(), warehouse, run.day),
-        "test": lambda: store_test_report(warehouse),
-    }
-    return verdict(warehouse) if run.complete(steps, stop_after) else Outcome.STOPPED
+
+    def load() -> None:
+        options = {"backfill": True, "strict": strict, "allow_empty": allow_empty}
+        summary = load_transactions(lines, warehouse, run.time, **options)
+        run.note("refused_files", summary.refused_files)
+
+    def geocode() -> None:
+        geocode_transactions(warehouse.landing.read_day(run.day), geocoder, warehouse, run.time)
+
+    def build_all() -> None:
+        unreadable = build.stage(warehouse.raw.read(), warehouse)
+        run.note("unreadable_months", unreadable)
+        build.report_months(unreadable, strict)
+        build.build_marts(warehouse.lookup.read(), warehouse, run.day, accuracy)
+        build.register(build.warehouse_models(warehouse))
+        build.mark_current(warehouse)
+
+    test = partial(build.store_test_report, warehouse)
+    steps = {"load": load, "geocode": geocode, "build": build_all, "test": test}
+    try:
+        return build.verdict(warehouse) if run.complete(steps, stop_after) else Outcome.STOPPED
+    except DownloadRefused as refusal:
+        run.note("refused_files", refusal.refused_files)
+        return _give_up(run, Outcome.REFUSED, refusal)
+    except build.UnreadableMonths as finding:
+        return _give_up(run, Outcome.UNREADABLE_MONTHS, finding)
+
+
+def _give_up(run: Run, outcome: Outcome, reason: Exception) -> Outcome:
+    """The same input would fail again, so the next refresh is a new run."""
+    log.error("%s: %s", outcome.value, reason)
+    run.finish()
+    return outcome

@@ -4,21 +4,37 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flatmart.models.changes import restated_rows, without_reloads
+from flatmart.models.changes import counted_first_loads, restated_rows
 from flatmart.models.staging import stage_prices
+from flatmart.operators.copies import repeat_rows
+from flatmart.operators.joins import keep_keys
 from flatmart.operators.reuse import materialize
+from flatmart.sources.journal import Action
 from flatmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def remove_reloads(warehouse: Warehouse) -> int:
-    """Keep only each record's first load in the raw table; returns the number of rows removed."""
+    """Keep only each record's first load in the raw table; returns the number of rows removed.
+
+    Only the days that lose rows are written again.
+    """
     raw = warehouse.raw.prepare()
-    rows_before = raw.read().count()
-    raw.rewrite(without_reloads(raw.read()), regroup=True)
-    removed = rows_before - raw.read().count()
+    firsts = materialize(counted_first_loads(raw.read()))
+    signed = raw.read().selectExpr("ingested_at", "1L AS lost")
+    signed = signed.union(firsts.selectExpr("ingested_at", "-copies"))
+    losses = signed.groupBy("ingested_at").agg(F.sum("lost").alias("lost"))
+    losses = materialize(losses.where("lost > 0"))
+
+    def first_loads(stored: DataFrame) -> DataFrame:
+        return repeat_rows(keep_keys(firsts, stored, ["ingested_at"]))
+
+    raw.revise_partitions_of(losses, first_loads)
+    warehouse.journal.record(Action.REPAIR)
+    removed = losses.agg(F.sum("lost")).first()[0] or 0
     log.info("removed %d reloaded rows", removed)
     return removed
 

@@ -21,6 +21,13 @@ class Outcome(Enum):
     PASSED = "passed"
     TESTS_FAILED = "tests failed"
     STOPPED = "stopped"
+    REFUSED = "download refused"
+    UNREADABLE_MONTHS = "stopped by unreadable months"
+
+    @property
+    def is_failure(self) -> bool:
+        """False if the run passed, or stopped where it was told to."""
+        return self not in (Outcome.PASSED, Outcome.STOPPED)
 
 
 @dataclass(frozen=True)
@@ -31,14 +38,19 @@ class Run:
     time: datetime
 
     @classmethod
-    def unfinished(cls, warehouse: Warehouse, job: str) -> "Run | None":
-        """The job's last run, with its original time, unless that has finished."""
+    def last(cls, warehouse: Warehouse, job: str) -> "Run | None":
+        """The job's last run, with its original time."""
         runs = warehouse.root / f"runs/{job}"
-        last = max(runs.names(), default=None)
-        if not last or (runs / last / "finished").exists():
+        if not (name := max(runs.names(), default=None)):
             return None
-        time = datetime.strptime(last.partition("-")[2], _STAMP)
-        return cls(runs / last, time.replace(tzinfo=UTC))
+        time = datetime.strptime(name.partition("-")[2], _STAMP)
+        return cls(runs / name, time.replace(tzinfo=UTC))
+
+    @classmethod
+    def unfinished(cls, warehouse: Warehouse, job: str) -> "Run | None":
+        """The job's last run, unless that has finished."""
+        run = cls.last(warehouse, job)
+        return run if run and not (run.folder / "finished").exists() else None
 
     @classmethod
     def open(
@@ -57,6 +69,19 @@ class Run:
     def day(self) -> date:
         return self.time.date()
 
+    def note(self, finding: str, count: int) -> None:
+        """Keep a count with the run, for whoever looks into it later."""
+        (self.folder / f"findings/{finding}={count}").touch()
+
+    def findings(self) -> dict[str, int]:
+        """The counts that were noted."""
+        notes = (name.split("=") for name in (self.folder / "findings").names())
+        return {finding: int(count) for finding, count in notes}
+
+    def finish(self) -> None:
+        """End the run, so that it is not resumed."""
+        (self.folder / "finished").touch()
+
     def complete(
         self, steps: Mapping[str, Callable[[], object]], stop_after: str | None = None
     ) -> bool:
@@ -77,5 +102,5 @@ class Run:
                 done.touch()
             if name == stop_after:
                 return False
-        (self.folder / "finished").touch()
+        self.finish()
         return True

@@ -36,14 +36,14 @@ def unknown_flat_types(prices: DataFrame) -> DataFrame:
 
 
 def reconcile(
-    raw: DataFrame, prices: DataFrame, trends: DataFrame, monthly: DataFrame
+    cleaned_rows: DataFrame, prices: DataFrame, trends: DataFrame, monthly: DataFrame
 ) -> DataFrame:
     """Per quarter, the rows in each layer and whether both marts account for the staged ones.
 
     Raw rows without a readable month are listed under a null quarter.
     """
     layers = {
-        "raw_rows": (with_quarter(raw.withColumn("month", cleaned("month"))), F.count("*")),
+        "raw_rows": (with_quarter(cleaned_rows), F.count("*")),
         "staged_rows": (with_quarter(prices), F.count("*")),
         "trend_rows": (trends, F.sum("transaction_count")),
         "monthly_rows": (with_quarter(monthly), F.sum("transaction_count")),

@@ -1,10 +1,12 @@
 """Values that are readable but implausible: prices, leases, sales volumes and positions."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions import geo
-from flatmart.functions.calendar import month_number, month_of_number
+from flatmart.functions.calendar import month_number, month_of_number, utc_day
 from flatmart.functions.text import has_text, lease_in_months
 from flatmart.models.features import PEER_GROUP, SALE_COLUMNS, with_sale_year
 from flatmart.operators.joins import join_lookup
@@ -26,6 +28,8 @@ LEASE_YEARS = 99
 # A town's sales are judged against the twelve months before, if it then sold this many a month.
 MIN_USUAL_SALES = 20
 LOWEST_VOLUME_RATIO, HIGHEST_VOLUME_RATIO = 0.5, 1.75
+# A month has only a few rows if it has one, or at most this share of the busiest month's.
+STRAY_SHARE = 0.01
 
 
 def price_outliers(sales: DataFrame, fence: float = FENCE, min_peers: int = MIN_PEERS) -> DataFrame:
@@ -77,14 +81,23 @@ def inconsistent_leases(prices: DataFrame, lease_years: int = LEASE_YEARS) -> Da
     ).where(F.abs(F.col("lease_commence_date").cast("double") - implied) > 1)
 
 
-def unusual_volumes(prices: DataFrame) -> DataFrame:
+def unusual_volumes(prices: DataFrame, until: date | None = None) -> DataFrame:
     """Months in which a town has far fewer or more rows than usual: a lost or a doubled load.
 
-    Months without any sale count too, from the town's first month to its last.
+    Months without any sale count too, from the town's first month `until` the given one. By default
+    that is the table's last month, leaving out mistyped years: months with only a few rows, all
+    loaded before the month began.
     """
+    counts = materialize(
+        prices.groupBy("town", month_number("month").alias("period")).agg(
+            F.count("*").alias("count"),
+            F.bool_or(F.col("month") <= utc_day("ingested_at")).alias("has_begun"),
+        )
+    )
+    last = month_number(F.lit(until)) if until else _last_real_period(counts)
     in_order = Window.partitionBy("town").orderBy("period")
-    counts = prices.groupBy("town", month_number("month").alias("period")).count()
-    until_next = F.coalesce(F.lead("period").over(in_order) - F.col("period"), F.lit(1))
+    counts = counts.withColumn("last", last).where("period <= last")
+    until_next = F.coalesce(F.lead("period").over(in_order), F.col("last") + 1) - F.col("period")
     every_month = (
         counts.withColumn("span", until_next)
         .selectExpr("*", "explode(sequence(0, span - 1)) AS later")
@@ -98,3 +111,12 @@ def unusual_volumes(prices: DataFrame) -> DataFrame:
         .where(~ratio.between(LOWEST_VOLUME_RATIO, HIGHEST_VOLUME_RATIO))
         .select("town", month_of_number("period").alias("month"), "row_count", "usual_count")
     )
+
+
+def _last_real_period(counts: DataFrame) -> Column:
+    months = counts.groupBy("period").agg(
+        F.sum("count").alias("count"), F.bool_or("has_begun").alias("has_begun")
+    )
+    few = F.greatest(STRAY_SHARE * months.select(F.max("count")).scalar(), F.lit(1))
+    real = months.where(F.col("has_begun") | (F.col("count") > few))
+    return real.select(F.max("period")).scalar()

@@ -1,9 +1,11 @@
 """Geocoding streets and blocks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatmart.geocoding import lookup
 from flatmart.geocoding.gazetteer import GazetteerGeocoder, locate_blocks
+from flatmart.geocoding.history import extend_history
 from flatmart.geocoding.responses import ResponseGeocoder, ambiguous_searches
 from flatmart.geocoding.spelling import suggest_streets
 from flatmart.plans.geocode import geocode_transactions, replace_lookup
@@ -53,9 +55,18 @@ def geocode_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streets of the stored lookup that the newer search responses would move, lose or find."""
+    """The streets that a fresh lookup from the newer search responses would move, lose or find."""
     data = Dataset(spark, data_dir)
-    return lookup.drift(data.lookup, ResponseGeocoder(data.responses))
+    return lookup.drift(data.transactions, data.lookup, ResponseGeocoder(data.responses))
+
+
+def street_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the versions of each street's row over the earlier runs, then add the newest run."""
+    runs, history = Dataset(spark, data_dir).lookup_runs, Warehouse.scratch(spark).lookup_history
+    is_newest = F.col("geocoded_at") == runs.select(F.max("geocoded_at")).scalar()
+    for part in (runs.where(~is_newest), runs.where(is_newest)):
+        history.rewrite(extend_history(history.prepare().read(), part))
+    return history.read()
 
 
 def street_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from flatmart.analytics import revisions
 from flatmart.geocoding.responses import ResponseGeocoder
 from flatmart.models import changes, marts
+from flatmart.models.staging import stage_prices
 from flatmart.operators.joins import join_null_safe
 from flatmart.operators.reuse import materialize
 from flatmart.operators.tasks import run_together
 from flatmart.plans import incremental, repair
-from flatmart.plans.build import build_models
-from flatmart.queries.inputs import prices, warehouse_with_transactions
-from flatmart.queries.settings import AS_OF, RESTATED_SINCE, RUN_TIME
+from flatmart.queries.inputs import built_warehouse, prices, warehouse_with_transactions
+from flatmart.queries.settings import RESTATED_SINCE, RUN_TIME
 from flatmart.sources.datasets import Dataset
 from flatmart.sources.tables import Table
 from flatmart.sources.warehouse import Warehouse
@@ -55,20 +55,15 @@ def incremental_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(changes.unseen_rows(data.transactions, data.batch)),
         lambda: warehouse.mart_price_trends.replace(marts.price_trends(prices(spark, data_dir))),
     )
-    changed = incremental.merge_price_trends(added, data.transactions.unionByName(added), warehouse)
+    grown = stage_prices(data.transactions.unionByName(added))
+    changed = incremental.merge_price_trends(stage_prices(added), grown, warehouse)
     return _with_actions(warehouse.mart_price_trends, changed, marts.QUARTER_GRAIN)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a built warehouse up to date with the batch, and return its monthly mart."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    run_together(
-        spark,
-        lambda: warehouse.raw.replace(data.transactions),
-        lambda: warehouse.lookup.replace(data.lookup),
-        lambda: build_models(data.transactions, data.lookup, warehouse, AS_OF),
-    )
-    geocoder = ResponseGeocoder(data.responses)
+    data = Dataset(spark, data_dir)
+    warehouse, geocoder = built_warehouse(data, data.lookup), ResponseGeocoder(data.responses)
     incremental.incremental_refresh(data.batch, geocoder, warehouse, RUN_TIME)
     return warehouse.mart_by_month.read()
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.models.staging import stage_prices
+from flatmart.plans.build import build_warehouse
+from flatmart.queries.settings import AS_OF
 from flatmart.sources.datasets import Dataset
 from flatmart.sources.tables import Table
 from flatmart.sources.warehouse import Warehouse
@@ -20,6 +22,14 @@ def warehouse_with_transactions(data: Dataset) -> Warehouse:
     return warehouse
 
 
+def built_warehouse(data: Dataset, lookup: DataFrame, accuracy: int | None = None) -> Warehouse:
+    """The same with a lookup, and the marts built from both."""
+    warehouse = warehouse_with_transactions(data)
+    warehouse.lookup.replace(lookup)
+    build_warehouse(warehouse, AS_OF, accuracy)
+    return warehouse
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Replace a table's rows and read them back."""
     table.rewrite(rows, regroup=True)

@@ -31,14 +31,18 @@ def predict_resale_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a price model, score the held-out sales with it, and log its error."""
     access = station_access(street_points(spark, data_dir), Dataset(spark, data_dir).amenities)
     sales = materialize(with_distance_band(sale_features(spark, data_dir), access))
+    held_out = sales.where(F.col("month") >= HELD_OUT_SINCE)
+    flat = ["block", "street_name", "flat_model", "floor_area_sqm", "storey_mid", "lease_months"]
+    shown = [*MONTH_GRAIN, *flat, "resale_price"]
+    if held_out.isEmpty():
+        return held_out.select(*shown, F.lit(None).cast("double").alias("predicted_price"))
     model = PriceModel(Warehouse.scratch(spark).root / "models/price").train(sales, HELD_OUT_SINCE)
-    scored = materialize(model.predict(sales.where(F.col("month") >= HELD_OUT_SINCE)))
+    scored = materialize(model.predict(held_out))
 
     compared = with_baseline(scored, sales, HELD_OUT_SINCE)
     errors = median_relative_errors(compared, "resale_price", ["predicted_price", "baseline_price"])
     log.info("median relative errors: %s", errors)
-    flat = ["block", "street_name", "flat_model", "floor_area_sqm", "storey_mid", "lease_months"]
-    return scored.select(*MONTH_GRAIN, *flat, "resale_price", "predicted_price")
+    return scored.select(*shown, "predicted_price")
 
 
 def forecast_quarterly_median(spark: SparkSession, data_dir: str) -> DataFrame:

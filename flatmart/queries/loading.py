@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import day_key
 from flatmart.geocoding.responses import ResponseGeocoder
-from flatmart.plans import load, refresh
-from flatmart.queries.inputs import warehouse_with_transactions
-from flatmart.queries.settings import RUN_TIME, SECOND_RUN_TIME
+from flatmart.operators.joins import join_lookup
+from flatmart.plans import load, refresh, restore
+from flatmart.plans.runs import Outcome, Run
+from flatmart.queries.inputs import built_warehouse, warehouse_with_transactions
+from flatmart.queries.settings import RESTORE_TIME, RUN_TIME, SECOND_RUN_TIME
 from flatmart.sources.datasets import Dataset
+from flatmart.sources.downloads import Download
 from flatmart.sources.landing import LANDING_KEY
 from flatmart.sources.warehouse import Warehouse
 
@@ -20,7 +23,8 @@ def load_transactions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw table by the records of the downloaded files, and return it."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_transactions(data)
-    load.load_transactions(data.download_lines, warehouse, RUN_TIME, backfill=True)
+    lines = data.download_lines
+    load.load_transactions(lines, warehouse, RUN_TIME, backfill=True, allow_empty=lines.isEmpty())
     return warehouse.raw.read()
 
 
@@ -51,10 +55,13 @@ def load_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_raw_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the transactions as dated CSV folders, and rebuild the raw table from those alone."""
+    """Land the transactions as dated CSV folders, and rebuild the raw table from those alone.
+
+    The restore checks that each row's day, which is returned as its key, is that of its folder.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.landing.write_by_load_day(Dataset(spark, data_dir).transactions)
-    load.restore_raw(warehouse)
+    restore.restore_raw(warehouse)
     restored = warehouse.raw.read_with_partition()
     return restored.withColumn(LANDING_KEY, day_key(F.col("ingest_date"))).drop("ingest_date")
 
@@ -63,14 +70,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, geocode, build and test from the downloaded files, and return the monthly mart."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     refresh.full_refresh(data.download_lines, ResponseGeocoder(data.responses), warehouse, RUN_TIME)
-    return warehouse.mart_by_month.read()
+    return warehouse.mart_by_month.prepare().read()
 
 
 def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a full refresh after geocoding, resume it the next day, and count what it stored."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     inputs = (data.download_lines, ResponseGeocoder(data.responses), warehouse)
-    refresh.full_refresh(*inputs, now=RUN_TIME, stop_after="geocode")
+    refresh.full_refresh(*inputs, now=RUN_TIME, stop_after="geocode", allow_empty=True)
     refresh.full_refresh(*inputs, now=RUN_TIME + timedelta(days=1))
 
     tables = {"raw": warehouse.raw, "lookup": warehouse.lookup, **warehouse.marts}
@@ -85,3 +92,45 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, rows in datasets.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a filled warehouse four times, and report what each run found and left behind.
+
+    The runs are strict on all files, lenient on the refused ones, strict on the others, and lenient
+    on all.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, lines = built_warehouse(data, data.lookup), data.download_lines
+    refused = Download(lines).files.where("NOT accepted")
+    bad, good = (join_lookup(lines, refused, ["file_id"], how) for how in ("semi", "anti"))
+    names = {Outcome.REFUSED: "refused", Outcome.UNREADABLE_MONTHS: "stopped"}
+
+    def report(run_no: int, files: DataFrame, strict: bool) -> DataFrame:
+        geocoder = ResponseGeocoder(data.responses)
+        outcome = refresh.full_refresh(files, geocoder, warehouse, RUN_TIME, strict=strict)
+        mart = warehouse.mart_by_month.read()
+        counts = dict.fromkeys(["refused_files", "unreadable_months"]) | {
+            **Run.last(warehouse, refresh.JOB).findings(),
+            "raw_rows": warehouse.raw.read().count(),
+            "lookup_rows": warehouse.lookup.read().count(),
+            "mart_total": mart.agg(F.sum("transaction_count")).first()[0] or 0,
+        }
+        return spark.range(1).select(
+            F.lit(run_no).alias("run_no"),
+            F.lit(names.get(outcome, "built")).alias("outcome"),
+            *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
+        )
+
+    runs = [(1, lines, True), (2, bad, False), (3, good, True), (4, lines, False)]
+    return reduce(DataFrame.unionByName, [report(*run) for run in runs])
+
+
+def rollback_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a built warehouse back to an earlier time, and return its monthly mart."""
+    data = Dataset(spark, data_dir)
+    runs = data.lookup_runs
+    newest = runs.where(F.col("geocoded_at") == runs.select(F.max("geocoded_at")).scalar())
+    warehouse = built_warehouse(data, newest)
+    restore.roll_back(warehouse, RESTORE_TIME, runs)
+    return warehouse.mart_by_month.read()

@@ -1,10 +1,14 @@
 """The staging views, the marts and the analysis table."""
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatmart.models import features, marts, staging
-from flatmart.plans import build
-from flatmart.queries.inputs import prices, stored
+from flatmart.plans import build, publish
+from flatmart.queries.inputs import built_warehouse, prices, stored
 from flatmart.queries.settings import AS_OF
 from flatmart.sources.datasets import Dataset
 from flatmart.sources.warehouse import Warehouse
@@ -38,7 +42,7 @@ def approx_mart_medians(
 ) -> DataFrame:
     """The monthly mart with sketched medians, in a single shuffle."""
     locations = stage_locations(spark, data_dir)
-    return marts.by_month_approximate(prices(spark, data_dir), locations, accuracy)
+    return marts.by_month(prices(spark, data_dir), locations, accuracy)
 
 
 def mart_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +68,38 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     models = build.build_models(data.transactions, data.lookup, Warehouse.scratch(spark), AS_OF)
     return build.control_totals(models)
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish marts with sketched medians, load more rows, and read all models from a new session.
+
+    Returns the marts' rows, and for each view one row with its size as `transaction_count`.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = built_warehouse(data, data.lookup, marts.DEFAULT_MEDIAN_ACCURACY)
+    # A scratch warehouse must not take over the names of a real one.
+    publish.publish(warehouse, prefix=f"scratch_{uuid.uuid4().hex}_")
+    warehouse.raw.append(data.batch)
+
+    reader = spark.newSession()
+
+    def read(model: str, name: str) -> DataFrame:
+        rows = reader.table(name).withColumnsRenamed({"month": "period", "quarter": "period"})
+        if model not in warehouse.marts:
+            rows = rows.selectExpr("count(*) AS transaction_count")
+        return rows.withColumn("model", F.lit(model))
+
+    models = [read(*model) for model in publish.attach(reader, warehouse.root.path).items()]
+    listing = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), models).select(
+        "model",
+        "period",
+        *marts.SERIES,
+        "transaction_count",
+        "avg_resale_price",
+        "median_resale_price",
+        "avg_floor_area_sqm",
+        "affordability_index",
+        "prev_quarter_median",
+        "qoq_change_pct",
+    )
+    return stored(warehouse.table("listing", listing.schema), listing)

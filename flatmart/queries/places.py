@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatmart.analytics import proximity
+from flatmart.analytics import openings, proximity
 from flatmart.queries.geocoding import street_points
 from flatmart.queries.models import sale_features
 from flatmart.queries.settings import HOTSPOTS_SINCE
@@ -27,6 +27,12 @@ def station_distance_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.station_premium(sales, streets, Dataset(spark, data_dir).amenities)
 
 
+def station_opening_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices near each station before and after it opened, against the rest of the town."""
+    sales, streets = sale_features(spark, data_dir), street_points(spark, data_dir)
+    return openings.opening_effects(sales, streets, Dataset(spark, data_dir).amenities)
+
+
 def price_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected neighbourhoods of expensive streets, across town borders."""
     sales, streets = sale_features(spark, data_dir), street_points(spark, data_dir)

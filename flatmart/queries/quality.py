@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.models import marts
-from flatmart.models.staging import faulty_rows
+from flatmart.models.staging import clean_rows, faulty_rows, prices_of
+from flatmart.operators.reuse import materialize
 from flatmart.plans import build
 from flatmart.quality import audits, outliers, suite
 from flatmart.queries.geocoding import street_points
@@ -52,9 +53,11 @@ def check_flat_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row followed through staging and the marts, quarter by quarter."""
-    raw, staged = Dataset(spark, data_dir).transactions, prices(spark, data_dir)
-    monthly = marts.by_month(staged, stage_locations(spark, data_dir))
-    return audits.reconcile(raw, staged, marts.price_trends(staged), monthly)
+    rows = materialize(clean_rows(Dataset(spark, data_dir).transactions).drop("record_hash"))
+    staged, accuracy = prices_of(rows), marts.DEFAULT_MEDIAN_ACCURACY
+    # The marts' counts do not depend on how their medians are found, so the cheaper way serves.
+    monthly = marts.by_month(staged, stage_locations(spark, data_dir), accuracy)
+    return audits.reconcile(rows, staged, marts.price_trends(staged, accuracy), monthly)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

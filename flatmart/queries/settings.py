@@ -6,6 +6,7 @@ from flatmart.analytics.dashboard import Filters
 
 RUN_TIME = datetime(2026, 3, 5, 2, tzinfo=UTC)
 SECOND_RUN_TIME = datetime(2026, 3, 5, 14, tzinfo=UTC)
+RESTORE_TIME = datetime(2025, 11, 4, tzinfo=UTC)
 AS_OF = date(2026, 1, 15)
 RESTATED_SINCE = date(2025, 11, 1)
 

@@ -1,6 +1,13 @@
-WITH counts AS (SELECT town, month, count(*) AS sales FROM {{stage_prices}} GROUP BY ALL),
+WITH staged AS MATERIALIZED {{stage_prices}},
+counts AS (SELECT town, month, count(*) AS sales FROM staged GROUP BY ALL),
+real_months AS (
+    SELECT month FROM staged GROUP BY month
+    QUALIFY month <= max(ingested_at AT TIME ZONE 'UTC')
+         OR count(*) > greatest(0.01 * max(count(*)) OVER (), 1)),
 calendar AS (
-    SELECT town, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    SELECT town,
+           unnest(generate_series(min(month), (SELECT max(month) FROM real_months),
+                                  INTERVAL 1 MONTH))::DATE AS month
     FROM counts
     GROUP BY town)
 SELECT c.town, c.month, coalesce(sales, 0) AS row_count,

@@ -1,4 +1,4 @@
-WITH searched AS (SELECT street_name FROM street_locations),
+WITH searched AS (SELECT DISTINCT street_name FROM resale_raw WHERE street_name IS NOT NULL),
 stored AS (FROM street_locations s WHERE geocode_status = 'OK' AND {{is_valid_point s}}),
 fresh AS (FROM {{resolved_streets}} s WHERE geocode_status = 'OK' AND {{is_valid_point s}})
 SELECT street_name,

@@ -38,7 +38,7 @@ def stream_mart_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     job = partial(aggregates.keep_monthly_mart, lookup=lambda: data.lookup, warehouse=warehouse)
     replay(data.transactions, job, "ingested_at")
-    return warehouse.mart_by_month.prepare().read()
+    return aggregates.monthly_mart(warehouse).prepare().read()
 
 
 def stream_record_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ ENRICHED = declare(RAW, POINT)
 LOOKUP = declare(
     street_name=TEXT, latitude=REAL, longitude=REAL, geocode_status=TEXT, geocoded_at=TIME
 )
+LOOKUP_HISTORY = declare(
+    declare(street_name=TEXT, version_no=INT),
+    POINT,
+    geocode_status=TEXT,
+    valid_from=TIME,
+    valid_to=TIME,
+)
 BAD_LINES = declare(file_name=TEXT, line_no=LONG, line_text=TEXT, fault=TEXT, ingested_at=TIME)
 REFUSED_FILES = declare(file_name=TEXT, missing_columns=TEXT, ingested_at=TIME)
 
@@ -83,6 +90,13 @@ STAGED = declare(
     resale_price=REAL,
     ingested_at=TIME,
 )
+MART_INPUT = declare(
+    month=DATE, town=TEXT, flat_type=TEXT, street_name=TEXT, floor_area_sqm=REAL, resale_price=REAL
+)
+CLEANED_ROWS = declare(
+    MART_INPUT, has_month=FLAG, has_price=FLAG, record_hash=LONG, ingested_at=TIME
+)
+FAILING_SALES = declare(MART_INPUT, ingested_at=TIME, failed_tests=TEXT)
 FAULTY_ROWS = declare(RAW, faults=TEXT, dropped=FLAG)
 
 # Marts

@@ -38,6 +38,11 @@ class Dataset:
         """The raw street lookup of an earlier geocoding run."""
         return self._read("street_locations", schemas.LOOKUP)
 
+    @property
+    def lookup_runs(self) -> DataFrame:
+        """The whole street lookup, as each geocoding run wrote it."""
+        return self._read("lookup_runs", schemas.LOOKUP)
+
     @property
     def responses(self) -> DataFrame:
         """Landed answers of the street search, one per attempt."""

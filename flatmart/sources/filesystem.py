@@ -28,9 +28,14 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def uri(self) -> str:
+    def absolute(self) -> str:
         """The absolute path with its scheme."""
         system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def uri(self) -> str:
+        """The same with special characters escaped."""
+        system, path = self._resolve()
         return system.makeQualified(path).toUri().toString()
 
     def exists(self) -> bool:

@@ -1,15 +1,17 @@
 """Landed CSV: one folder per day, from which every value can be read back unchanged."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatmart.functions.calendar import day_key, utc_day
 from flatmart.operators.sizes import fill_cores
-from flatmart.schemas import TEXT, conform, declare
+from flatmart.schemas import conform
 from flatmart.sources.filesystem import Location
 
 LANDING_KEY = "landing_key"
@@ -61,7 +63,7 @@ class LandingArea:
 
     def read_all(self) -> DataFrame:
         """The rows of all days, with the `landing_key` of their folder."""
-        return read_landed(self.location, declare(self.schema, **{LANDING_KEY: TEXT}))
+        return read_keyed(self.location.spark, [self.location], self.schema)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -72,7 +74,18 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 def read_landed(folder: Location, schema: StructType) -> DataFrame:
     """Read landed CSV. A header that differs from `schema`, or a damaged record, fails the job."""
-    reader = folder.spark.read.schema(schema).options(
+    return _reader(folder.spark, schema).csv(folder.path)
+
+
+def read_keyed(spark: SparkSession, folders: Sequence[Location], schema: StructType) -> DataFrame:
+    """The landed rows in and below `folders`, with the `landing_key` of the one that holds them."""
+    key = F.regexp_extract("_metadata.file_path", rf"/{LANDING_KEY}=(\d+)/[^/]*$", 1)
+    reader = _reader(spark, schema).option("recursiveFileLookup", True)
+    return reader.csv([folder.path for folder in folders]).withColumn(LANDING_KEY, key)
+
+
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).options(
         **_DIALECT,
         multiLine=True,
         enforceSchema=False,
@@ -80,4 +93,3 @@ def read_landed(folder: Location, schema: StructType) -> DataFrame:
         # Spark reads a field equal to `nullValue` as null, by default also quoted empty text.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv(folder.path)

@@ -1,5 +1,6 @@
 """Parquet tables with a declared schema, and ways of writing them that are safe to repeat."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from flatmart.functions.calendar import utc_day
+from flatmart.functions.calendar import utc_day, utc_now
 from flatmart.operators.joins import join_null_safe
 from flatmart.operators.reuse import materialize
 from flatmart.schemas import DATE, conform, declare
@@ -27,6 +28,8 @@ BY_INGEST_DATE = Partitioning("ingest_date", DATE, lambda: utc_day("ingested_at"
 
 # Spark's names for overwriting a whole table, and only the partitions that get new rows.
 _WHOLE_TABLE, _OWN_PARTITIONS = "static", "dynamic"
+# Spark's name for the partition of null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnfinishedRewrite(RuntimeError):
@@ -65,15 +68,13 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions into which `rows` would go."""
-        by = self.partitioning
-        if not by:
+        if not self.partitioning:
             return self.read()
-        # One value per folder, which is less than Spark holds anyway to list the table.
-        values = [row[0] for row in rows.select(by.derive()).distinct().collect()]
-        wanted = F.col(by.column).isin(values)
-        if None in values:
-            wanted |= F.col(by.column).isNull()
-        return self.read_with_partition().where(wanted).select(*self.schema.names)
+        return self._read_partitions(self._partitions_of(rows))
+
+    def version(self) -> str:
+        """A text that changes whenever the table's files do."""
+        return hashlib.sha256(" ".join(sorted(self._file_names())).encode()).hexdigest()[:32]
 
     def prepare(self) -> "Table":
         """Make the table ready for an update: finish a stopped rewrite, or create it empty."""
@@ -96,7 +97,14 @@ class Table:
         rows = conform(rows, self.schema)
         self.prepare()._write(rows, "append", regroup)
 
-    def append_once(self, rows: DataFrame, attempted: Location) -> None:
+    def append_and_read(self, rows: DataFrame) -> DataFrame:
+        """Append, and read back just the files that this has added."""
+        before = self.prepare()._file_names()
+        self.append(rows)
+        is_new = F.col("_metadata.file_name").isin(sorted(self._file_names() - before))
+        return self.read_with_partition().where(is_new).select(*self.schema.names)
+
+    def append_once(self, rows: DataFrame, attempted: Location, regroup: bool = False) -> None:
         """Append so that repeating the call, also after a half-committed write, doubles nothing.
 
         The marker `attempted` is set before the write. If it is there already, only the rows that
@@ -107,7 +115,7 @@ class Table:
         if attempted.exists():
             rows = rows.exceptAll(self.prepare().read_partitions_of(rows))
         attempted.touch()
-        self.append(rows)
+        self.append(rows, regroup)
 
     def rewrite(self, rows: DataFrame, regroup: bool = False) -> None:
         """Replace all rows so that a stop at any point loses nothing; they may come from the table.
@@ -121,6 +129,11 @@ class Table:
             return
         self._write_through_copy(rows, regroup, _WHOLE_TABLE)
 
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """As `rewrite`, but only for the partitions that occur in `rows`."""
+        rows = conform(rows, self.schema)
+        self.prepare()._write_through_copy(rows, regroup=True, scope=_OWN_PARTITIONS)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows whose keys occur in `changes`, null equal to null, and add the rest.
 
@@ -133,8 +146,23 @@ class Table:
             return
         changes = materialize(changes)
         kept = join_null_safe(self.read_partitions_of(changes), changes.select(*keys), keys, "anti")
-        merged = kept.unionByName(changes).hint("rebalance")
-        self._write_through_copy(merged, regroup=True, scope=_OWN_PARTITIONS)
+        self.rewrite_partitions(kept.unionByName(changes).hint("rebalance"))
+
+    def _partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """One value per folder, which is less than Spark holds anyway to list the table."""
+        values = rows.select(self.partitioning.derive()).distinct()
+        return [row[0] for row in values.select(values[0].cast("string")).collect()]
+
+    def _read_partitions(self, values: Sequence[str | None]) -> DataFrame:
+        by = self.partitioning
+        listed = [f"CAST('{value}' AS {by.data_type.simpleString()})" for value in values if value]
+        wanted = F.expr(f"{by.column} IN ({', '.join(listed) or 'NULL'})")
+        if None in values:
+            wanted |= F.col(by.column).isNull()
+        return self.read_with_partition().where(wanted).select(*self.schema.names)
+
+    def _file_names(self) -> set[str]:
+        return {path.rpartition("/")[2] for path in self.read().inputFiles()}
 
     @property
     def _copies(self) -> Location:
@@ -152,17 +180,24 @@ class Table:
     def _table_in(self, copy: Location) -> "Table":
         return Table(copy / "rows", self.schema, self.partitioning)
 
-    def _write_through_copy(self, rows: DataFrame, regroup: bool, scope: str) -> None:
+    def _write_through_copy(
+        self, rows: DataFrame, regroup: bool, scope: str, also_replacing: Sequence[str] = ()
+    ) -> None:
         copy = self._copies.new_folder("copy")
         self._table_in(copy)._write(rows, "errorifexists", regroup)
+        for folder in also_replacing:
+            (self._table_in(copy).location / folder).make_folder()
         (copy / f"complete.{scope}").touch()
         self._replace_from(copy, scope)
         copy.remove()
 
     def _replace_from(self, copy: Location, scope: str) -> None:
-        self._write(self._table_in(copy).read(), "overwrite", regroup=False, scope=scope)
+        self._take_over(copy, scope)
         (copy / f"complete.{scope}").move_to(copy / "applied")
 
+    def _take_over(self, copy: Location, scope: str) -> None:
+        self._write(self._table_in(copy).read(), "overwrite", regroup=False, scope=scope)
+
     def _write(self, rows: DataFrame, mode: str, regroup: bool, scope: str = _WHOLE_TABLE) -> None:
         by = self.partitioning
         if by:
@@ -170,3 +205,34 @@ class Table:
             rows = rows.hint("rebalance", by.column) if regroup else rows
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
         writer.parquet(self.location.path, partitionBy=by.column if by else None)
+
+
+class SourceTable(Table):
+    """A partitioned table too large to write twice, and whose rows cannot be computed again.
+
+    A rewrite moves its finished folders into place. The folders that it replaces are not deleted
+    but kept in `<table>.replaced`, for the storage's own retention rule to expire.
+    """
+
+    def revise_partitions_of(
+        self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the partitions into which `rows` would go as what `revise` makes of them."""
+        if values := self.prepare()._partitions_of(rows):
+            revised = conform(revise(self._read_partitions(values)), self.schema)
+            folders = [f"{self.partitioning.column}={value or _NULL_FOLDER}" for value in values]
+            self._write_through_copy(revised, True, _OWN_PARTITIONS, also_replacing=folders)
+
+    def _take_over(self, copy: Location, scope: str) -> None:
+        """First move all old folders out, then the new ones in. Either half can be resumed."""
+        finished, cleared = self._table_in(copy).location, copy / "cleared"
+        if not cleared.exists():
+            old = set(self.location.names())
+            replaced = Location(self.location.spark, f"{self.location.path}.replaced")
+            kept = (replaced / f"{utc_now():%Y%m%dT%H%M%S.%f}").make_folder()
+            for name in old if scope == _WHOLE_TABLE else old & set(finished.names()):
+                (self.location / name).move_to(kept / name)
+            cleared.touch()
+        for name in finished.names():
+            if (finished / name).has_entries():
+                (finished / name).move_to(self.location / name)

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from flatmart import schemas
 from flatmart.sources.filesystem import Location, scratch_folder
+from flatmart.sources.journal import LoadJournal
 from flatmart.sources.landing import LandingArea
-from flatmart.sources.tables import BY_INGEST_DATE, Partitioning, Table
+from flatmart.sources.tables import BY_INGEST_DATE, Partitioning, SourceTable, Table
 
 BY_MONTH = Partitioning("month", schemas.DATE, lambda: F.col("month"))
 BY_YEAR = Partitioning("sale_year", schemas.INT, lambda: F.year("month"))
@@ -22,14 +23,17 @@ class Warehouse:
 
         self.landing = LandingArea(self.root / "landing/transactions", schemas.RAW)
         self.enriched = LandingArea(self.root / "landing/enriched", schemas.ENRICHED)
+        self.journal = LoadJournal(self.root / "landing", self.landing)
 
-        self.raw = self.table("raw/transactions", schemas.RAW, BY_INGEST_DATE)
+        self.raw = SourceTable(self.root / "raw/transactions", schemas.RAW, BY_INGEST_DATE)
         self.lookup = self.table("raw/street_lookup", schemas.LOOKUP)
+        self.lookup_history = self.table("raw/street_lookup_history", schemas.LOOKUP_HISTORY)
 
         self.refused_files = self.table("quarantine/files", schemas.REFUSED_FILES, BY_INGEST_DATE)
         self.bad_lines = self.table("quarantine/lines", schemas.BAD_LINES, BY_INGEST_DATE)
         self.faulty_rows = self.table("quarantine/rows", schemas.FAULTY_ROWS)
 
+        self.cleaned_rows = self.table("staging/cleaned_rows", schemas.CLEANED_ROWS, BY_MONTH)
         self.staged_by_month = self.table("staging/prices_by_month", schemas.STAGED, BY_MONTH)
 
         self.mart_by_month = self.table("marts/by_month", schemas.MART_BY_MONTH, BY_YEAR)
@@ -38,6 +42,7 @@ class Warehouse:
         self.affordability_history = self.table(
             "marts/affordability_history", schemas.AFFORDABILITY_HISTORY
         )
+        self.failing_sales = self.table("quality/failing_sales", schemas.FAILING_SALES)
         self.test_report = self.table("quality/test_report", schemas.TEST_REPORT)
 
     @classmethod

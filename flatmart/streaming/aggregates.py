@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatmart.analytics.trends import record_prices
-from flatmart.functions.calendar import date_literal, utc_day
+from flatmart.functions.calendar import utc_day
 from flatmart.models import marts
 from flatmart.models.features import sale_features
 from flatmart.models.marts import MONTH_GRAIN
@@ -13,32 +13,41 @@ from flatmart.models.staging import CLEANERS, cleaned, is_dropped, stage_locatio
 from flatmart.operators.joins import keep_keys
 from flatmart.operators.reuse import materialize
 from flatmart.quality.suite import ACCEPTED_FLAT_TYPES, SUITE, is_outside
-from flatmart.schemas import DATE, LONG, REAL, TEXT, TIME, declare
+from flatmart.schemas import DATE, LONG, MART_BY_MONTH, REAL, TEXT, TIME, declare
 from flatmart.sources.tables import Table
-from flatmart.sources.warehouse import Warehouse
-from flatmart.streaming.runner import ReadLookup, batch_table, each_batch, store_batch
+from flatmart.sources.warehouse import BY_MONTH, BY_YEAR, Warehouse
+from flatmart.streaming.runner import ReadLookup, each_batch
+
+
+def monthly_mart(warehouse: Warehouse) -> Table:
+    """The table that `keep_monthly_mart` keeps.
+
+    It covers the stream's rows alone, and so is not the mart that is built from the raw table.
+    """
+    return warehouse.table("marts/by_month_streamed", MART_BY_MONTH, BY_YEAR)
 
 
 def keep_monthly_mart(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the monthly mart equal to what a rebuild over all arrived rows would give.
+    """Keep a monthly mart equal to what a rebuild over all arrived rows would give.
 
-    An exact median needs every price of its group, so each batch is stored as tallies per price.
-    Only the groups that a batch touches are recomputed from them.
+    An exact median needs every price of its group, so one tally per price is stored, by month. A
+    batch reads and rewrites only its own months, and stamps them, by which a repeat is recognised.
     """
     additive = [F.sum(column).alias(column) for column in ("weight", *marts.MONTHLY_SUMS)]
 
+    def per_price(tallies: DataFrame, batch_id: int) -> DataFrame:
+        summed = tallies.groupBy(*MONTH_GRAIN, "resale_price").agg(*additive)
+        return summed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
     def store(batch: DataFrame, batch_id: int) -> None:
         tallies = marts.monthly_tallies(stage_prices(batch), stage_locations(lookup()))
-        per_price = tallies.groupBy(*MONTH_GRAIN, "resale_price").agg(*additive)
-        history = batch_table(warehouse, "streams/keep_monthly_mart/tallies", per_price.schema)
-        store_batch(history, per_price, batch_id)
-
-        touched = history.read().where(F.col("batch_id") == batch_id)
-        # Batches hold mostly one month, so this bound skips the files of most earlier ones.
-        oldest_month = touched.agg(F.min("month")).first()[0]
-        recent = history.read().where(F.col("month") >= date_literal(oldest_month))
-        affected = keep_keys(recent, touched, MONTH_GRAIN)
-        warehouse.mart_by_month.upsert(marts.by_month_from_tallies(affected), MONTH_GRAIN)
+        fresh = materialize(per_price(tallies, batch_id))
+        state = warehouse.table("streams/keep_monthly_mart/tallies", fresh.schema, BY_MONTH)
+        earlier = state.prepare().read_partitions_of(fresh)
+        if earlier.where(F.col("batch_id") == batch_id).isEmpty():
+            state.rewrite_partitions(per_price(earlier.unionByName(fresh), batch_id))
+        affected = keep_keys(state.read_partitions_of(fresh), fresh, MONTH_GRAIN)
+        monthly_mart(warehouse).upsert(marts.by_month_from_tallies(affected), MONTH_GRAIN)
 
     return each_batch(raw, store, warehouse, "keep_monthly_mart")
 
@@ -70,24 +79,29 @@ def street_queue(warehouse: Warehouse) -> Table:
 def queue_new_streets(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the streets that transactions name and the lookup lacks, with how often and when.
 
-    A street leaves the queue with the first batch after it has been geocoded.
+    A street leaves the queue with the first batch after it has been geocoded. The queue is the only
+    state, so known streets cost none. Its rows carry their last batch, which reveals a repeat.
     """
-    streets = (
-        raw.where("street_name IS NOT NULL")
-        .groupBy("street_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("ingested_at").alias("first_seen"),
-            F.max("ingested_at").alias("last_seen"),
+    visible = street_queue(warehouse)
+    queue = Table(visible.location, declare(visible.schema, batch_id=LONG))
+
+    def store(sightings: DataFrame, batch_id: int) -> None:
+        waiting = queue.prepare().read()
+        if not waiting.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        streets = sightings.unionByName(waiting.drop("batch_id")).groupBy("street_name")
+        counted = streets.agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-    )
+        queue.rewrite(counted.join(lookup(), "street_name", "anti"))
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        queue, changed = street_queue(warehouse).prepare(), materialize(changed)
-        waiting = queue.read().join(changed, "street_name", "anti").unionByName(changed)
-        queue.rewrite(waiting.join(lookup(), "street_name", "anti"))
-
-    return each_batch(streets, store, warehouse, "queue_new_streets")
+    sightings = raw.where("street_name IS NOT NULL").selectExpr(
+        "street_name", "1L AS row_count", "ingested_at AS first_seen", "ingested_at AS last_seen"
+    )
+    return each_batch(sightings, store, warehouse, "queue_new_streets")
 
 
 def daily_quality(warehouse: Warehouse) -> Table:

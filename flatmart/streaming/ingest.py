@@ -1,7 +1,6 @@
 """Streaming jobs that pass rows on: loading files, staging, and holding back repeats."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatmart import schemas
@@ -9,15 +8,16 @@ from flatmart.geocoding.lookup import add_coordinates, street_points
 from flatmart.models.staging import cleaned, faulty_rows, is_dropped, stage_prices
 from flatmart.operators.copies import one_sided
 from flatmart.operators.joins import prefilter
+from flatmart.operators.reuse import materialize
 from flatmart.operators.tasks import run_together
-from flatmart.plans.load import report_refusals
+from flatmart.plans.load import check_download
 from flatmart.schemas import SOURCE_COLUMNS, declare
 from flatmart.sources.downloads import Download, number_lines
 from flatmart.sources.tables import Partitioning, Table
 from flatmart.sources.warehouse import Warehouse
 from flatmart.streaming.runner import ReadLookup, batch_table, each_batch, job_folder, store_batch
 
-_BY_SALE_YEAR = Partitioning("sale_year", schemas.INT, lambda: F.year(cleaned("month")))
+_BY_SALE_MONTH = Partitioning("sale_month", schemas.DATE, lambda: cleaned("month"))
 
 
 def raw_with_file_ids(warehouse: Warehouse) -> Table:
@@ -30,20 +30,24 @@ def load_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each arriving file to the raw table once, stamped with the time it arrived.
 
     `lines` is either `runner.watch_text` or a stream of download lines in which files come whole.
-    Refused files and bad lines go to quarantine and do not stop the stream.
+    Refused files and bad lines go to quarantine and do not stop the stream. The records are landed
+    too, so that the raw table can be restored.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         download = Download(batch if "line_no" in batch.columns else number_lines(batch))
-        report_refusals(download)
+        check_download(download)
 
         def append(table: Table, rows: DataFrame, name: str) -> None:
             attempted = job_folder(warehouse, "load_files") / f"attempted/{batch_id}-{name}"
             table.append_once(rows.withColumnRenamed("arrived_at", "ingested_at"), attempted)
 
+        records = materialize(download.records())
+        landed = records.drop("file_id").withColumnRenamed("arrived_at", "ingested_at")
         run_together(
             batch.sparkSession,
-            lambda: append(raw_with_file_ids(warehouse), download.records(), "records"),
+            lambda: append(raw_with_file_ids(warehouse), records, "records"),
+            lambda: warehouse.journal.add(landed, f"stream-{batch_id}"),
             lambda: append(warehouse.bad_lines, download.bad_lines(), "lines"),
             lambda: append(warehouse.refused_files, download.refused_files(), "files"),
         )
@@ -78,7 +82,7 @@ def stage_and_locate(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse) -
 
 def distinct_records(warehouse: Warehouse) -> Table:
     """The table that `pass_records_once` appends to."""
-    return warehouse.table("raw/distinct_records", schemas.RECORDS, _BY_SALE_YEAR)
+    return warehouse.table("raw/distinct_records", schemas.RECORDS, _BY_SALE_MONTH)
 
 
 def pass_records_once(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -91,6 +95,7 @@ def pass_records_once(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         stored = prefilter(table.prepare().read_partitions_of(batch), batch, SOURCE_COLUMNS)
-        table.append(one_sided(batch, stored, SOURCE_COLUMNS).where("is_left").drop("is_left"))
+        unseen = one_sided(batch, stored, SOURCE_COLUMNS).where("is_left").drop("is_left")
+        table.append(unseen, regroup=True)
 
     return each_batch(raw, store, warehouse, "pass_records_once")

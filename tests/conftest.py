@@ -1,12 +1,11 @@
 """The Spark session and the folders of input tables that the tests share."""
 
-import os
-
 import pytest
 
 from flatmart.session import build_session
 from flatmart.sources.warehouse import Warehouse
 from tests import odd_tables
+from tests.support import sample_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,12 +46,12 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,7 @@ SCHEMAS = {
     "geocode_responses": schemas.SEARCH_RESPONSES,
     "gazetteer": schemas.GAZETTEER,
     "amenities": schemas.AMENITIES,
+    "lookup_runs": schemas.LOOKUP,
 }
 
 # Towns on the equator, across the date line and at a pole.
@@ -219,6 +220,12 @@ def generate(seed: int = 7) -> dict[str, list]:
             (number, make.choice(kinds), make.choice(["Halt", None]), *site, make.choice(openings))
             for number, site in enumerate(make.choices(sites, k=60))
         ],
+        "lookup_runs": [
+            (name, *(usual if make.chance(0.8) else make.point(town)), make.choice(statuses), time)
+            for name, town, usual in [(*street, make.point(street[1])) for street in searched]
+            for time in [midnight - timedelta(days=day) for day in (200, 100, 60, 30, 0)]
+            if make.chance(0.85)
+        ],
     }
 
 

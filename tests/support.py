@@ -1,12 +1,14 @@
 """Building small inputs, running SQL over a folder of tables, and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +34,13 @@ _ORDINARY_SALE = {
 }
 
 
+def sample_tables(size: str) -> str:
+    """The folder with the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 def sale(**changes) -> dict:
     """A raw row that is ordinary apart from `changes`."""
     return _ORDINARY_SALE | changes

@@ -4,7 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from flatmart import cli, schemas
-from tests.support import HEADER, arrow_table, assert_same_rows, csv_line, files_below
+from tests.support import (
+    HEADER,
+    arrow_table,
+    assert_same_rows,
+    csv_line,
+    files_below,
+    frame,
+    sale,
+    street,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -56,7 +66,7 @@ def test_jobs_one_by_one(run, warehouse, at, downloads, gazetteer, capsys):
     for town, is_shown in {"ALDERBY": True, "BRACKEN": False}.items():
         assert run("dashboard", "price-trend", at, "--town", town, "--end=2024-01-01") == 0
         assert ("400000" in capsys.readouterr().out) == is_shown
-    assert run("restore", at) == 0 and warehouse.raw.read().count() == 2
+    assert run("restore", at) == 0 and warehouse.raw.read().count() == 1
 
 
 def test_failed_data_tests_set_the_exit_status(run, warehouse, at, downloads, gazetteer):
@@ -67,6 +77,75 @@ def test_failed_data_tests_set_the_exit_status(run, warehouse, at, downloads, ga
     assert run("test", at) == 1
 
 
+@pytest.fixture
+def error_pages(tmp_path):
+    """The option that names a folder of 25 made-up error pages."""
+    (tmp_path / "errors").mkdir()
+    for number in range(25):
+        (tmp_path / f"errors/{number}.csv").write_text("<html>\n502 Bad Gateway")
+    return f"--downloads={tmp_path / 'errors'}"
+
+
+def test_every_refused_file_is_reported(run, at, error_pages, capsys, caplog):
+    assert run("load", at, error_pages, "--strict") == 1
+    assert caplog.text.count(" lacks ") == 25 and "refused files: 25" in caplog.text
+    assert run("load", at, error_pages, "--dry-run") == 0
+    assert capsys.readouterr().out.count("False") == 25
+
+
+def test_bad_downloads_fail_and_leave_the_warehouse_alone(
+    run, warehouse, at, downloads, gazetteer, error_pages, caplog
+):
+    def stored(*folders: str) -> list[dict]:
+        return [files_below((warehouse.root / folder).path) for folder in folders]
+
+    assert run("refresh", at, downloads("good", csv_line()), gazetteer) == 0
+    before = stored("marts", "landing", "raw", "quarantine")
+    slashed = downloads("slashed", csv_line(block="1"), csv_line(month="2024/01"))
+    assert run("refresh", at, error_pages, gazetteer) == 1
+    assert run("load", at, downloads("header_only"), "--backfill") == 1
+    assert run("update", at, error_pages, gazetteer, "--strict") == 1
+    assert stored("marts", "landing", "raw", "quarantine") == before
+
+    assert run("update", at, slashed, gazetteer, "--strict") == 1
+    assert stored("marts", "landing", "raw") == before[:3]
+    assert run("refresh", at, slashed, gazetteer, "--strict") == 1
+    assert stored("marts") == before[:1] and caplog.messages.count("unreadable months: 1") == 2
+
+
+def test_restore_gives_back_what_any_sequence_of_jobs_has_stored(
+    spark, run, warehouse, at, downloads, gazetteer, tmp_path
+):
+    def files(name: str, blocks: str) -> str:
+        return downloads(name, *(csv_line(block=block) for block in blocks))
+
+    runs = tmp_path / "runs.parquet"
+    pq.write_table(arrow_table([street("MILL RD")], schemas.LOOKUP), runs)
+    jobs = [
+        (1, ["refresh", files("first", "x"), gazetteer], "x"),
+        (2, ["refresh", files("second", "aab"), gazetteer], "aab"),
+        (3, ["update", files("third", "abc"), gazetteer], "aabc"),
+        (4, ["load", files("morning", "d")], "aabcd"),
+        (4, ["load", files("evening", "ae")], "aaabcde"),
+        (5, ["rollback", "--to=2024-03-03T02:00", f"--lookup-runs={runs}"], "aabc"),
+        (6, ["stream", "load", files("inbox", "f").replace("--downloads", "--inbox")], "aabcf"),
+    ]
+    for day, command, blocks in jobs:
+        assert run(*command, at, day=day) == 0
+        stored = tuples(warehouse.raw.read())
+        warehouse.raw.replace(frame(spark, []))
+        assert run("restore", at) == 0
+        assert tuples(warehouse.raw.read()) == stored
+        assert "".join(sorted(row[3] for row in stored)) == blocks
+
+
+def test_restore_refuses_to_lose_rows_that_were_never_landed(spark, run, warehouse, at, downloads):
+    assert run("load", at, downloads("in", csv_line())) == 0
+    warehouse.raw.append(frame(spark, [sale(town="UNLANDED")]))
+    assert run("restore", at) == 1 and warehouse.raw.read().count() == 2
+    assert run("restore", at, "--force") == 0 and warehouse.raw.read().count() == 1
+
+
 def test_stream_catches_up_and_ends(run, warehouse, at, downloads, tmp_path):
     downloads("inbox", csv_line())
     for _ in range(2):

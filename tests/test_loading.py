@@ -49,6 +49,12 @@ def test_byte_order_mark_is_ignored_only_before_the_header(spark):
     assert files.records().first().month == f"{mark}2024-01"
 
 
+def test_narrow_and_very_wide_files_are_read_together(spark):
+    wide = ["extra," * 200 + HEADER, "x," * 200 + csv_line(town="WIDE")]
+    files = Download(frame(spark, download([HEADER, csv_line()], wide), DOWNLOAD_LINES))
+    assert_same_rows(files.records().select("town"), [("ALDERBY",), ("WIDE",)])
+
+
 def test_each_bad_line_is_given_its_fault(spark):
     faults = {
         'a,"b': "broken_quoting",
@@ -102,8 +108,9 @@ def test_backfill_replaces_the_table_and_can_land_elsewhere(spark, warehouse, li
 
 
 def test_strict_load_stops_before_any_write(warehouse, lines):
-    with pytest.raises(load.FilesRefused, match="block,town"):
+    with pytest.raises(load.DownloadRefused, match="refused files: 1") as refusal:
         load.load_transactions(lines, warehouse, RUN_TIME, strict=True)
+    assert_same_rows(refusal.value.report.drop("arrived_at"), [("2", "block,town")])
     assert not warehouse.root.exists()
 
 

@@ -9,9 +9,10 @@ import pytest
 from flatmart.analytics.dashboard import Filters
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
-from tests.support import assert_matches_sql
+from tests import odd_tables
+from tests.support import assert_matches_sql, sale
 
-# These have no single exact answer in SQL; test_estimates.py and test_learning.py cover them.
+# SQL cannot check these; the tests of estimates, learning and publishing do.
 WITHOUT_SQL = {
     "approx_active_blocks",
     "approx_mart_medians",
@@ -20,6 +21,7 @@ WITHOUT_SQL = {
     "hedonic_price_model",
     "market_segment_clusters",
     "predict_resale_price",
+    "publish_warehouse",
     "same_block_price_index",
 }
 
@@ -34,7 +36,7 @@ def comparisons(request, spark):
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
         for item in request.session.items
-        if "comparisons" in item.fixturenames
+        if item.module is request.module and "comparisons" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(6)
     yield {
@@ -50,7 +52,7 @@ def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"predict_resale_price"}))
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"publish_warehouse"}))
 def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
 
@@ -67,9 +69,10 @@ def test_every_query_is_documented():
     assert [name for name in QUERIES if f"`{name}`" not in guide] == []
 
 
-def test_price_model_refuses_to_learn_from_nothing(spark, empty_data):
+def test_price_model_refuses_to_score_with_nothing_to_learn_from(spark, tmp_path):
+    only_held_out = odd_tables.write(tmp_path, {"resale_raw": [sale(month="2025-06")]})
     with pytest.raises(ValueError, match="no sales before"):
-        QUERIES["predict_resale_price"](spark, empty_data)
+        QUERIES["predict_resale_price"](spark, only_held_out)
 
 
 @pytest.mark.parametrize(

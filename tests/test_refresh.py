@@ -1,5 +1,6 @@
 """Full and incremental refreshes: stopping, resuming and repeating them."""
 
+import re
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -9,8 +10,9 @@ from flatmart.geocoding.gazetteer import GazetteerGeocoder
 from flatmart.models.marts import price_trends
 from flatmart.models.staging import stage_prices
 from flatmart.plans import incremental, refresh, repair
-from flatmart.plans.build import build_models
+from flatmart.plans.build import build_models, build_warehouse, warehouse_models
 from flatmart.plans.runs import Outcome, Run
+from flatmart.quality.suite import run_suite
 from flatmart.sources.filesystem import Location
 from flatmart.sources.warehouse import Warehouse
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     csv_line,
     download,
+    executed_plan,
     files_below,
     frame,
     sale,
@@ -71,7 +74,7 @@ def test_full_refresh_broken_midway_ends_like_an_uninterrupted_one(
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(refresh, "build_models", build_halfway)
+        patch.setattr(refresh.build, "build_marts", build_halfway)
         refresh.full_refresh(lines, geocoder, warehouse, LATE_EVENING)
     assert warehouse.test_report.is_empty()
     landed = files_below((warehouse.root / "landing").path)
@@ -125,6 +128,38 @@ def test_incremental_refresh_survives_a_stop_after_every_step(
     assert contents(warehouse) == contents(rebuilt)
 
 
+def test_uninterrupted_update_equals_a_rebuild_and_tests_all_rows(spark, warehouse, geocoder):
+    stored = [sale(flat_type="LOFT"), sale(month="2020-01", street_name="NEW RD"), sale(month=None)]
+    warehouse.raw.replace(frame(spark, stored))
+    warehouse.lookup.replace(frame(spark, [street("MILL RD")], schemas.LOOKUP))
+    build_warehouse(warehouse)
+    warehouse.raw.append(frame(spark, [sale(month="2019-01")]))
+    new = [sale(month="2024-03", flat_type="LOFT", floor_area_sqm="?"), sale(month="soon")]
+    batch = [row | {"ingested_at": SECOND_LOAD} for row in stored + new]
+    incremental.incremental_refresh(frame(spark, batch), geocoder, warehouse, SECOND_LOAD)
+    updated, report = contents(warehouse), tuples(warehouse.test_report.read())
+
+    assert len(updated["raw"]) == 6
+    assert report == tuples(run_suite(warehouse_models(warehouse)))
+    build_warehouse(warehouse, SECOND_LOAD.date())
+    assert contents(warehouse) == updated
+
+
+def test_update_reads_only_the_months_and_load_days_of_its_batch(spark, warehouse, setting):
+    setting("spark.sql.maxMetadataStringLength", 1_000)
+    recent = sale(month="2024-02", ingested_at=SECOND_LOAD)
+    warehouse.raw.replace(frame(spark, [sale(), recent, sale(block="7", ingested_at=THIRD_LOAD)]))
+    warehouse.lookup.prepare()
+    build_warehouse(warehouse)
+    batch = frame(spark, [recent | {"ingested_at": THIRD_LOAD}])
+
+    repeats = incremental.possible_repeats(batch, warehouse)
+    prices = incremental.prices_in_months_of(stage_prices(batch), warehouse)
+    assert_same_rows(repeats, [recent])
+    assert re.search(r"PartitionFilters: [^]]*ingest_date#\d+ = 2024-03-04", executed_plan(repeats))
+    assert re.search(r"PartitionFilters: [^]]*month#\d+ = 2024-02-01", executed_plan(prices))
+
+
 def test_next_batch_is_applied_after_a_stopped_one_is_finished(spark, warehouse, geocoder):
     first, second = sale(), sale(month="2024-02", street_name="NEW RD", ingested_at=SECOND_LOAD)
     incremental.incremental_refresh(frame(spark, [first]), geocoder, warehouse, LOADED, "select")
@@ -139,10 +174,11 @@ def test_late_sale_also_updates_the_next_quarter_and_only_once(spark, warehouse)
     late = frame(spark, [sale(town=None, resale_price="1")])
     warehouse.mart_price_trends.replace(price_trends(stage_prices(stored)))
 
-    first = incremental.merge_price_trends(late, stored.union(late), warehouse)
+    staged = stage_prices(late), stage_prices(stored.union(late))
+    first = incremental.merge_price_trends(*staged, warehouse)
     expected = [(date(2024, 1, 1), "updated"), (date(2024, 4, 1), "updated")]
     assert_same_rows(first.select("quarter", "action"), expected)
-    assert incremental.merge_price_trends(late, stored.union(late), warehouse).isEmpty()
+    assert incremental.merge_price_trends(*staged, warehouse).isEmpty()
     rebuilt = price_trends(stage_prices(stored.union(late)))
     assert_same_rows(warehouse.mart_price_trends.read(), rebuilt)
 
@@ -171,8 +207,20 @@ def test_records_are_compared_by_exact_text(spark, warehouse):
 
 def test_repair_keeps_twins_of_one_load_and_is_done_after_one_run(spark, warehouse):
     warehouse.raw.replace(frame(spark, [sale()] * 2 + [sale(ingested_at=SECOND_LOAD)] * 3))
+    first_day = files_below((warehouse.raw.location / "ingest_date=2024-02-03").path)
     assert [repair.remove_reloads(warehouse) for _ in range(2)] == [3, 0]
     assert_same_rows(warehouse.raw.read(), [sale()] * 2)
+    assert first_day and first_day.items() <= files_below(warehouse.raw.location.path).items()
+
+
+def test_second_lookup_upsert_leaves_the_lookup_the_same(spark, warehouse, geocoder):
+    stored = [street("MILL RD"), street("FAILED RD", None, None, "ERROR")]
+    warehouse.lookup.replace(frame(spark, stored, schemas.LOOKUP))
+    batch = frame(spark, [sale(), sale(street_name="NEW RD")])
+    found = [street(name, 3.0, 4.0, geocoded_at=SECOND_LOAD) for name in ("FAILED RD", "NEW RD")]
+    for time, changed in {SECOND_LOAD: 2, THIRD_LOAD: 0}.items():
+        assert incremental.upsert_lookup(batch, geocoder, warehouse, time).count() == changed
+        assert_same_rows(warehouse.lookup.read(), [street("MILL RD"), *found])
 
 
 def test_restatement_rewrites_only_its_own_months(spark, warehouse):

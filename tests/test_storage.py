@@ -1,6 +1,7 @@
 """Tables, landed CSV and the shared folder."""
 
 import random
+from contextlib import suppress
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,9 @@ import pytest
 
 from flatmart import schemas
 from flatmart.operators.reuse import materialize
+from flatmart.plans.restore import restore_raw
 from flatmart.schemas import SOURCE_COLUMNS, SchemaMismatch
-from flatmart.sources.filesystem import shared_folder
+from flatmart.sources.filesystem import Location, shared_folder
 from flatmart.sources.tables import Table, UnfinishedRewrite
 from tests.support import LOADED, Stopped, assert_same_rows, files_below, frame, sale, stop
 
@@ -70,6 +72,30 @@ def test_rewrite_stopped_while_the_table_is_empty_is_finished_once(spark, wareho
     assert_same_rows(raw.prepare().read(), [*TWO_DAYS[1:], sale(town="LATER")])
 
 
+@pytest.mark.parametrize("moves", range(7))
+def test_raw_rewrite_moves_its_files_into_place_and_survives_a_stop_at_any_move(
+    spark, warehouse, monkeypatch, moves
+):
+    raw, new_rows = warehouse.raw, [row | {"town": "NEW"} for row in TWO_DAYS]
+    raw.replace(frame(spark, TWO_DAYS))
+    steps = iter([Location.move_to] * moves + [stop])
+    with monkeypatch.context() as patch, suppress(Stopped):
+        patch.setattr(Location, "move_to", lambda *folders: next(steps)(*folders))
+        raw.rewrite(frame(spark, new_rows))
+    written = sorted(path.name for path in Path(warehouse.root.path).rglob("*.parquet"))
+
+    assert_same_rows(raw.prepare().read(), new_rows)
+    assert sorted(path.name for path in Path(warehouse.root.path).rglob("*.parquet")) == written
+    replaced = spark.read.parquet(f"{raw.location.path}.replaced", recursiveFileLookup=True)
+    assert_same_rows(replaced, TWO_DAYS)
+
+
+def test_restore_refuses_a_row_in_the_folder_of_another_day(spark, warehouse):
+    warehouse.landing.write_day(frame(spark, [sale()]), DAY)
+    with pytest.raises(Exception, match="another day"):
+        restore_raw(warehouse)
+
+
 def test_append_once_adds_only_what_an_interrupted_attempt_left_out(spark, warehouse):
     earlier = sale(ingested_at=LOADED + timedelta(seconds=1))
     attempted = warehouse.root / "attempted"

@@ -3,12 +3,14 @@
 import os
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatmart import schemas
+from flatmart.plans.build import build_models
 from flatmart.queries import streams
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
@@ -116,15 +118,32 @@ def test_monthly_mart_is_current_after_every_batch(spark, warehouse, deliver):
     medians = []
     for prices in (["5"], [None], ["1", "2"]):
         deliver(job, *[sale(resale_price=price) for price in prices])
-        medians += [row.median_resale_price for row in warehouse.mart_by_month.read().collect()]
+        mart = aggregates.monthly_mart(warehouse).read()
+        medians += [row.median_resale_price for row in mart.collect()]
     assert medians == [5, 5, 2]
 
 
+def test_stream_leaves_a_built_mart_and_other_months_tallies_alone(spark, warehouse, deliver):
+    lookup = partial(frame, spark, [], schemas.LOOKUP)
+    build_models(frame(spark, [sale()] * 3), lookup(), warehouse)
+    job = partial(aggregates.keep_monthly_mart, lookup=lookup, warehouse=warehouse)
+    deliver(job, sale(resale_price="900000"), sale(month="2020-01"))
+    # Made-up damage, which would stop a batch that read this month's tallies.
+    (newer,) = Path(warehouse.root.path).glob("streams/*/tallies/month=2024-01-01/*.parquet")
+    newer.write_text("not Parquet")
+    deliver(job, sale(month="2020-01"))
+
+    figures = "transaction_count", "median_resale_price"
+    assert_same_rows(warehouse.mart_by_month.read().select(*figures), [(3, 400_000.0)])
+    streamed = aggregates.monthly_mart(warehouse).read().select(*figures)
+    assert_same_rows(streamed, [(1, 900_000.0), (2, 400_000.0)])
+
+
 def test_mistyped_year_does_not_stop_the_monthly_mart(spark, warehouse, deliver):
     lookup = partial(frame, spark, [], schemas.LOOKUP)
     job = partial(aggregates.keep_monthly_mart, lookup=lookup, warehouse=warehouse)
     deliver(job, sale(month="0024-01"))
-    assert warehouse.mart_by_month.read().first().month == date(24, 1, 1)
+    assert aggregates.monthly_mart(warehouse).read().first().month == date(24, 1, 1)
 
 
 def test_geocoded_street_leaves_the_queue(spark, warehouse, deliver):
