@@ -4,6 +4,8 @@ They teach the extractor the parts of a page, and sites that use no semantic tag
 """
 
 import string
+from collections.abc import Callable
+from functools import partial
 from random import Random
 
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from flatmart.llm.pages.dom import LABEL_ATTRIBUTE, ROLES
 
 
-def example_pages(spark: SparkSession, count: int = 700, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """So many labelled pages, as the column `html`."""
 
     @F.arrow_udf("string")
@@ -37,30 +39,34 @@ class _Site:
         self._naming = self._random.choice([0, 0.7, 1, 1])
 
     def page(self) -> str:
-        article = self._article() if self._chance(0.93) else ""
-        sidebar = self._maybe(0.5, "sidebar")
-        middle = [sidebar, self._wrapped(article + self._maybe(0.4, "comments"))]
+        article = self._article() if self._chance(0.95) else ""
+        # Where no element sets the article apart, only names can tell what does not belong to it.
+        is_bare = not article or self._chance(0.12)
+        around = partial(self._maybe, named=is_bare)
+        if not is_bare:
+            article = self._element("content", article, label=1)
+            if "<h1" not in article and self._chance(0.4):
+                article = f"<div><h1>{self._words(2, 12)}</h1>{article}</div>"
+        after = around(0.4, "comments") + around(0.2, "teasers")
+        middle = [around(0.5, "sidebar"), self._wrapped(article + after)]
         self._random.shuffle(middle)
-        top = [self._maybe(0.6, "header"), self._maybe(0.7, "menu"), self._maybe(0.3, "notice")]
-        bottom = [self._maybe(0.25, role) for role in ("advert", "form", "sidebar", "notice")]
-        parts = [*top, self._maybe(0.3, "advert"), self._wrapped("".join(middle)), *bottom]
-        body = self._wrapped("".join(parts) + self._maybe(0.85, "footer"))
-        return f"<html><head></head><body>{body}</body></html>" if self._chance(0.9) else article
+        top = around(0.6, "header") + around(0.7, "menu") + around(0.3, "notice")
+        bottom = "".join(around(0.2, role) for role in ("advert", "form", "sidebar", "notice"))
+        parts = [top, around(0.3, "advert"), self._wrapped("".join(middle)), bottom]
+        body = self._wrapped("".join(parts) + around(0.85, "footer"))
+        return f'<body {LABEL_ATTRIBUTE}="1">{body if self._chance(0.92) else article}</body>'
 
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self._random.choice([0, 0, 1, 2, 3, 5, 8, 16]))]
         body = self._wrapped(self._paragraph() + "".join(blocks))
         if self._chance(0.25):
             body = self._element("content", body, label=1, semantic=False)
-        title = f"<h1>{self._words(1, 12)}</h1>" if self._chance(0.8) else ""
-        if title and self._chance(0.2):
+        tag = self._random.choice(["h1"] * 7 + ["h2", ""])
+        title = f"<{tag}>{self._words(1, 12)}</{tag}>" if tag else ""
+        if tag == "h1" and self._chance(0.2):
             title = self._element("header", title, label=1)
-        tail = self._maybe(0.2, "sidebar") + self._maybe(0.15, "footer")
-        tail += self._maybe(0.2, "comments")
-        if title and self._chance(0.1):
-            outside = title.replace("<h1>", f'<h1 {LABEL_ATTRIBUTE}="1">')
-            return outside + self._element("content", body + tail, label=1)
-        return self._element("content", title + body + tail, label=1)
+        tail = [self._maybe(0.15, role, named=True) for role in ("sidebar", "footer", "comments")]
+        return title + body + "".join(tail)
 
     def _block(self) -> str:
         choices = ["text"] * 9 + ["heading", "heading", "list", "table", "quote", "bare", "inset"]
@@ -73,33 +79,39 @@ class _Site:
                 row = f"<tr>{self._repeat(2, 3, lambda: f'<td>{self._words(1, 4)}</td>')}</tr>"
                 return f"<table>{row * 2}</table>"
             case "quote":
-                return f"<blockquote>{self._paragraph()}</blockquote>"
+                tag = self._random.choice(["blockquote", "section", "div"])
+                return f"<{tag}>{self._repeat(1, 2, self._paragraph)}</{tag}>"
             case "bare":
                 return self._random.choice(["{}", "<div>{}</div>"]).format(self._words(3, 80))
             case "inset":
-                return self._maybe(1, self._random.choice(["advert", "advert", "sidebar", "form"]))
+                role = self._random.choice(["advert", "advert", "sidebar", "form", "notice"])
+                return self._maybe(1, role, named=True)
         return self._paragraph()
 
-    def _maybe(self, chance: float, role: str) -> str:
+    def _maybe(self, chance: float, role: str, named: bool) -> str:
         if not self._chance(chance):
             return ""
         heading = f"<h3>{self._words(1, 3)}</h3>" * self._chance(0.6)
-        loose = self._random.choice([self._words(2, 25), f"<p>{self._words(2, 60)}</p>"])
+        loose = self._random.choice([self._words(2, 25), f"<p>{self._words(2, 45)}</p>"])
         match role:
             case "menu":
-                return self._element(role, self._links())
+                inner = self._links()
             case "header":
-                name = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(
-                    self._random.choice([self._link(), self._words(1, 4)])
-                )
-                if self._chance(0.5):
-                    return self._element(role, name + self._element("menu", self._links()))
-                return self._element(role, name + loose * self._chance(0.4), named=True)
+                layout = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"])
+                inner = layout.format(self._random.choice([self._link(), self._words(1, 4)]))
+                inner += self._random.choice([self._element("menu", self._links()), loose, ""])
             case "comments":
-                return self._element(role, heading + self._repeat(1, 5, self._comment), named=True)
+                inner = heading + self._repeat(1, 5, self._comment)
+            case "teasers":
+                role, inner = "sidebar", heading + self._repeat(1, 3, self._teaser)
             case "sidebar" | "footer" if self._chance(0.6):
-                return self._element(role, heading + loose * self._chance(0.3) + self._links())
-        return self._element(role, loose + self._link() * self._chance(0.4), named=True)
+                inner = heading + loose * self._chance(0.3) + self._links()
+            case _:
+                inner = loose + self._link() * self._chance(0.4)
+        return self._element(role, inner, named=named)
+
+    def _teaser(self) -> str:
+        return self._element("content", f"<h3>{self._link()}</h3><p>{self._words(5, 30)}</p>")
 
     def _comment(self) -> str:
         author = f"<div>{self._random.choice([self._link(), self._words(1, 4)])}</div>"
@@ -109,13 +121,14 @@ class _Site:
     def _element(
         self, role: str, inner: str, label: int = 0, *, named: bool = False, semantic: bool = True
     ) -> str:
-        """With `named` the element shows its role on any site, since nothing else could tell it."""
+        """With `named` the element shows its role whatever the site's habits."""
         tags, words = (listed.split() for listed in ROLES[role])
         tagged = tags and semantic and self._chance(self._semantic)
-        tag = self._random.choice(tags if tagged else ["div", "div", "section"])
+        tag = self._random.choice(tags if tagged else ["div", "div", "div", "section", "td"])
         telling = self._chance(0.3) if tagged else named or self._chance(self._naming)
         name = self._random.choice(words) if telling else "box"
-        return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
+        element = f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.25):
@@ -141,7 +154,7 @@ class _Site:
         lengths = self._random.choices(range(2, 10), k=self._random.randint(fewest, most))
         return " ".join(string.ascii_lowercase[:length] for length in lengths)
 
-    def _repeat(self, fewest: int, most: int, make) -> str:
+    def _repeat(self, fewest: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._random.randint(fewest, most)))
 
     def _chance(self, probability: float) -> bool:

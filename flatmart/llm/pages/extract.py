@@ -37,7 +37,7 @@ def train_extractor(
     html: str = "html",
     *,
     max_pages: int = 300,
-    max_nodes: int = 60_000,
+    max_nodes: int = 80_000,
     trees: int = 50,
     depth: int = 5,
 ) -> BoostedTrees:

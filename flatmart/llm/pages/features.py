@@ -67,6 +67,11 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     prose = below((forest.chars - forest.link_chars) * (above(is_furniture) == 0))
     depth, chars_before = above(np.ones(len(chars))), offsets_of(forest.chars)[:-1]
 
+    # A page's core is the smallest element that holds a title together with further prose.
+    title_prose = below(is_title * prose)
+    is_titled = (title_prose > 0) & (prose > title_prose)
+    is_core = is_titled & (below(is_titled) == 1)
+
     subtree = {
         "chars": chars,
         "blocks": blocks,
@@ -94,6 +99,10 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "siblings": np.bincount(parent)[parent],
         "position": share(chars_before - chars_before[root], chars[root]),
         "titles_before": np.cumsum(is_title) - np.cumsum(is_title)[root],
+        "articles_before": np.cumsum(is_content) - np.cumsum(is_content)[root],
+        "in_core": above(is_core),
+        "holds_core": below(is_core),
+        "steps_to_core": depth - depth[forest.nearest(below(is_core) > 0)],
         "steps_to_title": depth - depth[relatives["titled"]],
         "is_furniture": is_furniture,
         "furniture_above": above(is_furniture),

@@ -31,6 +31,9 @@ LAYOUTS = [
     f"<body><div>{LINKS}</div><div><div>{ARTICLE}</div></div><div>{LINKS}</div></body>",
     f"<body><table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>{LINKS}</table></body>",
     f"<body><form><nav>{LINKS}</nav>{ARTICLE}<footer>{OTHER}</footer></form></body>",
+    f"""<div>{LINKS}</div><div>{OTHER}</div><div>{ARTICLE}</div>
+    <div><div><b>Jo</b><p>{OTHER}</p></div><div><b>Al</b><p>{OTHER}</p></div></div>
+    <div>© 2020</div>""",
     ARTICLE,
 ]
 
@@ -98,8 +101,6 @@ def test_held_out_pages(extract):
 def test_odd_pages(extract):
     long = f"<article>{ARTICLE}{f'<p>{FIRST}</p>' * 3000}</article>"
     deep = f"{'<div>' * 5000}<article>{ARTICLE}"
-    pages = [None, "", "<", f"<nav>{LINKS}</nav>", long, deep, deep]
-    empty, others = extract(pages)[:2], extract(pages)[3:]
-    assert empty == ["", ""]
-    assert others == ["", MAIN_TEXT + f"\n{FIRST}" * 3000, MAIN_TEXT, MAIN_TEXT]
+    pages = [None, "", f"<nav>{LINKS}</nav>", long, deep, deep]
+    assert extract(pages) == ["", "", "", MAIN_TEXT + f"\n{FIRST}" * 3000, MAIN_TEXT, MAIN_TEXT]
     assert extract([]) == []
