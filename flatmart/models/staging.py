@@ -72,10 +72,14 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumns(origin).withColumns(typed).select(*CLEANED_ROWS.names)
 
 
+def is_staged() -> Column:
+    """True for the rows of `clean_rows` that `stage_prices` keeps."""
+    return F.isnotnull("month") & F.col("has_price")
+
+
 def prices_of(cleaned_rows: DataFrame) -> DataFrame:
     """The rows of `stage_prices`, with fewer columns, from those of `clean_rows`."""
-    kept = cleaned_rows.where("month IS NOT NULL AND has_price")
-    return kept.select(*MART_INPUT.names, "ingested_at")
+    return cleaned_rows.where(is_staged()).select(*MART_INPUT.names, "ingested_at")
 
 
 def lost_to_their_month(cleaned_rows: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # By default Spark does not cut files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# One task can take so much input, should it all have the same value.
+_ONE_TASK_BYTES = 32 * 2**20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,5 +26,19 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Deal out `rows` if their input is too small to be read by all cores; else leave them be."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
+    return rows.hint("rebalance") if is_small else rows
+
+
+def regrouped(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together for writing, and split those of a large one.
+
+    Spark would merge a small input into one task, which would then write file after file alone.
+    """
+    if input_bytes(rows) < _ONE_TASK_BYTES:
+        return rows.repartition(_cores(rows), column)
+    return rows.hint("rebalance", column)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

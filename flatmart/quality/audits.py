@@ -1,6 +1,6 @@
 """Reports that explain failed tests and show what the loads have brought."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from flatmart.functions.calendar import month_number, utc_day
 from flatmart.functions.text import trim_space
 from flatmart.models.changes import counted_first_loads
 from flatmart.models.marts import with_quarter
-from flatmart.models.staging import cleaned, stage_prices
+from flatmart.models.staging import cleaned, is_staged, stage_prices
 from flatmart.quality.suite import ACCEPTED_FLAT_TYPES, is_outside, repeated_values
 from flatmart.schemas import SOURCE_COLUMNS
 
@@ -35,25 +35,20 @@ def unknown_flat_types(prices: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(
-    cleaned_rows: DataFrame, prices: DataFrame, trends: DataFrame, monthly: DataFrame
-) -> DataFrame:
+def reconcile(cleaned_rows: DataFrame, trends: DataFrame, monthly: DataFrame) -> DataFrame:
     """Per quarter, the rows in each layer and whether both marts account for the staged ones.
 
     Raw rows without a readable month are listed under a null quarter.
     """
-    layers = {
-        "raw_rows": (with_quarter(cleaned_rows), F.count("*")),
-        "staged_rows": (with_quarter(prices), F.count("*")),
-        "trend_rows": (trends, F.sum("transaction_count")),
-        "monthly_rows": (with_quarter(monthly), F.sum("transaction_count")),
-    }
-    counts = [
-        rows.groupBy("quarter", F.lit(layer).alias("layer")).agg(count.alias("row_count"))
-        for layer, (rows, count) in layers.items()
+    staged = is_staged().cast("long").alias("staged_rows")
+    layers = [
+        with_quarter(cleaned_rows).select("quarter", F.lit(1).alias("raw_rows"), staged),
+        trends.selectExpr("quarter", "transaction_count AS trend_rows"),
+        with_quarter(monthly).selectExpr("quarter", "transaction_count AS monthly_rows"),
     ]
-    by_quarter = reduce(DataFrame.unionByName, counts).groupBy("quarter")
-    side_by_side = by_quarter.pivot("layer", list(layers)).sum("row_count").fillna(0)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
+    totals = [F.sum(layer).alias(layer) for layer in stacked.columns[1:]]
+    side_by_side = stacked.groupBy("quarter").agg(*totals).fillna(0)
     return side_by_side.selectExpr(
         "quarter",
         "raw_rows",

@@ -57,7 +57,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, accuracy = prices_of(rows), marts.DEFAULT_MEDIAN_ACCURACY
     # The marts' counts do not depend on how their medians are found, so the cheaper way serves.
     monthly = marts.by_month(staged, stage_locations(spark, data_dir), accuracy)
-    return audits.reconcile(rows, staged, marts.price_trends(staged, accuracy), monthly)
+    return audits.reconcile(rows, marts.price_trends(staged, accuracy), monthly)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh or micro-batch generates several times the 100 classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Twenty years of monthly folders are listed sooner than a job to list them can be started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "240",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

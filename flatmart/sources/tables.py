@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from flatmart.functions.calendar import utc_day, utc_now
 from flatmart.operators.joins import join_null_safe
 from flatmart.operators.reuse import materialize
+from flatmart.operators.sizes import regrouped
 from flatmart.schemas import DATE, conform, declare
 from flatmart.sources.filesystem import Location
 
@@ -202,7 +203,7 @@ class Table:
         by = self.partitioning
         if by:
             rows = rows.withColumn(by.column, by.derive())
-            rows = rows.hint("rebalance", by.column) if regroup else rows
+            rows = regrouped(rows, by.column) if regroup else rows
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
         writer.parquet(self.location.path, partitionBy=by.column if by else None)
 
