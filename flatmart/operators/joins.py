@@ -48,6 +48,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     The salt is a hash of the row and of the partition that it comes from. Unlike a random number it
     is the same when a task is retried, and unlike a hash of the row alone it separates equal rows.
+    Spark cannot prune the columns that it hashes, so `facts` is best narrowed beforehand.
     """
     key_hash, salts = F.xxhash64(*keys), _salts_of_hot_keys(facts, keys)
     if not salts:

@@ -38,7 +38,7 @@ def full_refresh(
     Failed tests fail the run, but leave the marts stored. `accuracy` is that of their medians.
 
     An unfinished run is resumed under its own time, so a restart after midnight still finds the
-    folder that it landed.
+    folder that it landed. An unfinished update is given up once the raw table has been replaced.
     """
     run = Run.open(warehouse, JOB, now, resume)
 
@@ -46,6 +46,7 @@ def full_refresh(
         options = {"backfill": True, "strict": strict, "allow_empty": allow_empty}
         summary = load_transactions(lines, warehouse, run.time, **options)
         run.note("refused_files", summary.refused_files)
+        Run.give_up_all(warehouse, but=JOB)
 
     def geocode() -> None:
         geocode_transactions(warehouse.landing.read_day(run.day), geocoder, warehouse, run.time)

@@ -72,10 +72,7 @@ def roll_back(warehouse: Warehouse, time: datetime, lookup_runs: DataFrame) -> O
     rewritten, and each removed load is logged. Unfinished runs of other jobs are given up, since
     resuming one would bring its load back. After a stop, simply roll back again.
     """
-    for job in (warehouse.root / "runs").names():
-        if run := Run.unfinished(warehouse, job):
-            run.finish()
-
+    Run.give_up_all(warehouse)
     microseconds = (time - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
     raw, stays = warehouse.raw.prepare(), _loaded_by(microseconds)
     recent = raw.read_with_partition().where(F.col("ingest_date") >= utc_date(time))

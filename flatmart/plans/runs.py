@@ -65,6 +65,14 @@ class Run:
         time = (now or utc_now()).astimezone(UTC)
         return cls((runs / f"{number:08d}-{time:{_STAMP}}").make_folder(), time)
 
+    @classmethod
+    def give_up_all(cls, warehouse: Warehouse, but: str | None = None) -> None:
+        """End the unfinished runs of all jobs `but` one, when what they decided no longer holds."""
+        for job in (warehouse.root / "runs").names():
+            if job != but and (run := cls.unfinished(warehouse, job)):
+                log.warning("giving up %s", run.folder.path)
+                run.finish()
+
     @property
     def day(self) -> date:
         return self.time.date()

@@ -169,6 +169,13 @@ def test_next_batch_is_applied_after_a_stopped_one_is_finished(spark, warehouse,
     assert_same_rows(located, [(date(2024, 1, 1), 3.0), (date(2024, 2, 1), 3.0)])
 
 
+def test_refresh_supersedes_a_stopped_update(spark, warehouse, geocoder):
+    Run.open(warehouse, incremental.JOB, LOADED)
+    lines = frame(spark, download([HEADER, csv_line()]), schemas.DOWNLOAD_LINES)
+    refresh.full_refresh(lines, geocoder, warehouse, SECOND_LOAD, stop_after="load")
+    assert Run.unfinished(warehouse, refresh.JOB) and not Run.unfinished(warehouse, incremental.JOB)
+
+
 def test_late_sale_also_updates_the_next_quarter_and_only_once(spark, warehouse):
     stored = frame(spark, [sale(town=None, month=f"2024-{month}") for month in (1, 4, 7)])
     late = frame(spark, [sale(town=None, resale_price="1")])
