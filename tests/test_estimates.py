@@ -43,7 +43,7 @@ def test_sketched_median_of_a_small_group_is_exact(spark, odd_data):
 
 @pytest.mark.parametrize("accuracy", [100, marts.DEFAULT_MEDIAN_ACCURACY])
 def test_sketched_median_of_a_large_group_is_within_its_accuracy(spark, many_sales, accuracy):
-    mart = marts.by_month_approximate(many_sales, frame(spark, [], schemas.LOOKUP), accuracy)
+    mart = marts.by_month(many_sales, frame(spark, [], schemas.LOOKUP), accuracy)
     assert abs(mart.first().median_resale_price - 100_000) <= 200_000 / accuracy
 
 

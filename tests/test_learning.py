@@ -14,10 +14,11 @@ from flatmart.learning.forecast import forecast_medians
 from flatmart.learning.price_model import PriceModel
 from flatmart.learning.segments import learn_segments
 from flatmart.models.features import sale_features
+from flatmart.operators.joins import join_lookup
 from flatmart.queries import learning, market, models
 from flatmart.queries.settings import FIRST_MONTH, HELD_OUT_SINCE
 from flatmart.queries.sql import statement
-from tests.support import assert_same_rows, frame, run_sql, sale
+from tests.support import assert_same_rows, executed_plan, frame, run_sql, sale
 
 SERIES = ["town", "flat_type"]
 
@@ -113,6 +114,20 @@ def test_held_out_prices_do_not_influence_predictions(spark, small_data, warehou
     assert_same_rows(*predictions)
 
 
+def test_price_model_repeats_no_shuffled_join(spark, small_data, warehouse, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    earlier_joins = []
+
+    def join_and_count(facts, *others):
+        earlier_joins.append(executed_plan(facts).count("Join"))
+        return join_lookup(facts, *others)
+
+    monkeypatch.setattr("flatmart.learning.price_model.join_lookup", join_and_count)
+    sales = models.sale_features(spark, small_data).withColumn("distance_band", F.lit("unknown"))
+    PriceModel(warehouse.root).train(sales, HELD_OUT_SINCE)
+    assert earlier_joins == [0] * 6
+
+
 @pytest.mark.parametrize("tables", ["small_data", "medium_data"])
 def test_forecast_beats_the_last_median(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
