@@ -24,7 +24,7 @@ def load_transactions_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_transactions(data)
     lines = data.download_lines
-    load.load_transactions(lines, warehouse, RUN_TIME, backfill=True, allow_empty=lines.isEmpty())
+    load.load_transactions(lines, warehouse, RUN_TIME, backfill=True, allow_empty=True)
     return warehouse.raw.read()
 
 
