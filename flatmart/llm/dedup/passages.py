@@ -110,13 +110,16 @@ def _copied_runs(texts: DataFrame, units: DataFrame, excerpts: Excerpts) -> Data
 
 
 def _later_copies(units: DataFrame) -> DataFrame:
-    """The units whose digest an earlier document has, with its first place as `source`."""
+    """The units whose digest an earlier document has, with its first place as `source`.
+
+    Each comes once however often its row repeats, so what is gathered per document stays bounded.
+    """
     digests = units.groupBy("digest").agg(
         F.min(F.struct("doc", "first")).alias("source"), F.max("doc").alias("last")
     )
     shared = materialize(digests.where("source.doc != last").drop("last"))
     copies = join_lookup(prefilter(units, shared, ["digest"]), shared, ["digest"], "inner")
-    return copies.where("doc != source.doc")
+    return copies.where("doc != source.doc").drop("digest").distinct()
 
 
 def _read_ranges(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:

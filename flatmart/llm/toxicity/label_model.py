@@ -3,7 +3,7 @@
 Voters that overlap must not count twice, so each vote depends on the label and on one other vote:
 the voters form the tree that holds their strongest correlations (Chow and Liu, 1968). Tree and
 tables are fitted by expectation maximisation. That needs only the number of documents with each
-combination of votes, which Spark counts.
+combination of votes, which Spark counts. The number of voters, not of documents, bounds that table.
 """
 
 from dataclasses import dataclass
