@@ -1,6 +1,6 @@
 """The Spark side of the text operators: Arrow functions as columns, and their results as rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,12 +33,12 @@ def map_texts(
 ) -> Column:
     """A column computed by `function` from chunks of whole, non-null texts and of `others`."""
 
-    def run(*columns: pa.Array) -> pa.Array:
-        results = [
-            function(columns[0][chunk].cast(pa.string()), *(other[chunk] for other in columns[1:]))
-            for chunk in text_chunks(columns[0], chunk_bytes)
-        ]
-        return pa.concat_arrays(results)
+    def run(arriving: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in arriving:
+            texts, *rest = batch if others else [batch]
+            for chunk in text_chunks(texts, chunk_bytes):
+                yield function(texts[chunk].cast(pa.string()), *(other[chunk] for other in rest))
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)(readable(text), *others)
 

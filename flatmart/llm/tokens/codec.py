@@ -8,7 +8,9 @@ backwards, gives the encoding.
 
 import math
 import re
-from itertools import pairwise
+from array import array
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -106,16 +108,20 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         trie = PreTokenTrie.build(texts)
-        encodings = [*self._encode_terminals(trie), self._before, self._after]
+        flat, ends = array("i"), [0]
+        for encoding in chain(self._encode_terminals(trie), [self._before, self._after]):
+            flat.extend(encoding)
+            ends.append(len(flat))
+        encodings = to_lists(np.array(flat, np.int32), ends)
         frame = np.tile([len(encodings) - 2, len(encodings) - 1], len(texts))
         framed = np.insert(trie.terminals, np.repeat(trie.offsets, 2)[1:-1], frame)
-        ids, offsets = from_lists(pa.array(encodings, pa.list_(pa.int32())).take(framed))
+        ids, offsets = from_lists(encodings.take(framed))
         return to_lists(ids, offsets[trie.offsets + 2 * np.arange(len(texts) + 1)])
 
-    def _encode_terminals(self, trie: PreTokenTrie) -> list[tuple[int, ...]]:
+    def _encode_terminals(self, trie: PreTokenTrie) -> Iterator[list[int]]:
         """Keep the last piece of each prefix on the current path, and read it off at terminals."""
         step, matches, compatible = self._automaton.step, self._automaton.matches, self._compatible
-        states, last_pieces, encodings = [0], [""], []
+        states, last_pieces = [0], [""]
         for fork, branch in trie.branches():
             del states[fork + 1 :], last_pieces[fork + 1 :]
             for char in branch:
@@ -127,10 +133,9 @@ class _Encoder:
                         break
                 states.append(state)
                 last_pieces.append(last)
-            encodings.append(self._read_backwards(last_pieces))
-        return encodings
+            yield self._read_backwards(last_pieces)
 
-    def _read_backwards(self, last_pieces: list[str]) -> tuple[int, ...]:
+    def _read_backwards(self, last_pieces: list[str]) -> list[int]:
         ids, end = [], len(last_pieces) - 1
         while end:
             piece = last_pieces[end]
@@ -139,7 +144,7 @@ class _Encoder:
             else:
                 ids += [self._byte_ids[byte] for byte in reversed(piece.encode())]
             end -= len(piece)
-        return tuple(reversed(ids))
+        return ids[::-1]
 
 
 class _Decoder:
