@@ -66,7 +66,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = facts.sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
+    sample = facts.sample(fraction=HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
     frequencies = sample.rollup("key").count().where("count > 3").orderBy(F.desc("count"), "key")
     counts = dict(frequencies.take(HOT_KEYS + 1))
     total = counts.pop(None, None)

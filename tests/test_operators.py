@@ -38,7 +38,8 @@ def test_hot_key_of_a_shuffled_lookup_join_is_spread(facts, lookup, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.enabled", False)
     assert max(partition_sizes(facts.join(lookup, "key", "left"))) > 8_000
-    assert max(partition_sizes(joins.join_lookup(facts, lookup, ["key"]))) < 4_000
+    once, again = (partition_sizes(joins.join_lookup(facts, lookup, ["key"])) for _ in range(2))
+    assert max(once) < 4_000 and sorted(once) == sorted(again)
 
 
 @pytest.mark.parametrize("input_partitions", [1, 3])
