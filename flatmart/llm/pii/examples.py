@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flatmart.llm.columns import bounded_sample, map_texts, readable
 from flatmart.llm.pii.patterns import KINDS, base_spans, luhn_remainder
+from flatmart.operators.reuse import materialize
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _EXAMPLES = f"array<struct<text: string, spans: {_SPANS}>>"
@@ -41,11 +42,12 @@ def bootstrap_examples(
     docs: DataFrame, text: str = "text", *, max_documents: int = 1000, examples: int = 8000
 ) -> DataFrame:
     """About `examples` rows of `text` and `spans`, made from at most `max_documents` of `docs`."""
-    sample = bounded_sample(docs.select(readable(text).alias("text")), "text", max_documents)
+    texts = docs.select(readable(text).alias("text"))
+    sample = materialize(bounded_sample(texts, "text", max_documents))
     each = examples // max(sample.count(), 1) + 1
 
-    def compose(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        sources = zip(map(str.split, texts.to_pylist()), map(Random, seeds.to_pylist()))
+    def compose(chunk: pa.Array, seeds: pa.Array) -> pa.Array:
+        sources = zip(map(str.split, chunk.to_pylist()), map(Random, seeds.to_pylist()))
         made = [[_example(words, random) for _ in range(each)] for words, random in sources]
         return pa.array(made, pa.list_(_EXAMPLE))
 

@@ -39,43 +39,57 @@ class Network:
         parts = embedding, gates, output, np.zeros((tags, tags))
         return cls(*(part.astype(np.float32) for part in parts))
 
-    def emissions(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def emissions(
+        self, symbols: np.ndarray, context: int = 0, trace: list | None = None
+    ) -> np.ndarray:
         """The scores `[step, tag, sequence]` for `symbols[step, sequence]`.
 
-        A gate is `(1 + tanh(x)) / 2`, so one `tanh` serves all four. Training passes a `trace`.
+        The first and last `context` steps are read but not scored. A gate is `(1 + tanh(x)) / 2`,
+        so one `tanh` serves all four; gates and state are held doubled, and the weights halved to
+        match. Training passes a `trace`, which receives each step's inputs, gates and cell.
         """
         (steps, sequences), kind = symbols.shape, self.gates.dtype
-        embedded = self.embedding.T.take(symbols, axis=0).transpose(0, 2, 1).copy()
-        inputs = np.zeros((2, self.gates.shape[2], sequences), kind)
-        inputs[:, HIDDEN] = 1
-        gates = np.empty((2, 4 * HIDDEN, sequences), kind)
-        admit, keep, show, new = np.split(gates, 4, axis=1)
-        state, valves = inputs[:, :HIDDEN], gates[:, : 3 * HIDDEN]
-        cell, squashed = np.zeros_like(state), np.empty_like(state)
-        scores = np.zeros((steps, self.output.shape[1], sequences), kind)
-        for step in range(steps):
-            inputs[0, HIDDEN + 1 :], inputs[1, HIDDEN + 1 :] = embedded[step], embedded[~step]
-            np.tanh(np.matmul(self.gates, inputs, out=gates), out=gates)
+        halving = np.where(np.arange(self.gates.shape[2]) < HIDDEN, 0.5, 1).astype(kind)
+        weights, output = self.gates * halving, self.output * halving[: HIDDEN + 1]
+        embedding = self.embedding.T.copy()
+
+        # With the direction in the middle, each gate of both directions is one block of memory.
+        inputs = np.zeros((len(halving), 2, sequences), kind)
+        gates = np.empty((4 * HIDDEN, 2, sequences), kind)
+        inputs[HIDDEN] = 1
+        admit, keep, show, new = np.split(gates, 4)
+        state, embedded, valves = inputs[:HIDDEN], inputs[HIDDEN + 1 :].T, gates[: 3 * HIDDEN]
+        cell = np.zeros_like(state)
+        by_direction = [part.swapaxes(0, 1) for part in (inputs, gates, cell)]
+        scores = np.empty((steps - 2 * context, 2, output.shape[1], sequences), kind)
+        for step in range(steps - context):
+            embedded[:, 0] = embedding.take(symbols[step], axis=0)
+            embedded[:, 1] = embedding.take(symbols[~step], axis=0)
+            np.matmul(weights, by_direction[0], out=by_direction[1])
+            np.tanh(gates, out=gates)
             valves += 1
-            valves *= 0.5
             if trace is not None:
-                trace.append((inputs.copy(), gates.copy(), cell.copy()))
+                trace.append([part.copy() for part in by_direction])
             cell *= keep
-            cell += np.multiply(admit, new, out=new)
-            np.multiply(show, np.tanh(cell, out=squashed), out=state)
-            both = self.output @ inputs[:, : HIDDEN + 1]
-            scores[step] += both[0]
-            scores[~step] += both[1]
-        return scores
+            new *= admit
+            cell += new
+            cell *= 0.5
+            np.tanh(cell, out=state)
+            state *= show
+            if step >= context:
+                np.matmul(output, by_direction[0][:, : HIDDEN + 1], out=scores[step - context])
+        return scores[:, 0] + scores[::-1, 1]
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Network"]:
         """The CRF's loss with a margin, and its gradients by backpropagation through time."""
         trace = []
         wrong = tags[:, None] != np.arange(len(self.transitions))[:, None]
-        scores = self.emissions(symbols, trace) + np.float32(_MARGIN) * wrong
+        scores = self.emissions(symbols, trace=trace) + np.float32(_MARGIN) * wrong
         loss, d_scores, d_transitions = crf.loss_and_gradients(scores, self.transitions, tags)
 
         inputs, gates, cells_before = (np.stack(part) for part in zip(*trace))
+        inputs[:, :, :HIDDEN] /= 2
+        gates[:, :, : 3 * HIDDEN] /= 2
         admit, keep, show, new = np.split(gates, 4, axis=2)
         squashed = np.tanh(keep * cells_before + admit * new)
         d_scores = np.stack([d_scores, d_scores[::-1]], axis=1)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ TAGS = 1 + 2 * len(KINDS)
 # The network reads ASCII as it is, and this one symbol for every other character.
 _NOT_ASCII = 128
 _TRAINING_WINDOW = 96
-_WINDOWS_AT_ONCE = 512
+# Few enough for a step to stay in the cache, and no power of two, at which its rows would collide.
+_WINDOWS_AT_ONCE = 496
 
 
 @dataclass(frozen=True)
@@ -56,17 +58,21 @@ class Tagger:
         """The positions at which a tag other than 0 is possible, and their scores."""
         margins = crf.certainty_margins(self.network.transitions)[1:, None]
         text, starts = _windows(offsets, self.core)
+        # Spaces between the texts keep each window from seeing its text's neighbours.
+        gap = self.core + self.margin
+        symbols = np.insert(_symbols(chars), np.repeat(offsets, gap), SPACE)
+        padded_starts = starts + (text + 1) * gap - self.margin
+        windows = sliding_window_view(symbols, self.core + 2 * self.margin)
+
         found = [(np.zeros(0, np.int64), np.zeros((0, TAGS), np.float32))]
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            batch = slice(first, first + _WINDOWS_AT_ONCE)
-            at = starts[batch] + np.arange(-self.margin, self.core + self.margin)[:, None]
-            inside = (at >= offsets[text[batch]]) & (at < offsets[text[batch] + 1])
-            symbols = np.where(inside, np.minimum(chars.take(at, mode="clip"), _NOT_ASCII), SPACE)
-            core = slice(self.margin, self.margin + self.core)
-            scores = self.network.emissions(symbols)[core]
-            possible = (scores[:, 1:] + margins).max(axis=1) >= scores[:, 0]
-            window, step = np.nonzero((possible & inside[core]).T)
-            found.append((at[core][step, window], scores[step, :, window]))
+            batch = windows[padded_starts[first : first + _WINDOWS_AT_ONCE]]
+            scores = self.network.emissions(batch.T, self.margin)
+            possible = np.array([(step[1:] + margins).max(axis=0) >= step[0] for step in scores])
+            window, step = np.nonzero(possible.T)
+            at = starts[first + window] + step
+            inside = at < offsets[text[first + window] + 1]
+            found.append((at[inside], scores[step[inside], :, window[inside]]))
         return [np.concatenate(part) for part in zip(*found)]
 
 
@@ -91,6 +97,10 @@ def train_tagger(
     return Tagger(network.trained(symbols, tags, steps, random) if len(table) else network)
 
 
+def _symbols(chars: np.ndarray) -> np.ndarray:
+    return np.minimum(chars, _NOT_ASCII).astype(np.uint8)
+
+
 def _symbol_families() -> np.ndarray:
     def family(char: str) -> str:
         return "0" if char.isdigit() else "a" if char.isalpha() else max(char, " ")
@@ -124,5 +134,5 @@ def _training_windows(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         padded = np.where(inside, values.take(at, mode="clip"), padding)
         return to_lists(padded.astype(np.int16).ravel(), bounds)
 
-    rows = to_structs(symbols=windows(np.minimum(chars, _NOT_ASCII), SPACE), tags=windows(tags, 0))
+    rows = to_structs(symbols=windows(_symbols(chars), SPACE), tags=windows(tags, 0))
     return to_lists(rows, np.searchsorted(text, np.arange(len(texts) + 1)))
