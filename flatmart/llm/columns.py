@@ -54,8 +54,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def document_key(id_column: str, text: str) -> Column:
-    """What tells documents apart even where ids are null or repeated. It sorts by id."""
-    return F.struct(F.col(id_column).alias("id"), F.hash(text).alias("text_hash"))
+    """What tells documents apart even where ids are null or repeated. It sorts by id.
+
+    The hash is nullable, as in a stored key. Otherwise a join of the two would cast the key, and
+    shuffle texts again that are already partitioned by it.
+    """
+    text_hash = F.when(F.isnotnull(text), F.hash(text))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash"))
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int, alike: Column | None = None) -> DataFrame:

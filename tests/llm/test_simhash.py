@@ -8,7 +8,7 @@ import pytest
 from flatmart.llm.dedup import bk_tree, simhash
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plan, frame
 
 
 def crowd(count: int) -> list[int]:
@@ -65,5 +65,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(result.select("doc_id", "text"), kept)
 
 
+def test_texts_are_shuffled_once(spark, small_data, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{small_data}/documents.parquet"))
+    above_texts = executed_plan(kept).partition("FileScan parquet [doc_id")[0]
+    assert above_texts.count("Exchange") == 1
+
+
 def test_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
