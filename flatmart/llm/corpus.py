@@ -1,5 +1,6 @@
 """A folder of corpus tables, and the settings that the queries and the pipeline share."""
 
+import math
 import os
 from dataclasses import dataclass
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatmart.llm.tokens.vocabulary import Vocabulary
-from flatmart.operators.sizes import fill_cores
+from flatmart.operators.sizes import input_bytes
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 TOKENIZER_FILE = "piece_bpe_32k.model"
+# Spark does not split files below the second size, though the first is text enough for a task.
+_TASK_BYTES, _SPLIT_BYTES = 2**19, 2**22
 
 
 @dataclass(frozen=True)
@@ -26,12 +29,12 @@ class Corpus:
     @property
     def documents(self) -> DataFrame:
         """The texts, with the `DOCUMENT_COLUMNS`."""
-        return fill_cores(self._read("documents"))
+        return spread_small(self._read("documents"))
 
     @property
     def pages(self) -> DataFrame:
         """Raw web pages: page_id, url, html."""
-        return fill_cores(self._read("pages"))
+        return spread_small(self._read("pages"))
 
     @property
     def embeddings(self) -> DataFrame:
@@ -49,6 +52,17 @@ class Corpus:
         return self._read("labels").where(~toxicity_held_out())
 
 
+def spread_small(texts: DataFrame) -> DataFrame:
+    """Deal a table that is too small to be read by all cores to at most one task per core.
+
+    Every task loads a model, so their number must not follow the session's shuffle partitions.
+    """
+    size, cores = input_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
+    if not _TASK_BYTES < size < cores * _SPLIT_BYTES:
+        return texts
+    return texts.repartition(min(cores, math.ceil(size / _TASK_BYTES)))
+
+
 def toxicity_held_out() -> Column:
     """True for the fifth of the documents whose toxicity labels are never learned from."""
     return _in_fold(0, 5)

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 
 from flatmart.llm import arrays
 from flatmart.llm.columns import bounded_sample
+from flatmart.llm.corpus import Corpus
 from flatmart.llm.text import NOT_ALPHANUMERIC, WHITE_SPACE, Words, cut_spans
 from tests.llm import brute_force
 from tests.llm.support import documents
-from tests.support import tuples
+from tests.support import partition_sizes, tuples
 
 quick = settings(max_examples=60, deadline=None, database=None, derandomize=True)
 small = st.integers(0, 12)
@@ -77,3 +78,10 @@ def test_sample_is_bounded_distinct_and_independent_of_partitioning(spark):
     docs = documents(spark, [str(number % 40) for number in range(200)])
     first, second = (tuples(bounded_sample(docs.repartition(n), "text", 10)) for n in (1, 5))
     assert first == second and len({text for _, _, text in first}) == len(first) == 10
+
+
+def test_small_corpus_is_spread_whatever_the_shuffle_settings(spark, medium_data, setting):
+    setting("spark.sql.shuffle.partitions", 500)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    tasks = len(partition_sizes(Corpus(spark, medium_data).documents))
+    assert tasks == min(3, spark.sparkContext.defaultParallelism)
