@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatmart.llm.corpus import DOCUMENT_COLUMNS, Corpus, default_vocabulary
+from flatmart.llm.corpus import DOCUMENT_COLUMNS, Corpus, default_vocabulary, spread_small
 from flatmart.llm.decontamination.overlap import find_contamination
 from flatmart.llm.dedup.simhash import drop_near_duplicates
 from flatmart.llm.pii.detect import find_personal_data
@@ -24,7 +24,6 @@ from flatmart.llm.pii.tagger import train_tagger
 from flatmart.llm.tokens.codec import encode
 from flatmart.llm.toxicity.classifier import score_toxicity, train_toxicity
 from flatmart.operators.reuse import materialize_alone
-from flatmart.operators.sizes import fill_cores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return fill_cores(docs.select(*DOCUMENT_COLUMNS))
+    return spread_small(docs.select(*DOCUMENT_COLUMNS))
 
 
 def _with_text(docs: DataFrame, new_text: str) -> DataFrame:
