@@ -98,7 +98,8 @@ def estimate(counts: DataFrame, models: int, order: int, max_grams: int) -> list
     share = (F.col("count") - F.col("discount")) / F.sum("count").over(same_context)
     kept = grams.withColumn("share", F.when(F.col("count") >= F.col("least_count"), share))
     weighted = kept.withColumn("weight", 1 - F.sum("share").over(same_context))
-    table = weighted.dropna(subset="share").select("group", "gram", "share", "weight").toArrow()
+    narrow = "smallint(group)", "gram", "float(share)", "float(weight)"
+    table = weighted.dropna(subset="share").selectExpr(*narrow).toArrow()
     return [_pack(table.filter(pc.field("group") == group), order) for group in range(models)]
 
 
@@ -145,7 +146,7 @@ def _pack(table: pa.Table, order: int) -> CharacterModel:
     rows[np.arange(order) >= order - np.diff(offsets)[:, None]] = chars
     grams, gram_at = np.unique(_row_hashes(rows), return_index=True)
     contexts, context_at = np.unique(_row_hashes(rows[:, :-1]), return_index=True)
-    shares, weights = (table[name].to_numpy().astype(np.float32) for name in ("share", "weight"))
+    shares, weights = (table[name].to_numpy() for name in ("share", "weight"))
     return CharacterModel(grams, shares[gram_at], contexts, weights[context_at])
 
 
