@@ -43,12 +43,17 @@ def map_texts(
     return F.arrow_udf(run, result_type)(readable(text), *others)
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A column name that is longer than any of `rows`."""
+    return "fields" + "_" * max(map(len, rows.columns))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of `struct` as columns, replacing those of the same name.
 
     The struct passes through a generator, so that no later filter makes Spark compute it twice.
     """
-    name = "fields" + "_" * max(map(len, rows.columns))
+    name = unused_name(rows)
     packed = rows.withColumn(name, F.explode(F.array(struct)))
     return packed.drop(*packed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 

@@ -9,15 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.llm.arrays import to_lists, to_structs
-from flatmart.llm.columns import map_texts, readable, with_fields
-from flatmart.llm.language.kneser_ney import (
-    CHARACTER_CHUNK_BYTES,
-    CharacterModel,
-    Grams,
-    count_grams,
-    cross_entropies,
-    estimate,
-)
+from flatmart.llm.columns import readable, with_fields
+from flatmart.llm.language.kneser_ney import count_grams, estimate
+from flatmart.llm.language.scoring import Scorer, scorer_for
 from flatmart.operators.reuse import materialize
 
 UNDETERMINED = "und"
@@ -28,27 +22,23 @@ CALIBRATION_FOLDS = 10
 _SHORT_TEXT = 200
 _SHARPNESSES = [2.0**power for power in range(-4, 4)]
 _RESULT = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_UNDETERMINED_RESULT = (UNDETERMINED, 0.0, None, True)
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """One model per language, with the bits per character that its own texts `usually` need.
+class Calibration:
+    """The `languages`, with the bits per character that their own texts `usually` need.
 
     A text is rejected if it needs over `tolerance` bits more, or more still if it is short.
     """
 
-    order: int
     languages: list[str]
-    models: list[CharacterModel]
     sharpness: float
     usually: np.ndarray
     tolerance: float
 
-    def _identify(self, texts: pa.Array) -> pa.Array:
-        if not self.languages:
-            return pa.repeat(_undetermined(), len(texts))
-        grams = Grams.of(texts, self.order)
-        entropies, lengths = cross_entropies(grams, self.models), np.diff(grams.offsets)
+    def decide(self, texts: pa.Array, entropies: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The result columns of `identify_language`."""
         best, least = entropies.argmin(axis=1), entropies.min(axis=1)
         allowed = self.tolerance * np.sqrt(1 + _SHORT_TEXT / np.maximum(lengths, 1))
         found = to_structs(
@@ -57,7 +47,16 @@ class LanguageIdentifier:
             cross_entropy=least,
             rejected=least > self.usually[best] + allowed,
         )
-        return pc.if_else(pc.match_substring_regex(texts, r"\pL"), found, _undetermined())
+        undetermined = pa.scalar(_UNDETERMINED_RESULT, found.type)
+        return pc.if_else(pc.match_substring_regex(texts, r"\pL"), found, undetermined)
+
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """One model per language, in the order of the calibration's. None if nothing was learned."""
+
+    scorer: Scorer | None = None
+    calibration: Calibration | None = None
 
 
 def identify_language(
@@ -69,10 +68,12 @@ def identify_language(
     calibrated probability among the learned languages. `rejected` says that the text fits even that
     language worse than nearly all of its own texts. A text that is null or has no letter, and any
     text if nothing was learned, is `und` and rejected, with score 0 and no cross-entropy. Repeated
-    rows each get their result. Nothing is shuffled.
+    rows each get their result. Nothing is shuffled while the models fit into a task.
     """
-    found = map_texts(identifier._identify, _RESULT, text, chunk_bytes=CHARACTER_CHUNK_BYTES)
-    return with_fields(docs, found)
+    if identifier.scorer is None:
+        undetermined = F.struct(*map(F.lit, _UNDETERMINED_RESULT))
+        return with_fields(docs, undetermined.cast(f"struct<{_RESULT}>"))
+    return identifier.scorer.judged(docs, identifier.calibration.decide, _RESULT, text)
 
 
 def train_identifier(
@@ -82,13 +83,14 @@ def train_identifier(
     *,
     order: int = 5,
     false_rejections: float = 0.01,
-    max_grams: int = 4_000_000,
+    grams_per_task: int = 2_000_000,
 ) -> LanguageIdentifier:
     """Count the n-grams of all rows that have a language, repeats included, and calibrate.
 
-    The models, which every task receives, hold at most `max_grams` n-grams between them. To
-    calibrate, models without one fold of the texts judge that fold; about the share
-    `false_rejections` of it would be rejected. Without such texts nothing with a letter is.
+    The models keep every n-gram. Tasks receive at most `grams_per_task` of them, and any others are
+    looked up by a join, with the same result. To calibrate, models without one fold of the texts
+    judge that fold; about the share `false_rejections` of it would be rejected. Without such texts
+    nothing with a letter is.
     """
     labelled = docs.select(F.col(language).cast("string"), readable(text)).toDF("lang", "text")
     labelled = labelled.dropna()
@@ -97,7 +99,7 @@ def train_identifier(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{language} has over {MAX_LANGUAGES} values")
     if not languages:
-        return LanguageIdentifier(order, [], [], 1.0, np.zeros(0), np.inf)
+        return LanguageIdentifier()
 
     # Group `i` counts language `i` without the fold that is set aside, and group `n + i` with it.
     n = len(languages)
@@ -107,49 +109,42 @@ def train_identifier(
     groups = F.explode(F.sequence("group", F.col("group") % n + n, F.lit(n)))
     counts = count_grams(folds, order).withColumn("group", groups).groupBy("group", "gram")
     counts = materialize(counts.agg(F.sum("count").alias("count")))
-    models = estimate(counts, 2 * n, order, max_grams // (n * order))
-    calibration = _calibrate(numbered.where(aside), models[:n], order, false_rejections)
-    return LanguageIdentifier(order, languages, models[n:], *calibration)
+    table = estimate(counts, order)
+    without_fold = scorer_for(table.where(F.col("group") < n), n, order, grams_per_task)
+    calibration = _calibrate(numbered.where(aside), without_fold, languages, false_rejections)
+    whole = table.where(F.col("group") >= n).withColumn("group", F.col("group") - n)
+    return LanguageIdentifier(scorer_for(whole, n, order, grams_per_task), calibration)
 
 
 def _calibrate(
-    unseen: DataFrame, models: list[CharacterModel], order: int, false_rejections: float
-) -> tuple[float, np.ndarray, float]:
+    unseen: DataFrame, scorer: Scorer, languages: list[str], false_rejections: float
+) -> Calibration:
     """The sharpness that best predicts the true languages, their usual bits, and the tolerance."""
 
-    def judge(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        grams, own = Grams.of(texts, order), (np.arange(len(texts)), numbers.to_numpy())
-        entropies, lengths = cross_entropies(grams, models), np.diff(grams.offsets)
+    def judge(_: pa.Array, entropies: np.ndarray, lengths: np.ndarray, truth: pa.Array) -> pa.Array:
+        own = np.arange(len(truth)), truth.to_numpy()
         fits = np.column_stack([_log_posteriors(entropies, lengths, s)[own] for s in _SHARPNESSES])
-        offsets = np.arange(len(texts) + 1) * len(_SHARPNESSES)
+        offsets = np.arange(len(truth) + 1) * len(_SHARPNESSES)
         return to_structs(bits=entropies[own], length=lengths, fits=to_lists(fits.ravel(), offsets))
 
     result_type = "bits double, length long, fits array<double>"
-    judged = map_texts(judge, result_type, "text", "number", chunk_bytes=CHARACTER_CHUNK_BYTES)
-    judged = materialize(with_fields(unseen, judged).where("length > 0").drop("text").distinct())
+    judged = scorer.judged(unseen, judge, result_type, "text", "number")
+    judged = materialize(judged.where("length > 0").drop("text").distinct())
     fits = [F.sum(F.col("fits")[number]) for number in range(len(_SHARPNESSES))]
     summary = judged.groupBy("number").agg(F.percentile_approx("bits", 0.5), *fits).collect()
-    usually = np.full(len(models), np.inf)
+    usually = np.full(len(languages), np.inf)
     if not summary:
-        return 1.0, usually, np.inf
+        return Calibration(languages, 1.0, usually, np.inf)
     summary = np.array(sorted(summary))
     usually[summary[:, 0].astype(int)] = summary[:, 1]
     excess = F.col("bits") - F.lit(usually.tolist())[F.col("number")]
     scaled = excess / F.sqrt(1 + _SHORT_TEXT / F.col("length"))
     tolerance = judged.agg(F.percentile_approx(scaled, 1 - false_rejections)).first()[0]
-    return _SHARPNESSES[summary[:, 2:].sum(axis=0).round(3).argmax()], usually, tolerance
+    sharpness = _SHARPNESSES[summary[:, 2:].sum(axis=0).round(3).argmax()]
+    return Calibration(languages, sharpness, usually, tolerance)
 
 
 def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
     """A softmax. Characters are not independent, so it sharpens only with the root of length."""
     logits = -sharpness * np.sqrt(lengths)[:, None] * entropies
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-
-
-def _undetermined() -> pa.Scalar:
-    return to_structs(
-        lang_pred=[UNDETERMINED],
-        score=[0.0],
-        cross_entropy=pa.nulls(1, pa.float64()),
-        rejected=[True],
-    )[0]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatmart.llm.arrays import list_sums, look_up, offsets_of, owners, ranges, window_hashes
+from flatmart.llm.arrays import look_up, offsets_of, owners, ranges, window_hashes
 from flatmart.llm.columns import CHUNK_BYTES, text_chunks
 from flatmart.llm.text import SPACE, code_points
 from flatmart.operators.joins import join_lookup
@@ -62,6 +62,10 @@ class Grams:
         codes, examples = _distinct(window_hashes(chars, order)[starts])
         return cls(chars[starts[examples, None] + np.arange(order)], codes, offsets_of(lengths))
 
+    def spelled(self) -> pa.Array:
+        """The `distinct` n-grams as strings."""
+        return pa.array(self.distinct.view(f"<U{self.distinct.shape[1]}").ravel())
+
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """`group`, `gram` and `count` over all of `texts` (group: an integer, text)."""
@@ -73,84 +77,117 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
                 grams = Grams.of(batch["text"][chunk].cast(pa.string()), order)
                 groups = batch["group"][chunk].to_numpy().astype(np.int64)[owners(grams.offsets)]
                 keys, counts = np.unique(groups << 32 | grams.codes, return_counts=True)
-                spelled = pa.array(grams.distinct.view(f"<U{order}").ravel())
-                yield pa.record_batch(
-                    {"group": keys >> 32, "gram": spelled.take(keys & 0xFFFFFFFF), "count": counts}
-                )
+                spelled = grams.spelled().take(keys & 0xFFFFFFFF)
+                yield pa.record_batch({"group": keys >> 32, "gram": spelled, "count": counts})
 
     counts = texts.mapInArrow(count, "group long, gram string, count long")
     return counts.groupBy("group", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate(counts: DataFrame, models: int, order: int, max_grams: int) -> list[CharacterModel]:
-    """The models for the groups 0, 1, ... of `count_grams`.
+def estimate(counts: DataFrame, order: int) -> DataFrame:
+    """The models for the groups of `count_grams`, as a stored table with every n-gram.
 
-    Each keeps at most `max_grams` n-grams of each length, by a least count that is a power of two.
-    What the rarer ones had goes to the weight of their context, so probabilities still sum to 1.
+    It has `group`, `gram`, `length`, `count`, the first term `share`, and the context's `weight`.
+    A context has at most one row per character of the alphabet, however frequent it is.
     """
     levels = [counts.select("group", "gram", "count")]
     for _ in range(order - 1):
         levels.append(levels[-1].groupBy("group", F.substr("gram", F.lit(2)).alias("gram")).count())
     grams = materialize(reduce(DataFrame.union, levels).withColumn("length", F.length("gram")))
 
-    grams = join_lookup(grams, _discounts(grams, max_grams), ["group", "length"])
+    grams = join_lookup(grams, _discounts(grams), ["group", "length"])
     same_context = Window.partitionBy("group", F.left("gram", F.col("length") - 1))
-    share = (F.col("count") - F.col("discount")) / F.sum("count").over(same_context)
-    kept = grams.withColumn("share", F.when(F.col("count") >= F.col("least_count"), share))
-    weighted = kept.withColumn("weight", 1 - F.sum("share").over(same_context))
-    narrow = "smallint(group)", "gram", "float(share)", "float(weight)"
-    table = weighted.dropna(subset="share").selectExpr(*narrow).toArrow()
-    return [_pack(table.filter(pc.field("group") == group), order) for group in range(models)]
+    total = F.sum("count").over(same_context)
+    share = (F.col("count") - F.col("discount")) / total
+    weight = F.col("discount") * F.count("*").over(same_context) / total
+    terms = share.cast("float").alias("share"), weight.cast("float").alias("weight")
+    return materialize(grams.select("group", "gram", "length", "count", *terms))
+
+
+def collect_models(table: DataFrame, models: int, order: int) -> list[CharacterModel]:
+    """The groups 0, 1, ... of `estimate` as arrays. The caller has checked the table's size."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = gram_rows(batch["gram"], order)
+            hashes = [row_hashes(part).view(np.int64) for part in (rows, rows[:, :-1])]
+            yield pa.record_batch([*hashes, *batch.columns[1:]], ["gram", "context", *terms])
+
+    terms = ["group", "share", "weight"]
+    narrow = table.withColumn("group", F.col("group").cast("smallint")).select("gram", *terms)
+    schema = "gram long, context long, group smallint, share float, weight float"
+    collected = narrow.mapInArrow(hashed, schema).toArrow()
+    return [_pack(collected.filter(pc.field("group") == group)) for group in range(models)]
 
 
-def cross_entropies(grams: Grams, models: Sequence[CharacterModel]) -> np.ndarray:
-    """Bits per character of each text (rows) under each model (columns); 0 for no characters."""
-    levels, rows = [], grams.distinct
+def gram_bits(rows: np.ndarray, models: Sequence[CharacterModel]) -> Iterator[np.ndarray]:
+    """For each model, the bits that the last character of each of the `rows` needs."""
+    levels = []
     while rows.shape[1]:
-        shorter, examples = _distinct(_row_hashes(rows[:, 1:]))
-        contexts = np.unique(_row_hashes(rows[:, :-1]), return_inverse=True)
-        levels.append((np.unique(_row_hashes(rows), return_inverse=True), contexts, shorter))
+        shorter, examples = _distinct(row_hashes(rows[:, 1:]))
+        contexts = np.unique(row_hashes(rows[:, :-1]), return_inverse=True)
+        levels.append((np.unique(row_hashes(rows), return_inverse=True), contexts, shorter))
         rows = rows[examples, 1:]
 
-    bits = np.zeros((len(grams.offsets) - 1, len(models)))
-    for number, model in enumerate(models):
+    for model in models:
         probability = np.full(1, 1 / ALPHABET_SIZE)
         for (hashes, gram), (context_hashes, context), shorter in reversed(levels):
             share = look_up(model.grams, model.shares, hashes, 0)[gram]
             weight = look_up(model.contexts, model.weights, context_hashes, 1)[context]
             probability = share + weight * probability[shorter]
-        bits[:, number] = list_sums((-np.log2(probability)).take(grams.codes), grams.offsets)
-    return bits / np.maximum(np.diff(grams.offsets), 1)[:, None]
+        yield -np.log2(probability)
 
 
-def _discounts(grams: DataFrame, max_grams: int) -> DataFrame:
-    """Per group and length, Ney's estimate of D and the least count of the n-grams that stay."""
-    classes = grams.groupBy("group", "length", F.floor(F.log2("count")).alias("magnitude")).agg(
-        F.count("*").alias("grams"),
-        F.min("count").alias("least"),
-        F.count_if(F.col("count") == 1).alias("once"),
-        F.count_if(F.col("count") == 2).alias("twice"),
-    )
-    frequent_first = Window.partitionBy("group", "length").orderBy(F.desc("magnitude"))
-    classes = classes.withColumn("fits", F.sum("grams").over(frequent_first) <= max_grams)
-    once, twice = F.sum("once") + 1, F.sum("twice") + 1
-    return classes.groupBy("group", "length").agg(
-        (once / (once + 2 * twice)).alias("discount"),
-        F.min(F.when(F.col("fits"), F.col("least"))).alias("least_count"),
+def joined_probabilities(
+    wanted: DataFrame, table: DataFrame, models: int, length: int
+) -> DataFrame:
+    """Each distinct `gram` of `wanted` with its `probabilities` under all models of `estimate`.
+
+    This is the recursion of `gram_bits` as joins, for models of any size. A key has at most one row
+    per character of the alphabet, so none is hot.
+    """
+    grams = wanted.select("gram").distinct()
+    if not length:
+        return grams.withColumn("probabilities", F.array_repeat(F.lit(1 / ALPHABET_SIZE), models))
+    parts = {"context": F.left("gram", F.lit(length - 1)), "shorter": F.substr("gram", F.lit(2))}
+    grams, level = grams.withColumns(parts), table.where(f"length = {length}").withColumns(parts)
+    lower = joined_probabilities(grams.selectExpr("shorter AS gram"), table, models, length - 1)
+
+    def by_model(key: str, term: str) -> DataFrame:
+        entries = F.collect_set(F.struct(F.col("group").cast("int"), term))
+        return level.groupBy(key).agg(F.map_from_entries(entries).alias(term))
+
+    interpolated = "(p, model) -> coalesce(share[model], 0) + coalesce(weight[model], 1) * p"
+    return (
+        grams.join(by_model("gram", "share"), "gram", "left")
+        .join(by_model("context", "weight"), "context", "left")
+        .join(lower.toDF("shorter", "lower"), "shorter")
+        .selectExpr("gram", f"transform(lower, {interpolated}) AS probabilities")
     )
 
 
-def _pack(table: pa.Table, order: int) -> CharacterModel:
-    chars, offsets = code_points(table["gram"].combine_chunks())
-    rows = np.zeros((len(table), order), np.uint32)
-    rows[np.arange(order) >= order - np.diff(offsets)[:, None]] = chars
-    grams, gram_at = np.unique(_row_hashes(rows), return_index=True)
-    contexts, context_at = np.unique(_row_hashes(rows[:, :-1]), return_index=True)
+def _discounts(grams: DataFrame) -> DataFrame:
+    """Per group and length, Ney's estimate of D."""
+    once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+    return grams.groupBy("group", "length").agg((once / (once + 2 * twice)).alias("discount"))
+
+
+def _pack(table: pa.Table) -> CharacterModel:
+    grams, gram_at = np.unique(table["gram"].to_numpy().view(np.uint64), return_index=True)
+    contexts, context_at = np.unique(table["context"].to_numpy().view(np.uint64), return_index=True)
     shares, weights = (table[name].to_numpy() for name in ("share", "weight"))
     return CharacterModel(grams, shares[gram_at], contexts, weights[context_at])
 
 
-def _row_hashes(rows: np.ndarray) -> np.ndarray:
+def gram_rows(grams: pa.Array, order: int) -> np.ndarray:
+    """The code points of each n-gram as a row, filled up with zeros in front."""
+    chars, offsets = code_points(grams)
+    rows = np.zeros((len(grams), order), np.uint32)
+    rows[np.arange(order) >= order - np.diff(offsets)[:, None]] = chars
+    return rows
+
+
+def row_hashes(rows: np.ndarray) -> np.ndarray:
     """The polynomial hash of each row, to which leading zeros make no difference."""
     width = rows.shape[1]
     return window_hashes(rows.ravel(), width)[::width] if width else np.zeros(len(rows), np.uint64)

@@ -9,6 +9,7 @@ import pytest
 
 from flatmart.llm.language import kneser_ney
 from flatmart.llm.language.identify import identify_language, train_identifier
+from flatmart.llm.language.scoring import ArrayScorer, TableScorer, scorer_for
 from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
 from tests.support import frame
 
@@ -25,40 +26,59 @@ def trigrams(text: str) -> list[str]:
     return [padded[at : at + 3] for at in range(len(padded) - 2)]
 
 
-def probability(counts: Counter, gram: str, least_count: dict[int, int]) -> float:
+def probability(counts: Counter, gram: str) -> float:
     if not gram:
         return 1 / kneser_ney.ALPHABET_SIZE
-    lower = probability(Counter(seen[1:] for seen in counts), gram[1:], least_count)
+    lower = probability(Counter(seen[1:] for seen in counts), gram[1:])
     once, twice = (1 + list(counts.values()).count(times) for times in (1, 2))
     following = {seen: count for seen, count in counts.items() if seen[:-1] == gram[:-1]}
     shares = {
         seen: (count - once / (once + 2 * twice)) / sum(following.values())
         for seen, count in following.items()
-        if count >= least_count[len(gram)]
     }
     return shares.get(gram, 0) + (1 - sum(shares.values())) * lower
 
 
-@pytest.mark.parametrize("max_grams", [10_000, 60])
-def test_cross_entropy_is_that_of_the_recursion(spark, max_grams):
+@pytest.mark.parametrize(
+    ("grams_per_task", "kind"), [(10_000, ArrayScorer), (120, TableScorer), (0, TableScorer)]
+)
+def test_cross_entropy_is_that_of_the_recursion(spark, grams_per_task, kind):
     training = [prose(1, 200), "Ä, 12 b!", "", prose(2, 50)]
     rows = frame(spark, [(0, text) for text in training], "group long, text string")
-    models = kneser_ney.estimate(kneser_ney.count_grams(rows, 3), 2, 3, max_grams)
-    assert len(models[0].grams) <= 3 * max_grams
-
-    level = counts = Counter(gram for text in training for gram in trigrams(text))
-    least = {}
-    for length in (3, 2, 1):
-        fitting = [n for n in range(20) if sum(c >= 2**n for c in level.values()) <= max_grams]
-        least[length], level = 2 ** min(fitting), Counter(gram[1:] for gram in level)
-    texts = [prose(3, 12), "  UNSEEN ä; letters", "b"]
+    table = kneser_ney.estimate(kneser_ney.count_grams(rows, 3), 3)
+    scorer = scorer_for(table, 2, 3, grams_per_task)
+    assert isinstance(scorer, kind)
+    held = scorer.bits.size if kind is TableScorer else len(scorer.models[0].grams)
+    assert min(1, grams_per_task) <= held <= grams_per_task
+
+    def judge(texts, entropies, lengths):
+        return pa.StructArray.from_arrays(list(entropies.T), ["learned", "empty"])
+
+    counts = Counter(gram for text in training for gram in trigrams(text))
+    texts = [prose(3, 12), "  UNSEEN ä; letters", "b", "b"]
     expected = [
-        -sum(math.log2(probability(counts, gram, least)) for gram in grams) / len(grams)
+        -sum(math.log2(probability(counts, gram)) for gram in grams) / len(grams)
         for grams in map(trigrams, texts)
     ]
-    found = kneser_ney.cross_entropies(kneser_ney.Grams.of(pa.array(texts), 3), models)
-    assert found[:, 0] == pytest.approx(expected, rel=1e-5)
-    assert found[:, 1] == pytest.approx(16)
+    docs = documents(spark, texts)
+    found = by_id(scorer.judged(docs, judge, "learned double, empty double", "text"))
+    assert [row["learned"] for row in found] == pytest.approx(expected, rel=1e-5)
+    assert [row["empty"] for row in found] == pytest.approx([16] * len(texts))
+
+
+def test_models_too_large_for_a_task_give_the_same_results(spark):
+    labelled = [(name, prose(n, 20, LANGUAGES[name])) for name in LANGUAGES for n in range(60)]
+    training = frame(spark, labelled, LABELLED)
+    texts = [prose(99, 3000, syllables) for syllables in LANGUAGES.values()] + ODD_TEXTS
+    docs = with_clashes(documents(spark, texts), "digest", "bits", "length", "rare", "score")
+    joining = train_identifier(training, grams_per_task=900)
+    assert isinstance(joining.scorer, TableScorer)
+
+    expected = by_id(identify_language(docs, train_identifier(training)))
+    for row in expected:
+        row.update({name: pytest.approx(row[name]) for name in ("score", "cross_entropy")})
+    assert by_id(identify_language(docs, joining)) == expected
+    assert identify_language(documents(spark, []), joining).isEmpty()
 
 
 def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark):
