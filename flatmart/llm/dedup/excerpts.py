@@ -36,12 +36,11 @@ class Excerpts:
         chosen = np.flatnonzero(_sliding(np.maximum, winners, self.reach + 1) == digests)
         return chosen, digests[chosen]
 
-    def run_ends(self, copies: DataFrame) -> DataFrame:
-        """Join copied excerpts that continue each other into runs, and give each run's two ends.
+    def runs(self, copies: DataFrame) -> DataFrame:
+        """Join copied excerpts that continue each other into runs.
 
-        `copies` has `doc`, `first`, `end` and `source` (doc, first). An end has the run's `doc`,
-        `first` and `end`, whether it faces `backwards`, and `beyond` (doc, first, end): the words
-        that lie past it in the source.
+        `copies` has `doc`, `first`, `end` and `source` (doc, first). A run has `doc`, `first` and
+        `end`, its `source` document, and the `shift` from its place to the one there.
         """
         aligned = copies.selectExpr(
             "doc", "first", "end", "source.doc AS source", "source.first - first AS shift"
@@ -49,15 +48,32 @@ class Excerpts:
         along = Window.partitionBy("doc", "source", "shift").orderBy("first")
         gaps = F.count_if(F.col("first") > F.lag("end").over(along)).over(along)
         runs = aligned.withColumn("run", gaps).groupBy("doc", "source", "shift", "run")
-        ends = runs.agg(F.min("first").alias("first"), F.max("end").alias("end")).withColumn(
-            "backwards", F.explode(F.array(F.lit(True), F.lit(False)))
-        )
+        return runs.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
+
+    def ends(self, runs: DataFrame) -> DataFrame:
+        """The two ends of each run.
+
+        An end has the run's `doc`, `first` and `end`, whether it faces `backwards`, and `beyond`
+        (doc, first, end): the `reach` words that lie past it in the source.
+        """
+        ends = runs.withColumn("backwards", F.explode(F.array(F.lit(True), F.lit(False))))
         start = F.when(ends.backwards, ends["first"] - self.reach).otherwise(ends.end) + ends.shift
         beyond = F.struct(
             ends.source.alias("doc"), start.alias("first"), (start + self.reach).alias("end")
         )
         return ends.select("doc", "first", "end", "backwards", beyond.alias("beyond"))
 
+    def surroundings(self, runs: DataFrame) -> DataFrame:
+        """Disjoint ranges (doc, first, end) that hold all stretches with an excerpt in the runs."""
+        grown = runs.selectExpr(
+            "doc", f"greatest(first - {self.reach}, 0) AS first", f"end + {self.reach} AS end"
+        )
+        along = Window.partitionBy("doc").orderBy("first", "end")
+        reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+        gaps = F.count_if(F.col("first") > reached).over(along)
+        united = grown.withColumn("range", gaps).groupBy("doc", "range")
+        return united.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("range")
+
 
 def agreeing_words(
     words: np.ndarray,

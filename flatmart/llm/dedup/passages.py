@@ -51,9 +51,9 @@ def remove_repeated_passages(
     their shingles is at least `threshold`. The bands are tuned so that a pair at the threshold
     collides with probability `recall`. Each component of links stays in the document with the least
     id and goes from all others. So does a verbatim passage of at least `min_words` words that
-    begins or ends within a line; it is followed as far as it agrees with the first document that
-    has its `excerpts`. What repeats only inside one document stays. Words, shingles and paragraphs
-    are compared by 64-bit hashes.
+    begins or ends within a line, which is found by its `excerpts`: no such passage is left whole in
+    two documents. What repeats only inside one document stays. Words, shingles and paragraphs are
+    compared by 64-bit hashes.
 
     Null and empty texts come back unchanged, and texts of any length are read whole. Rows equal in
     id and text are one document and get the same result. A null id comes first, and a hash of the
@@ -100,17 +100,45 @@ def _copied_paragraphs(
     components = connected_components(similar_links(paragraphs, shingles_of, threshold, tile_size))
     labelled = join_lookup(places, components.toDF("digest", "component"), ["digest"])
     classes = labelled.selectExpr("doc", "first", "end", "coalesce(component, digest) AS digest")
-    return _later_copies(materialize(classes)).select("doc", "first", "end")
+    return _later_copies(materialize(classes))
 
 
 def _copied_runs(texts: DataFrame, units: DataFrame, excerpts: Excerpts) -> DataFrame:
-    ends = materialize(excerpts.run_ends(_later_copies(units)))
-    margins = _read_ranges(texts, ends.select("beyond.*"), 1).toDF("beyond", "margin")
-    return join_lookup(ends, materialize(margins), ["beyond"]).drop("beyond")
+    """Cuts for the runs of excerpts that agree with their first place, and for what that misses.
+
+    Two documents may share a stretch that has only its excerpt in common with the first place. So
+    around each run that may stay, being short or copied from its own document, all are compared.
+    """
+    runs = materialize(excerpts.runs(_later_places(units)))
+    ends = excerpts.ends(runs.where("doc != source"))
+    may_stay = runs.where(f"doc = source OR end - first < {excerpts.min_words}")
+    wanted = ends.select("beyond.*").unionByName(excerpts.surroundings(may_stay))
+    read = materialize(_read_ranges(texts, wanted, 1))
+
+    margins = read.where(f"at.end - at.first = {excerpts.reach}").toDF("beyond", "margin")
+    growing = join_lookup(ends, margins, ["beyond"]).drop("beyond")
+    whole = _later_copies(_stretches(read, excerpts.min_words))
+    return growing.unionByName(whole, allowMissingColumns=True)
+
+
+def _stretches(read: DataFrame, words: int) -> DataFrame:
+    """Every so many consecutive words of the ranges that were `read`, as units."""
+    long = read.where(F.size("hashes") >= words)
+    starts = F.sequence(F.lit(1), F.size("hashes") - words + 1)
+    digests = F.transform(starts, lambda start: F.xxhash64(F.slice("hashes", start, words)))
+    first = F.col("at.first") + F.col("offset")
+    return long.select("at", F.posexplode(digests).alias("offset", "digest")).select(
+        "at.doc", first.alias("first"), (first + words).alias("end"), "digest"
+    )
 
 
 def _later_copies(units: DataFrame) -> DataFrame:
-    """The units whose digest an earlier document has, with its first place as `source`.
+    """The `doc`, `first` and `end` of the units whose digest an earlier document has."""
+    return _later_places(units).where("doc != source.doc").drop("source")
+
+
+def _later_places(units: DataFrame) -> DataFrame:
+    """The units whose digest several documents have, but for its first place, their `source`.
 
     Each comes once however often its row repeats, so what is gathered per document stays bounded.
     """
@@ -119,7 +147,7 @@ def _later_copies(units: DataFrame) -> DataFrame:
     )
     shared = materialize(digests.where("source.doc != last").drop("last"))
     copies = join_lookup(prefilter(units, shared, ["digest"]), shared, ["digest"], "inner")
-    return copies.where("doc != source.doc").drop("digest").distinct()
+    return copies.where("doc != source.doc OR first != source.first").drop("digest").distinct()
 
 
 def _read_ranges(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:

@@ -84,3 +84,23 @@ def test_repeated_rows_and_ids_without_broadcasts(spark, setting):
 
 def test_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_passage_goes_although_its_parts_occur_earlier_in_other_company(spark):
+    def scattered(passage: str, seed: int) -> str:
+        """Every 40 words of the passage, each time between other words."""
+        words = passage.split()
+        parts = [" ".join(words[start : start + 40]) for start in range(len(words) - 39)]
+        return " ".join(f"{part} x{n} {prose(n, 30)} y" for n, part in enumerate(parts, seed))
+
+    first, second = prose(901, 55), prose(902, 55)
+    texts = [
+        scattered(first, 1000),
+        f"one {first} two",
+        f"three {first} four",
+        f"{scattered(second, 2000)} five {second} six",
+        f"seven {second} eight",
+    ]
+    found = by_id(remove_repeated_passages(documents(spark, texts), threshold=0.99))
+    expected = [*texts[:2], "three four", texts[3], "seven eight"]
+    assert [row["clean_text"] for row in found] == expected
