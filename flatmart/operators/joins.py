@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatmart.operators.reuse import materialize
-from flatmart.operators.sizes import broadcast_limit, estimated_bytes
+from flatmart.operators.sizes import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # So many of the most frequent keys are salted; any other key holds under 1/1024 of the rows.
 HOT_KEYS = 1024
@@ -65,7 +65,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    pieces = PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     sample = facts.sample(fraction=HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
     frequencies = sample.rollup("key").count().where("count > 3").orderBy(F.desc("count"), "key")
     counts = dict(frequencies.take(HOT_KEYS + 1))

@@ -3,6 +3,7 @@
 Spark's exact percentiles hold each group in one aggregation buffer. Here the values stay spread:
 
 1. Rows are reduced to counts per distinct value, and the values are cut into ordered buckets.
+   Buckets with more values than a task's fair share are cut again.
 2. Only the bucket totals of a group meet, which shows the bucket that holds the wanted position.
 3. That one bucket is ordered to find the value.
 
@@ -28,13 +29,17 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.numeric import Totals, aggregates
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.reuse import compute_once, unpack
-from flatmart.operators.sizes import input_bytes
+from flatmart.operators.reuse import compute_once, materialize, unpack
+from flatmart.operators.sizes import fits_one_task, input_bytes, shuffle_partitions
 
 LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE = Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)
 
 # The limits of the *resolution*: the number of buckets between a value and e times that value.
 COARSEST, FINEST = 8, 65_536
+# A bucket with at most so many distinct values is never cut again.
+SMALL_BUCKET = 1000
+# Others are cut into pieces of which so many fill a partition, so that their collisions even out.
+PIECES_PER_PARTITION = 8
 
 Fractions = Mapping[str, Fraction]
 """Output column names and the fraction that each stands for."""
@@ -210,9 +215,48 @@ def bucketed_values(
         .groupBy(_slot(keys).alias("slot"), *details, F.col(value).alias("value"))
         .agg(F.sum(weight or F.lit(1)).alias("row_count"), *aggregates(dict.fromkeys(sums, "sum")))
     )
+    if not fits_one_task(rows):
+        counted = _split_overfull(materialize(counted))
     return compute_once(counted.repartition("slot"), [*details, "value", "row_count", *sums])
 
 
+def _split_overfull(values: DataFrame) -> DataFrame:
+    """Renumber the buckets so that no slot has more distinct values than the mean partition.
+
+    The split points come from the overfull slots, and their number is bounded by that of the
+    partitions. They apply to all groups alike, so the buckets of overlapping groups still line up.
+    """
+    fair_share = max(values.count() // shuffle_partitions(values.sparkSession), SMALL_BUCKET)
+    overfull = materialize(values.groupBy("slot").count().where(F.col("count") > fair_share))
+    if not (crowded := overfull.agg(F.sum("count")).first()[0]):
+        return values
+    pieces = math.ceil(PIECES_PER_PARTITION * crowded / fair_share)
+    shares = _doubles([piece / pieces for piece in range(1, pieces)])
+    sketch = F.percentile_approx(F.col("value").cast("double"), shares, 2 * pieces)
+    points = join_lookup(values, overfull, ["slot"], "semi").agg(sketch).first()[0]
+    if not points:
+        return values
+    # The bucket of infinity has the highest number there is, and keeps it.
+    bucket = F.coalesce(F.try_add("slot.bucket", _points_below(points)), "slot.bucket")
+    return values.withColumn("slot", F.col("slot").withField("bucket", bucket))
+
+
+def _points_below(points: Sequence[float]) -> Column:
+    """How many of the sorted `points` are less than `value`, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        point = F.get(_doubles(points), count + step - 1)
+        return F.when(point < F.col("value"), count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(len(points).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _doubles(numbers: Sequence[float]) -> Column:
+    """A constant array. As one text it reaches the JVM in one call instead of one per number."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast("array<double>")
+
+
 def target_buckets(
     histogram: DataFrame, keys: Sequence[str], fractions: Fractions, totals: Totals
 ) -> DataFrame:

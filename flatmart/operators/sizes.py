@@ -13,6 +13,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's `spark.sql.shuffle.partitions`."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate for `rows`: near for stored tables, far too high after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -24,6 +29,12 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """True if the input is no larger than what the session lets one task read: skew is harmless."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.filesMaxPartitionBytes()
+
+
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Deal out `rows` if their input is too small to be read by all cores; else leave them be."""
     is_small = input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from flatmart.operators import quantiles
 from flatmart.operators.quantiles import MEDIAN
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, partition_sizes
 
 FRACTIONS = {"fifth": Fraction(1, 5), "median": MEDIAN, "most": Fraction(2, 3), "all": Fraction(1)}
 SCHEMA = "key string, period int, amount double, weight long"
 FIGURES = ("row_count", "value_count", *FRACTIONS)
 
 
-@pytest.fixture(params=[1, 65_536], ids=["coarse", "fine"])
+@pytest.fixture(params=["coarse", "fine", "split again"])
 def resolution(request, monkeypatch):
-    monkeypatch.setattr(quantiles, "buckets_per_e_fold", lambda rows: request.param)
+    buckets = 65_536 if request.param == "fine" else 1
+    monkeypatch.setattr(quantiles, "buckets_per_e_fold", lambda rows: buckets)
+    if request.param == "split again":
+        monkeypatch.setattr(quantiles, "fits_one_task", lambda rows: False)
+        monkeypatch.setattr(quantiles, "shuffle_partitions", lambda spark: 100)
+        monkeypatch.setattr(quantiles, "SMALL_BUCKET", 2)
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +75,16 @@ def test_groups(spark, rows, resolution):
     assert_same_rows(found.select("key", *FIGURES), expected, tolerance=0)
 
 
+def test_values_that_crowd_into_one_bucket_are_spread_over_the_tasks(spark, setting):
+    setting("spark.sql.files.maxPartitionBytes", 2**17)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    close = spark.range(40_001).selectExpr("'hot' AS key", "4e5 + id / 1024 AS amount")
+    sizes = partition_sizes(quantiles.bucketed_values(close, ["key"], "amount", None, []))
+    assert max(sizes) < sum(sizes) / 3
+    medians = quantiles.exact_median(close, ["key"], "amount", "median")
+    assert_same_rows(medians, [("hot", 40_001, 4e5 + 20_000 / 1024)], tolerance=0)
+
+
 def test_whole_table(spark, rows):
     found = quantiles.exact_quantiles(frame(spark, rows, SCHEMA), [], "amount", FRACTIONS, "weight")
     assert_same_rows(found.select(*FIGURES), [figures(rows)], tolerance=0)
