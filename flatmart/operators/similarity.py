@@ -13,6 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatmart.operators.joins import salted_join
+
 MAX_EDITS = 2
 SEGMENTS = 8
 
@@ -55,13 +57,10 @@ def similar_names(probes: DataFrame, known: DataFrame) -> DataFrame:
     """
     # Only ids travel with the hashes. Should two ids collide, the checks below sort that out.
     probes, known = (side.withColumn("id", F.xxhash64("scope", "name")) for side in (probes, known))
-    candidates = (
-        _signatures(probes, _GROWTHS)
-        .toDF("probe_id", "hash")
-        .join(_signatures(known, [(0, 0)]).toDF("known_id", "hash").hint("merge"), "hash")
-        .select("probe_id", "known_id")
-        .distinct()
-    )
+    sought = _signatures(probes, _GROWTHS).toDF("probe_id", "hash")
+    listed = _signatures(known, [(0, 0)]).toDF("known_id", "hash").hint("merge")
+    # Many names may differ in one place only, and then share a hash.
+    candidates = salted_join(sought, listed, ["hash"], "inner").drop("hash").distinct()
     return (
         candidates.join(probes.selectExpr("id AS probe_id", "struct(*) AS probe"), "probe_id")
         .join(known.selectExpr("id AS known_id", "struct(*) AS known"), "known_id")
