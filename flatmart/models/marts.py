@@ -20,10 +20,12 @@ from flatmart.functions.numeric import percent_change, stable_round
 from flatmart.operators.joins import join_lookup
 from flatmart.operators.quantiles import (
     MEDIAN,
+    Sums,
     exact_quantiles,
     sketched_quantiles,
     trailing_quantiles,
 )
+from flatmart.operators.sizes import fits_one_task, in_ranges
 
 SERIES = ("town", "flat_type")
 MONTH_GRAIN = ("month", *SERIES)
@@ -32,36 +34,33 @@ QUARTER_GRAIN = ("quarter", *SERIES)
 AFFORDABILITY_MONTHS = 24
 DEFAULT_MEDIAN_ACCURACY = 1_000
 
-_PRICE_SUMS = ("price_total",)
-_AREA_SUMS = (*_PRICE_SUMS, "area_total", "area_count", "unit_price_total", "unit_price_count")
+_UNIT_PRICE = "try_divide(resale_price, floor_area_sqm)"
+_PRICE_SUMS = {"price_total": "resale_price"}
+_AREA_SUMS = _PRICE_SUMS | {
+    "area_total": "floor_area_sqm",
+    "area_count": "if(floor_area_sqm IS NULL, 0, 1L)",
+    "unit_price_total": _UNIT_PRICE,
+    "unit_price_count": f"if({_UNIT_PRICE} IS NULL, 0, 1L)",
+}
 _POSITION_SUMS = ("latitude_total", "latitude_count", "longitude_total", "longitude_count")
-MONTHLY_SUMS = (*_AREA_SUMS, *_POSITION_SUMS)
+_WEIGHTED_SUMS = {name: f"{term} * weight" for name, term in _AREA_SUMS.items()}
+_LOCATED_SUMS = _WEIGHTED_SUMS | {name: name for name in _POSITION_SUMS}
+MONTHLY_SUMS = tuple(_LOCATED_SUMS)
 _MEDIAN = {"median": MEDIAN}
 
 
-def _tallies(prices: DataFrame, weight: str = "1L") -> DataFrame:
-    unit_price = "try_divide(resale_price, floor_area_sqm)"
-    return prices.selectExpr(
-        "*",
-        f"{weight} AS weight",
-        f"resale_price * {weight} AS price_total",
-        f"floor_area_sqm * {weight} AS area_total",
-        f"if(floor_area_sqm IS NULL, 0, {weight}) AS area_count",
-        f"{unit_price} * {weight} AS unit_price_total",
-        f"if({unit_price} IS NULL, 0, {weight}) AS unit_price_count",
-    )
-
-
 def _totals(
-    tallies: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
-    sums: Sequence[str],
+    sums: Sums,
     accuracy: int | None,
     weight: str | None = None,
+    **planning: DataFrame,
 ) -> DataFrame:
     if accuracy is None:
-        return exact_quantiles(tallies, keys, "resale_price", _MEDIAN, weight, sums)
-    return sketched_quantiles(tallies, keys, "resale_price", _MEDIAN, accuracy, weight, sums)
+        options = {"related": SERIES, **planning}
+        return exact_quantiles(rows, keys, "resale_price", _MEDIAN, weight, sums, **options)
+    return sketched_quantiles(rows, keys, "resale_price", _MEDIAN, accuracy, weight, sums)
 
 
 def _mean(measure: str) -> Column:
@@ -83,8 +82,8 @@ def _area_figures() -> dict[str, Column]:
     }
 
 
-def monthly_tallies(prices: DataFrame, locations: DataFrame) -> DataFrame:
-    """What each staged sale contributes to the monthly mart.
+def located_sales(prices: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each staged sale with its `weight` in the monthly mart and the totals of its positions.
 
     A sale counts once for every staged location of its street. The locations are totalled per
     street before the join, so such repeats become a weight instead of more rows.
@@ -95,21 +94,51 @@ def monthly_tallies(prices: DataFrame, locations: DataFrame) -> DataFrame:
         *[F.expr(f"count({axis}) AS {axis}_count") for axis in schemas.POINT.names],
     )
     sales = prices.select(*schemas.MART_INPUT.names)
-    tallies = _tallies(join_lookup(sales, streets, ["street_name"]), "coalesce(matches, 1)")
-    return tallies.selectExpr(*MONTH_GRAIN, "resale_price", "weight", *MONTHLY_SUMS)
+    return join_lookup(sales, streets, ["street_name"]).selectExpr(
+        *MONTH_GRAIN,
+        "resale_price",
+        "floor_area_sqm",
+        "coalesce(matches, 1) AS weight",
+        *_POSITION_SUMS,
+    )
+
 
+def tallies_of(located: DataFrame) -> DataFrame:
+    """What each of the `located_sales` contributes to the monthly mart."""
+    sums = [f"{term} AS {name}" for name, term in _LOCATED_SUMS.items()]
+    return located.selectExpr(*MONTH_GRAIN, "resale_price", "weight", *sums)
 
-def by_month_from_tallies(tallies: DataFrame, accuracy: int | None = None) -> DataFrame:
-    """The monthly mart from `monthly_tallies`, or from any partial sums of them per price."""
-    totals = _totals(tallies, MONTH_GRAIN, MONTHLY_SUMS, accuracy, "weight")
+
+def monthly_tallies(prices: DataFrame, locations: DataFrame) -> DataFrame:
+    """What each staged sale contributes to the monthly mart."""
+    return tallies_of(located_sales(prices, locations))
+
+
+def _monthly_figures(totals: DataFrame) -> DataFrame:
     position = {axis: _mean(axis) for axis in schemas.POINT.names}
     figures = totals.withColumns(_price_figures() | _area_figures() | position)
     return figures.select(*schemas.MART_BY_MONTH.names)
 
 
+def by_month_from_tallies(
+    tallies: DataFrame, accuracy: int | None = None, **planning: DataFrame
+) -> DataFrame:
+    """The monthly mart from `monthly_tallies`, or from any partial sums of them per price.
+
+    `planning` takes the `like` and `source` of `exact_quantiles`.
+    """
+    totals = _totals(tallies, MONTH_GRAIN, MONTHLY_SUMS, accuracy, "weight", **planning)
+    return _monthly_figures(totals)
+
+
 def by_month(prices: DataFrame, locations: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Count, prices, floor area and mean map position per month, town and flat type."""
-    return by_month_from_tallies(monthly_tallies(prices, locations), accuracy)
+    sales = located_sales(prices, locations)
+    if accuracy is not None and not fits_one_task(prices):
+        # A join by street scatters the groups, and every task would send a sketch of each.
+        sales = in_ranges(sales, *SERIES, F.spark_partition_id())
+    totals = _totals(sales, MONTH_GRAIN, _LOCATED_SUMS, accuracy, "weight", like=prices)
+    return _monthly_figures(totals)
 
 
 def _affordability_figures(totals: DataFrame) -> DataFrame:
@@ -131,7 +160,7 @@ def affordability(
     """
     current_month = (as_of or utc_now().date()).replace(day=1)
     recent = prices.where(F.col("month") >= F.add_months(F.lit(current_month), -months))
-    totals = _totals(_tallies(recent), SERIES, _AREA_SUMS, accuracy)
+    totals = _totals(recent, SERIES, _AREA_SUMS, accuracy)
     return _affordability_figures(totals).select(*schemas.MART_AFFORDABILITY.names)
 
 
@@ -139,7 +168,7 @@ def affordability_history(prices: DataFrame, months: int = AFFORDABILITY_MONTHS)
     """The affordability mart as it would have stood at the end of every month with sales."""
     prices = prices.withColumn("period", month_number("month"))
     totals = trailing_quantiles(
-        _tallies(prices), SERIES, months + 1, "resale_price", _MEDIAN, sums=_AREA_SUMS
+        prices, SERIES, months + 1, "resale_price", _MEDIAN, sums=_AREA_SUMS
     )
     # Years have four digits, so there are fewer than 120,000 months to broadcast.
     months_with_sales = F.broadcast(prices.selectExpr("period", "month AS as_of_month").distinct())
@@ -154,7 +183,7 @@ def with_quarter(rows: DataFrame) -> DataFrame:
 
 def quarterly_prices(prices: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Count, mean and median price per quarter, town and flat type."""
-    totals = _totals(_tallies(with_quarter(prices)), QUARTER_GRAIN, _PRICE_SUMS, accuracy)
+    totals = _totals(with_quarter(prices), QUARTER_GRAIN, _PRICE_SUMS, accuracy)
     figures = _price_figures()
     return totals.withColumns(figures).select(*QUARTER_GRAIN, *figures)
 

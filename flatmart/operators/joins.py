@@ -116,8 +116,14 @@ def prefilter(large: DataFrame, small: DataFrame, keys: Sequence[Column | str])
     but the bitmap stays within the session's limit for runtime filters. If `small` is not the
     smaller one, or broadcasts are switched off, nothing is dropped.
     """
+    is_smaller = estimated_bytes(small) < estimated_bytes(large)
+    return possible_matches(large, small, keys) if is_smaller else large
+
+
+def possible_matches(large: DataFrame, small: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """`prefilter` for a caller who knows better than Spark's estimates which side is smaller."""
     spark = large.sparkSession
-    if broadcast_limit(spark) < 0 or estimated_bytes(small) >= estimated_bytes(large):
+    if broadcast_limit(spark) < 0:
         return large
     slot = F.pmod(F.xxhash64(*keys), F.lit(int(spark.conf.get(FILTER_BITS_SETTING))))
     word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")

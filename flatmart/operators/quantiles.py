@@ -1,14 +1,14 @@
-"""Exact quantiles that never bring the values of a group together in one task.
+"""Exact quantiles that never bring the values of a large group together in one task.
 
 Spark's exact percentiles hold each group in one aggregation buffer. Here the values stay spread:
 
-1. Rows are reduced to counts per distinct value, and the values are cut into ordered buckets.
-   Buckets with more values than a task's fair share are cut again.
+1. The values are cut into ordered buckets. Those with more than a task's fair share are cut again.
 2. Only the bucket totals of a group meet, which shows the bucket that holds the wanted position.
 3. That one bucket is ordered to find the value.
 
 Groups that overlap, such as trailing periods or the levels of a cube, are combined in step 2, so
-the rows themselves are not copied into each of them.
+the rows themselves are not copied into each of them. The small groups of a large input would have
+nearly as many buckets as rows, so `exact_quantiles` orders those whole, after a single shuffle.
 
 A quantile at fraction f of n non-null values is the value at position ceil(f * n): always a value
 of the data, and for an even n the lower of the two middle ones.
@@ -20,6 +20,7 @@ totalled on the way, which saves a second scan for means. Results have the keys,
 
 import math
 import operator
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
@@ -28,21 +29,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.numeric import Totals, aggregates
-from flatmart.operators.joins import join_lookup
+from flatmart.operators.joins import join_lookup, possible_matches
 from flatmart.operators.reuse import compute_once, materialize, unpack
-from flatmart.operators.sizes import fits_one_task, input_bytes, shuffle_partitions
+from flatmart.operators.sizes import fits_one_task, input_bytes, shuffle_partitions, tasks_to_sort
+from flatmart.operators.skew import frequent_keys, is_among, sample_share, sampled
 
 LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE = Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)
 
 # The limits of the *resolution*: the number of buckets between a value and e times that value.
 COARSEST, FINEST = 8, 65_536
-# A bucket with at most so many distinct values is never cut again.
+# A bucket with at most so many values is never cut again.
 SMALL_BUCKET = 1000
 # Others are cut into pieces of which so many fill a partition, so that their collisions even out.
 PIECES_PER_PARTITION = 8
 
 Fractions = Mapping[str, Fraction]
 """Output column names and the fraction that each stands for."""
+Sums = Sequence[str] | Mapping[str, str]
+"""Additive columns, or their names and SQL; those are only computed once the rows are shuffled."""
 
 
 def exact_quantiles(
@@ -51,21 +55,50 @@ def exact_quantiles(
     value: str,
     fractions: Fractions,
     weight: str | None = None,
-    sums: Sequence[str] = (),
+    sums: Sums = (),
     resolution: int | None = None,
+    related: Sequence[str] = (),
+    like: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group; without keys, one for the whole table.
 
     The default `resolution` suits values that differ by percents, as prices do. Give a finer one
-    for values that lie much closer together.
+    for values that lie much closer together. Small groups that agree in the `related` keys go to
+    the same task, since similar rows compress far better on the way.
+
+    A large input is sampled to find its large groups. Where `rows` are costly, as after a join,
+    give rows with about the same keys and values to sample instead, as `like`. A stored extract
+    of a few columns looks far smaller than it is, so name the table it came from as `source`.
     """
-    totals = _summed(sums)
-    values = bucketed_values(rows, keys, value, weight, sums, resolution=resolution)
-    targets = target_buckets(_histogram(values, totals), keys, fractions, totals)
-    candidates = values.selectExpr("slot AS target", "value", "row_count AS copies").join(
-        targets.hint("shuffle_hash"), "target"
-    )
-    return pick_values(candidates, fractions, totals)
+    totals, like = _summed(sums), rows if like is None else like
+
+    def by_buckets(part: DataFrame, like: DataFrame) -> DataFrame:
+        values = bucketed_values(part, keys, value, weight, sums, resolution=resolution, like=like)
+        targets = target_buckets(_histogram(values, totals), keys, fractions, totals)
+        candidates = values.selectExpr("slot AS target", "value", "row_count AS copies").join(
+            targets.hint("shuffle_hash"), "target"
+        )
+        return pick_values(candidates, fractions, totals)
+
+    largest = rows if source is None else max(rows, source, key=input_bytes)
+    if fits_one_task(largest) or not keys:
+        return by_buckets(rows, like)
+    tasks, least = _tasks(largest), SMALL_BUCKET * sample_share(like)
+    sample = materialize(sampled(like).select(*keys))
+    large = frequent_keys(sample, keys, tasks, least)
+    busy = frequent_keys(sample, related, 2 * tasks, least) if related else []
+
+    is_large = is_among(keys, large)
+    home = F.hash(*keys)
+    if related:
+        home = F.when(is_among(related, busy), home).otherwise(F.hash(*related))
+    small = rows.where(~is_large).withColumn("home", home).repartition(tasks, "home")
+    values = small.select("home", *keys, *_measures(value, weight, sums))
+    found = _order_whole_groups(values, keys, fractions, totals)
+    if not large:
+        return found
+    return found.unionByName(by_buckets(rows.where(is_large), like.where(is_large)))
 
 
 def exact_median(
@@ -83,7 +116,7 @@ def sketched_quantiles(
     fractions: Fractions,
     accuracy: int,
     weight: str | None = None,
-    sums: Sequence[str] = (),
+    sums: Sums = (),
 ) -> DataFrame:
     """As `exact_quantiles`, but in a single shuffle of one sketch per group and task.
 
@@ -94,7 +127,7 @@ def sketched_quantiles(
     return copies.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         F.count(value).alias("value_count"),
-        *[F.expr(f"sum({name}) FILTER (WHERE copy = 1) AS {name}") for name in sums],
+        *[F.expr(f"sum({sql}) FILTER (WHERE copy = 1) AS {name}") for name, sql in _terms(sums)],
         *[F.percentile_approx(value, float(at), accuracy).alias(n) for n, at in fractions.items()],
     )
 
@@ -124,7 +157,7 @@ def trailing_quantiles(
     value: str,
     fractions: Fractions,
     weight: str | None = None,
-    sums: Sequence[str] = (),
+    sums: Sums = (),
 ) -> DataFrame:
     """One row per series and run of `length` consecutive periods that holds any rows.
 
@@ -145,7 +178,8 @@ def trailing_quantiles(
         .groupBy("slot", "period")
         .agg(*aggregates(totals))
     )
-    targets = target_buckets(unpack(histogram, "slot"), [*series, "period"], fractions, totals)
+    run = [*series, "period"]
+    targets = target_buckets(_spread(unpack(histogram, "slot"), *run), run, fractions, totals)
     targets = targets.withColumn("slot", _slot(series, within="target."))
     candidates = (
         values.selectExpr("slot", "period", "value", "row_count AS copies")
@@ -173,10 +207,11 @@ def pooled_quantiles(
     values = bucketed_values(rows, keys, value, weight, sums)
     members = assign_pools(_histogram(values, totals))
     histogram = members.groupBy("pool", "bucket").agg(*aggregates(totals))
-    targets = target_buckets(histogram, ["pool"], fractions, totals)
-    wanted = members.select(_slot(["pool"]).alias("target"), _slot(keys).alias("slot")).join(
-        targets.hint("shuffle_hash"), "target"
-    )
+    targets = compute_once(target_buckets(histogram, ["pool"], fractions, totals))
+    links = members.select(_slot(["pool"]).alias("target"), _slot(keys).alias("slot"))
+    if not fits_one_task(rows):
+        links = possible_matches(links, targets, ["target"])
+    wanted = links.join(targets.hint("shuffle_hash"), "target")
     candidates = values.selectExpr("slot", "value", "row_count AS copies").join(
         wanted.hint("shuffle_hash"), "slot"
     )
@@ -205,48 +240,62 @@ def bucketed_values(
     keys: Sequence[str],
     value: str,
     weight: str | None,
-    sums: Sequence[str],
+    sums: Sums,
     details: Sequence[str] = (),
     resolution: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Step 1: totals per distinct `value` and `details`, partitioned by `slot`."""
-    counted = (
-        rows.withColumn("bucket", bucket_of(value, resolution or buckets_per_e_fold(rows)))
-        .groupBy(_slot(keys).alias("slot"), *details, F.col(value).alias("value"))
-        .agg(F.sum(weight or F.lit(1)).alias("row_count"), *aggregates(dict.fromkeys(sums, "sum")))
-    )
-    if not fits_one_task(rows):
-        counted = _split_overfull(materialize(counted))
-    return compute_once(counted.repartition("slot"), [*details, "value", "row_count", *sums])
-
+    """Step 1: totals by `value` and `details`, partitioned by `slot`. A value may come repeatedly.
 
-def _split_overfull(values: DataFrame) -> DataFrame:
-    """Renumber the buckets so that no slot has more distinct values than the mean partition.
-
-    The split points come from the overfull slots, and their number is bounded by that of the
-    partitions. They apply to all groups alike, so the buckets of overlapping groups still line up.
+    Counting equal values first takes a second shuffle. For a large input that is done only if the
+    copies of one value would fill half a task.
+    """
+    bucket = bucket_of(value, resolution or buckets_per_e_fold(rows))
+    is_small, points = fits_one_task(rows), []
+    if not is_small:
+        like = (rows if like is None else like).withColumn("bucket", bucket)
+        points = _split_points(like, keys, value, _tasks(rows))
+    if points:
+        # The bucket of infinity has the highest number there is, and keeps it.
+        bucket = F.coalesce(F.try_add(bucket, _points_below(points, value)), bucket)
+
+    def measured(slotted: DataFrame) -> DataFrame:
+        return slotted.select("slot", *details, *_measures(value, weight, sums))
+
+    slotted = rows.withColumn("bucket", bucket).withColumn("slot", _slot(keys))
+    if is_small or max(Counter(points).values(), default=0) >= PIECES_PER_PARTITION / 2:
+        per_value = measured(slotted).groupBy("slot", *details, "value")
+        values = _spread(per_value.agg(*aggregates(_summed(sums))), "slot")
+    else:
+        values = measured(_spread(slotted, "slot"))
+    return compute_once(values, [*details, "value", "row_count", *sums])
+
+
+def _split_points(bucketed: DataFrame, keys: Sequence[str], value: str, tasks: int) -> list[float]:
+    """The values at which to cut buckets again, so that no slot has more rows than the mean task.
+
+    They come from a sample of the overfull slots, and their number is bounded by that of the
+    tasks. They apply to all groups alike, so the buckets of overlapping groups still line up.
     """
-    fair_share = max(values.count() // shuffle_partitions(values.sparkSession), SMALL_BUCKET)
-    overfull = materialize(values.groupBy("slot").count().where(F.col("count") > fair_share))
-    if not (crowded := overfull.agg(F.sum("count")).first()[0]):
-        return values
-    pieces = math.ceil(PIECES_PER_PARTITION * crowded / fair_share)
+    columns = _slot(keys).alias("slot"), F.col(value).cast("double").alias("value")
+    sample = materialize(sampled(bucketed).select(*columns))
+    overfull = frequent_keys(sample, ["slot"], tasks, SMALL_BUCKET * sample_share(bucketed))
+    if not overfull:
+        return []
+    crowded = sample.where(is_among(["slot"], overfull))
+    pieces = math.ceil(PIECES_PER_PARTITION * tasks * crowded.count() / sample.count())
     shares = _doubles([piece / pieces for piece in range(1, pieces)])
-    sketch = F.percentile_approx(F.col("value").cast("double"), shares, 2 * pieces)
-    points = join_lookup(values, overfull, ["slot"], "semi").agg(sketch).first()[0]
-    if not points:
-        return values
-    # The bucket of infinity has the highest number there is, and keeps it.
-    bucket = F.coalesce(F.try_add("slot.bucket", _points_below(points)), "slot.bucket")
-    return values.withColumn("slot", F.col("slot").withField("bucket", bucket))
+    # Null and NaN cannot be cut. As infinity they still show up as a value with many copies.
+    number = F.coalesce(F.nanvl("value", F.lit(math.inf)), F.lit(math.inf))
+    return crowded.agg(F.percentile_approx(number, shares, 2 * pieces)).first()[0]
 
 
-def _points_below(points: Sequence[float]) -> Column:
+def _points_below(points: Sequence[float], value: str) -> Column:
     """How many of the sorted `points` are less than `value`, by binary search."""
 
     def advance(count: Column, step: Column) -> Column:
         point = F.get(_doubles(points), count + step - 1)
-        return F.when(point < F.col("value"), count + step).otherwise(count)
+        return F.when(point < F.col(value), count + step).otherwise(count)
 
     steps = [2**power for power in reversed(range(len(points).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), advance)
@@ -289,20 +338,68 @@ def pick_values(
     # Leading with the hash lets the sort compare one number instead of a struct of strings.
     bucket = Window.partitionBy(F.hash("target"), *dict.fromkeys([partitioned_by, "target"]))
     so_far = bucket.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = [F.when(_holds(part), F.col("value")).alias(name) for name, part in fractions.items()]
     hits = (
         candidates.withColumn("through", F.col("below") + F.sum("copies").over(so_far))
         .withColumn("below", F.col("through") - F.col("copies"))
         .where(_holds_any(fractions))
-        .select("target", "value_count", *totals, *picked)
+        .select("target", "value_count", *totals, *_picked(fractions))
+    )
+    return _one_per_group(unpack(hits, "target").drop("bucket"), fractions)
+
+
+def _order_whole_groups(
+    values: DataFrame, keys: Sequence[str], fractions: Fractions, totals: Totals
+) -> DataFrame:
+    """The quantiles of groups that fit into a task, from `values` partitioned by `home`."""
+    listed = ", ".join(keys)
+    in_order = f"PARTITION BY hash({listed}), home, {listed} ORDER BY value NULLS LAST"
+    group = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    placed = values.selectExpr(
+        *keys,
+        "value",
+        "row_count AS copies",
+        f"sum(row_count) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS through",
+        f"sum(if(value IS NULL, 0, row_count)) {group} AS value_count",
+        *[f"{how}({column}) {group} AS {column}" for column, how in totals.items()],
     )
-    hits = unpack(hits, "target").drop("bucket")
+    hits = placed.withColumn("below", F.expr("through - copies")).where(_holds_any(fractions))
+    hits = hits.select(*keys, "value_count", *totals, *_picked(fractions))
+    return _one_per_group(hits, fractions)
+
+
+def _picked(fractions: Fractions) -> list[Column]:
+    return [F.when(_holds(part), F.col("value")).alias(name) for name, part in fractions.items()]
+
+
+def _one_per_group(hits: DataFrame, fractions: Fractions) -> DataFrame:
     if len(fractions) == 1:
         return hits
     group = [column for column in hits.columns if column not in fractions]
     return hits.groupBy(*group).agg(*aggregates(dict.fromkeys(fractions, "min")))
 
 
+def _measures(value: str, weight: str | None, sums: Sums) -> list[Column]:
+    """What one row contributes. A negative zero is the same value as zero."""
+    return [
+        F.expr(f"if({value} = 0, abs({value}), {value}) AS value"),
+        F.expr(f"{weight or '1L'} AS row_count"),
+        *[F.expr(f"{term} AS {name}") for name, term in _terms(sums)],
+    ]
+
+
+def _terms(sums: Sums) -> list[tuple[str, str]]:
+    return list(sums.items() if isinstance(sums, Mapping) else zip(sums, sums))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), tasks_to_sort(rows))
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys`; a large input into as many tasks as keep each within its memory."""
+    return rows.repartition(*keys) if fits_one_task(rows) else rows.repartition(_tasks(rows), *keys)
+
+
 def _histogram(values: DataFrame, totals: Totals) -> DataFrame:
     """The keys, `bucket` and totals of every slot of `bucketed_values`."""
     return unpack(values.groupBy("slot").agg(*aggregates(totals)), "slot")

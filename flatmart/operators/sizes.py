@@ -1,11 +1,13 @@
 """Size estimates for choosing between plans. PySpark only prints them, so the JVM is asked."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # By default Spark does not cut files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # One task can take so much input, should it all have the same value.
 _ONE_TASK_BYTES = 32 * 2**20
+# Rows take some thirty times their stored size in memory, so a task can sort or group this much.
+_SORTED_BYTES = 8 * 2**20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,6 +37,21 @@ def fits_one_task(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.filesMaxPartitionBytes()
 
 
+def tasks_to_sort(rows: DataFrame) -> int:
+    """How many tasks it takes to sort or group `rows` in memory; one if their size is unknown.
+
+    Spark would go by the size of the shuffle, which says little where rows compress well.
+    """
+    size, settings = input_bytes(rows), rows.sparkSession._jsparkSession.sessionState().conf()
+    return 1 + size // _SORTED_BYTES if size < settings.defaultSizeInBytes() else 1
+
+
+def in_ranges(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition into ranges of `keys` that each fit into the memory of a task."""
+    tasks = max(shuffle_partitions(rows.sparkSession), tasks_to_sort(rows))
+    return rows.repartitionByRange(tasks, *keys)
+
+
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Deal out `rows` if their input is too small to be read by all cores; else leave them be."""
     is_small = input_bytes(rows) < _cores(rows) * _SMALLEST_SPLIT_BYTES
