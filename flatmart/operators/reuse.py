@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatmart.sources.filesystem import scratch_folder, scratch_scope
+from flatmart.sources.parquet import write_parquet
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     path = (scratch_folder(spark, "rows") / "data").path
     with scratch_scope():
         rows = compute()
-        rows.write.parquet(path)
+        write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

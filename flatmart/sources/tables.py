@@ -14,6 +14,7 @@ from flatmart.operators.reuse import materialize
 from flatmart.operators.sizes import regrouped
 from flatmart.schemas import DATE, conform, declare
 from flatmart.sources.filesystem import Location
+from flatmart.sources.parquet import write_parquet
 
 
 @dataclass(frozen=True)
@@ -204,8 +205,8 @@ class Table:
         if by:
             rows = rows.withColumn(by.column, by.derive())
             rows = regrouped(rows, by.column) if regroup else rows
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
-        writer.parquet(self.location.path, partitionBy=by.column if by else None)
+        column = by.column if by else None
+        write_parquet(rows, self.location.path, column, mode, partitionOverwriteMode=scope)
 
 
 class SourceTable(Table):
@@ -216,13 +217,13 @@ class SourceTable(Table):
     """
 
     def revise_partitions_of(
-        self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]
+        self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame], regroup: bool = True
     ) -> None:
         """Rewrite the partitions into which `rows` would go as what `revise` makes of them."""
         if values := self.prepare()._partitions_of(rows):
             revised = conform(revise(self._read_partitions(values)), self.schema)
             folders = [f"{self.partitioning.column}={value or _NULL_FOLDER}" for value in values]
-            self._write_through_copy(revised, True, _OWN_PARTITIONS, also_replacing=folders)
+            self._write_through_copy(revised, regroup, _OWN_PARTITIONS, also_replacing=folders)
 
     def _take_over(self, copy: Location, scope: str) -> None:
         """First move all old folders out, then the new ones in. Either half can be resumed."""

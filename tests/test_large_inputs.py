@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from flatmart.operators import quantiles, sizes
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
-from tests.support import LOADED, assert_matches_sql, assert_same_rows
+from tests.support import LOADED, assert_matches_sql, assert_same_rows, frame, sale
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 NEXT_DAY = LOADED + timedelta(days=1)
@@ -73,3 +73,11 @@ def test_small_groups_are_shuffled_once(spark):
 def test_copies_of_a_common_value_are_counted_before_they_meet(spark, price):
     rows = spark.range(5_000).selectExpr("'hot' AS key", f"if(id < 10, id, {price}) AS price")
     assert quantiles.bucketed_values(rows, ["key"], "price", None, []).count() <= 11
+
+
+def test_partitions_are_written_unsorted_and_the_session_stays_as_it_was(spark, warehouse, writes):
+    rows = [sale(ingested_at=LOADED + timedelta(days=day % 70)) for day in range(140)]
+    warehouse.raw.replace(frame(spark, rows).coalesce(1))
+    assert writes[0].open_files > 1
+    assert spark.conf.get(OPEN_FILES, None) is None
+    assert_same_rows(warehouse.raw.read(), rows)
