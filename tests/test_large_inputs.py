@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from flatmart.operators import quantiles, sizes
+from flatmart.plans import build
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
 from tests.support import LOADED, assert_matches_sql, assert_same_rows, frame, sale
@@ -81,3 +82,8 @@ def test_partitions_are_written_unsorted_and_the_session_stays_as_it_was(spark,
     assert writes[0].open_files > 1
     assert spark.conf.get(OPEN_FILES, None) is None
     assert_same_rows(warehouse.raw.read(), rows)
+
+
+def test_staging_shuffles_nothing(spark, warehouse, writes):
+    assert build.stage(frame(spark, [sale(), sale(month="soon")]), warehouse) == 1
+    assert not shuffles(writes[0].plan)
