@@ -30,24 +30,29 @@ def monthly_mart(warehouse: Warehouse) -> Table:
 def keep_monthly_mart(raw: DataFrame, lookup: ReadLookup, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a monthly mart equal to what a rebuild over all arrived rows would give.
 
-    An exact median needs every price of its group, so one tally per price is stored, by month. A
-    batch reads and rewrites only its own months, and stamps them, by which a repeat is recognised.
+    An exact median needs every price of its group, so a weight per price is stored, by month. The
+    sums are stored once per group, in a tally without price or weight. A batch reads and rewrites
+    only its own months, and stamps them, by which a repeat is recognised.
     """
-    additive = [F.sum(column).alias(column) for column in ("weight", *marts.MONTHLY_SUMS)]
+    weight, *sums = [F.sum(column).alias(column) for column in ("weight", *marts.MONTHLY_SUMS)]
 
-    def per_price(tallies: DataFrame, batch_id: int) -> DataFrame:
-        summed = tallies.groupBy(*MONTH_GRAIN, "resale_price").agg(*additive)
-        return summed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def merged(tallies: DataFrame) -> DataFrame:
+        per_price = tallies.where("weight > 0").groupBy(*MONTH_GRAIN, "resale_price").agg(weight)
+        per_group = tallies.groupBy(*MONTH_GRAIN).agg(F.expr("0L AS weight"), *sums)
+        return per_price.unionByName(per_group, allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tallies = marts.monthly_tallies(stage_prices(batch), stage_locations(lookup()))
-        fresh = materialize(per_price(tallies, batch_id))
+        stamp = {"batch_id": F.lit(batch_id).cast("long")}
+        sales = materialize(marts.located_sales(stage_prices(batch), stage_locations(lookup())))
+        fresh = marts.tallies_of(sales).withColumns(stamp)
         state = warehouse.table("streams/keep_monthly_mart/tallies", fresh.schema, BY_MONTH)
         earlier = state.prepare().read_partitions_of(fresh)
         if earlier.where(F.col("batch_id") == batch_id).isEmpty():
-            state.rewrite_partitions(per_price(earlier.unionByName(fresh), batch_id))
-        affected = keep_keys(state.read_partitions_of(fresh), fresh, MONTH_GRAIN)
-        monthly_mart(warehouse).upsert(marts.by_month_from_tallies(affected), MONTH_GRAIN)
+            state.rewrite_partitions(merged(earlier.unionByName(fresh)).withColumns(stamp))
+        months = state.read_partitions_of(fresh)
+        affected = keep_keys(months, fresh, MONTH_GRAIN)
+        changed = marts.by_month_from_tallies(affected, like=months, source=batch)
+        monthly_mart(warehouse).upsert(changed, MONTH_GRAIN)
 
     return each_batch(raw, store, warehouse, "keep_monthly_mart")
 

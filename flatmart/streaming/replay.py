@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatmart.sources.filesystem import scratch_folder
+from flatmart.sources.parquet import write_parquet
 from flatmart.streaming.runner import run_until_caught_up, watch_parquet
 
 
@@ -22,7 +23,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", (folder / "inbox").make_folder()
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(unit), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(waiting.path)
+    write_parquet(dealt, waiting.path, "delivery")
     for name in waiting.names():
         if name.startswith("delivery="):
             (waiting / name).move_to(inbox / name.replace("=", "-"))

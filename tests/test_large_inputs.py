@@ -3,14 +3,18 @@
 import re
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from flatmart import schemas
 from flatmart.operators import quantiles, sizes
 from flatmart.plans import build
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
+from flatmart.streaming import aggregates
+from flatmart.streaming.replay import replay
 from tests.support import LOADED, assert_matches_sql, assert_same_rows, frame, sale
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -87,3 +91,14 @@ def test_partitions_are_written_unsorted_and_the_session_stays_as_it_was(spark,
 def test_staging_shuffles_nothing(spark, warehouse, writes):
     assert build.stage(frame(spark, [sale(), sale(month="soon")]), warehouse) == 1
     assert not shuffles(writes[0].plan)
+
+
+def test_streamed_mart_keeps_its_sums_once_per_group(spark, warehouse):
+    lookup = partial(frame, spark, [], schemas.LOOKUP)
+    raw = frame(spark, [sale(resale_price=price) for price in [*"1234567", "7", "dear"]])
+    job = partial(aggregates.keep_monthly_mart, lookup=lookup, warehouse=warehouse)
+    replay(raw, job, "resale_price")
+    state = spark.read.parquet((warehouse.root / "streams/keep_monthly_mart/tallies").path)
+    assert state.where("price_total IS NOT NULL").count() == 1
+    figures = "transaction_count", "avg_resale_price", "median_resale_price"
+    assert_same_rows(aggregates.monthly_mart(warehouse).read().select(*figures), [(9, 4.0, 4.0)])
