@@ -102,3 +102,8 @@ def test_streamed_mart_keeps_its_sums_once_per_group(spark, warehouse):
     assert state.where("price_total IS NOT NULL").count() == 1
     figures = "transaction_count", "avg_resale_price", "median_resale_price"
     assert_same_rows(aggregates.monthly_mart(warehouse).read().select(*figures), [(9, 4.0, 4.0)])
+
+
+def test_trailing_quartiles_get_more_tasks_as_the_input_grows(spark, odd_data):
+    plan = plan_of(checked(spark, "trailing_year_median", odd_data))
+    assert re.search(rf"hashpartitioning\(slot#\d+, {TASKS}\)", plan)
