@@ -107,3 +107,14 @@ def test_streamed_mart_keeps_its_sums_once_per_group(spark, warehouse):
 def test_trailing_quartiles_get_more_tasks_as_the_input_grows(spark, odd_data):
     plan = plan_of(checked(spark, "trailing_year_median", odd_data))
     assert re.search(rf"hashpartitioning\(slot#\d+, {TASKS}\)", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "check_mart_grain",
+    ],
+)
+def test_marts_order_their_small_groups_whole(spark, odd_data, writes, name):
+    checked(spark, name, odd_data)
+    assert not cuts_into_buckets(writes)
