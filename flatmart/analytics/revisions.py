@@ -1,45 +1,42 @@
 """How far late rows moved each monthly median after it was first published."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.numeric import percent_change
 from flatmart.models.changes import counted_first_loads
-from flatmart.models.marts import MONTH_GRAIN
+from flatmart.models.marts import MONTH_GRAIN, SERIES
 from flatmart.models.staging import stage_prices
-from flatmart.operators.quantiles import MEDIAN, pooled_quantiles
-
-_GROUP = (*MONTH_GRAIN, "first_ingested_at")
+from flatmart.operators.joins import join_null_safe
+from flatmart.operators.quantiles import MEDIAN, exact_quantiles
+from flatmart.operators.reuse import materialize
 
 
 def median_revisions(raw: DataFrame) -> DataFrame:
     """For each group that several loads added to, its first and final count and median."""
-    versions = pooled_quantiles(
-        stage_prices(counted_first_loads(raw)),
-        [*MONTH_GRAIN, "ingested_at"],
-        _assign_versions,
-        "resale_price",
-        {"median": MEDIAN},
-        weight="copies",
-    )
-    figures = [
-        F.expr(f"max(if(pool.version = '{version}', {source}, NULL)) AS {version}_{figure}")
-        for version in ("first", "final")
-        for figure, source in (("count", "row_count"), ("median", "median"))
-    ]
-    compared = versions.groupBy(*[f"pool.{key}" for key in _GROUP]).agg(*figures)
-    revision = percent_change(F.col("final_median"), F.col("first_median"))
-    return compared.withColumn("revision_pct", revision)
+    staged = stage_prices(counted_first_loads(raw))
+    sales = materialize(staged.select(*MONTH_GRAIN, "ingested_at", "resale_price", "copies"))
 
+    def medians(*keys: str) -> DataFrame:
+        return exact_quantiles(
+            sales, keys, "resale_price", {"median": MEDIAN}, "copies", related=SERIES, source=raw
+        )
 
-def _assign_versions(loads: DataFrame) -> DataFrame:
-    """All loads of a revised group count for its final version, the earliest also for its first."""
-    group = Window.partitionBy(*MONTH_GRAIN)
-    versions = "if(ingested_at = first_ingested_at, array('first', 'final'), array('final'))"
-    return (
-        loads.withColumn("first_ingested_at", F.min("ingested_at").over(group))
-        .withColumn("last_ingested_at", F.max("ingested_at").over(group))
-        .where("first_ingested_at < last_ingested_at")
-        .selectExpr("*", f"explode({versions}) AS version")
-        .withColumn("pool", F.struct(*_GROUP, "version"))
+    earliest = F.min(F.struct("ingested_at", "row_count", "median"))
+    first = (
+        medians(*MONTH_GRAIN, "ingested_at")
+        .groupBy(*MONTH_GRAIN)
+        .agg(earliest.alias("earliest"), F.count("*").alias("loads"))
+        .where("loads > 1")
+        .selectExpr(
+            *MONTH_GRAIN,
+            "earliest.ingested_at AS first_ingested_at",
+            "earliest.row_count AS first_count",
+            "earliest.median AS first_median",
+        )
     )
+    final = medians(*MONTH_GRAIN).selectExpr(
+        *MONTH_GRAIN, "row_count AS final_count", "median AS final_median"
+    )
+    revision = percent_change(F.col("final_median"), F.col("first_median"))
+    return join_null_safe(first, final, MONTH_GRAIN).withColumn("revision_pct", revision)

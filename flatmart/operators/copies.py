@@ -1,7 +1,7 @@
 """Repeated records in a table without a key.
 
-Rows are counted per record and load before anything is shuffled, so a record with very many copies
-costs one row, and the copies are only written out again at the end.
+A record with very many copies is counted per load before anything is shuffled, so it costs one row,
+and the copies are only written out again at the end.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.operators.reuse import compute_once
+from flatmart.operators.sizes import fits_one_task, in_ranges
+from flatmart.operators.skew import frequent_keys, is_among, sampled
 
 # No task writes out more copies of a record in one piece than this.
 COPIES_PER_CHUNK = 1_000_000
+# A record is common if more than one in so many rows are its copies.
+COMMON_RECORDS = 4096
 
 
 def _packed(record: Sequence[str]) -> Column:
@@ -20,9 +24,26 @@ def _packed(record: Sequence[str]) -> Column:
     return F.struct(*record).alias("record")
 
 
+def _counted(rows: DataFrame, detail: str) -> DataFrame:
+    """The `count` of the rows per packed `record` and `detail`.
+
+    A large input is shuffled only once, also if it is then grouped by record. Counting all of it
+    before that would merge next to nothing and spill, so only common records are. It comes out in
+    ranges of records, so that tables partitioned by the first column can be written from there.
+    """
+    if fits_one_task(rows):
+        return rows.groupBy("record", detail).count()
+    counts = rows.withColumn("count", F.lit(1).cast("long"))
+    if common := frequent_keys(sampled(rows), ["record"], COMMON_RECORDS, least=10):
+        is_common = is_among(["record"], common)
+        merged = rows.where(is_common).groupBy("record", detail).count()
+        counts = counts.where(~is_common).unionByName(merged)
+    return in_ranges(counts, "record").groupBy("record", detail).agg(F.sum("count").alias("count"))
+
+
 def count_earliest(rows: DataFrame, record: Sequence[str], loaded_at: str) -> DataFrame:
     """One row per distinct `record`, with its least `loaded_at` and its `copies` in that load."""
-    per_load = rows.groupBy(_packed(record), loaded_at).count()
+    per_load = _counted(rows.select(_packed(record), loaded_at), loaded_at)
     earliest = per_load.groupBy("record").agg(
         F.min(loaded_at).alias(loaded_at), F.min_by("count", loaded_at).alias("copies")
     )
@@ -47,6 +68,7 @@ def one_sided(left: DataFrame, right: DataFrame, record: Sequence[str]) -> DataF
     sides = left.select(_packed(record), F.lit(True).alias("is_left")).union(
         right.select(_packed(record), F.lit(False))
     )
+    sides = sides if fits_one_task(sides) else _counted(sides, "is_left")
     compared = sides.groupBy("record").agg(
         F.bool_and("is_left").alias("is_left"), F.bool_or("is_left").alias("any_left")
     )

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from flatmart import schemas
+from flatmart.analytics.revisions import median_revisions
+from flatmart.models import marts
 from flatmart.operators import quantiles, sizes
 from flatmart.plans import build
 from flatmart.queries.catalog import QUERIES
@@ -120,3 +122,11 @@ def test_trailing_quartiles_get_more_tasks_as_the_input_grows(spark, odd_data):
 def test_marts_order_their_small_groups_whole(spark, odd_data, writes, name):
     checked(spark, name, odd_data)
     assert not cuts_into_buckets(writes)
+
+
+def test_revisions_shuffle_whole_records_once(spark, writes):
+    late = [sale(resale_price=price, ingested_at=NEXT_DAY) for price in "245"]
+    revised = median_revisions(frame(spark, [sale(resale_price="2"), *late]))
+    assert_same_rows(revised.drop(*marts.MONTH_GRAIN), [(LOADED, 1, 2.0, 3, 4.0, 100.0)])
+    plans = "\n".join([plan_of(revised), *(write.plan for write in writes)])
+    assert re.findall(r"Exchange (\w+)partitioning\(record#", plans) == ["range"]
