@@ -17,7 +17,7 @@ from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
 from flatmart.streaming import aggregates
 from flatmart.streaming.replay import replay
-from tests.support import LOADED, assert_matches_sql, assert_same_rows, frame, sale
+from tests.support import LOADED, assert_matches_sql, assert_same_rows, executed_plan, frame, sale
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 NEXT_DAY = LOADED + timedelta(days=1)
@@ -130,3 +130,9 @@ def test_revisions_shuffle_whole_records_once(spark, writes):
     assert_same_rows(revised.drop(*marts.MONTH_GRAIN), [(LOADED, 1, 2.0, 3, 4.0, 100.0)])
     plans = "\n".join([plan_of(revised), *(write.plan for write in writes)])
     assert re.findall(r"Exchange (\w+)partitioning\(record#", plans) == ["range"]
+
+
+def test_cube_drops_unwanted_buckets_before_it_shuffles_their_pools(spark, odd_data):
+    plan = executed_plan(checked(spark, "dash_price_cube", odd_data))
+    assert "used_bits" in plan
+    assert len(re.findall("FileScan parquet", plan)) == 1
