@@ -79,22 +79,27 @@ class PriceModel:
         literals = [F.lit(value).alias(name) for name, value in stored.items()]
         self._coefficients.replace(self.folder.spark.range(0, 1, 1, 1).select(*literals))
 
-        rows = with_origin(rows).withColumn("estimate", _linear_part(linear)).drop(*TERMS)
-        residual = clamp(F.col("label") - F.col("estimate"), MAX_RESIDUAL)
+        # An effect is added to the error as to an estimate, and one number is half as much to join.
+        error = _linear_part(linear) - F.col("label")
+        rows = with_origin(rows.select(*_CATEGORIES, error.alias("error")))
+        residual = clamp(-F.col("error"), MAX_RESIDUAL)
         effect = (F.sum(residual) / (F.count("*") + PRIOR_SALES)).alias("effect")
-        for level, keys in LEVELS.items():
-            self._effects(level).replace(rows.groupBy(*keys).agg(effect))
-            rows = self._add_effect(rows, level)
+        waiting = dict(LEVELS)
+        for level in LEVELS:
+            self._effects(level).replace(rows.groupBy(*waiting.pop(level)).agg(effect))
+            unused = set(_CATEGORIES).difference(*waiting.values())
+            rows = self._add_effect(rows, level, "error").drop(*unused)
         return self
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add `predicted_price`, from the stored model alone; the sales' prices are not read."""
         linear = self._coefficients.read().first().asDict()
         rows = _with_terms(sales, linear["trained_until"])
-        rows = with_origin(rows).withColumn("estimate", _linear_part(linear))
+        estimate = _linear_part(linear).alias("estimate")
+        rows = with_origin(rows.select(*sales.columns, "era", estimate))
         for level in LEVELS:
-            rows = self._add_effect(rows, level)
-        price = F.exp(clamp(F.col("estimate") + F.col("log_area"), _MAX_LOG_PRICE))
+            rows = self._add_effect(rows, level, "estimate")
+        price = F.exp(clamp(F.col("estimate") + F.expr(TERMS["log_area"]), _MAX_LOG_PRICE))
         return rows.select(*sales.columns, price.alias("predicted_price"))
 
     @property
@@ -105,13 +110,14 @@ class PriceModel:
         schema = declare(**dict.fromkeys(LEVELS[level], TEXT), effect=REAL)
         return Table(self.folder / f"effects/{level}", schema)
 
-    def _add_effect(self, rows: DataFrame, level: str) -> DataFrame:
-        """A join that shuffles is stored, so that no later level has to repeat it."""
+    def _add_effect(self, rows: DataFrame, level: str, column: str) -> DataFrame:
+        """A join that shuffles is stored if a later level would have to repeat it."""
         effects = self._effects(level).read()
         joined = join_lookup(rows, effects, LEVELS[level])
-        adjusted = F.expr("estimate + coalesce(effect, 0)")
-        rows = joined.withColumn("estimate", adjusted).drop("effect")
-        return rows if is_broadcast(effects) else materialize(rows)
+        adjusted = F.expr(f"{column} + coalesce(effect, 0)")
+        rows = joined.withColumn(column, adjusted).drop("effect")
+        is_last = level == list(LEVELS)[-1]
+        return rows if is_last or is_broadcast(effects) else materialize(rows)
 
 
 def _with_terms(sales: DataFrame, until: date) -> DataFrame:

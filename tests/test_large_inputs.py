@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from flatmart import schemas
 from flatmart.analytics.revisions import median_revisions
+from flatmart.learning import price_model
 from flatmart.models import marts
+from flatmart.models.features import sale_features
 from flatmart.operators import quantiles, sizes
 from flatmart.plans import build
 from flatmart.queries.catalog import QUERIES
@@ -136,3 +138,14 @@ def test_cube_drops_unwanted_buckets_before_it_shuffles_their_pools(spark, odd_d
     plan = executed_plan(checked(spark, "dash_price_cube", odd_data))
     assert "used_bits" in plan
     assert len(re.findall("FileScan parquet", plan)) == 1
+
+
+def test_training_joins_no_effect_that_nothing_is_fitted_after(spark, warehouse, writes, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    raw = frame(spark, [sale(floor_area_sqm=str(area)) for area in range(60, 90)])
+    sales = sale_features(raw).selectExpr("*", "'near' AS distance_band")
+    model = price_model.PriceModel(warehouse.root / "model").train(sales, date(2025, 1, 1))
+    executed = re.findall(r"Join \[(.*?)\]", "\n".join(write.plan for write in writes))
+    joined = [tuple(re.findall(r"\b(?!salt#)(\w+)#", keys)) for keys in executed]
+    assert joined == list(price_model.LEVELS.values())[:-1]
+    assert_same_rows(model.predict(sales).select("predicted_price"), [(4e5,)] * 30, 1e-3)
