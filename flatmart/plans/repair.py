@@ -11,6 +11,7 @@ from flatmart.models.staging import stage_prices
 from flatmart.operators.copies import repeat_rows
 from flatmart.operators.joins import keep_keys
 from flatmart.operators.reuse import materialize
+from flatmart.operators.sizes import fits_one_task
 from flatmart.sources.journal import Action
 from flatmart.sources.warehouse import Warehouse
 
@@ -32,7 +33,8 @@ def remove_reloads(warehouse: Warehouse) -> int:
     def first_loads(stored: DataFrame) -> DataFrame:
         return repeat_rows(keep_keys(firsts, stored, ["ingested_at"]))
 
-    raw.revise_partitions_of(losses, first_loads)
+    # The records of a large table come in ranges of months, so a task writes to few load days.
+    raw.revise_partitions_of(losses, first_loads, regroup=fits_one_task(raw.read()))
     warehouse.journal.record(Action.REPAIR)
     removed = losses.agg(F.sum("lost")).first()[0] or 0
     log.info("removed %d reloaded rows", removed)

@@ -14,7 +14,7 @@ from flatmart.learning import price_model
 from flatmart.models import marts
 from flatmart.models.features import sale_features
 from flatmart.operators import quantiles, sizes
-from flatmart.plans import build
+from flatmart.plans import build, repair
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
 from flatmart.streaming import aggregates
@@ -149,3 +149,11 @@ def test_training_joins_no_effect_that_nothing_is_fitted_after(spark, warehouse,
     joined = [tuple(re.findall(r"\b(?!salt#)(\w+)#", keys)) for keys in executed]
     assert joined == list(price_model.LEVELS.values())[:-1]
     assert_same_rows(model.predict(sales).select("predicted_price"), [(4e5,)] * 30, 1e-3)
+
+
+def test_repair_does_not_shuffle_the_kept_rows_again(spark, warehouse, writes):
+    kept = [sale(), sale(), sale(block=None, ingested_at=NEXT_DAY)]
+    warehouse.raw.replace(frame(spark, [*kept, sale(ingested_at=NEXT_DAY)]))
+    assert repair.remove_reloads(warehouse) == 1
+    assert_same_rows(warehouse.raw.read(), kept)
+    assert not any("partitioning(ingest_date" in write.plan for write in writes)
