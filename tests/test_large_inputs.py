@@ -120,6 +120,7 @@ def test_trailing_quartiles_get_more_tasks_as_the_input_grows(spark, odd_data):
         "quality_suite",
         "build_models",
         "mart_by_month",
+        "dash_geo_points",
     ],
 )
 def test_marts_order_their_small_groups_whole(spark, odd_data, writes, name):
