@@ -159,3 +159,8 @@ def test_repair_does_not_shuffle_the_kept_rows_again(spark, warehouse, writes):
     assert repair.remove_reloads(warehouse) == 1
     assert_same_rows(warehouse.raw.read(), kept)
     assert not any("partitioning(ingest_date" in write.plan for write in writes)
+
+
+def test_history_orders_its_periods_in_more_tasks_as_the_input_grows(spark, odd_data, writes):
+    checked(spark, "affordability_history", odd_data)
+    assert re.search(rf"hashpartitioning\(town.*period#\d+L?, {TASKS}\)", writes[-1].plan)
