@@ -9,6 +9,7 @@ from flatmart.models.staging import cleaned, faulty_rows, is_dropped, stage_pric
 from flatmart.operators.copies import one_sided
 from flatmart.operators.joins import prefilter
 from flatmart.operators.reuse import materialize
+from flatmart.operators.sizes import fits_one_task
 from flatmart.operators.tasks import run_together
 from flatmart.plans.load import check_download
 from flatmart.schemas import SOURCE_COLUMNS, declare
@@ -96,6 +97,7 @@ def pass_records_once(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def store(batch: DataFrame, _batch_id: int) -> None:
         stored = prefilter(table.prepare().read_partitions_of(batch), batch, SOURCE_COLUMNS)
         unseen = one_sided(batch, stored, SOURCE_COLUMNS).where("is_left").drop("is_left")
-        table.append(unseen, regroup=True)
+        # The records of a large comparison already come in ranges of months.
+        table.append(unseen, regroup=fits_one_task(unseen))
 
     return each_batch(raw, store, warehouse, "pass_records_once")

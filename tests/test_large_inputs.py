@@ -164,3 +164,11 @@ def test_repair_does_not_shuffle_the_kept_rows_again(spark, warehouse, writes):
 def test_history_orders_its_periods_in_more_tasks_as_the_input_grows(spark, odd_data, writes):
     checked(spark, "affordability_history", odd_data)
     assert re.search(rf"hashpartitioning\(town.*period#\d+L?, {TASKS}\)", writes[-1].plan)
+
+
+def test_distinct_records_are_shuffled_once_per_batch(spark, odd_data, writes):
+    checked(spark, "stream_distinct_records", odd_data)
+    appends = [write.plan for write in writes if write.path.endswith("distinct_records")]
+    assert appends
+    for plan in appends:
+        assert "rangepartitioning(record" in plan and "partitioning(sale_month" not in plan
