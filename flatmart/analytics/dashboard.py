@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from flatmart.models.features import PEER_GROUP, with_sale_year
 from flatmart.models.marts import MONTH_GRAIN, QUARTER_GRAIN, SERIES
 from flatmart.operators.joins import join_lookup
-from flatmart.operators.quantiles import MEDIAN, exact_median, exact_quantiles, pooled_quantiles
-from flatmart.operators.reuse import stacked
+from flatmart.operators.quantiles import MEDIAN, exact_quantiles, pooled_quantiles
+from flatmart.operators.reuse import materialize, stacked
 from flatmart.schemas import POINT
 
 COLOUR_STEPS = 5
@@ -103,21 +103,22 @@ def price_heatmap(
     cell = ["cells_per_degree", "cell_y", "cell_x", "sale_year"]
 
     def in_cells(rows: DataFrame) -> DataFrame:
-        zoomed = join_lookup(rows, streets, ["street_name"], "inner").withColumn(
-            "cells_per_degree", F.explode(F.lit(list(zoom_levels)))
-        )
+        zoomed = rows.withColumn("cells_per_degree", F.explode(F.lit(list(zoom_levels))))
         return zoomed.selectExpr(
             "*",
             "floor(latitude * cells_per_degree) AS cell_y",
             "floor(longitude * cells_per_degree) AS cell_x",
         )
 
-    sales = with_sale_year(sales)
-    prices = exact_median(in_cells(sales), cell, "price_per_sqm", "median_price_per_sqm")
-    street_years = in_cells(sales.select("street_name", "sale_year").distinct())
+    sales = with_sale_year(sales).select("street_name", "sale_year", "price_per_sqm")
+    points = streets.select("street_name", *POINT.names)
+    located = materialize(join_lookup(sales, points, ["street_name"], "inner"))
+    median = {"median_price_per_sqm": MEDIAN}
+    prices = exact_quantiles(in_cells(located), cell, "price_per_sqm", median, source=sales)
+    street_years = in_cells(located.drop("price_per_sqm").distinct())
     breadth = street_years.groupBy(*cell).agg(F.count("*").alias("street_count"))
-    return prices.join(breadth, cell).select(
-        *cell, "sale_count", "street_count", "median_price_per_sqm"
+    return prices.join(breadth, cell).selectExpr(
+        *cell, "row_count AS sale_count", "street_count", *median
     )
 
 

@@ -172,3 +172,9 @@ def test_distinct_records_are_shuffled_once_per_batch(spark, odd_data, writes):
     assert appends
     for plan in appends:
         assert "rangepartitioning(record" in plan and "partitioning(sale_month" not in plan
+
+
+def test_heatmap_reads_the_sales_once(spark, odd_data, writes, setting):
+    setting("spark.sql.maxMetadataStringLength", 1_000)
+    plans = [plan_of(checked(spark, "dash_price_heatmap", odd_data)), *(w.plan for w in writes)]
+    assert len(re.findall("FileScan parquet .*resale_raw", "\n".join(plans))) == 1
