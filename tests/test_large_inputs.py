@@ -13,6 +13,7 @@ from flatmart.analytics.revisions import median_revisions
 from flatmart.learning import price_model
 from flatmart.models import marts
 from flatmart.models.features import sale_features
+from flatmart.models.staging import stage_locations, stage_prices
 from flatmart.operators import quantiles, sizes
 from flatmart.plans import build, repair
 from flatmart.queries.catalog import QUERIES
@@ -178,3 +179,10 @@ def test_heatmap_reads_the_sales_once(spark, odd_data, writes, setting):
     setting("spark.sql.maxMetadataStringLength", 1_000)
     plans = [plan_of(checked(spark, "dash_price_heatmap", odd_data)), *(w.plan for w in writes)]
     assert len(re.findall("FileScan parquet .*resale_raw", "\n".join(plans))) == 1
+
+
+def test_series_are_brought_together_before_they_are_sketched(spark):
+    prices = stage_prices(frame(spark, [sale(resale_price=price) for price in "135"]))
+    mart = marts.by_month(prices, stage_locations(frame(spark, [], schemas.LOOKUP)), accuracy=100)
+    assert "rangepartitioning(town" in plan_of(mart)
+    assert_same_rows(mart.select("transaction_count", "median_resale_price"), [(3, 3.0)])
