@@ -30,6 +30,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
+# The fastest level already saves three quarters, and the files could not be split anyway.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -37,7 +39,8 @@ _MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 class LandingArea:
     """Folders called `landing_key=YYYYMMDD` that hold CSV files with a header.
 
-    Null is written as nothing and empty text as two quotes, so both survive.
+    Null is written as nothing and empty text as two quotes, so both survive. Files are written
+    with gzip, and read with or without it.
     """
 
     location: Location
@@ -67,7 +70,8 @@ class LandingArea:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(
+    compressed = rows.write.mode("overwrite").options(**_GZIP)
+    return compressed.options(
         **_DIALECT, timestampFormat=_MICROSECOND_TIMESTAMPS, maxRecordsPerFile=ROWS_PER_FILE
     )
 

@@ -1,9 +1,11 @@
 """The plans for tables that exceed one task: they move rows sparingly and change no result."""
 
+import gzip
 import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -186,3 +188,11 @@ def test_series_are_brought_together_before_they_are_sketched(spark):
     mart = marts.by_month(prices, stage_locations(frame(spark, [], schemas.LOOKUP)), accuracy=100)
     assert "rangepartitioning(town" in plan_of(mart)
     assert_same_rows(mart.select("transaction_count", "median_resale_price"), [(3, 3.0)])
+
+
+def test_landed_files_are_compressed_and_plain_ones_still_read(spark, warehouse):
+    day = LOADED.date()
+    folder = Path(warehouse.landing.write_day(frame(spark, [sale()]), day).path)
+    (file,) = folder.glob("*.csv.gz")
+    (folder / "earlier.csv").write_bytes(gzip.decompress(file.read_bytes()))
+    assert_same_rows(warehouse.landing.read_day(day), [sale(), sale()])
