@@ -18,6 +18,7 @@ from flatmart.models.features import sale_features
 from flatmart.models.staging import stage_locations, stage_prices
 from flatmart.operators import quantiles, sizes
 from flatmart.plans import build, repair
+from flatmart.quality.audits import audit_loads
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
 from flatmart.streaming import aggregates
@@ -196,3 +197,11 @@ def test_landed_files_are_compressed_and_plain_ones_still_read(spark, warehouse)
     (file,) = folder.glob("*.csv.gz")
     (folder / "earlier.csv").write_bytes(gzip.decompress(file.read_bytes()))
     assert_same_rows(warehouse.landing.read_day(day), [sale(), sale()])
+
+
+def test_audit_counts_a_common_record_first_and_shuffles_the_others_once(spark):
+    rows = [sale()] * 40 + [sale(ingested_at=NEXT_DAY)] * 30 + [sale(town=None)]
+    audit = audit_loads(frame(spark, [*rows, sale(town="", ingested_at=NEXT_DAY)]))
+    assert_same_rows(audit.select("row_count", "reloaded_rows"), [(41, 0), (31, 30)])
+    of_records = re.findall(r"Exchange (\w+)partitioning\(record#", plan_of(audit))
+    assert of_records == ["range", "hash"]
