@@ -45,34 +45,59 @@ class Excerpts:
         aligned = copies.selectExpr(
             "doc", "first", "end", "source.doc AS source", "source.first - first AS shift"
         )
-        along = Window.partitionBy("doc", "source", "shift").orderBy("first")
+        # Leading with a hash lets the sort compare one number instead of two structs.
+        alignment = ["doc", "source", "shift"]
+        along = Window.partitionBy("home", *alignment).orderBy("first")
         gaps = F.count_if(F.col("first") > F.lag("end").over(along)).over(along)
-        runs = aligned.withColumn("run", gaps).groupBy("doc", "source", "shift", "run")
-        return runs.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
+        numbered = aligned.withColumn("home", F.hash(*alignment)).withColumn("span", gaps)
+        return _united(numbered, *alignment)
 
     def ends(self, runs: DataFrame) -> DataFrame:
-        """The two ends of each run.
+        """The ends of runs from which a passage may go on past what all runs cover together.
 
-        An end has the run's `doc`, `first` and `end`, whether it faces `backwards`, and `beyond`
-        (doc, first, end): the `reach` words that lie past it in the source.
+        An end has a `doc`, `first` and `end`, whether it faces `backwards`, and `beyond` (doc,
+        first, end): the `reach` words that lie past it in the source. On its other side it takes in
+        all the runs that adjoin. A text that repeats a few words has a run at nearly every word,
+        but few such ends.
         """
-        ends = runs.withColumn("backwards", F.explode(F.array(F.lit(True), F.lit(False))))
+        span = Window.partitionBy("home", "doc", "span")
+        ends = (
+            _in_spans(runs)
+            .withColumns({"least": F.min("first").over(span), "most": F.max("end").over(span)})
+            .withColumn("backwards", F.explode(F.array(F.lit(True), F.lit(False))))
+            .where(f"if(backwards, first - least, most - end) <= {self.reach}")
+        )
         start = F.when(ends.backwards, ends["first"] - self.reach).otherwise(ends.end) + ends.shift
         beyond = F.struct(
             ends.source.alias("doc"), start.alias("first"), (start + self.reach).alias("end")
         )
-        return ends.select("doc", "first", "end", "backwards", beyond.alias("beyond"))
+        return ends.select(
+            "doc",
+            F.expr("if(backwards, first, least) AS first"),
+            F.expr("if(backwards, most, end) AS end"),
+            "backwards",
+            beyond.alias("beyond"),
+        )
 
     def surroundings(self, runs: DataFrame) -> DataFrame:
         """Disjoint ranges (doc, first, end) that hold all stretches with an excerpt in the runs."""
         grown = runs.selectExpr(
             "doc", f"greatest(first - {self.reach}, 0) AS first", f"end + {self.reach} AS end"
         )
-        along = Window.partitionBy("doc").orderBy("first", "end")
-        reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-        gaps = F.count_if(F.col("first") > reached).over(along)
-        united = grown.withColumn("range", gaps).groupBy("doc", "range")
-        return united.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("range")
+        return _united(_in_spans(grown), "doc")
+
+
+def _in_spans(parts: DataFrame) -> DataFrame:
+    """Give the parts of a document that overlap or touch one `span`, and add its hash as `home`."""
+    along = Window.partitionBy("home", "doc").orderBy("first", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = F.count_if(F.col("first") > reached).over(along)
+    return parts.withColumn("home", F.hash("doc")).withColumn("span", gaps)
+
+
+def _united(parts: DataFrame, *keys: str) -> DataFrame:
+    spans = parts.groupBy("home", *keys, "span")
+    return spans.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("home", "span")
 
 
 def agreeing_words(

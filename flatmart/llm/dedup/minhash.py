@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.llm.arrays import batches, from_lists, mix, owners, spanning_links
-from flatmart.operators.joins import join_lookup, prefilter
+from flatmart.operators.joins import join_lookup, join_stored, prefilter
 from flatmart.operators.reuse import materialize
 
 # So many shingles are hashed at a time, and so many compared, which keeps the work in the cache.
@@ -64,11 +64,11 @@ def similar_links(
     bands = paragraphs.select("digest", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("digest").alias("hub"), F.max("digest").alias("last"))
     hubs = materialize(buckets.where("hub != last").drop("last"))
-    colliding = join_lookup(prefilter(bands, hubs, ["band"]), hubs, ["band"], "inner")
+    colliding = join_stored(prefilter(bands, hubs, ["band"]), hubs, ["band"], "inner")
     members = materialize(colliding.select("hub", "digest").distinct())
 
     sets = materialize(shingles_of(members.select("digest").distinct()))
-    pairs = join_lookup(members.where("hub != digest"), sets.toDF("hub", "hub_shingles"), ["hub"])
+    pairs = join_stored(members.where("hub != digest"), sets.toDF("hub", "hub_shingles"), ["hub"])
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     attached = common / (F.size("shingles") + F.size("hub_shingles") - common) >= threshold
     spokes = materialize(

@@ -1,13 +1,16 @@
 """Removing from each document the paragraphs and passages that an earlier one has too."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatmart.llm.arrays import (
+    batches,
     from_lists,
     list_sums,
     merge_spans,
@@ -25,12 +28,15 @@ from flatmart.llm.dedup.excerpts import Excerpts, agreeing_words
 from flatmart.llm.dedup.minhash import Banding, similar_links
 from flatmart.llm.text import WHITE_SPACE, Words, cut_spans, edited
 from flatmart.operators.components import connected_components
-from flatmart.operators.joins import join_lookup, prefilter
+from flatmart.operators.joins import join_lookup, join_stored, prefilter
 from flatmart.operators.reuse import materialize, materialize_alone
 
 _UNIT = "first: int, end: int, digest: long"
 _UNITS = f"paragraphs array<struct<{_UNIT}, bands: array<long>>>, excerpts array<struct<{_UNIT}>>"
 _RESULT = "n_removed_words long, removed array<struct<start: long, end: long>>, clean_text string"
+_SIFTED = f"copied array<struct<first: int, end: int>>, undecided array<struct<{_UNIT}>>"
+# A task compares the stretches of so many words with each other, or those of one longer range.
+_SIFTED_WORDS = 2**19
 
 
 def remove_repeated_passages(
@@ -74,7 +80,7 @@ def remove_repeated_passages(
         cuts = runs.unionByName(whole, allowMissingColumns=True)
         return cuts.groupBy("doc").agg(F.collect_list(cut).alias("cuts"))
 
-    marked = join_lookup(texts, materialize_alone(docs.sparkSession, find_cuts), ["doc"])
+    marked = join_stored(texts, materialize_alone(docs.sparkSession, find_cuts), ["doc"])
     affected = F.when(F.col("cuts").isNotNull(), F.col("text"))
     cleaned = with_fields(marked, map_texts(partial(_cut, min_words), _RESULT, affected, "cuts"))
     return cleaned.select(
@@ -117,19 +123,48 @@ def _copied_runs(texts: DataFrame, units: DataFrame, excerpts: Excerpts) -> Data
 
     margins = read.where(f"at.end - at.first = {excerpts.reach}").toDF("beyond", "margin")
     growing = join_lookup(ends, margins, ["beyond"]).drop("beyond")
-    whole = _later_copies(_stretches(read, excerpts.min_words))
+    whole = _copied_stretches(read, excerpts.min_words)
     return growing.unionByName(whole, allowMissingColumns=True)
 
 
-def _stretches(read: DataFrame, words: int) -> DataFrame:
-    """Every so many consecutive words of the ranges that were `read`, as units."""
-    long = read.where(F.size("hashes") >= words)
-    starts = F.sequence(F.lit(1), F.size("hashes") - words + 1)
-    digests = F.transform(starts, lambda start: F.xxhash64(F.slice("hashes", start, words)))
-    first = F.col("at.first") + F.col("offset")
-    return long.select("at", F.posexplode(digests).alias("offset", "digest")).select(
-        "at.doc", first.alias("first"), (first + words).alias("end"), "digest"
+def _copied_stretches(read: DataFrame, words: int) -> DataFrame:
+    """Cuts for every so many consecutive words that were `read` in an earlier document too.
+
+    Each task first settles what it can among its own ranges. So a stretch that very many documents
+    have is shuffled and joined once per batch of ranges instead of once per document.
+    """
+
+    def sift(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arriving:
+            for part in batches(batch["hashes"].value_lengths().to_numpy(), _SIFTED_WORDS):
+                yield _sift(batch[part], words)
+
+    long = read.where(F.size("hashes") >= words).select(
+        "at.doc", "at.first", F.xxhash64("at.doc").alias("doc_hash"), "hashes"
     )
+    schema = StructType([long.schema["doc"], *StructType.fromDDL(_SIFTED)])
+    sifted = materialize(long.sortWithinPartitions("doc").mapInArrow(sift, schema))
+    across_tasks = _later_copies(sifted.select("doc", F.inline("undecided")))
+    return across_tasks.unionByName(sifted.select("doc", F.inline("copied")))
+
+
+def _sift(rows: pa.RecordBatch, words: int) -> pa.RecordBatch:
+    """For ranges in order of their documents, the spans `copied` and the stretches `undecided`."""
+    hashes, offsets = from_lists(rows["hashes"])
+    digests, bounds = _shingles(hashes.to_numpy(), offsets[:-1], np.diff(offsets), words)
+    row = owners(bounds)
+    doc, first = rows["doc_hash"].to_numpy()[row], ranges(rows["first"].to_numpy(), np.diff(bounds))
+    _, earliest, codes = np.unique(digests, return_index=True, return_inverse=True)
+    later = doc != doc[earliest][codes]
+
+    def by_row(row: np.ndarray, first: np.ndarray, end: np.ndarray, **fields) -> pa.Array:
+        spans = to_structs(first=first.astype(np.int32), end=end.astype(np.int32), **fields)
+        return to_lists(spans, offsets_by_owner(row, len(rows)))
+
+    spans = np.stack([row, first, first + words])
+    copied = by_row(*merge_spans(*spans[:, later]))
+    undecided = by_row(*spans[:, ~later], digest=digests[~later].view(np.int64))
+    return pa.record_batch([rows["doc"], copied, undecided], ["doc", "copied", "undecided"])
 
 
 def _later_copies(units: DataFrame) -> DataFrame:
@@ -146,7 +181,7 @@ def _later_places(units: DataFrame) -> DataFrame:
         F.min(F.struct("doc", "first")).alias("source"), F.max("doc").alias("last")
     )
     shared = materialize(digests.where("source.doc != last").drop("last"))
-    copies = join_lookup(prefilter(units, shared, ["digest"]), shared, ["digest"], "inner")
+    copies = join_stored(prefilter(units, shared, ["digest"]), shared, ["digest"], "inner")
     return copies.where("doc != source.doc OR first != source.first").drop("digest").distinct()
 
 

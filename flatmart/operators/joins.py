@@ -33,6 +33,13 @@ def join_lookup(
     """
     if not is_broadcast(lookup) and broadcast_limit(lookup.sparkSession) >= 0:
         lookup = materialize(lookup)
+    return join_stored(facts, lookup, keys, how)
+
+
+def join_stored(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`join_lookup` for a lookup that is stored already, and so needs no copy to be measured."""
     if is_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)

@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flatmart.llm.arrays import mix
+from flatmart.llm.dedup import passages
+from flatmart.llm.dedup.excerpts import Excerpts
 from flatmart.llm.dedup.minhash import Banding, similar_links
 from flatmart.llm.dedup.passages import remove_repeated_passages
 from tests.llm import brute_force
@@ -104,3 +106,27 @@ def test_passage_goes_although_its_parts_occur_earlier_in_other_company(spark):
     found = by_id(remove_repeated_passages(documents(spark, texts), threshold=0.99))
     expected = [*texts[:2], "three four", texts[3], "seven eight"]
     assert [row["clean_text"] for row in found] == expected
+
+
+def test_only_the_outer_ends_of_overlapping_runs_are_followed(spark):
+    runs = spark.range(1000).selectExpr(
+        "2 AS doc", "id AS first", "id + 26 AS end", "1 AS source", "-id AS shift"
+    )
+    ends = Excerpts(50).ends(runs).select("first", "end", "backwards")
+    backwards = [(step, 1025, True) for step in range(25)]
+    assert_same_rows(ends, backwards + [(0, 1025 - step, False) for step in range(25)])
+
+
+def test_stretches_that_many_documents_share_are_not_joined_one_by_one(spark, monkeypatch):
+    joined, later_copies = [], passages._later_copies
+
+    def counted(units):
+        joined.append(units.count())
+        return later_copies(units)
+
+    monkeypatch.setattr(passages, "_later_copies", counted)
+    shared = prose(5, 160)
+    texts = [edit(shared, 40, 80, 120), *[f"{shared} own{number}" for number in range(200)]]
+    found = by_id(remove_repeated_passages(documents(spark, texts), threshold=0.99))
+    assert [row["n_removed_words"] for row in found] == [0, 0, *[160] * 199]
+    assert max(joined) < 2000
