@@ -25,7 +25,7 @@ from flatmart.operators.quantiles import (
     sketched_quantiles,
     trailing_quantiles,
 )
-from flatmart.operators.sizes import fits_one_task, in_ranges
+from flatmart.operators.sizes import fits_one_task, in_ranges, tasks_to_sort
 
 SERIES = ("town", "flat_type")
 MONTH_GRAIN = ("month", *SERIES)
@@ -94,7 +94,7 @@ def located_sales(prices: DataFrame, locations: DataFrame) -> DataFrame:
         *[F.expr(f"count({axis}) AS {axis}_count") for axis in schemas.POINT.names],
     )
     sales = prices.select(*schemas.MART_INPUT.names)
-    return join_lookup(sales, streets, ["street_name"]).selectExpr(
+    return join_lookup(sales, streets, ["street_name"], tasks=tasks_to_sort(sales)).selectExpr(
         *MONTH_GRAIN,
         "resale_price",
         "floor_area_sqm",

@@ -23,26 +23,26 @@ _ORIGIN = "origin_partition"
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", tasks: int = 1
 ) -> DataFrame:
     """Join `facts` to a lookup that has few rows per key; `how` is inner, left, semi or anti.
 
     The lookup is broadcast only if it is within the session's limit. Where the estimate says it is
     not, it is stored and measured. If it really is too large, both sides are shuffled and the hot
-    keys of `facts` are spread over all partitions.
+    keys of `facts` are spread over all partitions: the session's number, or `tasks` if greater.
     """
     if not is_broadcast(lookup) and broadcast_limit(lookup.sparkSession) >= 0:
         lookup = materialize(lookup)
-    return join_stored(facts, lookup, keys, how)
+    return join_stored(facts, lookup, keys, how, tasks)
 
 
 def join_stored(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", tasks: int = 1
 ) -> DataFrame:
     """`join_lookup` for a lookup that is stored already, and so needs no copy to be measured."""
     if is_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, tasks)
 
 
 def is_broadcast(lookup: DataFrame) -> bool:
@@ -50,16 +50,25 @@ def is_broadcast(lookup: DataFrame) -> bool:
     return estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, tasks: int = 1
+) -> DataFrame:
     """Shuffle join in which each hot key gets as many salts as its share of the rows calls for.
 
     The salt is a hash of the row and of the partition that it comes from. Unlike a random number it
     is the same when a task is retried, and unlike a hash of the row alone it separates equal rows.
     Spark cannot prune the columns that it hashes, so `facts` is best narrowed beforehand.
     """
-    key_hash, salts = F.xxhash64(*keys), _salts_of_hot_keys(facts, keys)
+    usual = shuffle_partitions(facts.sparkSession)
+
+    def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        if tasks > usual:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, list(on), how)
+
+    key_hash, salts = F.xxhash64(*keys), _salts_of_hot_keys(facts, keys, max(tasks, usual))
     if not salts:
-        return facts.join(lookup, list(keys), how)
+        return join(facts, lookup, *keys)
     table = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
     spread = F.when(key_hash.isin(list(salts)), table[key_hash])
 
@@ -68,11 +77,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     salt = F.when(spread.isNull(), 0).otherwise(F.pmod(F.hash(origin, *stable), spread))
     copies = F.explode(F.sequence(F.lit(0), F.coalesce(spread, F.lit(1)) - 1))
     salted_lookup = lookup.withColumn("salt", copies)
-    return facts.withColumn("salt", salt).join(salted_lookup, [*keys, "salt"], how).drop("salt")
+    return join(facts.withColumn("salt", salt), salted_lookup, *keys, "salt").drop("salt")
 
 
-def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+def _salts_of_hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, int]:
+    pieces = PIECES_PER_PARTITION * tasks
     sample = facts.sample(fraction=HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
     frequencies = sample.rollup("key").count().where("count > 3").orderBy(F.desc("count"), "key")
     counts = dict(frequencies.take(HOT_KEYS + 1))

@@ -75,6 +75,10 @@ def cuts_into_buckets(writes: list[Write]) -> bool:
     return any("hashpartitioning(slot" in write.plan for write in writes)
 
 
+def joins_streets_in_all_tasks(plan: str) -> bool:
+    return bool(re.search(rf"hashpartitioning\(street_name#\d+, (salt#\w+, )?{TASKS}\)", plan))
+
+
 def test_small_groups_are_shuffled_once(spark):
     rows = spark.range(300).selectExpr("nullif(id % 3, 0) AS key", "double(id) AS price")
     medians = quantiles.exact_median(rows, ["key"], "price", "median")
@@ -132,6 +136,18 @@ def test_marts_order_their_small_groups_whole(spark, odd_data, writes, name):
     assert not cuts_into_buckets(writes)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "mart_by_month",
+    ],
+)
+def test_streets_are_joined_in_more_tasks_as_the_sales_grow(spark, odd_data, writes, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    checked(spark, name, odd_data)
+    assert any(joins_streets_in_all_tasks(write.plan) for write in writes)
+
+
 def test_revisions_shuffle_whole_records_once(spark, writes):
     late = [sale(resale_price=price, ingested_at=NEXT_DAY) for price in "245"]
     revised = median_revisions(frame(spark, [sale(resale_price="2"), *late]))
