@@ -142,6 +142,7 @@ def test_marts_order_their_small_groups_whole(spark, odd_data, writes, name):
         "mart_by_month",
         "check_mart_grain",
         "quality_suite",
+        "build_models",
     ],
 )
 def test_streets_are_joined_in_more_tasks_as_the_sales_grow(spark, odd_data, writes, setting, name):
