@@ -205,10 +205,12 @@ def pooled_quantiles(
     """
     totals = _summed(sums)
     values = bucketed_values(rows, keys, value, weight, sums)
-    members = assign_pools(_histogram(values, totals))
+    slots = _histogram(values, totals)
+    # All groups of a bucket share a task, which adds up their pools without shuffling the copies.
+    members = assign_pools(slots if fits_one_task(rows) else _spread(slots, "bucket"))
     histogram = members.groupBy("pool", "bucket").agg(*aggregates(totals))
     targets = compute_once(target_buckets(histogram, ["pool"], fractions, totals))
-    links = members.select(_slot(["pool"]).alias("target"), _slot(keys).alias("slot"))
+    links = assign_pools(slots).select(_slot(["pool"]).alias("target"), _slot(keys).alias("slot"))
     if not fits_one_task(rows):
         links = possible_matches(links, targets, ["target"])
     wanted = links.join(targets.hint("shuffle_hash"), "target")

@@ -29,6 +29,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 NEXT_DAY = LOADED + timedelta(days=1)
 # The tasks that an input of the size given by `large` is dealt out to; the session has 8.
 TASKS = 17
+MEDIAN = {"median": quantiles.MEDIAN}
 
 
 @pytest.fixture(autouse=True)
@@ -165,6 +166,16 @@ def test_cube_drops_unwanted_buckets_before_it_shuffles_their_pools(spark, odd_d
     assert len(re.findall("FileScan parquet", plan)) == 1
 
 
+def test_pools_are_added_up_without_shuffling_a_copy_of_each_bucket_per_pool(spark):
+    def assign_pools(groups: DataFrame) -> DataFrame:
+        return groups.selectExpr("*", "explode(array(key, NULL)) AS pool")
+
+    rows = spark.range(200).selectExpr("id % 2 AS key", "double(id) AS price")
+    pools = quantiles.pooled_quantiles(rows, ["key"], assign_pools, "price", MEDIAN)
+    assert_same_rows(pools.select("pool", "median"), [(0, 98.0), (1, 99.0), (None, 99.0)])
+    assert not re.search(r"partitioning\(pool#\w+, bucket#", plan_of(pools))
+
+
 def test_training_joins_no_effect_that_nothing_is_fitted_after(spark, warehouse, writes, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     raw = frame(spark, [sale(floor_area_sqm=str(area)) for area in range(60, 90)])
