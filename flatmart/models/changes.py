@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from flatmart.functions.calendar import date_literal
 from flatmart.models.staging import cleaned
 from flatmart.operators.copies import count_earliest, one_sided, repeat_rows, without_known
-from flatmart.operators.joins import prefilter
+from flatmart.operators.joins import possible_matches, prefilter
+from flatmart.operators.reuse import materialize
+from flatmart.operators.sizes import broadcast_limit, fits_one_task
 from flatmart.schemas import SOURCE_COLUMNS
 
 
@@ -46,6 +48,20 @@ def counted_first_loads(raw: DataFrame) -> DataFrame:
     return count_earliest(raw, SOURCE_COLUMNS, "ingested_at")
 
 
+def possibly_reloaded(raw: DataFrame) -> DataFrame:
+    """All rows of the records that several loads have, and all rows of some other records.
+
+    A large table is narrowed down by the records' hashes, which are far cheaper to shuffle.
+    """
+    if fits_one_task(raw) or broadcast_limit(raw.sparkSession) < 0:
+        return raw
+    record_hash = F.xxhash64(*SOURCE_COLUMNS).alias("record_hash")
+    hashed = raw.select(record_hash, *SOURCE_COLUMNS, "ingested_at")
+    is_repeated = F.expr("min(ingested_at) < max(ingested_at) AS is_repeated")
+    repeated = hashed.groupBy("record_hash").agg(is_repeated).where("is_repeated")
+    return materialize(possible_matches(hashed, repeated, ["record_hash"]).drop("record_hash"))
+
+
 def without_reloads(raw: DataFrame) -> DataFrame:
     """The rows of each record's first load."""
     return repeat_rows(counted_first_loads(raw))

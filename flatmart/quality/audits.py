@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import month_number, utc_day
 from flatmart.functions.text import trim_space
-from flatmart.models.changes import counted_first_loads
+from flatmart.models.changes import counted_first_loads, possibly_reloaded
 from flatmart.models.marts import with_quarter
 from flatmart.models.staging import cleaned, is_staged, stage_prices
 from flatmart.quality.suite import ACCEPTED_FLAT_TYPES, is_outside, repeated_values
@@ -101,16 +101,18 @@ def audit_loads(raw: DataFrame) -> DataFrame:
             F.count_if(_months_until_loaded() > LATE_AFTER_MONTHS).alias("late_rows"),
         )
     )
-    first_seen = (
-        counted_first_loads(raw)
+    doubtful = possibly_reloaded(raw)
+    first_seen = counted_first_loads(doubtful).selectExpr("ingested_at", "-copies AS copies")
+    reloads = (
+        doubtful.selectExpr("ingested_at", "1L AS copies")
+        .unionByName(first_seen)
         .groupBy("ingested_at")
-        .agg(F.sum("copies").alias("new_rows"))
+        .agg(F.sum("copies").alias("reloads"))
     )
-    return loads.join(first_seen, "ingested_at", "left").selectExpr(
-        *loads.columns,
-        "row_count - coalesce(new_rows, 0) AS reloaded_rows",
-        "new_rows IS NULL AS is_rerun",
+    audited = loads.join(reloads, "ingested_at", "left").selectExpr(
+        *loads.columns, "if(ingested_at IS NULL, row_count, coalesce(reloads, 0)) AS reloaded_rows"
     )
+    return audited.withColumn("is_rerun", F.expr("reloaded_rows = row_count"))
 
 
 def reporting_delays(raw: DataFrame) -> DataFrame:

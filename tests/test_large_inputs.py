@@ -18,6 +18,7 @@ from flatmart.models.features import sale_features
 from flatmart.models.staging import stage_locations, stage_prices
 from flatmart.operators import quantiles, sizes
 from flatmart.plans import build, repair
+from flatmart.quality import audits
 from flatmart.quality.audits import audit_loads
 from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
@@ -235,3 +236,20 @@ def test_audit_counts_a_common_record_first_and_shuffles_the_others_once(spark):
     assert_same_rows(audit.select("row_count", "reloaded_rows"), [(41, 0), (31, 30)])
     of_records = re.findall(r"Exchange (\w+)partitioning\(record#", plan_of(audit))
     assert of_records == ["range", "hash"]
+
+
+def test_audit_compares_only_the_records_whose_hash_several_loads_have(spark, monkeypatch):
+    compared, first_loads = [], audits.counted_first_loads
+
+    def counted(raw: DataFrame) -> DataFrame:
+        compared.append(raw.count())
+        return first_loads(raw)
+
+    monkeypatch.setattr(audits, "counted_first_loads", counted)
+    once = [sale(resale_price=str(price)) for price in range(100)]
+    # A hash skips nulls, so these two different records have the same one.
+    alike = [sale(town=None, flat_type="A"), sale(town="A", flat_type=None, ingested_at=NEXT_DAY)]
+    raw = frame(spark, [*once, *once, *alike, sale(resale_price="7", ingested_at=NEXT_DAY)])
+    audit = audit_loads(raw).select("row_count", "reloaded_rows", "is_rerun")
+    assert_same_rows(audit, [(201, 0, False), (2, 1, False)])
+    assert compared == [5]
