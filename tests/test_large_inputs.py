@@ -145,6 +145,7 @@ def test_marts_order_their_small_groups_whole(spark, odd_data, writes, name):
         "check_mart_grain",
         "quality_suite",
         "build_models",
+        "dash_geo_points",
     ],
 )
 def test_streets_are_joined_in_more_tasks_as_the_sales_grow(spark, odd_data, writes, setting, name):
