@@ -223,6 +223,15 @@ def test_series_are_brought_together_before_they_are_sketched(spark):
     assert_same_rows(mart.select("transaction_count", "median_resale_price"), [(3, 3.0)])
 
 
+def test_sketched_mart_joins_its_streets_in_more_tasks_as_the_sales_grow(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    prices = stage_prices(frame(spark, [sale(resale_price=price) for price in "135"]))
+    streets = prices.selectExpr("street_name", "1D AS latitude", "2D AS longitude").distinct()
+    mart = marts.by_month(prices, streets, accuracy=100)
+    assert joins_streets_in_all_tasks(plan_of(mart))
+    assert_same_rows(mart.select("transaction_count", "median_resale_price"), [(3, 3.0)])
+
+
 def test_landed_files_are_compressed_and_plain_ones_still_read(spark, warehouse):
     day = LOADED.date()
     folder = Path(warehouse.landing.write_day(frame(spark, [sale()]), day).path)
