@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.numeric import Totals, aggregates
-from flatmart.operators.joins import join_lookup, possible_matches
+from flatmart.operators.joins import join_lookup, join_null_safe, possible_matches
 from flatmart.operators.reuse import compute_once, materialize, unpack
 from flatmart.operators.sizes import fits_one_task, input_bytes, shuffle_partitions, tasks_to_sort
 from flatmart.operators.skew import frequent_keys, is_among, sample_share, sampled
@@ -166,19 +166,20 @@ def trailing_quantiles(
     """
     if length < 1:
         raise ValueError("a run must be at least one period long")
-    totals = _summed([*sums, "latest_count"])
+    totals, run = _summed(["latest_count"]), [*series, "period"]
+
+    def in_runs(periods: DataFrame) -> DataFrame:
+        aged = periods.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
+        return aged.withColumn("period", F.expr("period + age"))
+
     # All periods of a bucket share a task, so nothing that is multiplied by `length` is shuffled.
     values = bucketed_values(rows, series, value, weight, sums, details=["period"])
     histogram = (
-        values.groupBy("slot", "period")
-        .agg(*aggregates(_summed(sums)))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
-        .withColumn("period", F.expr("period + age"))
+        in_runs(values.groupBy("slot", "period").agg(*aggregates(_summed([]))))
         .withColumn("latest_count", F.expr("if(age = 0, row_count, 0)"))
         .groupBy("slot", "period")
         .agg(*aggregates(totals))
     )
-    run = [*series, "period"]
     targets = target_buckets(_spread(unpack(histogram, "slot"), *run), run, fractions, totals)
     targets = targets.withColumn("slot", _slot(series, within="target."))
     candidates = (
@@ -186,7 +187,14 @@ def trailing_quantiles(
         .join(targets.hint("shuffle_hash"), "slot")
         .where(f"period <= target.period AND period > target.period - {length}")
     )
-    return pick_values(candidates, fractions, totals, partitioned_by="slot")
+    found = pick_values(candidates, fractions, totals, partitioned_by="slot")
+    if not sums:
+        return found
+    # Sums need no buckets, and would make up most of what is shuffled for each of those.
+    added = aggregates(dict.fromkeys(sums, "sum"))
+    periods = unpack(values, "slot").groupBy(*run).agg(*added)
+    periods = periods.repartition(*series) if series else periods
+    return join_null_safe(found, in_runs(periods).groupBy(*run).agg(*added), run)
 
 
 def pooled_quantiles(

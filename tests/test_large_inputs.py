@@ -202,6 +202,13 @@ def test_history_orders_its_periods_in_more_tasks_as_the_input_grows(spark, odd_
     assert re.search(rf"hashpartitioning\(town.*period#\d+L?, {TASKS}\)", writes[-1].plan)
 
 
+def test_trailing_sums_are_not_carried_through_the_buckets(spark):
+    rows = spark.range(4).selectExpr("string(NULL) AS key", "id div 2 AS period", "id AS price")
+    runs = quantiles.trailing_quantiles(rows, ["key"], 2, "price", MEDIAN, sums={"paid": "price"})
+    assert_same_rows(runs.select("period", "median", "paid"), [(0, 0, 1), (1, 1, 6), (2, 2, 5)])
+    assert not re.search(r"Window .*sum\(paid#", plan_of(runs))
+
+
 def test_distinct_records_are_shuffled_once_per_batch(spark, odd_data, writes):
     checked(spark, "stream_distinct_records", odd_data)
     appends = [write.plan for write in writes if write.path.endswith("distinct_records")]
