@@ -38,6 +38,8 @@ LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE = Fraction(1, 4), Fraction(1, 2), Fractio
 
 # The limits of the *resolution*: the number of buckets between a value and e times that value.
 COARSEST, FINEST = 8, 65_536
+# Trailing periods list each bucket of a series once per run, so theirs stop narrowing at about 3%.
+FINEST_TRAILING = 32
 # A bucket with at most so many values is never cut again.
 SMALL_BUCKET = 1000
 # Others are cut into pieces of which so many fill a partition, so that their collisions even out.
@@ -172,8 +174,9 @@ def trailing_quantiles(
         aged = periods.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
         return aged.withColumn("period", F.expr("period + age"))
 
+    resolution = min(buckets_per_e_fold(rows), FINEST_TRAILING)
     # All periods of a bucket share a task, so nothing that is multiplied by `length` is shuffled.
-    values = bucketed_values(rows, series, value, weight, sums, details=["period"])
+    values = bucketed_values(rows, series, value, weight, sums, ["period"], resolution)
     histogram = (
         in_runs(values.groupBy("slot", "period").agg(*aggregates(_summed([]))))
         .withColumn("latest_count", F.expr("if(age = 0, row_count, 0)"))
@@ -257,8 +260,8 @@ def bucketed_values(
 ) -> DataFrame:
     """Step 1: totals by `value` and `details`, partitioned by `slot`. A value may come repeatedly.
 
-    Counting equal values first takes a second shuffle. For a large input that is done only if the
-    copies of one value would fill half a task.
+    Counting equal values first takes a second shuffle, and memory for every distinct one. For a
+    large input that is done only with the values whose copies would fill half a task.
     """
     bucket = bucket_of(value, resolution or buckets_per_e_fold(rows))
     is_small, points = fits_one_task(rows), []
@@ -272,10 +275,17 @@ def bucketed_values(
     def measured(slotted: DataFrame) -> DataFrame:
         return slotted.select("slot", *details, *_measures(value, weight, sums))
 
+    def counted(slotted: DataFrame) -> DataFrame:
+        return measured(slotted).groupBy("slot", *details, "value").agg(*aggregates(_summed(sums)))
+
     slotted = rows.withColumn("bucket", bucket).withColumn("slot", _slot(keys))
-    if is_small or max(Counter(points).values(), default=0) >= PIECES_PER_PARTITION / 2:
-        per_value = measured(slotted).groupBy("slot", *details, "value")
-        values = _spread(per_value.agg(*aggregates(_summed(sums))), "slot")
+    common = [point for point, n in Counter(points).items() if n >= PIECES_PER_PARTITION / 2]
+    if is_small:
+        values = _spread(counted(slotted), "slot")
+    elif common:
+        is_common = _as_point(value).isin(common)
+        others = measured(slotted.where(~is_common))
+        values = _spread(others.unionByName(counted(slotted.where(is_common))), "slot")
     else:
         values = measured(_spread(slotted, "slot"))
     return compute_once(values, [*details, "value", "row_count", *sums])
@@ -295,9 +305,12 @@ def _split_points(bucketed: DataFrame, keys: Sequence[str], value: str, tasks: i
     crowded = sample.where(is_among(["slot"], overfull))
     pieces = math.ceil(PIECES_PER_PARTITION * tasks * crowded.count() / sample.count())
     shares = _doubles([piece / pieces for piece in range(1, pieces)])
-    # Null and NaN cannot be cut. As infinity they still show up as a value with many copies.
-    number = F.coalesce(F.nanvl("value", F.lit(math.inf)), F.lit(math.inf))
-    return crowded.agg(F.percentile_approx(number, shares, 2 * pieces)).first()[0]
+    return crowded.agg(F.percentile_approx(_as_point("value"), shares, 2 * pieces)).first()[0]
+
+
+def _as_point(value: str) -> Column:
+    """Null and NaN cannot be cut. As infinity they still show up as a value with many copies."""
+    return F.coalesce(F.nanvl(F.col(value).cast("double"), F.lit(math.inf)), F.lit(math.inf))
 
 
 def _points_below(points: Sequence[float], value: str) -> Column:

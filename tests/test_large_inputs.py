@@ -94,6 +94,12 @@ def test_copies_of_a_common_value_are_counted_before_they_meet(spark, price):
     assert quantiles.bucketed_values(rows, ["key"], "price", None, []).count() <= 11
 
 
+def test_a_common_value_does_not_make_tasks_hold_all_the_others(spark):
+    rows = spark.range(5_000).selectExpr("'hot' AS key", "if(id < 100, id % 50, 77D) AS price")
+    values = quantiles.bucketed_values(rows, ["key"], "price", None, [])
+    assert_same_rows(values.groupBy("row_count").count(), [(1, 100), (4_900, 1)])
+
+
 def test_partitions_are_written_unsorted_and_the_session_stays_as_it_was(spark, warehouse, writes):
     rows = [sale(ingested_at=LOADED + timedelta(days=day % 70)) for day in range(140)]
     warehouse.raw.replace(frame(spark, rows).coalesce(1))
@@ -118,6 +124,22 @@ def test_streamed_mart_keeps_its_sums_once_per_group(spark, warehouse):
     assert_same_rows(aggregates.monthly_mart(warehouse).read().select(*figures), [(9, 4.0, 4.0)])
 
 
+def test_a_series_gets_no_more_trailing_buckets_as_other_series_are_added(spark, monkeypatch):
+    listed, target_buckets = [], quantiles.target_buckets
+
+    def counted(histogram: DataFrame, *arguments) -> DataFrame:
+        listed.append(histogram.count())
+        return target_buckets(histogram, *arguments)
+
+    monkeypatch.setattr(quantiles, "target_buckets", counted)
+    rows = spark.range(999).selectExpr("'a' AS key", "0 AS period", "1000D + id AS price")
+    for table_bytes in (10**8, 10**10):
+        monkeypatch.setattr(quantiles, "input_bytes", lambda rows, size=table_bytes: size)
+        runs = quantiles.trailing_quantiles(rows, ["key"], 2, "price", MEDIAN)
+    assert listed[0] == listed[1]
+    assert_same_rows(runs.select("period", "median"), [(0, 1499.0), (1, 1499.0)])
+
+
 def test_trailing_quartiles_get_more_tasks_as_the_input_grows(spark, odd_data):
     plan = plan_of(checked(spark, "trailing_year_median", odd_data))
     assert re.search(rf"hashpartitioning\(slot#\d+, {TASKS}\)", plan)
