@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatmart import schemas
 from flatmart.functions.calendar import month_number, quarter_start, utc_now
 from flatmart.functions.numeric import percent_change, stable_round
-from flatmart.operators.joins import join_lookup
+from flatmart.operators.joins import Lookup, join_stored, measured
 from flatmart.operators.quantiles import (
     MEDIAN,
     Sums,
@@ -43,8 +43,10 @@ _AREA_SUMS = _PRICE_SUMS | {
     "unit_price_count": f"if({_UNIT_PRICE} IS NULL, 0, 1L)",
 }
 _POSITION_SUMS = ("latitude_total", "latitude_count", "longitude_total", "longitude_count")
+_WEIGHT = "coalesce(matches, 1)"
 _WEIGHTED_SUMS = {name: f"{term} * weight" for name, term in _AREA_SUMS.items()}
 _LOCATED_SUMS = _WEIGHTED_SUMS | {name: name for name in _POSITION_SUMS}
+_JOINED_SUMS = _LOCATED_SUMS | {name: f"{term} * {_WEIGHT}" for name, term in _AREA_SUMS.items()}
 MONTHLY_SUMS = tuple(_LOCATED_SUMS)
 _MEDIAN = {"median": MEDIAN}
 
@@ -55,10 +57,11 @@ def _totals(
     sums: Sums,
     accuracy: int | None,
     weight: str | None = None,
+    lookup: Lookup | None = None,
     **planning: DataFrame,
 ) -> DataFrame:
     if accuracy is None:
-        options = {"related": SERIES, **planning}
+        options = {"related": SERIES, "lookup": lookup, **planning}
         return exact_quantiles(rows, keys, "resale_price", _MEDIAN, weight, sums, **options)
     return sketched_quantiles(rows, keys, "resale_price", _MEDIAN, accuracy, weight, sums)
 
@@ -82,23 +85,30 @@ def _area_figures() -> dict[str, Column]:
     }
 
 
+def _street_totals(locations: DataFrame) -> Lookup:
+    streets = locations.groupBy("street_name").agg(
+        F.expr("count(*) AS matches"),
+        *[F.expr(f"sum({axis}) AS {axis}_total") for axis in schemas.POINT.names],
+        *[F.expr(f"count({axis}) AS {axis}_count") for axis in schemas.POINT.names],
+    )
+    return Lookup(measured(streets), ["street_name"])
+
+
 def located_sales(prices: DataFrame, locations: DataFrame) -> DataFrame:
     """Each staged sale with its `weight` in the monthly mart and the totals of its positions.
 
     A sale counts once for every staged location of its street. The locations are totalled per
     street before the join, so such repeats become a weight instead of more rows.
     """
-    streets = locations.groupBy("street_name").agg(
-        F.expr("count(*) AS matches"),
-        *[F.expr(f"sum({axis}) AS {axis}_total") for axis in schemas.POINT.names],
-        *[F.expr(f"count({axis}) AS {axis}_count") for axis in schemas.POINT.names],
-    )
-    sales = prices.select(*schemas.MART_INPUT.names)
-    return join_lookup(sales, streets, ["street_name"], tasks=tasks_to_sort(sales)).selectExpr(
+    return _located(prices.select(*schemas.MART_INPUT.names), _street_totals(locations))
+
+
+def _located(sales: DataFrame, streets: Lookup) -> DataFrame:
+    return join_stored(sales, *streets, tasks=tasks_to_sort(sales)).selectExpr(
         *MONTH_GRAIN,
         "resale_price",
         "floor_area_sqm",
-        "coalesce(matches, 1) AS weight",
+        f"{_WEIGHT} AS weight",
         *_POSITION_SUMS,
     )
 
@@ -133,11 +143,14 @@ def by_month_from_tallies(
 
 def by_month(prices: DataFrame, locations: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Count, prices, floor area and mean map position per month, town and flat type."""
-    sales = located_sales(prices, locations)
-    if accuracy is not None and not fits_one_task(prices):
+    sales, streets = prices.select(*schemas.MART_INPUT.names), _street_totals(locations)
+    if accuracy is None:
+        return _monthly_figures(_totals(sales, MONTH_GRAIN, _JOINED_SUMS, None, _WEIGHT, streets))
+    sales = _located(sales, streets)
+    if not fits_one_task(prices):
         # A join by street scatters the groups, and every task would send a sketch of each.
         sales = in_ranges(sales, *SERIES, F.spark_partition_id())
-    totals = _totals(sales, MONTH_GRAIN, _LOCATED_SUMS, accuracy, "weight", like=prices)
+    totals = _totals(sales, MONTH_GRAIN, _LOCATED_SUMS, accuracy, "weight")
     return _monthly_figures(totals)
 
 

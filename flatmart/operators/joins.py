@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatmart.operators.reuse import materialize
+from flatmart.operators.reuse import compute_once, materialize
 from flatmart.operators.sizes import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # So many of the most frequent keys are salted; any other key holds under 1/1024 of the rows.
@@ -22,6 +23,13 @@ FILTER_BITS_SETTING = "spark.sql.optimizer.runtime.bloomFilter.maxNumBits"
 _ORIGIN = "origin_partition"
 
 
+class Lookup(NamedTuple):
+    """A `measured` table with few rows per key, and the keys on which it is to be joined."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", tasks: int = 1
 ) -> DataFrame:
@@ -31,9 +39,14 @@ def join_lookup(
     not, it is stored and measured. If it really is too large, both sides are shuffled and the hot
     keys of `facts` are spread over all partitions: the session's number, or `tasks` if greater.
     """
+    return join_stored(facts, measured(lookup), keys, how, tasks)
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """The same rows, stored if their true size may allow a broadcast that the estimate does not."""
     if not is_broadcast(lookup) and broadcast_limit(lookup.sparkSession) >= 0:
-        lookup = materialize(lookup)
-    return join_stored(facts, lookup, keys, how, tasks)
+        return materialize(lookup)
+    return lookup
 
 
 def join_stored(
@@ -45,6 +58,25 @@ def join_stored(
     return salted_join(facts, lookup, keys, how, tasks)
 
 
+def join_at_home(facts: DataFrame, lookup: Lookup, home: str, tasks: int) -> DataFrame:
+    """Partition `facts` by their integer column `home`, and left-join the lookup where they land.
+
+    The facts are shuffled once, without the lookup's columns, and can then be grouped by `home`,
+    which becomes the number of their task. If the lookup is too large to broadcast, each task is
+    sent the rows for its own keys. It asks for a key only once, so no key is hot.
+    """
+    rows, keys = lookup
+    # A column that may be null would get a filter in one branch, and that branch its own shuffle.
+    task = F.coalesce(F.pmod(home, F.lit(tasks)), F.lit(0))
+    placed = facts.withColumn(home, task).repartitionById(tasks, home)
+    if is_broadcast(rows):
+        return placed.join(F.broadcast(rows), list(keys), "left")
+    placed = compute_once(placed, [column for column in facts.columns if column != home])
+    wanted = placed.select(home, *keys).distinct().repartition(tasks, *keys)
+    sent = wanted.join(rows.repartition(tasks, *keys), list(keys)).repartitionById(tasks, home)
+    return placed.join(sent.hint("shuffle_hash"), [home, *keys], "left")
+
+
 def is_broadcast(lookup: DataFrame) -> bool:
     """True if `lookup` is known to be within the session's limit for broadcasts."""
     return estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession)

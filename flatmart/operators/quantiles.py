@@ -29,7 +29,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.numeric import Totals, aggregates
-from flatmart.operators.joins import join_lookup, join_null_safe, possible_matches
+from flatmart.operators.joins import (
+    Lookup,
+    join_at_home,
+    join_lookup,
+    join_null_safe,
+    join_stored,
+    possible_matches,
+)
 from flatmart.operators.reuse import compute_once, materialize, unpack
 from flatmart.operators.sizes import fits_one_task, input_bytes, shuffle_partitions, tasks_to_sort
 from flatmart.operators.skew import frequent_keys, is_among, sample_share, sampled
@@ -62,6 +69,7 @@ def exact_quantiles(
     related: Sequence[str] = (),
     like: DataFrame | None = None,
     source: DataFrame | None = None,
+    lookup: Lookup | None = None,
 ) -> DataFrame:
     """One row per group; without keys, one for the whole table.
 
@@ -72,10 +80,14 @@ def exact_quantiles(
     A large input is sampled to find its large groups. Where `rows` are costly, as after a join,
     give rows with about the same keys and values to sample instead, as `like`. A stored extract
     of a few columns looks far smaller than it is, so name the table it came from as `source`.
+
+    A `lookup` is left-joined to the rows, for `weight` and `sums` to use. Unlike a join beforehand,
+    that costs the small groups of a large input no further shuffle.
     """
     totals, like = _summed(sums), rows if like is None else like
 
     def by_buckets(part: DataFrame, like: DataFrame) -> DataFrame:
+        part = _joined(part, lookup)
         values = bucketed_values(part, keys, value, weight, sums, resolution=resolution, like=like)
         targets = target_buckets(_histogram(values, totals), keys, fractions, totals)
         candidates = values.selectExpr("slot AS target", "value", "row_count AS copies").join(
@@ -86,7 +98,24 @@ def exact_quantiles(
     largest = rows if source is None else max(rows, source, key=input_bytes)
     if fits_one_task(largest) or not keys:
         return by_buckets(rows, like)
-    tasks, least = _tasks(largest), SMALL_BUCKET * sample_share(like)
+    small, is_large = _gather_small_groups(rows, keys, related, like, _tasks(largest), lookup)
+    values = small.select("home", *keys, *_measures(value, weight, sums))
+    found = _order_whole_groups(values, keys, fractions, totals)
+    if is_large is None:
+        return found
+    return found.unionByName(by_buckets(rows.where(is_large), like.where(is_large)))
+
+
+def _gather_small_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    related: Sequence[str],
+    like: DataFrame,
+    tasks: int,
+    lookup: Lookup | None,
+) -> tuple[DataFrame, Column | None]:
+    """The groups that fit into a task, partitioned by `home`, and a test for the others, if any."""
+    least = SMALL_BUCKET * sample_share(like)
     sample = materialize(sampled(like).select(*keys))
     large = frequent_keys(sample, keys, tasks, least)
     busy = frequent_keys(sample, related, 2 * tasks, least) if related else []
@@ -95,12 +124,16 @@ def exact_quantiles(
     home = F.hash(*keys)
     if related:
         home = F.when(is_among(related, busy), home).otherwise(F.hash(*related))
-    small = rows.where(~is_large).withColumn("home", home).repartition(tasks, "home")
-    values = small.select("home", *keys, *_measures(value, weight, sums))
-    found = _order_whole_groups(values, keys, fractions, totals)
-    if not large:
-        return found
-    return found.unionByName(by_buckets(rows.where(is_large), like.where(is_large)))
+    small = rows.where(~is_large).withColumn("home", home)
+    if lookup:
+        small = join_at_home(small, lookup, "home", tasks)
+    else:
+        small = small.repartition(tasks, "home")
+    return small, is_large if large else None
+
+
+def _joined(rows: DataFrame, lookup: Lookup | None) -> DataFrame:
+    return join_stored(rows, *lookup, tasks=tasks_to_sort(rows)) if lookup else rows
 
 
 def exact_median(

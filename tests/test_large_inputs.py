@@ -24,7 +24,15 @@ from flatmart.queries.catalog import QUERIES
 from flatmart.queries.sql import statement
 from flatmart.streaming import aggregates
 from flatmart.streaming.replay import replay
-from tests.support import LOADED, assert_matches_sql, assert_same_rows, executed_plan, frame, sale
+from tests.support import (
+    LOADED,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    sale,
+    street,
+)
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 NEXT_DAY = LOADED + timedelta(days=1)
@@ -81,6 +89,42 @@ def joins_streets_in_all_tasks(plan: str) -> bool:
     return bool(re.search(rf"hashpartitioning\(street_name#\d+, (salt#\w+, )?{TASKS}\)", plan))
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns in each shuffle of a plan that is not adaptive. A reused shuffle counts once."""
+    found, waiting = [], [rows.select("*")._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "Exchange":
+            found.append(set(step.schema().fieldNames()))
+        waiting += [step.children().apply(index) for index in range(step.children().size())]
+    return found
+
+
+@pytest.fixture
+def many_streets(setting):
+    """No lookup can be broadcast, and plans show their shuffles before they run."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+
+
+@pytest.fixture
+def monthly_marts(monkeypatch):
+    built, by_month = [], marts.by_month
+
+    def noted(*arguments, **options) -> DataFrame:
+        built.append(by_month(*arguments, **options))
+        return built[-1]
+
+    monkeypatch.setattr(marts, "by_month", noted)
+    return built
+
+
+def assert_sales_move_once(mart: DataFrame) -> None:
+    assert [columns - {"home"} for columns in shuffled_columns(mart) if "town" in columns] == [
+        set(schemas.MART_INPUT.names)
+    ]
+
+
 def test_small_groups_are_shuffled_once(spark):
     rows = spark.range(300).selectExpr("nullif(id % 3, 0) AS key", "double(id) AS price")
     medians = quantiles.exact_median(rows, ["key"], "price", "median")
@@ -176,6 +220,32 @@ def test_streets_are_joined_in_more_tasks_as_the_sales_grow(spark, odd_data, wri
     assert any(joins_streets_in_all_tasks(write.plan) for write in writes)
 
 
+@pytest.mark.parametrize("name", ["check_mart_grain"])
+def test_sales_are_shuffled_once_and_without_their_positions(
+    spark, odd_data, many_streets, monthly_marts, name
+):
+    checked(spark, name, odd_data)
+    assert_sales_move_once(*monthly_marts)
+
+
+@pytest.mark.parametrize("accuracy", [None])
+@pytest.mark.parametrize("limit", [-1, 2**20])
+def test_large_and_small_groups_count_every_match_of_their_streets(spark, setting, limit, accuracy):
+    setting("spark.sql.autoBroadcastJoinThreshold", limit)
+    prices = {"TWICE": "10", "ONCE": "20", "NOWHERE": "30", None: "30"}
+    sales = [
+        sale(town=town, street_name=name, resale_price=price)
+        for town in ["BUSY"] * 300 + ["QUIET", None]
+        for name, price in prices.items()
+    ]
+    streets = [street("TWICE", 1.0, None), street("twice", 2.0, 4.0), street("ONCE", 6.0, 8.0)]
+    locations = stage_locations(frame(spark, streets, schemas.LOOKUP))
+    mart = marts.by_month(stage_prices(frame(spark, sales)), locations, accuracy)
+    figures = 20.0, 20.0, 0.0, 100.0, 3.0, 6.0
+    expected = [("BUSY", 1_500, *figures), ("QUIET", 5, *figures), (None, 5, *figures)]
+    assert_same_rows(mart.drop("month", "flat_type"), expected)
+
+
 def test_revisions_shuffle_whole_records_once(spark, writes):
     late = [sale(resale_price=price, ingested_at=NEXT_DAY) for price in "245"]
     revised = median_revisions(frame(spark, [sale(resale_price="2"), *late]))
