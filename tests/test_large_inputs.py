@@ -220,7 +220,9 @@ def test_streets_are_joined_in_more_tasks_as_the_sales_grow(spark, odd_data, wri
     assert any(joins_streets_in_all_tasks(write.plan) for write in writes)
 
 
-@pytest.mark.parametrize("name", ["check_mart_grain", "quality_suite", "build_models"])
+@pytest.mark.parametrize(
+    "name", ["check_mart_grain", "quality_suite", "build_models", "dash_geo_points"]
+)
 def test_sales_are_shuffled_once_and_without_their_positions(
     spark, odd_data, many_streets, monthly_marts, name
 ):
