@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flatmart import schemas
 from flatmart.functions.calendar import month_number, quarter_start, utc_now
 from flatmart.functions.numeric import percent_change, stable_round
-from flatmart.operators.joins import Lookup, join_stored, measured
+from flatmart.operators.joins import Lookup, is_broadcast, join_stored, measured
 from flatmart.operators.quantiles import (
     MEDIAN,
     Sums,
@@ -60,10 +60,10 @@ def _totals(
     lookup: Lookup | None = None,
     **planning: DataFrame,
 ) -> DataFrame:
+    options = {"weight": weight, "sums": sums, "related": SERIES, "lookup": lookup}
     if accuracy is None:
-        options = {"related": SERIES, "lookup": lookup, **planning}
-        return exact_quantiles(rows, keys, "resale_price", _MEDIAN, weight, sums, **options)
-    return sketched_quantiles(rows, keys, "resale_price", _MEDIAN, accuracy, weight, sums)
+        return exact_quantiles(rows, keys, "resale_price", _MEDIAN, **options, **planning)
+    return sketched_quantiles(rows, keys, "resale_price", _MEDIAN, accuracy, **options)
 
 
 def _mean(measure: str) -> Column:
@@ -144,14 +144,11 @@ def by_month_from_tallies(
 def by_month(prices: DataFrame, locations: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Count, prices, floor area and mean map position per month, town and flat type."""
     sales, streets = prices.select(*schemas.MART_INPUT.names), _street_totals(locations)
-    if accuracy is None:
-        return _monthly_figures(_totals(sales, MONTH_GRAIN, _JOINED_SUMS, None, _WEIGHT, streets))
-    sales = _located(sales, streets)
-    if not fits_one_task(prices):
-        # A join by street scatters the groups, and every task would send a sketch of each.
-        sales = in_ranges(sales, *SERIES, F.spark_partition_id())
-    totals = _totals(sales, MONTH_GRAIN, _LOCATED_SUMS, accuracy, "weight")
-    return _monthly_figures(totals)
+    if accuracy is not None and is_broadcast(streets.rows) and not fits_one_task(prices):
+        # The groups may be scattered over the input, and every task would send a sketch of each.
+        located = in_ranges(_located(sales, streets), *SERIES, F.spark_partition_id())
+        return _monthly_figures(_totals(located, MONTH_GRAIN, _LOCATED_SUMS, accuracy, "weight"))
+    return _monthly_figures(_totals(sales, MONTH_GRAIN, _JOINED_SUMS, accuracy, _WEIGHT, streets))
 
 
 def _affordability_figures(totals: DataFrame) -> DataFrame:

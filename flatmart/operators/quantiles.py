@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from flatmart.functions.numeric import Totals, aggregates
 from flatmart.operators.joins import (
     Lookup,
+    is_broadcast,
     join_at_home,
     join_lookup,
     join_null_safe,
@@ -152,19 +153,34 @@ def sketched_quantiles(
     accuracy: int,
     weight: str | None = None,
     sums: Sums = (),
+    related: Sequence[str] = (),
+    lookup: Lookup | None = None,
 ) -> DataFrame:
     """As `exact_quantiles`, but in a single shuffle of one sketch per group and task.
 
     Each quantile is a real value whose position is off by at most 1 / `accuracy` of the group.
+    Where a `lookup` makes the rows move anyway, small groups are sketched in the task that joins
+    them, and their sketches are not shuffled.
     """
     # The sketch takes no weights: a row is fed to it once per unit of weight, and summed once.
-    copies = rows.selectExpr("*", f"explode(sequence(1, {weight})) copy" if weight else "1 AS copy")
-    return copies.groupBy(*keys).agg(
+    copy = f"explode(sequence(1, {weight})) copy" if weight else "1 AS copy"
+    figures = [
         F.count("*").alias("row_count"),
         F.count(value).alias("value_count"),
         *[F.expr(f"sum({sql}) FILTER (WHERE copy = 1) AS {name}") for name, sql in _terms(sums)],
         *[F.percentile_approx(value, float(at), accuracy).alias(n) for n, at in fractions.items()],
-    )
+    ]
+
+    def sketched(part: DataFrame, *home: str) -> DataFrame:
+        return part.selectExpr("*", copy).groupBy(*home, *keys).agg(*figures).drop(*home)
+
+    if not lookup or is_broadcast(lookup.rows) or fits_one_task(rows) or not keys:
+        return sketched(_joined(rows, lookup))
+    small, is_large = _gather_small_groups(rows, keys, related, rows, _tasks(rows), lookup)
+    found = sketched(small, "home")
+    if is_large is None:
+        return found
+    return found.unionByName(sketched(_joined(rows.where(is_large), lookup)))
 
 
 def large_group_quantiles(

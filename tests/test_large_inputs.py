@@ -230,7 +230,7 @@ def test_sales_are_shuffled_once_and_without_their_positions(
     assert_sales_move_once(*monthly_marts)
 
 
-@pytest.mark.parametrize("accuracy", [None])
+@pytest.mark.parametrize("accuracy", [None, 100])
 @pytest.mark.parametrize("limit", [-1, 2**20])
 def test_large_and_small_groups_count_every_match_of_their_streets(spark, setting, limit, accuracy):
     setting("spark.sql.autoBroadcastJoinThreshold", limit)
@@ -333,6 +333,17 @@ def test_sketched_mart_joins_its_streets_in_more_tasks_as_the_sales_grow(spark,
     assert_same_rows(mart.select("transaction_count", "median_resale_price"), [(3, 3.0)])
 
 
+def test_sketched_mart_shuffles_its_sales_once_and_no_sketches(spark, odd_data, many_streets):
+    mart = QUERIES["approx_mart_medians"](spark, odd_data)
+    assert_matches_sql(mart, statement("mart_by_month"), odd_data)
+    assert_sales_move_once(mart)
+
+
+def test_published_mart_shuffles_its_sales_once(spark, odd_data, many_streets, monthly_marts):
+    QUERIES["publish_warehouse"](spark, odd_data)
+    assert_sales_move_once(*monthly_marts)
+
+
 def test_landed_files_are_compressed_and_plain_ones_still_read(spark, warehouse):
     day = LOADED.date()
     folder = Path(warehouse.landing.write_day(frame(spark, [sale()]), day).path)
