@@ -1,7 +1,12 @@
 """Size estimates for choosing between plans. PySpark only prints them, so the JVM is asked."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from flatmart.operators.settings import raised_default
+
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 # By default Spark does not cut files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # One task can take so much input, should it all have the same value.
@@ -46,6 +51,18 @@ def tasks_to_sort(rows: DataFrame) -> int:
     return 1 + size // _SORTED_BYTES if size < settings.defaultSizeInBytes() else 1
 
 
+def small_splits(rows: DataFrame) -> AbstractContextManager:
+    """A block whose actions read the files of `rows` in pieces that a task can hold in memory.
+
+    Spark's usual pieces suit tasks that pass their rows on. One that sorts them, by folder or for
+    a shuffle into many partitions, would spill them.
+    """
+    tasks = tasks_to_sort(rows) * _SORTED_BYTES // _ONE_TASK_BYTES
+    if tasks <= _cores(rows):
+        return nullcontext()
+    return raised_default(rows.sparkSession, SPLITS_SETTING, tasks)
+
+
 def in_ranges(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition into ranges of `keys` that each fit into the memory of a task."""
     tasks = max(shuffle_partitions(rows.sparkSession), tasks_to_sort(rows))

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from flatmart.models import marts, staging
-from flatmart.operators.sizes import fits_one_task
+from flatmart.operators.sizes import fits_one_task, small_splits
 from flatmart.operators.tasks import run_together
 from flatmart.plans.runs import Outcome
 from flatmart.quality.suite import SUITE, failing_rows, run_suite
@@ -76,7 +76,8 @@ def failing_sales(prices: DataFrame) -> DataFrame:
 def stage(raw: DataFrame, warehouse: Warehouse) -> int:
     """Clean the raw text, once for all marts and tests; returns the sales lost to their month."""
     # Each task of a large table has rows enough for files of its own, so those are not shuffled.
-    warehouse.cleaned_rows.replace(staging.clean_rows(raw), regroup=fits_one_task(raw))
+    with small_splits(raw):
+        warehouse.cleaned_rows.replace(staging.clean_rows(raw), regroup=fits_one_task(raw))
     return staging.lost_to_their_month(warehouse.cleaned_rows.read()).count()
 
 

@@ -1,19 +1,15 @@
 """Writing Parquet compactly, and into partition folders without sorting the rows first."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatmart.operators.settings import raised_default
+
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # A task that meets more partitions than this sorts the rest of its rows.
 OPEN_FILES = 64
 
-_lock = threading.Lock()
-_running_writes: Counter[SparkSession] = Counter()
-
 
 def write_parquet(
     rows: DataFrame, path: str, by: str | None = None, mode: str = "errorifexists", **options: str
@@ -23,24 +19,6 @@ def write_parquet(
         rows.write.options(**options).parquet(path, mode, by, compression="zstd")
 
 
-@contextmanager
-def _files_kept_open(spark: SparkSession) -> Iterator[None]:
-    """By default a task has one file open, and so sorts and spills all its rows by partition.
-
-    Spark has only a session setting for this. It holds until the last of the overlapping writes
-    ends, and a value that the user has set is left alone.
-    """
-    with _lock:
-        is_ours = spark in _running_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
-        if is_ours:
-            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
-            _running_writes[spark] += 1
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _lock:
-                _running_writes[spark] -= 1
-                if not _running_writes[spark]:
-                    del _running_writes[spark]
-                    spark.conf.unset(OPEN_FILES_SETTING)
+def _files_kept_open(spark: SparkSession) -> AbstractContextManager:
+    """By default a task has one file open, and so sorts and spills all its rows by partition."""
+    return raised_default(spark, OPEN_FILES_SETTING, OPEN_FILES)

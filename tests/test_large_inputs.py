@@ -17,6 +17,7 @@ from flatmart.models import marts
 from flatmart.models.features import sale_features
 from flatmart.models.staging import stage_locations, stage_prices
 from flatmart.operators import quantiles, sizes
+from flatmart.operators.settings import raised_default
 from flatmart.plans import build, repair
 from flatmart.quality import audits
 from flatmart.quality.audits import audit_loads
@@ -35,6 +36,7 @@ from tests.support import (
 )
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SPLITS = "spark.sql.files.minPartitionNum"
 NEXT_DAY = LOADED + timedelta(days=1)
 # The tasks that an input of the size given by `large` is dealt out to; the session has 8.
 TASKS = 17
@@ -119,6 +121,35 @@ def monthly_marts(monkeypatch):
     return built
 
 
+@pytest.fixture
+def needed_splits(spark, monkeypatch, setting):
+    """Every table passes for so many times 32 MB, and even the smallest file can be cut."""
+    splits = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizes, "input_bytes", lambda rows: splits * 32 * 2**20)
+    setting("spark.sql.files.openCostInBytes", 0)
+    return splits
+
+
+@pytest.fixture
+def splits_of_sales(monkeypatch):
+    """For each write that scans sales, its columns and the tasks of that scan."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        leaves = writer._df.select("*")._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(leaves.apply, range(leaves.size())):
+            if "resale_price" in list(scan.schema().fieldNames()):
+                seen.append((set(writer._df.columns), scan.inputRDD().getNumPartitions()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return seen
+
+
+def fewest_splits(splits_of_sales: list[tuple[set[str], int]], column: str) -> int:
+    return min(splits for written, splits in splits_of_sales if column in written)
+
+
 def assert_sales_move_once(mart: DataFrame) -> None:
     assert [columns - {"home"} for columns in shuffled_columns(mart) if "town" in columns] == [
         set(schemas.MART_INPUT.names)
@@ -157,6 +188,31 @@ def test_staging_shuffles_nothing(spark, warehouse, writes):
     assert not shuffles(writes[0].plan)
 
 
+def test_staging_tasks_read_no_more_than_they_can_sort(
+    spark, odd_data, needed_splits, splits_of_sales
+):
+    checked(spark, "quality_suite", odd_data)
+    assert fewest_splits(splits_of_sales, "record_hash") >= needed_splits
+    assert spark.conf.get(SPLITS, None) is None
+
+
+def test_overlapping_blocks_share_a_setting_and_a_failure_restores_it(spark):
+    with pytest.raises(OSError), raised_default(spark, SPLITS, 20):
+        with raised_default(spark, SPLITS, 30), raised_default(spark, SPLITS, 10):
+            assert spark.conf.get(SPLITS) == "30"
+        assert spark.conf.get(SPLITS) == "20"
+        raise OSError
+    assert spark.conf.get(SPLITS, None) is None
+
+
+def test_a_setting_of_the_user_is_left_alone(spark):
+    session = spark.newSession()
+    session.conf.set(SPLITS, 5)
+    with raised_default(session, SPLITS, 20):
+        assert session.conf.get(SPLITS) == "5"
+    assert session.conf.get(SPLITS) == "5"
+
+
 def test_streamed_mart_keeps_its_sums_once_per_group(spark, warehouse):
     lookup = partial(frame, spark, [], schemas.LOOKUP)
     raw = frame(spark, [sale(resale_price=price) for price in [*"1234567", "7", "dear"]])
