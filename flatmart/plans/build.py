@@ -102,7 +102,8 @@ def build_marts(
         log.info("built %s", name)
 
     set_aside = partial(warehouse.failing_sales.replace, failing_sales(prices))
-    run_together(warehouse.spark, set_aside, *[partial(build, name) for name in definitions])
+    with small_splits(prices):
+        run_together(warehouse.spark, set_aside, *[partial(build, name) for name in definitions])
     return {"stage_prices": prices, "stage_locations": locations} | stored_marts(warehouse)
 
 

@@ -213,6 +213,14 @@ def test_a_setting_of_the_user_is_left_alone(spark):
     assert session.conf.get(SPLITS) == "5"
 
 
+def test_tasks_of_a_build_read_no_more_sales_than_they_can_shuffle(
+    spark, odd_data, needed_splits, splits_of_sales
+):
+    checked(spark, "build_models", odd_data)
+    for column in ("latitude", "affordability_index", "qoq_change_pct"):
+        assert fewest_splits(splits_of_sales, column) >= needed_splits
+
+
 def test_streamed_mart_keeps_its_sums_once_per_group(spark, warehouse):
     lookup = partial(frame, spark, [], schemas.LOOKUP)
     raw = frame(spark, [sale(resale_price=price) for price in [*"1234567", "7", "dear"]])
