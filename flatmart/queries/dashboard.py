@@ -9,6 +9,7 @@ from flatmart.analytics import dashboard
 from flatmart.analytics.dashboard import NO_FILTERS, Filters
 from flatmart.models import marts
 from flatmart.operators.reuse import materialize
+from flatmart.operators.sizes import small_splits
 from flatmart.queries.geocoding import street_points
 from flatmart.queries.inputs import prices
 from flatmart.queries.models import sale_features, stage_locations
@@ -37,7 +38,10 @@ def dash_affordability(
 
 def dash_geo_points(spark: SparkSession, data_dir: str, filters: Filters = NO_FILTERS) -> DataFrame:
     """Map points coloured by price."""
-    return dashboard.map_points(materialize(_monthly(spark, data_dir, filters)))
+    monthly = _monthly(spark, data_dir, filters)
+    with small_splits(monthly):
+        monthly = materialize(monthly)
+    return dashboard.map_points(monthly)
 
 
 def dash_qoq(

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatmart.models import features, marts, staging
+from flatmart.operators.sizes import small_splits
 from flatmart.plans import build, publish
 from flatmart.queries.inputs import built_warehouse, prices, stored
 from flatmart.queries.settings import AS_OF
 from flatmart.sources.datasets import Dataset
+from flatmart.sources.tables import Table
 from flatmart.sources.warehouse import Warehouse
 
 
@@ -31,10 +33,15 @@ def sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.sale_features(Dataset(spark, data_dir).transactions)
 
 
+def _stored_mart(table: Table, mart: DataFrame) -> DataFrame:
+    with small_splits(mart):
+        return stored(table, mart)
+
+
 def mart_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store count, prices, area and map position per month, town and flat type."""
     mart = marts.by_month(prices(spark, data_dir), stage_locations(spark, data_dir))
-    return stored(Warehouse.scratch(spark).mart_by_month, mart)
+    return _stored_mart(Warehouse.scratch(spark).mart_by_month, mart)
 
 
 def approx_mart_medians(
@@ -48,7 +55,7 @@ def approx_mart_medians(
 def mart_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the last 24 months' prices and affordability per town and flat type."""
     mart = marts.affordability(prices(spark, data_dir), AS_OF)
-    return stored(Warehouse.scratch(spark).mart_affordability, mart)
+    return _stored_mart(Warehouse.scratch(spark).mart_affordability, mart)
 
 
 def affordability_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +67,7 @@ def affordability_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store quarterly prices and the change of the median per town and flat type."""
     mart = marts.price_trends(prices(spark, data_dir))
-    return stored(Warehouse.scratch(spark).mart_price_trends, mart)
+    return _stored_mart(Warehouse.scratch(spark).mart_price_trends, mart)
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:

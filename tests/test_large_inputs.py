@@ -221,6 +221,16 @@ def test_tasks_of_a_build_read_no_more_sales_than_they_can_shuffle(
         assert fewest_splits(splits_of_sales, column) >= needed_splits
 
 
+@pytest.mark.parametrize(
+    "name", ["dash_geo_points", "mart_by_month", "mart_affordability", "mart_price_trends"]
+)
+def test_tasks_of_a_single_mart_read_no_more_sales_than_they_can_shuffle(
+    spark, odd_data, needed_splits, splits_of_sales, name
+):
+    checked(spark, name, odd_data)
+    assert fewest_splits(splits_of_sales, "median_resale_price") >= needed_splits
+
+
 def test_streamed_mart_keeps_its_sums_once_per_group(spark, warehouse):
     lookup = partial(frame, spark, [], schemas.LOOKUP)
     raw = frame(spark, [sale(resale_price=price) for price in [*"1234567", "7", "dear"]])
